@@ -1,4 +1,4 @@
-"""Expressions that read links, tags and task ids out of whole note texts.
+"""Expressions that read links, tags and task ids out of a column of whole note texts.
 
 Null text counts as empty, and only CR and LF end a line. Every pattern takes time linear in the
 length of the text, however malformed that is.
@@ -7,70 +7,68 @@ length of the text, however malformed that is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vaultloom.functions import ColumnLike
-from vaultloom.functions.text import or_empty, strip
+from vaultloom.functions.text import WHITE_SPACE
 
 # A link, or else an unclosed ``[[`` with the rest of its line. Consuming that rest keeps a line
-# full of openers from being searched again for each of them.
-_LINK_ATTEMPT = r"\[\[(?:([^\r\n]*?\]\])|[^\r\n]*+)"
-_LINE_WITH_HASH = r"(?:\A|[\r\n])([^\r\n#]*+#[^\r\n]*+)"
-_TASK_ID_LINE = r"(?:\A|[\r\n])(taskid[^\r\n]*+)"
+# full of openers from being searched again for each of them. Group 1 is what follows the ``[[`` of
+# a closed link, and empty otherwise.
+_LINK_ATTEMPT = r"r'\[\[(?:([^\r\n]*?\]\])|[^\r\n]*+)'"
 
+# Starting with the word lets the search skip ahead; the look-behind then demands a line start.
+_TASK_ID_LINE = r"r'taskid(?<![^\r\n]taskid)[^\r\n]*+'"
 
-def _target(rest_of_link: Column) -> Column:
+
+def _target(rest_of_link: str) -> str:
     """The target in what follows a link's ``[[``: the text before the alias or the ``]]``."""
-    return F.substring_index(F.substring_index(rest_of_link, "]]", 1), "|", 1)
+    return f"substring_index(substring_index({rest_of_link}, ']]', 1), '|', 1)"
+
 
+def _attempts(text: str) -> str:
+    return f"regexp_extract_all(coalesce({text}, ''), {_LINK_ATTEMPT}, 1)"
 
-def link_targets(text: ColumnLike) -> Column:
+
+def link_targets(text: str) -> Column:
     """The target of every ``[[target|alias]]`` link, in text order and with repeats."""
-    attempts = F.regexp_extract_all(or_empty(text), F.lit(_LINK_ATTEMPT), 1)
-    return F.transform(F.array_remove(attempts, ""), _target)
+    return F.expr(f"transform(array_remove({_attempts(text)}, ''), rest -> {_target('rest')})")
 
 
-def retarget_links(text: ColumnLike, new_targets: ColumnLike) -> Column:
+def link_slots(text: str) -> Column:
+    """Like :func:`link_targets`, with a null in the place of each unclosed link."""
+    return F.expr(f"transform({_attempts(text)}, rest -> if(rest = '', NULL, {_target('rest')}))")
+
+
+def retarget_links(text: str, new_targets: str) -> Column:
     """The text with other link targets, leaving aliases and everything else as written.
 
     ``new_targets`` runs parallel to :func:`link_slots`; a null keeps the link as it is.
     """
+    alias_and_end = f"substr(link, 3 + length({_target('substr(link, 3)')}))"
+    links = f"""zip_with(
+        regexp_extract_all({text}, {_LINK_ATTEMPT}, 0), {new_targets},
+        (link, new_target) -> coalesce('[[' || new_target || {alias_and_end}, link))"""
+    pieces = f"""zip_with(
+        split({text}, {_LINK_ATTEMPT}), {links}, (prose, link) -> concat_ws('', prose, link))"""
+    return F.expr(f"array_join({pieces}, '')")
 
-    def rewrite(link: Column, new_target: Column) -> Column:
-        alias_and_end = F.substr(link, F.length(_target(F.substr(link, F.lit(3)))) + 3)
-        return F.coalesce(F.concat(F.lit("[["), new_target, alias_and_end), link)
-
-    links = F.zip_with(F.regexp_extract_all(text, F.lit(_LINK_ATTEMPT), 0), new_targets, rewrite)
-    pieces = F.zip_with(
-        F.split(text, _LINK_ATTEMPT), links, lambda prose, link: F.concat_ws("", prose, link)
-    )
-    return F.array_join(pieces, "")
 
-
-def link_slots(text: ColumnLike) -> Column:
-    """Like :func:`link_targets`, with a null in the place of each unclosed link."""
-    attempts = F.regexp_extract_all(or_empty(text), F.lit(_LINK_ATTEMPT), 1)
-    return F.transform(attempts, lambda rest: F.when(rest != "", _target(rest)))
+def without_links(text: str) -> Column:
+    """The text with a space in the place of each link."""
+    return F.regexp_replace(text, r"\[\[[^\[\]\r\n]*+\]\]", " ")
 
 
-def tags(text: ColumnLike) -> Column:
+def tags(text: str) -> Column:
     """Every space-separated piece of the text's tag lines, without any ``#``.
 
     A tag line holds a ``#`` but no ``#`` followed by a space, which would make it a heading.
     Plain words, empty pieces and repeats on such a line all count.
     """
-    lines = F.filter(
-        F.regexp_extract_all(or_empty(text), F.lit(_LINE_WITH_HASH), 1),
-        lambda line: ~line.contains("# "),
-    )
-    return F.flatten(F.transform(lines, lambda line: F.split(F.replace(line, F.lit("#")), " ")))
+    lines = rf"split(coalesce({text}, ''), r'[\r\n]')"
+    tag_lines = f"filter({lines}, line -> contains(line, '#') AND NOT contains(line, '# '))"
+    return F.expr(f"flatten(transform({tag_lines}, line -> split(replace(line, '#'), ' ')))")
 
 
-def task_ids(text: ColumnLike) -> Column:
+def task_ids(text: str) -> Column:
     """The comma-separated ids on the first line that starts with ``taskid``, untrimmed."""
-    line = F.nullif(F.regexp_extract(text, _TASK_ID_LINE, 1), F.lit(""))
-    listed = F.replace(strip(F.substring_index(line, ":", -1)), F.lit('"'))
-    return F.coalesce(F.split(listed, ","), F.array().cast("array<string>"))
-
-
-def without_links(text: ColumnLike) -> Column:
-    """The text with a space in the place of each link."""
-    return F.regexp_replace(or_empty(text), r"\[\[[^\[\]\r\n]*+\]\]", " ")
+    line = f"get(regexp_extract_all({text}, {_TASK_ID_LINE}, 0), 0)"
+    listed = f"btrim(substring_index({line}, ':', -1), '{WHITE_SPACE}')"
+    return F.expr(f"""coalesce(split(replace({listed}, '"'), ','), array())""")

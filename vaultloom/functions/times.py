@@ -16,28 +16,26 @@ _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 def time_literal(moment: datetime) -> Column:
     """A zone-less timestamp. ``lit`` would read the value in the zone of the machine."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def add_minutes(time: Column, minutes: Column | int) -> Column:
+def add_minutes(time: Column, minutes: int) -> Column:
     """A zone-less timestamp moved by a number of minutes."""
-    return time + F.make_dt_interval(mins=F.lit(minutes))
+    return time + F.expr(f"INTERVAL {minutes} MINUTE")
 
 
-def parse_time(text: ColumnLike, utc_offset_minutes: int = 0) -> Column:
-    """ISO 8601 text as the wall clock at an offset from UTC, cut to seconds; null if unreadable.
+def parse_time(text: str, utc_offset_minutes: int = 0) -> Column:
+    """A column of ISO 8601 text as the wall clock at an offset from UTC, cut to seconds.
 
-    Text without a zone is in UTC.
+    Text without a zone is in UTC. Unreadable text gives null.
     """
-    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
-    zone_size = hours * 60 + minutes
-    sign = F.substring(text, -6, 1)
-    zone = F.when(sign == "+", zone_size).when(sign == "-", -zone_size).otherwise(0)
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    return F.when(
-        F.rlike(text, F.lit(rf"\A{_DATE}T{_TIME}(?:{_ZONE})?\z")),
-        add_minutes(wall_clock, utc_offset_minutes - zone),
-    )
+    zone = f"""CASE
+        WHEN NOT endswith({text}, 'Z') AND substr({text}, -6, 1) IN ('+', '-')
+        THEN try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
+        ELSE INTERVAL 0 MINUTE END"""
+    return F.expr(rf"""CASE WHEN {text} RLIKE r'\A{_DATE}T{_TIME}(?:{_ZONE})?\z'
+        THEN try_cast(substr({text}, 1, 19) AS TIMESTAMP_NTZ)
+            + (INTERVAL {utc_offset_minutes} MINUTE - {zone}) END""")
 
 
 def parse_date(text: ColumnLike) -> Column:

@@ -8,20 +8,17 @@ from vaultloom.functions.text import strip
 from vaultloom.rules import Rules
 
 
-def title_for_create(content: ColumnLike) -> Column:
+def title_for_create(content: str) -> Column:
     """A new note's title: the task's words without those that hold ``@``, each capitalised."""
-    kept = F.filter(F.split(content, " "), lambda word: ~word.contains("@"))
-    capitalised = F.transform(
-        kept,
-        lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
-    )
-    return F.array_join(capitalised, " ")
+    kept = f"filter(split({content}, ' '), word -> NOT contains(word, '@'))"
+    capitalised = f"transform({kept}, word -> upper(left(word, 1)) || lower(substr(word, 2)))"
+    return F.expr(f"array_join({capitalised}, ' ')")
 
 
-def title_for_rename(content: ColumnLike) -> Column:
+def title_for_rename(content: str) -> Column:
     """A renamed note's title: the task's words without those that hold ``@`` or ``!``."""
-    kept = F.filter(F.split(content, " "), lambda word: ~(word.contains("@") | word.contains("!")))
-    return strip(F.array_join(kept, " "))
+    kept = f"filter(split({content}, ' '), word -> NOT (contains(word, '@') OR contains(word, '!')))"
+    return strip(F.expr(f"array_join({kept}, ' ')"))
 
 
 def name_from_title(title: ColumnLike) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,15 @@ def unnest(df: DataFrame, array: ColumnLike, name: str, *keep: ColumnLike) -> Da
     return df.select(*keep, F.explode_outer(array).alias(name)).where(F.isnotnull(name))
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that is filtered on afterwards.
+
+    Spark would copy the expression into every condition that it pushes down. It pushes nothing
+    through a generator, so generating the value as a single row computes it once.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

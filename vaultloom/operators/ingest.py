@@ -1,12 +1,12 @@
 """From the completion feed to the completion history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import add_minutes, iso_text, parse_time
-from vaultloom.operators.frames import align_schema, flatten_struct, stamp_time
+from vaultloom.functions.times import add_minutes, iso_text, parse_time, time_literal
+from vaultloom.operators.frames import align_schema, flatten_struct, stamp_time, with_column_once
 from vaultloom.operators.keyed import join_skewed, keep_first_per_key
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import HISTORY
@@ -54,7 +54,8 @@ def completion_cursor(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def readable_events(completions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The feed's deliveries whose time is readable, with ``completed_at`` as local time."""
-    return normalize_timestamps(completions, rules).where(F.isnotnull("completed_at"))
+    local_time = parse_time("completed_at", rules.utc_offset_minutes)
+    return with_column_once(completions, "completed_at", local_time).where("completed_at IS NOT NULL")
 
 
 def unseen_events(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -62,18 +63,28 @@ def unseen_events(events: DataFrame, history: DataFrame) -> DataFrame:
     return events.dropDuplicates(["uid"]).join(history.select("uid").distinct(), "uid", "left_anti")
 
 
-def completions_since(
-    completions: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES
+def events_since(
+    completions: DataFrame, cursor: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The events that the history lacks, from its cursor on.
+    """The readable deliveries from a cursor on; all of them without one.
 
     The cursor is inclusive, because several events can share a second.
     """
-    cursor = completion_cursor(history, rules).select("cursor").scalar()
-    recent = normalize_timestamps(completions, rules).where(
-        F.col("completed_at") >= F.coalesce(cursor, "completed_at")
-    )
-    return unseen_events(recent, history)
+    if cursor is None:
+        return readable_events(completions, rules)
+    # Time text sorts by its date, and no two zones are two days apart. A bound on the text reaches
+    # the scan, which then skips the old part of the feed.
+    earliest_date = (cursor - timedelta(days=2)).date().isoformat()
+    recent = readable_events(completions.where(F.col("completed_at") >= earliest_date), rules)
+    return recent.where(F.col("completed_at") >= time_literal(cursor))
+
+
+def completions_since(
+    completions: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The events that the history lacks, from its cursor on."""
+    cursor, _ = completion_cursor(history, rules).first()
+    return unseen_events(events_since(completions, cursor, rules), history)
 
 
 def next_page(
@@ -84,13 +95,14 @@ def next_page(
     Taking the oldest lets the cursor advance without passing over an event.
     """
     oldest_first = ["completed_at", "uid"]
-    page = completions_since(completions, history, rules).orderBy(oldest_first)
+    cursor, since = completion_cursor(history, rules).first()
+    page = unseen_events(events_since(completions, cursor, rules), history).orderBy(oldest_first)
     return page.limit(rules.page_limit).select(
         F.row_number().over(Window.orderBy(oldest_first)).alias("position"),
         "uid",
         "task_id",
         add_minutes(F.col("completed_at"), -rules.utc_offset_minutes).alias("completed_utc"),
-        completion_cursor(history, rules).select("since").scalar().alias("since"),
+        F.lit(since).cast("string").alias("since"),
     )
 
 

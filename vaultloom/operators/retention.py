@@ -81,11 +81,9 @@ def archive_index(members: DataFrame) -> DataFrame:
 
 
 def index_links(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The index note's rows of the edge table, mined line by line."""
-    links = lines.select(
-        F.col("position").alias("line_number"),
-        F.posexplode(markdown.link_targets("line")).alias("slot", "outlinks"),
-    )
-    return number_rows(links, ["line_number", "slot"]).select(
-        F.lit(rules.index_path).alias("file"), F.col("position").cast("int"), "outlinks"
+    """The index note's rows of the edge table, mined and numbered line by line."""
+    return lines.select(
+        F.lit(rules.index_path).alias("file"),
+        F.col("position").cast("int"),
+        F.explode(markdown.link_targets("line")).alias("outlinks"),
     )

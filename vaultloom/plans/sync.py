@@ -4,13 +4,15 @@ Every job takes ``files``, the vault as it is now. Without it, the job continues
 that the last job published.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom import schemas
-from vaultloom.operators import corpus, moves, renaming, retention
+from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.frames import union_all
 from vaultloom.plans import vault as steps
 from vaultloom.plans.running import Run, job, job_once_per_run_time
@@ -19,26 +21,35 @@ from vaultloom.sources.scratch import fresh_folder, materialize
 from vaultloom.sources.state import State
 
 
+def _stage(run: Run, vault: steps.Vault, *stages: Callable[[Run, steps.Vault], None]) -> None:
+    run.together(*(partial(stage, run, vault) for stage in stages))
+
+
 @job_once_per_run_time
 def sync(run: Run, files: DataFrame | None = None) -> None:
     """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
 
     def scan() -> steps.Vault:
-        opened = steps.open_vault(run, files)
+        opened = steps.open_vault(run, files, keep_scan=True)
         return replace(opened, tombstones=materialize(opened.tombstones))
 
-    tasks, vault = run.together(lambda: stage_tasks(run), scan)
-    vault = steps.create_notes(run, vault, tasks)
-    vault = steps.rename_notes(run, vault, tasks)
-    vault = steps.cycle_archive(run, vault)
-    steps.stage_scan(run, vault, with_index=True)
+    tasks, found = run.together(lambda: stage_tasks(run), scan)
+    grown, modified = run.together(
+        lambda: steps.create_notes(run, found, tasks),
+        lambda: materialize(renaming.task_last_modified(tasks)),
+    )
+    vault = steps.cycle_archive(run, steps.rename_notes(run, grown, modified))
+    _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index, steps.stage_scan)
+    steps.add_index_to_scan(run)
 
 
 @job
 def snapshot_corpus(run: Run, files: DataFrame | None = None) -> None:
     """Scan the vault and add tombstones for the task ids that have left it."""
-    vault = steps.open_vault(run, files)
-    steps.stage_scan(run, vault, with_index=vault.indexed is not None)
+    vault = steps.open_vault(run, files, keep_scan=True)
+    steps.stage_scan(run, vault)
+    if vault.indexed is not None:
+        steps.add_index_to_scan(run)
 
 
 @job
@@ -59,15 +70,20 @@ def rescan_changed_notes(run: Run, files: DataFrame) -> None:
 @job_once_per_run_time
 def create_missing_notes(run: Run, files: DataFrame | None = None) -> None:
     """Give a note to each top-level task title that has none."""
-    vault = steps.create_notes(run, steps.open_vault(run, files), preview_tasks(run))
-    run.state.replace(schemas.NOTE_FILES, vault.files)
+    tasks, found = run.together(
+        lambda: preview_tasks(run, "uid", "labels", "url"), lambda: steps.open_vault(run, files)
+    )
+    run.state.replace(schemas.NOTE_FILES, steps.create_notes(run, found, tasks).files)
 
 
 @job_once_per_run_time
 def rename_stale_notes(run: Run, files: DataFrame | None = None, relink: bool = False) -> None:
     """Rename notes after their tasks. With ``relink``, links to the old names follow."""
-    vault = steps.rename_notes(run, steps.open_vault(run, files), preview_tasks(run))
-    files, plan = vault.files, run.read(schemas.RENAME_PLAN)
+    tasks, found = run.together(
+        lambda: preview_tasks(run, "uid"), lambda: steps.open_vault(run, files)
+    )
+    files = steps.rename_notes(run, found, renaming.task_last_modified(tasks)).files
+    plan = run.read(schemas.RENAME_PLAN)
     if relink:
         rewritten = renaming.rewrite_links(files, renaming.renamed_names(files, plan))
         files = renaming.apply_texts(files, run.state.replace(schemas.RELINKED_NOTES, rewritten))
@@ -77,27 +93,17 @@ def rename_stale_notes(run: Run, files: DataFrame | None = None, relink: bool =
 @job_once_per_run_time
 def cycle_archive(run: Run, files: DataFrame | None = None) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    steps.cycle_archive(run, steps.open_vault(run, files))
+    vault = steps.cycle_archive(run, steps.open_vault(run, files, keep_scan=True))
+    _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 
-def _draft_cycle(run: Run) -> tuple[Run, DataFrame, DataFrame]:
-    """A run that publishes to a fresh folder, with a cycle's candidates and resulting names."""
-    candidates, cycle = steps.plan_cycle(run, steps.open_vault(run))
-    stored = moves.stored_paths(run.read(schemas.ARCHIVE_STORE), materialize(cycle))
-    aside = replace(run, state=State(run.spark, fresh_folder(run.spark), run.state))
-    return aside, candidates, retention.archive_members(stored)
-
-
-def draft_archive_log(run: Run) -> State:
-    """Publish the log that a cycle would leave, apart from the run's state as no file moves."""
-    aside, candidates, members = _draft_cycle(run)
-    return job(steps.stage_log)(aside, candidates, members)
+def draft_cycle(run: Run, stage: Callable[[Run, steps.Vault], None]) -> State:
+    """Publish one result of an archive cycle, such as its log or its index, and move no file.
 
-
-def draft_archive_index(run: Run) -> State:
-    """Publish the index that a cycle would leave, apart from the run's state as no file moves."""
-    aside, _, members = _draft_cycle(run)
-    return job(steps.stage_index)(aside, members)
+    The result does not match the files as they are, so it goes to a fresh state folder.
+    """
+    aside = replace(run, state=State(run.spark, fresh_folder(run.spark), run.state))
+    return job(stage)(aside, steps.cycle_archive(aside, steps.open_vault(run)))
 
 
 def published_files(state: State) -> DataFrame:

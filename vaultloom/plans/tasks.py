@@ -6,6 +6,7 @@ from vaultloom import schemas
 from vaultloom.operators import ingest, tasks
 from vaultloom.plans.running import Run, job
 from vaultloom.sources import responses
+from vaultloom.sources.scratch import materialize
 from vaultloom.sources.state import State
 
 _HISTORY_IS_COMPACT = "history_is_compact"
@@ -70,9 +71,16 @@ def preview_task_rows(run: Run) -> DataFrame:
     return _all_tasks(run, preview_history(run))
 
 
-def preview_tasks(run: Run) -> DataFrame:
-    """The table of all tasks as :func:`snapshot_tasks` would leave it. Nothing is staged."""
-    return tasks.resolve_title_collisions(preview_task_rows(run))
+def preview_tasks(run: Run, *columns: str) -> DataFrame:
+    """The table of all tasks as :func:`snapshot_tasks` would leave it. Nothing is staged.
+
+    Settling titles reads the rows twice, so they are materialized, with only the columns that it
+    needs and the given ones.
+    """
+    rows = preview_task_rows(run)
+    wanted = {"id", "parent_id", "content", "created_at", *columns}
+    narrow = rows.select([name for name in rows.columns if name in wanted])
+    return tasks.resolve_title_collisions(materialize(narrow))
 
 
 @job

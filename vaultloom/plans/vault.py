@@ -27,18 +27,22 @@ class Vault:
 
     Attributes:
         files: The live files with their texts, under the paths they had before ``moves``.
+        store: The archived files with their texts, likewise.
         moves: The moves decided so far.
         paths: The path of every live file now.
         notes: The mined notes now.
         tombstones: The task ids that have left the vault, up to now.
+        archived: The log rows of the notes archived so far.
         indexed: The names that the generated index links to, if it is not among the files.
     """
 
     files: DataFrame
+    store: DataFrame
     moves: DataFrame
     paths: DataFrame
     notes: DataFrame
     tombstones: DataFrame
+    archived: DataFrame
     indexed: DataFrame | None
 
     def with_files(self, added: DataFrame) -> "Vault":
@@ -85,18 +89,30 @@ def indexed_names(run: Run) -> DataFrame | None:
     return links.linked_names(lines.select(link_targets("line").alias("links")))
 
 
-def open_vault(run: Run, files: DataFrame | None = None) -> Vault:
-    """Scan the given files, or else the stored ones, and compare them with the stored scan."""
+def open_vault(run: Run, files: DataFrame | None = None, keep_scan: bool = False) -> Vault:
+    """Scan the given files, or else the stored ones, and compare them with the stored scan.
+
+    ``keep_scan`` materializes the mined notes, which pays if several steps read them.
+    """
     indexed = indexed_names(run) if files is None else None
     files = run.read(schemas.NOTE_FILES) if files is None else files
-    notes = materialize(corpus.mine_notes(files))
+    notes = corpus.mine_notes(files)
+    if keep_scan:
+        notes = materialize(notes)
     paths = files.select("path")
     if indexed is not None:
         paths = paths.where(F.col("path") != run.rules.index_path)
         paths = paths.unionByName(_index_file(run).select("path"))
-    tombstones = _bury(run.read(schemas.NOTES), notes, run.read(schemas.TOMBSTONES))
-    no_moves = empty_table(run.spark, schemas.MOVES)
-    return Vault(files, no_moves, paths, notes, tombstones, indexed)
+    return Vault(
+        files=files,
+        store=run.read(schemas.ARCHIVE_STORE),
+        moves=empty_table(run.spark, schemas.MOVES),
+        paths=paths,
+        notes=notes,
+        tombstones=_bury(run.read(schemas.NOTES), notes, run.read(schemas.TOMBSTONES)),
+        archived=empty_table(run.spark, schemas.ARCHIVE_LOG),
+        indexed=indexed,
+    )
 
 
 def create_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
@@ -111,10 +127,10 @@ def create_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     return grown.with_files(creation.created_files(plan, run.as_of))
 
 
-def rename_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
+def rename_notes(run: Run, vault: Vault, modified: DataFrame) -> Vault:
     """Stage the rename plan and follow it. A renamed note keeps its ids, so none vanishes."""
     plan = run.state.replace(
-        schemas.RENAME_PLAN, renaming.rename_plan(tasks, vault.notes, vault.paths)
+        schemas.RENAME_PLAN, renaming.rename_plan(modified, vault.notes, vault.paths)
     )
     return replace(
         vault,
@@ -124,81 +140,80 @@ def rename_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     )
 
 
-def stage_index(run: Run, members: DataFrame) -> None:
-    """Stage the archive index, as a table of lines and as the note itself."""
-    lines = run.state.replace(schemas.ARCHIVE_INDEX, retention.archive_index(members))
-    in_order = lines.orderBy("position").select("line")
-    run.state.replace_document(INDEX_NOTE, f"{run.rules.index_name}.md", in_order)
+def cycle_archive(run: Run, vault: Vault) -> Vault:
+    """Archive idle orphans, restore linked notes and discard the old index; stage the moves.
+
+    Both decisions are taken on the vault as it was before either. They cannot interfere, because
+    a restored name is linked and an archived one is not.
+    """
+    store = vault.store
 
+    def choose_leaving() -> DataFrame:
+        orphans = links.orphan_notes(vault.notes, vault.indexed)
+        return materialize(retention.archive_candidates(orphans, run.as_of, run.rules))
 
-def stage_log(run: Run, candidates: DataFrame, members: DataFrame) -> None:
-    """Stage the archive log with the candidates added and the names no longer stored removed."""
-    merged = retention.merge_archive_log(candidates, run.read(schemas.ARCHIVE_LOG))
-    run.state.replace(schemas.ARCHIVE_LOG, retention.reconcile_archive_log(merged, members))
+    def choose_returning() -> DataFrame:
+        relinked = retention.relinked_entries(vault.notes, run.read(schemas.ARCHIVE_LOG), run.rules)
+        return materialize(moves.restore_moves(relinked, vault.paths, store))
 
+    candidates, returning = run.together(choose_leaving, choose_returning)
+    cycle = moves.archive_moves(candidates, store).unionByName(returning)
+    all_moves = run.state.replace(schemas.MOVES, moves.chain_moves(vault.moves, cycle))
+    gone = candidates.selectExpr("file AS path").unionByName(_index_file(run).select("path"))
+    rescanned = vault.with_files(moves.restored_files(store, returning, run.as_of))
+    return replace(rescanned.without_paths(gone), moves=all_moves, archived=candidates)
 
-def plan_cycle(run: Run, vault: Vault) -> tuple[DataFrame, DataFrame]:
-    """The archive candidates, and the moves that archive them and restore the linked notes.
 
-    Both decisions are taken on the vault as it was before either. They cannot interfere, because
-    a restored name is linked and an archived one is not.
-    """
-    store = run.read(schemas.ARCHIVE_STORE)
-    orphans = links.orphan_notes(vault.notes, vault.indexed)
-    candidates = materialize(retention.archive_candidates(orphans, run.as_of, run.rules))
-    relinked = retention.relinked_entries(vault.notes, run.read(schemas.ARCHIVE_LOG), run.rules)
-    return candidates, moves.archive_moves(candidates, store).unionByName(
-        moves.restore_moves(relinked, vault.paths, store)
-    )
+def stage_tiers(run: Run, vault: Vault) -> None:
+    """Carry out the moves and stage the live files and the archive store, in one pass."""
+    tiers = moves.stack_tiers(vault.files, vault.store)
+    old_index = (F.col("tier") == moves.LIVE) & (F.col("path") == run.rules.index_path)
+    moved = moves.apply_moves(tiers, vault.moves, run.as_of).where(~old_index).drop("action")
+    tables = {moves.LIVE: schemas.NOTE_FILES, moves.ARCHIVE: schemas.ARCHIVE_STORE}
+    run.state.replace_split(tables, moved, "tier")
 
 
-def cycle_archive(run: Run, vault: Vault) -> Vault:
-    """Archive idle orphans and restore linked notes, then stage both tiers, log and index."""
-    state, rules, store = run.state, run.rules, run.read(schemas.ARCHIVE_STORE)
-    candidates, cycle = plan_cycle(run, vault)
-    all_moves = state.replace(schemas.MOVES, moves.chain_moves(vault.moves, cycle))
-
-    tiers = moves.apply_moves(moves.stack_tiers(vault.files, store), all_moves, run.as_of)
-    old_index = (F.col("tier") == moves.LIVE) & (F.col("path") == rules.index_path)
-    tier_tables = {moves.LIVE: schemas.NOTE_FILES, moves.ARCHIVE: schemas.ARCHIVE_STORE}
-    members = retention.archive_members(moves.stored_paths(store, all_moves))
+def _stored_names(vault: Vault) -> DataFrame:
+    return retention.archive_members(moves.stored_paths(vault.store, vault.moves))
+
+
+def stage_log(run: Run, vault: Vault) -> None:
+    """Stage the archive log with the newly archived added and those no longer stored removed."""
+    merged = retention.merge_archive_log(vault.archived, run.read(schemas.ARCHIVE_LOG))
+    log = retention.reconcile_archive_log(merged, _stored_names(vault))
+    run.state.replace(schemas.ARCHIVE_LOG, log)
+
+
+def stage_index(run: Run, vault: Vault) -> None:
+    """Stage the archive index, as a table of lines and as the note itself."""
+    lines = retention.archive_index(_stored_names(vault))
+    in_order = lines.orderBy("position").select("line")
     run.together(
-        lambda: state.replace_split(tier_tables, tiers.where(~old_index).drop("action"), "tier"),
-        lambda: stage_log(run, candidates, members),
-        lambda: stage_index(run, members),
+        lambda: run.state.replace(schemas.ARCHIVE_INDEX, lines),
+        lambda: run.state.replace_document(INDEX_NOTE, f"{run.rules.index_name}.md", in_order),
     )
 
-    gone = candidates.select(F.col("file").alias("path")).union(_index_file(run).select("path"))
-    rescanned = vault.with_files(moves.restored_files(store, all_moves, run.as_of))
-    return replace(
-        rescanned.without_paths(gone),
-        files=state.read(schemas.NOTE_FILES),
-        moves=empty_table(run.spark, schemas.MOVES),
+
+def stage_scan(run: Run, vault: Vault) -> None:
+    """Stage the folders, links, notes and tombstones of a vault."""
+    state = run.state
+    run.together(
+        lambda: state.replace(schemas.VAULT_FOLDERS, corpus.folder_catalog(run.read(schemas.DIRS))),
+        lambda: state.replace(schemas.OUTLINKS, corpus.extract_links(vault.notes)),
+        lambda: state.replace(schemas.NOTES, corpus.notes_snapshot(vault.notes)),
+        lambda: state.replace(schemas.TOMBSTONES, vault.tombstones),
     )
 
 
-def stage_scan(run: Run, vault: Vault, with_index: bool = False) -> None:
-    """Stage the folders, links, notes and tombstones of a vault.
+def add_index_to_scan(run: Run) -> None:
+    """Add the generated index, which is not among the files, to the staged scan.
 
-    ``with_index`` adds the generated index, which is not among the files. It is scanned for
-    links, line by line, and counts as having neither task ids nor tags.
+    It is scanned for links, line by line, and counts as having neither task ids nor tags.
     """
-    state = run.state
     index = corpus.mine_notes(_index_file(run))
-
-    def stage_links() -> None:
-        edges = corpus.extract_links(vault.notes)
-        if with_index:
-            listed = retention.index_links(state.read(schemas.ARCHIVE_INDEX), run.rules)
-            linkless = corpus.extract_links(index).where(~listed.exists())
-            edges = edges.unionByName(listed).unionByName(linkless)
-        state.replace(schemas.OUTLINKS, edges)
-
-    notes = vault.notes.unionByName(index) if with_index else vault.notes
-    folders = corpus.folder_catalog(run.read(schemas.DIRS))
+    listed = retention.index_links(run.read(schemas.ARCHIVE_INDEX), run.rules)
+    edges = listed.unionByName(corpus.extract_links(index).where(~listed.exists()))
     run.together(
-        stage_links,
-        lambda: state.replace(schemas.VAULT_FOLDERS, folders),
-        lambda: state.replace(schemas.NOTES, corpus.notes_snapshot(notes)),
-        lambda: state.replace(schemas.TOMBSTONES, vault.tombstones),
+        lambda: run.state.append(schemas.OUTLINKS, edges),
+        lambda: run.state.append(schemas.NOTES, corpus.notes_snapshot(index)),
     )

@@ -9,7 +9,7 @@ from vaultloom.operators.corpus import mine_notes
 from vaultloom.operators.ordering import number_rows
 from vaultloom.plans import sync as jobs
 from vaultloom.plans.running import Run
-from vaultloom.plans.vault import indexed_names
+from vaultloom.plans.vault import indexed_names, stage_index, stage_log
 from vaultloom.queries import notes_of, start
 from vaultloom.reports import archive
 from vaultloom.schemas import ARCHIVE_INDEX, ARCHIVE_LOG, ARCHIVE_STORE, NOTE_FILES
@@ -35,13 +35,13 @@ def archive_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def merge_archive_log(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Write and return the log that an archive cycle would leave, moving no file."""
     run = start(spark, data_dir, **settings)
-    return jobs.draft_archive_log(run).read(ARCHIVE_LOG)
+    return jobs.draft_cycle(run, stage_log).read(ARCHIVE_LOG)
 
 
 def archive_index(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Write the index note that an archive cycle would leave, moving no file; return its lines."""
     run = start(spark, data_dir, **settings)
-    return jobs.draft_archive_index(run).read(ARCHIVE_INDEX)
+    return jobs.draft_cycle(run, stage_index).read(ARCHIVE_INDEX)
 
 
 def archive_candidates(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading raw replies and exporting notes, stated in SQL."""
 
-from vaultloom.queries.common_sql import IS_NOTE, parsed_time, reading
+from vaultloom.queries.common_sql import IS_NOTE, reading
 from vaultloom.queries.tasks_sql import NORMALIZED_TASKS
 
 _PAGES = """

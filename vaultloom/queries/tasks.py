@@ -7,6 +7,7 @@ from vaultloom.plans import tasks as jobs
 from vaultloom.plans.running import Run
 from vaultloom.queries import start
 from vaultloom.schemas import ACTIVE_TASKS, ALL_TASKS, COMPLETIONS, HISTORY, TASK_DETAILS
+from vaultloom.sources.scratch import materialize
 
 
 def ingest_completions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -119,16 +120,16 @@ def unify_tasks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def flag_title_collisions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All task rows, with those flagged that compete for a title."""
     run = start(spark, data_dir, **settings)
-    return tasks.flag_title_collisions(jobs.preview_task_rows(run))
+    return tasks.flag_title_collisions(materialize(jobs.preview_task_rows(run)))
 
 
 def resolve_title_collisions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The task rows that remain once shared titles are settled. Nothing is published."""
     run = start(spark, data_dir, **settings)
-    return jobs.preview_tasks(run)
+    return jobs.preview_tasks(run, *ALL_TASKS.schema.names)
 
 
 def root_tasks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The top-level rows of the table of all tasks."""
     run = start(spark, data_dir, **settings)
-    return tasks.root_tasks(jobs.preview_tasks(run))
+    return tasks.root_tasks(jobs.preview_tasks(run, *ALL_TASKS.schema.names))

@@ -38,7 +38,7 @@ def _pair_counts(tag_sets: DataFrame, tile_size: int) -> DataFrame:
     Every such pair is a row of the report. A set's pairs are cut into square tiles that are spread
     over the cluster, so one note with very many tags does not fall to one task.
     """
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(tile_size))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tags"), F.lit(1)), F.lit(tile_size))
     blocked = tag_sets.where(F.size("tags") > 1).select(
         "notes", F.transform(starts, lambda at: F.slice("tags", at, tile_size)).alias("blocks")
     )
