@@ -22,6 +22,9 @@ from vaultloom.sources.scratch import materialize
 
 _SMOOTHING = 0.1
 
+# A word speaks only for classes that have this share of its rows, and so for twenty at most.
+_MIN_CONFIDENCE = 0.05
+
 
 def _log_points(ratio: Column) -> Column:
     """A logarithm as an integer, so that sums do not depend on the order of their terms."""
@@ -39,6 +42,7 @@ def _evidence(examples: DataFrame, classes: DataFrame, total: int, largest: int)
     return (
         join_skewed(join_skewed(together, per_word, "word"), classes, "known")
         .where(seen - expected > F.sqrt(seen))
+        .where(seen >= F.col("word_rows") * _MIN_CONFIDENCE)
         .select(
             "word",
             F.col("known").alias("suggested"),

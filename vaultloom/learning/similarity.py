@@ -3,7 +3,8 @@
 MinHash banding puts similar texts into common buckets. Titles made from one template crowd a
 bucket without being similar, so a crowded bucket is split again by its texts' rarest trigrams,
 which loses no similar pair (Xiao et al., "Efficient similarity joins for near duplicate
-detection", 2008). Every candidate is then checked exactly.
+detection", 2008). Within a bucket, a 64-bit summary of each text rules out most pairs, again
+losing none, and the rest are checked exactly.
 """
 
 import math
@@ -15,17 +16,20 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.text import trigrams
 from vaultloom.operators.corpus import claims
-from vaultloom.operators.frames import unnest
+from vaultloom.operators.frames import unnest, with_column_once
 from vaultloom.operators.keyed import join_skewed, spread
 from vaultloom.operators.tasks import root_tasks
 from vaultloom.sources.scratch import materialize
 
 THRESHOLD = 0.7
-CROWDED_BUCKET = 128
+CROWDED_BUCKET = 512
 
 # The chance of missing a pair that just reaches the threshold; closer pairs are missed far less.
 _MISS_CHANCE = 0.01
 
+# How many texts of a just crowded bucket the sample that looks for such buckets should hold.
+_SAMPLED_PER_BUCKET = 16
+
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -33,29 +37,32 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _buckets(text: str, text_count: int, threshold: float) -> Column:
-    """One MinHash bucket per band. Bands get longer with the data, to keep chance meetings rare."""
-    hashes_per_band = min(8, max(4, len(str(text_count))))
+def _sketch(text: str, text_count: int, threshold: float) -> Column:
+    """A text's MinHash ``buckets``, one per band, its number of trigrams, and their ``parity``.
+
+    Each trigram flips one bit of the parity, so two parities differ in no more bits than the texts
+    differ in trigrams. Bands get longer with the data, to keep chance meetings rare.
+    """
+    hashes_per_band = min(8, max(4, len(str(text_count)) - 2))
     hit_chance = min(threshold**hashes_per_band, 1 - _MISS_CHANCE)
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-hit_chance))
 
-    @F.arrow_udf("array<bigint>")
-    def minhash(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        counts = np.array([len(string) - 2 for string in strings])
-        starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(strings)), counts)
-        grams = _scramble(points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2])
+    @F.arrow_udf("buckets array<bigint>, size int, parity bigint")
+    def sketch(gram_hashes: pa.Array) -> pa.Array:
+        grams = gram_hashes.flatten().to_numpy().view(np.uint64)
+        sizes = gram_hashes.value_lengths().to_numpy()
+        starts = sizes.cumsum() - sizes
+        keys = np.zeros((bands, len(sizes)), np.uint64)
         factors = _scramble(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64)) | 1
-        first_grams = counts.cumsum() - counts
-        keys = np.zeros((bands, len(strings)), np.uint64)
         for index, factor in enumerate(factors):
-            smallest = np.minimum.reduceat(grams * factor, first_grams)
+            smallest = np.minimum.reduceat(grams * factor, starts)
             keys[index % bands] = _scramble(keys[index % bands] + smallest)
-        offsets = np.arange(len(strings) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * bands
+        buckets = pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        parity = np.bitwise_xor.reduceat(np.uint64(1) << grams % 64, starts).view(np.int64)
+        return pa.StructArray.from_arrays([buckets, sizes, parity], ["buckets", "size", "parity"])
 
-    return minhash(text)
+    return sketch(F.transform(trigrams(text), lambda gram: F.xxhash64(gram)))
 
 
 def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
@@ -83,24 +90,22 @@ def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _postings(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """The texts of each ``bucket`` that has a left and a right one, with crowded buckets split."""
-    banded = materialize(
-        spread(texts).withColumn("buckets", _buckets("text", texts.count(), threshold)).drop("text")
-    )
-    postings = unnest(banded, "buckets", "bucket", "id", "size", "is_left", "is_right")
-    useful = (
-        postings.groupBy("bucket")
-        .agg(F.expr("count(*) AS texts"), F.expr("any(is_left) AND any(is_right) AS mixed"))
-        .where("texts > 1 AND mixed")
-        .select("bucket", (F.col("texts") > crowded_bucket).alias("crowded"))
+    """One row per text and ``bucket``, with the crowded buckets split."""
+    sketches = materialize(
+        spread(texts)
+        .withColumn("sketch", _sketch("text", texts.count(), threshold))
+        .select("id", "is_left", "is_right", "sketch.*")
     )
-    shared = materialize(join_skewed(postings, useful, "bucket"))
-    roomy, crowded = shared.where("NOT crowded"), shared.where("crowded")
-    roomy = roomy.withColumn("indexed", F.lit(True))
+    postings = unnest(sketches, "buckets", "bucket", "id", "is_left", "is_right", "size", "parity")
+    one_in = max(1, crowded_bucket // _SAMPLED_PER_BUCKET)
+    sampled = postings.where(F.pmod(F.xxhash64("id"), one_in) == 0).groupBy("bucket").count()
+    crowded = materialize(sampled.where(F.col("count") * one_in > crowded_bucket))
     if crowded.isEmpty():
-        return roomy
-    rarest = _rarest_trigrams(texts.join(crowded, "id", "left_semi"), threshold)
-    split = crowded.join(rarest, "id").withColumn("bucket", F.xxhash64("bucket", "gram"))
+        return postings.withColumn("indexed", F.lit(True))
+    roomy = join_skewed(postings, crowded, "bucket", "left_anti").withColumn("indexed", F.lit(True))
+    packed = join_skewed(postings, crowded, "bucket", "left_semi")
+    rarest = _rarest_trigrams(materialize(texts.join(packed, "id", "left_semi")), threshold)
+    split = packed.join(rarest, "id").withColumn("bucket", F.xxhash64("bucket", "gram"))
     return roomy.unionByName(materialize(split.drop("gram")))
 
 
@@ -116,25 +121,27 @@ def similar_texts(
         sides.where(F.length("text") >= 3)
         .groupBy("text")
         .agg(F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right"))
-        .withColumns({"id": F.monotonically_increasing_id(), "size": F.size(trigrams("text"))})
+        .withColumn("id", F.monotonically_increasing_id())
     )
     postings = _postings(texts, threshold, crowded_bucket)
-    smaller = postings.where("indexed").selectExpr("bucket", "struct(*) AS a")
-    larger = postings.selectExpr("bucket", "struct(*) AS b")
+    smaller = postings.where("indexed").alias("a")
+    most_differences = (1 - threshold) / (1 + threshold) + 1e-9
     candidates = (
-        join_skewed(larger, smaller, "bucket")
-        .where("(a.size, a.id) < (b.size, b.id)")
+        postings.alias("b")
+        .join(smaller.hint("merge"), "bucket")
+        .where("a.size < b.size OR a.size = b.size AND a.id < b.id")
+        .where(f"bit_count(a.parity ^ b.parity) <= (a.size + b.size) * {most_differences}D")
+        .where(f"a.size / b.size >= {threshold}D")
         .where("a.is_left AND b.is_right OR a.is_right AND b.is_left")
-        .where(F.expr("a.size / b.size") >= threshold)
         .selectExpr("a.id AS id_a", "b.id AS id_b", "a.size + b.size AS sizes")
     )
     pairs = spread(candidates, "id_a", "id_b").distinct()
     for side in ("a", "b"):
         lookup = texts.selectExpr(f"id AS id_{side}", f"text AS text_{side}")
         pairs = join_skewed(pairs, lookup, f"id_{side}")
-    common = F.array(F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b"))))
+    common = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
     return (
-        unnest(pairs, common, "common", "text_a", "text_b", "sizes")
+        with_column_once(pairs, "common", common)
         .selectExpr(
             "least(text_a, text_b) AS text_a",
             "greatest(text_a, text_b) AS text_b",

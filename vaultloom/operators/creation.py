@@ -1,5 +1,6 @@
 """Deciding which tasks need a new note, where it goes and what it says."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from vaultloom.functions import paths, titles
 from vaultloom.functions.times import time_literal
 from vaultloom.operators.corpus import claims
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.keyed import join_skewed, keep_first_per_key
+from vaultloom.operators.keyed import join_salted, join_skewed, keep_first_per_key
 from vaultloom.operators.moves import accepted, grant_paths
 from vaultloom.operators.tasks import root_tasks
 from vaultloom.rules import DEFAULT_RULES, Rules
@@ -41,7 +42,11 @@ def reconcile_tasks_notes(tasks: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def tasks_without_notes(
-    tasks: DataFrame, notes: DataFrame, log: DataFrame, tombstones: DataFrame
+    tasks: DataFrame,
+    notes: DataFrame,
+    log: DataFrame,
+    tombstones: DataFrame,
+    hot: Sequence[str] = (),
 ) -> DataFrame:
     """The top-level task rows that have no live, archived or deleted note.
 
@@ -52,9 +57,8 @@ def tasks_without_notes(
         log.select(F.col("todoist_id").alias("id")),
         tombstones.select(F.col("ids").alias("id")),
     ).distinct()
-    return join_skewed(root_tasks(tasks), covered, "id", "left_anti").select(
-        "id", "uid", "content", "created_at", "labels", "url"
-    )
+    roots = root_tasks(tasks).select("id", "uid", "content", "created_at", "labels", "url")
+    return join_salted(roots, covered, "id", "left_anti", hot=hot, spread_by=["uid"])
 
 
 def route_labels(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """From the completion feed to the completion history."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.times import add_minutes, iso_text, parse_time, time_literal
 from vaultloom.operators.frames import align_schema, flatten_struct, stamp_time, with_column_once
-from vaultloom.operators.keyed import join_skewed, keep_first_per_key
+from vaultloom.operators.keyed import hot_keys, join_salted, keep_first_per_key
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import HISTORY
 
@@ -106,43 +107,46 @@ def next_page(
     )
 
 
+def hot_tasks(completions: DataFrame, history: DataFrame | None = None) -> list[str]:
+    """The ids of the tasks that recur so often that joins must spread their rows."""
+    ids = completions.select("task_id")
+    return hot_keys(ids if history is None else ids.union(history.select("id")), "task_id")
+
+
 def enrich_completions(
-    events: DataFrame, details: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
+    events: DataFrame,
+    details: DataFrame,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+    hot: Sequence[str] = (),
 ) -> DataFrame:
     """History rows for events: each with its task's record. Events without one give no row."""
-    rows = join_skewed(events.withColumnRenamed("task_id", "id"), flat_tasks(details, rules), "id")
+    by_task = events.withColumnRenamed("task_id", "id")
+    rows = join_salted(by_task, flat_tasks(details, rules), "id", "inner", hot=hot, spread_by=["uid"])
     return align_schema(stamp_time(rows, "load_timestamp", as_of), HISTORY.schema)
 
 
+def mark_known_tasks(events: DataFrame, details: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+    """Add ``has_record``: true if the event's task has a record, else null."""
+    known = details.selectExpr("id AS task_id", "true AS has_record")
+    return join_salted(events, known, "task_id", "left", hot=hot, spread_by=["uid"])
+
+
 def append_history(history: DataFrame, rows: DataFrame) -> DataFrame:
     """The history plus those of the rows that it lacks. Appending them again adds nothing."""
     return history.unionByName(unseen_events(rows, history))
 
 
-def merged_history(
-    completions: DataFrame,
-    details: DataFrame,
-    history: DataFrame,
-    as_of: datetime,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The history as an ingest of the feed would leave it, without writing anything."""
-    stored = first_loads(history)
-    new = completions_since(completions, stored, rules)
-    return stored.unionByName(enrich_completions(new, details, as_of, rules))
-
-
 def rejected_completions(
-    completions: DataFrame, details: DataFrame, history: DataFrame
+    completions: DataFrame, details: DataFrame, history: DataFrame, hot: Sequence[str] = ()
 ) -> DataFrame:
     """The events that the history lacks and cannot take, each once, with the ``reason``."""
-    known = details.select(F.col("id").alias("task_id"), F.lit(True).alias("has_record"))
     reason = F.when(F.isnull(parse_time("completed_at")), "bad_time").when(
         F.isnull("has_record"), "no_task"
     )
     rejected = (
-        join_skewed(completions, known, "task_id", "left")
+        mark_known_tasks(completions, details, hot)
         .select("uid", "task_id", "completed_at", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
+        .where("reason IS NOT NULL")
     )
     return unseen_events(rejected, history)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions import ColumnLike
 
-SALTS = 4096
+# A key is hot if it has at least this share of the rows, and at least this many.
+HOT_SHARE = 0.01
+HOT_ROWS = 50_000
+
+_SAMPLE_FRACTION = 0.01
+_JOIN_SALTS = 128
+_HEATS = 4096
 
 
 def join_skewed(
@@ -25,11 +31,37 @@ def join_skewed(
     key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
+        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
 
 
+def hot_keys(scan: DataFrame, key: ColumnLike) -> list:
+    """The hot values of a key, found in a sample of a table scan. There are at most 100."""
+    slots = round(1 / HOT_SHARE)
+    sampled = scan.sample(_SAMPLE_FRACTION, seed=0).select(key).toDF("key").where("key IS NOT NULL")
+    counts, total = sampled.selectExpr(f"approx_top_k(key, {slots}, {10 * slots})", "count(*)").first()
+    least = max(HOT_SHARE * total, HOT_ROWS * _SAMPLE_FRACTION)
+    return [value for value, count in counts if count >= least]
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str, *, hot: Sequence, spread_by: list[str]
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of known ``hot`` keys by a salt.
+
+    Adaptive execution goes by bytes, and the near-identical rows of a recurring task compress so
+    well that millions of them do not look skewed. Only the lookup rows of hot keys are repeated.
+    The result is the same whatever ``hot`` holds.
+    """
+    if not hot:
+        return join_skewed(rows, lookup, on, how)
+    salts = F.when(F.col(on).isin(*hot), _JOIN_SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts) + 1)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
+    return join_skewed(salted, repeated, [on, "_salt"], how).drop("_salt")
+
+
 def keep_first_per_key(
     df: DataFrame, keys: Sequence[ColumnLike], order_by: Sequence[ColumnLike]
 ) -> DataFrame:
@@ -66,7 +98,7 @@ def flag_first_per_key(
         contest = Window.partitionBy(key, salt).orderBy(contenders.desc(), *order_by)
         return contenders & (F.row_number().over(contest) == 1)
 
-    heat = F.pmod(F.xxhash64(*order_by), F.lit(SALTS))
+    heat = F.pmod(F.xxhash64(*order_by), F.lit(_HEATS))
     return df.withColumn(flag, first_among(eligible, heat)).withColumn(
         flag, first_among(F.col(flag), F.when(~F.col(flag), heat))
     )

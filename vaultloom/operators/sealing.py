@@ -46,10 +46,7 @@ def encrypt_columns(df: DataFrame, columns: Sequence[str], password: str) -> Dat
 
     salt = F.substring("_secret", 1, SALT_BYTES)
     key = F.substring("_secret", SALT_BYTES + 1, KEY_BYTES)
-    sealed = {
-        name: F.translate(F.hex(F.concat(salt, F.aes_encrypt(name, key))), "ABCDEF", "abcdef")
-        for name in columns
-    }
+    sealed = {name: F.lower(F.hex(F.concat(salt, F.aes_encrypt(name, key)))) for name in columns}
     keyed = df.withColumn("_secret", salt_and_key.asNondeterministic()(F.lit(True)))
     return keyed.withColumns(sealed).drop("_secret")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.times import time_literal
 from vaultloom.operators.frames import align_schema, stamp_time
 from vaultloom.operators.ingest import flat_tasks
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.operators.keyed import hot_keys, join_salted, join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import ALL_TASKS
 
@@ -84,8 +84,9 @@ def flag_title_collisions(tasks: DataFrame) -> DataFrame:
 def resolve_title_collisions(tasks: DataFrame) -> DataFrame:
     """Of all rows with a contested title, subtasks and recurrences included, keep the winner."""
     winners = title_collisions(tasks).select("title", "kept_id")
+    hot = hot_keys(tasks, F.lower("content"))
     return (
-        join_skewed(_with_title(tasks), winners, "title", "left")
+        join_salted(_with_title(tasks), winners, "title", "left", hot=hot, spread_by=["id", "uid"])
         .where("kept_id IS NULL OR kept_id = id")
         .select(tasks.columns)
     )

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from functools import wraps
+from functools import cached_property, wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.operators import ingest
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import Table
+from vaultloom.schemas import COMPLETIONS, HISTORY, Table
 from vaultloom.sources.scratch import fresh_folder
 from vaultloom.sources.state import State
 from vaultloom.sources.tables import Inputs
@@ -47,6 +48,11 @@ class Run:
         """The session that the run works in."""
         return self.inputs.spark
 
+    @cached_property
+    def hot_tasks(self) -> list[str]:
+        """The few tasks that hold a large share of feed and history, looked up once per run."""
+        return ingest.hot_tasks(self.read(COMPLETIONS), self.read(HISTORY))
+
     def read(self, table: Table) -> DataFrame:
         """A table as the state has it, or else as the input folder has it."""
         return self.state.read(table)

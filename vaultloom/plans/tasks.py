@@ -23,12 +23,17 @@ def compacted_history(state: State) -> DataFrame:
     return state.read(schemas.HISTORY)
 
 
+def _new_history_rows(run: Run, stored: DataFrame) -> DataFrame:
+    feed, details = map(run.read, (schemas.COMPLETIONS, schemas.TASK_DETAILS))
+    new, hot = run.together(
+        lambda: ingest.completions_since(feed, stored, run.rules), lambda: run.hot_tasks
+    )
+    return ingest.enrich_completions(new, details, run.as_of, run.rules, hot)
+
+
 def stage_history(run: Run) -> DataFrame:
     """Append the feed's new events to the history and return all of it."""
-    feed, details = map(run.read, (schemas.COMPLETIONS, schemas.TASK_DETAILS))
-    new = ingest.completions_since(feed, compacted_history(run.state), run.rules)
-    rows = ingest.enrich_completions(new, details, run.as_of, run.rules)
-    return run.state.append(schemas.HISTORY, rows)
+    return run.state.append(schemas.HISTORY, _new_history_rows(run, compacted_history(run.state)))
 
 
 def stage_quarantine(run: Run, history: DataFrame) -> None:
@@ -37,9 +42,8 @@ def stage_quarantine(run: Run, history: DataFrame) -> None:
         run.read(schemas.REJECTED_COMPLETIONS).drop("reason")
     )
     details = run.read(schemas.TASK_DETAILS)
-    run.state.replace(
-        schemas.REJECTED_COMPLETIONS, ingest.rejected_completions(suspects, details, history)
-    )
+    rejected = ingest.rejected_completions(suspects, details, history, run.hot_tasks)
+    run.state.replace(schemas.REJECTED_COMPLETIONS, rejected)
 
 
 def _all_tasks(run: Run, history: DataFrame) -> DataFrame:
@@ -61,9 +65,10 @@ def stage_tasks(run: Run) -> DataFrame:
 
 def preview_history(run: Run) -> DataFrame:
     """The history as an ingest would leave it. Nothing is staged."""
-    feed, details = map(run.read, (schemas.COMPLETIONS, schemas.TASK_DETAILS))
     stored = run.read(schemas.HISTORY)
-    return ingest.merged_history(feed, details, stored, run.as_of, run.rules)
+    if not run.state.marks.get(_HISTORY_IS_COMPACT):
+        stored = ingest.first_loads(stored)
+    return stored.unionByName(_new_history_rows(run, stored))
 
 
 def preview_task_rows(run: Run) -> DataFrame:
@@ -78,7 +83,7 @@ def preview_tasks(run: Run, *columns: str) -> DataFrame:
     needs and the given ones.
     """
     rows = preview_task_rows(run)
-    wanted = {"id", "parent_id", "content", "created_at", *columns}
+    wanted = {"uid", "id", "parent_id", "content", "created_at", *columns}
     narrow = rows.select([name for name in rows.columns if name in wanted])
     return tasks.resolve_title_collisions(materialize(narrow))
 

@@ -118,7 +118,7 @@ def open_vault(run: Run, files: DataFrame | None = None, keep_scan: bool = False
 def create_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     """Stage the create plan and add its notes."""
     log = run.read(schemas.ARCHIVE_LOG)
-    missing = creation.tasks_without_notes(tasks, vault.notes, log, vault.tombstones)
+    missing = creation.tasks_without_notes(tasks, vault.notes, log, vault.tombstones, run.hot_tasks)
     catalog = corpus.folder_catalog(run.read(schemas.DIRS))
     plan = run.state.replace(
         schemas.CREATE_PLAN, creation.create_plan(missing, catalog, vault.paths, run.rules)

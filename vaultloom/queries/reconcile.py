@@ -86,9 +86,9 @@ def render_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def tasks_without_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The top-level task rows that have no live, archived or deleted note."""
     run = start(spark, data_dir, **settings)
-    tasks = preview_tasks(run, "uid", "labels", "url")
+    tasks = preview_tasks(run, "labels", "url")
     return creation.tasks_without_notes(
-        tasks, notes_of(run), run.read(ARCHIVE_LOG), _once_in_the_vault(run)
+        tasks, notes_of(run), run.read(ARCHIVE_LOG), _once_in_the_vault(run), run.hot_tasks
     )
 
 
@@ -148,17 +148,17 @@ def titles_for_rename(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def task_children(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each top-level task row with the number and latest creation of its child rows."""
     run = start(spark, data_dir, **settings)
-    return renaming.task_children(preview_tasks(run, "uid"))
+    return renaming.task_children(preview_tasks(run))
 
 
 def task_last_modified(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """When each top-level task last changed, judged by it and its direct children."""
     run = start(spark, data_dir, **settings)
-    return renaming.task_last_modified(preview_tasks(run, "uid"))
+    return renaming.task_last_modified(preview_tasks(run))
 
 
 def stale_note_names(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes that a rename would consider, before conflicts are settled."""
     run = start(spark, data_dir, **settings)
-    modified = renaming.task_last_modified(preview_tasks(run, "uid"))
+    modified = renaming.task_last_modified(preview_tasks(run))
     return renaming.stale_names(modified, notes_of(run))

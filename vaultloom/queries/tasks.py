@@ -96,7 +96,8 @@ def stamped_feed(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 def _enriched_feed(run: Run) -> DataFrame:
     events = ingest.readable_events(run.read(COMPLETIONS), run.rules)
-    return ingest.enrich_completions(events, run.read(TASK_DETAILS), run.as_of, run.rules)
+    details = run.read(TASK_DETAILS)
+    return ingest.enrich_completions(events, details, run.as_of, run.rules, run.hot_tasks)
 
 
 def enrich_completions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.ingest import completion_cursor, normalize_timestamps
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.operators.ingest import (
+    completion_cursor,
+    hot_tasks,
+    mark_known_tasks,
+    normalize_timestamps,
+)
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.responses import COMPLETED, with_pages
 
@@ -36,18 +40,17 @@ def feed_audit(
         F.count("*").alias("deliveries")
     )
     stored = history.select("uid", F.lit(True).alias("stored")).distinct()
-    known = details.select(F.col("id").alias("task_id"), F.lit(True).alias("known"))
     cursor = completion_cursor(history, rules).select("cursor").scalar()
     status = (
         F.when(F.col("stored"), "stored")
         .when(F.isnull("completed_at"), "bad_time")
         .when(F.col("completed_at") < cursor, "missed")
-        .when(F.isnull("known"), "no_task")
+        .when(F.isnull("has_record"), "no_task")
         .otherwise("new")
     )
     checked = normalize_timestamps(events, rules).join(stored, "uid", "left")
     return (
-        join_skewed(checked, known, "task_id", "left")
+        mark_known_tasks(checked, details, hot_tasks(completions))
         .select(F.col("completed_at").cast("date").alias("day"), status.alias("status"), "deliveries")
         .groupBy("day", "status")
         .agg(F.count("*").alias("events"), F.sum("deliveries").alias("deliveries"))

@@ -24,9 +24,10 @@ def _stage_completions(run: Run, batch: DataFrame) -> None:
     # leave the history unshuffled.
     stored = compacted_history(state).select("uid").join(batch, "uid", "left_semi")
     new = ingest.unseen_events(ingest.readable_events(batch, run.rules), stored)
-    rows = ingest.enrich_completions(new, details, run.as_of, run.rules)
+    hot = ingest.hot_tasks(batch)
+    rows = ingest.enrich_completions(new, details, run.as_of, run.rules, hot)
     settled = stored.unionByName(state.read(schemas.REJECTED_COMPLETIONS).select("uid"))
-    rejected = ingest.rejected_completions(batch, details, settled)
+    rejected = ingest.rejected_completions(batch, details, settled, hot)
     run.together(
         lambda: state.append(schemas.HISTORY, rows),
         lambda: state.append(schemas.REJECTED_COMPLETIONS, rejected),
