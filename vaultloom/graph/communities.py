@@ -8,7 +8,7 @@ ties go by hashes, so the result does not depend on partitioning.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.graph.link_graph import LinkGraph, relabel
@@ -58,25 +58,31 @@ def _measure(edges: DataFrame) -> tuple[float, float]:
     return (float(total), inside / total - int(squares) / total**2) if total else (0.0, 0.0)
 
 
-def _best(choice: str, gain: Column, *tie_breakers: Column) -> Column:
-    return F.max_by(choice, F.struct(gain, *tie_breakers, choice)).alias("label")
-
-
 def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
-    """Label each vertex by following the best partners up to two steps."""
+    """Label the vertices that gain by following their best partners, for up to two steps."""
     degrees = _degrees(edges)
     weighed = join_skewed(join_skewed(edges, degrees, "src"), degrees.toDF("dst", "other"), "dst")
-    gain = F.col("weight") - F.expr("double(degree) * other") / total
-    either_way = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
+    # Joining a group is a gain as long as the group's degree stays below ``affordable``.
+    offers = weighed.where("src != dst").selectExpr(
+        "src AS vertex",
+        f"""struct(
+            weight - double(degree) * other / {total}D AS gain,
+            xxhash64(least(src, dst), greatest(src, dst)) AS luck,
+            dst AS partner,
+            other AS partner_degree,
+            weight * {total}D / degree AS affordable) AS offer""",
+    )
+    best = offers.where("offer.gain > 0").groupBy("vertex").agg(F.max("offer").alias("best"))
     partners = materialize(
-        weighed.where(F.expr("src != dst") & (gain > 0))
-        .groupBy(F.col("src").alias("vertex"))
-        .agg(_best("dst", gain, either_way))
+        best.select("vertex", "best.partner", "best.partner_degree", "best.affordable")
     )
+    seconds = partners.selectExpr("vertex AS partner", "partner AS second", "partner_degree AS more")
+    thirds = partners.selectExpr("vertex AS second", "partner AS third")
     # Partners lead to a pair that chose each other, which is labelled by its smaller vertex.
-    two_steps = join_skewed(partners, partners.toDF("label", "second"), "label")
-    return join_skewed(two_steps, partners.toDF("second", "third"), "second").selectExpr(
-        "vertex", "if(third = label, least(label, second), second) AS label"
+    return (
+        join_skewed(join_skewed(partners, seconds, "partner"), thirds, "second")
+        .where("second = vertex OR partner_degree + more < affordable")
+        .selectExpr("vertex", "if(third = partner, least(partner, second), second) AS label")
     )
 
 
@@ -96,8 +102,9 @@ def _move_vertices(edges: DataFrame, labels: DataFrame, total: float, seed: int)
     weighed = join_skewed(
         join_skewed(options, volumes, "label"), labels.withColumnRenamed("label", "home"), "vertex"
     )
-    gain = F.col("weight") - F.expr("double(degree) * (volume - if(label = home, degree, 0))") / total
-    return weighed.groupBy("vertex", "degree").agg(_best("label", gain, F.expr("label = home")))
+    gain = f"weight - double(degree) * (volume - if(label = home, degree, 0)) / {total}D"
+    choice = F.expr(f"max_by(label, ({gain}, label = home, label)) AS label")
+    return weighed.groupBy("vertex", "degree").agg(choice)
 
 
 def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:

@@ -12,7 +12,7 @@ from vaultloom.operators.corpus import claims
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import join_salted, join_skewed, keep_first_per_key
 from vaultloom.operators.moves import accepted, grant_paths
-from vaultloom.operators.tasks import root_tasks
+from vaultloom.operators.tasks import root_tasks, row_count
 from vaultloom.rules import DEFAULT_RULES, Rules
 
 
@@ -21,7 +21,7 @@ def reconcile_tasks_notes(tasks: DataFrame, notes: DataFrame) -> DataFrame:
 
     Spark cannot split a hot key of a full outer join, so this is a left join plus an anti join.
     """
-    per_task = root_tasks(tasks).groupBy("id").agg(F.count("*").alias("task_rows"))
+    per_task = root_tasks(tasks).groupBy("id").agg(row_count(tasks).alias("task_rows"))
     claimed = notes.select("path", F.explode_outer(F.array_distinct("ids")).alias("id"))
     unclaimed = per_task.join(claimed.select("id").distinct(), "id", "left_anti")
     status = (

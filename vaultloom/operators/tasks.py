@@ -4,6 +4,10 @@ A note is named after its task, so only one of several tasks with the same title
 row is *flagged* as a namesake if it is top-level, its lower-cased title occurs in several rows,
 and its own task occurs only once under that title. The last condition tells namesakes from the
 many completions of one recurring task.
+
+Those completions mostly repeat one record of the task. Operators that decide per task therefore
+also accept *condensed* rows, each of which stands for as many rows as its ``copies`` says and
+carries the smallest of their uids.
 """
 
 from datetime import datetime
@@ -11,13 +15,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.times import time_literal
-from vaultloom.operators.frames import align_schema, stamp_time
-from vaultloom.operators.ingest import flat_tasks
+from vaultloom.operators.frames import align_schema, stamp_time, union_all
+from vaultloom.operators.ingest import flat_tasks, normalize_timestamps
 from vaultloom.operators.keyed import hot_keys, join_salted, join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import ALL_TASKS
 
+# Sort keys that ascend from the latest created task to the earliest, and end with the undated.
+NEWEST_FIRST = "created_at IS NULL, TIMESTAMP_NTZ '1970-01-01' - created_at"
+
+_RECORD = ["id", "parent_id", "content", "created_at", "labels", "url"]
+
 
 def root_tasks(tasks: DataFrame) -> DataFrame:
     """The top-level tasks. Subtasks never get notes."""
@@ -32,6 +40,32 @@ def unify_tasks(
     return history.unionByName(align_schema(open_rows, ALL_TASKS.schema))
 
 
+def condensed_tasks(
+    active: DataFrame,
+    history: DataFrame,
+    new_events: DataFrame,
+    details: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The condensed rows of the open tasks, the history and the events about to join it.
+
+    New events are counted per task before they meet their record, so that join has no hot key.
+    """
+    stands_for = [F.min("uid").alias("uid"), F.count("*").alias("copies")]
+    per_task = new_events.groupBy(F.col("task_id").alias("id")).agg(*stands_for)
+    listed, recorded = (normalize_timestamps(df.select(_RECORD), rules) for df in (active, details))
+    return union_all(
+        history.groupBy(_RECORD).agg(*stands_for),
+        recorded.join(per_task, "id"),
+        listed.distinct().selectExpr("*", "NULL AS uid", "1 AS copies"),
+    )
+
+
+def row_count(tasks: DataFrame) -> Column:
+    """An aggregate that counts task rows, whether or not they are condensed."""
+    return F.sum("copies") if "copies" in tasks.columns else F.count("*")
+
+
 def _with_title(tasks: DataFrame) -> DataFrame:
     return tasks.withColumn("title", F.lower("content"))
 
@@ -42,29 +76,24 @@ def _title_holders(tasks: DataFrame) -> DataFrame:
         _with_title(tasks)
         .groupBy("title", "id")
         .agg(
-            F.count("*").alias("rows"),
-            ((F.count("*") == 1) & (F.count("parent_id") == 0)).alias("contender"),
-            F.max("created_at").alias("created_at"),
+            row_count(tasks).alias("rows"),
+            F.expr("every(parent_id IS NULL) AS is_root"),
+            F.expr("max(created_at) AS created_at"),
         )
+        .withColumn("contender", F.expr("is_root AND rows = 1"))
     )
 
 
-def _newest_first() -> Column:
-    """A value whose minimum is the latest created task, undated ones last, then the smallest id."""
-    age = time_literal(datetime.max) - F.col("created_at")
-    return F.struct(F.isnull("created_at").alias("undated"), age.alias("age"), "id")
-
-
 def title_collisions(tasks: DataFrame) -> DataFrame:
     """One row per title with a flagged row, naming the newest flagged task as ``kept_id``."""
     return (
         _title_holders(tasks)
         .groupBy("title")
         .agg(
-            F.count_if("contender").alias("flagged"),
-            F.count("*").alias("tasks"),
-            F.min(F.when(F.col("contender"), _newest_first()))["id"].alias("kept_id"),
-            (F.sum("rows") - 1).alias("dropped_rows"),
+            F.expr("count_if(contender) AS flagged"),
+            F.expr("count(*) AS tasks"),
+            F.expr(f"min_by(id, ({NEWEST_FIRST}, id)) FILTER (WHERE contender) AS kept_id"),
+            F.expr("sum(rows) - 1 AS dropped_rows"),
         )
         .where("flagged > 0 AND dropped_rows > 0")
     )
@@ -84,7 +113,7 @@ def flag_title_collisions(tasks: DataFrame) -> DataFrame:
 def resolve_title_collisions(tasks: DataFrame) -> DataFrame:
     """Of all rows with a contested title, subtasks and recurrences included, keep the winner."""
     winners = title_collisions(tasks).select("title", "kept_id")
-    hot = hot_keys(tasks, F.lower("content"))
+    hot = [] if "copies" in tasks.columns else hot_keys(tasks, F.lower("content"))
     return (
         join_salted(_with_title(tasks), winners, "title", "left", hot=hot, spread_by=["id", "uid"])
         .where("kept_id IS NULL OR kept_id = id")

@@ -16,7 +16,7 @@ from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.frames import union_all
 from vaultloom.plans import vault as steps
 from vaultloom.plans.running import Run, job, job_once_per_run_time
-from vaultloom.plans.tasks import preview_tasks, stage_tasks
+from vaultloom.plans.tasks import preview_condensed_tasks, stage_tasks
 from vaultloom.sources.scratch import fresh_folder, materialize
 from vaultloom.sources.state import State
 
@@ -71,7 +71,7 @@ def rescan_changed_notes(run: Run, files: DataFrame) -> None:
 def create_missing_notes(run: Run, files: DataFrame | None = None) -> None:
     """Give a note to each top-level task title that has none."""
     tasks, found = run.together(
-        lambda: preview_tasks(run, "labels", "url"), lambda: steps.open_vault(run, files)
+        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run, files)
     )
     run.state.replace(schemas.NOTE_FILES, steps.create_notes(run, found, tasks).files)
 
@@ -80,7 +80,7 @@ def create_missing_notes(run: Run, files: DataFrame | None = None) -> None:
 def rename_stale_notes(run: Run, files: DataFrame | None = None, relink: bool = False) -> None:
     """Rename notes after their tasks. With ``relink``, links to the old names follow."""
     tasks, found = run.together(
-        lambda: preview_tasks(run), lambda: steps.open_vault(run, files)
+        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run, files)
     )
     files = steps.rename_notes(run, found, renaming.task_last_modified(tasks)).files
     plan = run.read(schemas.RENAME_PLAN)

@@ -63,11 +63,14 @@ def stage_tasks(run: Run) -> DataFrame:
     return settled
 
 
+def _stored_once(run: Run) -> DataFrame:
+    stored = run.read(schemas.HISTORY)
+    return stored if run.state.marks.get(_HISTORY_IS_COMPACT) else ingest.first_loads(stored)
+
+
 def preview_history(run: Run) -> DataFrame:
     """The history as an ingest would leave it. Nothing is staged."""
-    stored = run.read(schemas.HISTORY)
-    if not run.state.marks.get(_HISTORY_IS_COMPACT):
-        stored = ingest.first_loads(stored)
+    stored = _stored_once(run)
     return stored.unionByName(_new_history_rows(run, stored))
 
 
@@ -88,6 +91,21 @@ def preview_tasks(run: Run, *columns: str) -> DataFrame:
     return tasks.resolve_title_collisions(materialize(narrow))
 
 
+def preview_condensed_rows(run: Run) -> DataFrame:
+    """Like :func:`preview_task_rows`, condensed, for work that decides per task."""
+    feed, active, details = map(
+        run.read, (schemas.COMPLETIONS, schemas.ACTIVE_TASKS, schemas.TASK_DETAILS)
+    )
+    stored = _stored_once(run)
+    new = ingest.completions_since(feed, stored, run.rules)
+    return tasks.condensed_tasks(active, stored, new, details, run.rules)
+
+
+def preview_condensed_tasks(run: Run) -> DataFrame:
+    """Like :func:`preview_tasks`, condensed."""
+    return tasks.resolve_title_collisions(materialize(preview_condensed_rows(run)))
+
+
 @job
 def ingest_completions(run: Run) -> None:
     """Add new completions to the history and quarantine those that cannot be added."""

@@ -8,7 +8,7 @@ from vaultloom.operators.corpus import folder_catalog
 from vaultloom.operators.tasks import root_tasks
 from vaultloom.plans import sync as jobs
 from vaultloom.plans.running import Run
-from vaultloom.plans.tasks import preview_tasks
+from vaultloom.plans.tasks import preview_condensed_tasks, preview_tasks
 from vaultloom.queries import notes_of, start
 from vaultloom.reports import coverage
 from vaultloom.schemas import (
@@ -95,7 +95,7 @@ def tasks_without_notes(spark: SparkSession, data_dir: str, **settings) -> DataF
 def reconcile_tasks_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Top-level tasks paired with their notes, with the unmatched of both sides."""
     run = start(spark, data_dir, **settings)
-    return creation.reconcile_tasks_notes(preview_tasks(run), notes_of(run))
+    return creation.reconcile_tasks_notes(preview_condensed_tasks(run), notes_of(run))
 
 
 def note_coverage_by_label(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -154,11 +154,11 @@ def task_children(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def task_last_modified(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """When each top-level task last changed, judged by it and its direct children."""
     run = start(spark, data_dir, **settings)
-    return renaming.task_last_modified(preview_tasks(run))
+    return renaming.task_last_modified(preview_condensed_tasks(run))
 
 
 def stale_note_names(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes that a rename would consider, before conflicts are settled."""
     run = start(spark, data_dir, **settings)
-    modified = renaming.task_last_modified(preview_tasks(run))
+    modified = renaming.task_last_modified(preview_condensed_tasks(run))
     return renaming.stale_names(modified, notes_of(run))

@@ -42,7 +42,7 @@ def completions_since(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def title_collisions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The titles that different tasks share, the task that is kept and the rows dropped."""
     run = start(spark, data_dir, **settings)
-    return tasks.title_collisions(jobs.preview_task_rows(run))
+    return tasks.title_collisions(jobs.preview_condensed_rows(run))
 
 
 def read_state(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -10,6 +10,8 @@ A job that stops before that leaves the previous snapshot current and whole, and
 disturbed by a writer.
 """
 
+from __future__ import annotations
+
 import json
 import uuid
 from collections.abc import Mapping
@@ -34,7 +36,7 @@ class State:
         marks: Small JSON values that are published with the tables, such as the last run time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fallback: "Inputs | State | None" = None):
+    def __init__(self, spark: SparkSession, root: str, fallback: Inputs | State | None = None):
         """Open a state folder. A table that it lacks comes from ``fallback``, or else is empty."""
         self.spark = spark
         self.root = root
@@ -49,7 +51,7 @@ class State:
             self._parts = snapshot["tables"]
             self.marks = snapshot["marks"]
 
-    def reopened(self) -> "State":
+    def reopened(self) -> State:
         """The newest snapshot of the same folder, without anything staged."""
         return State(self.spark, self.root, self._fallback)
 
