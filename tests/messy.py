@@ -94,9 +94,17 @@ class _Dice(random.Random):
             records = [self.task(task_id) for task_id in self.some(IDS, 5)]
         else:
             records = [self.event(uid) | {"id": str(uid)} for uid in self.some(range(12), 5)]
-        page = [{key: value for key, value in record.items() if self.random() < 0.9} for record in records]
-        text = json.dumps(page if endpoint == "tasks" else {"items": page}, indent=self.choice([None, 1]))
-        damaged = [text[:-1], text[: len(text) // 2], text + " x", text + text, self.choice(BAD_BODIES)]
+        page = [
+            {
+                key: value for key, value in record.items() if self.random() < 0.9
+            } for record in records
+        ]
+        text = json.dumps(
+            page if endpoint == "tasks" else {"items": page}, indent=self.choice([None, 1])
+        )
+        damaged = [
+            text[:-1], text[: len(text) // 2], text + " x", text + text, self.choice(BAD_BODIES)
+        ]
         return self.choice([text, text, self.choice(damaged)])
 
 

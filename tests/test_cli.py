@@ -27,7 +27,9 @@ def test_run_time_and_rules_reach_the_query(spark, tmp_path):
 def test_the_password_comes_from_the_environment(spark, tmp_path, monkeypatch):
     # This password is made up for the test.
     monkeypatch.setenv("VAULTLOOM_PASSWORD", "from-the-environment")
-    data, output = write_tables(tmp_path, task_details=[task("1", "plain")]), str(tmp_path / "result")
+    data, output = write_tables(tmp_path, task_details=[task("1", "plain")]), str(
+        tmp_path / "result"
+    )
     cli.main(["encrypt_columns", data, "--output", output])
     opened = decrypt_columns(spark.read.parquet(output), ["content"], "from-the-environment")
     assert_rows(opened.select("content"), [("plain",)])

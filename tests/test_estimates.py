@@ -18,7 +18,9 @@ def data(request):
 def test_active_task_counts(spark, data):
     exact = by_key(sql(data, activity_sql.EXACT_ACTIVE_TASK_COUNTS))
     estimates = by_key(activity.approx_active_task_counts(spark, data))
-    assert estimates == {day: pytest.approx(counts, rel=0.03, abs=1) for day, counts in exact.items()}
+    assert estimates == {
+        day: pytest.approx(counts, rel=0.03, abs=1) for day, counts in exact.items()
+    }
 
 
 def test_idle_quantiles(spark, data):
@@ -36,7 +38,7 @@ def test_idle_quantiles(spark, data):
 
 
 def test_top_targets_stand_out_among_more_targets_than_the_sketch_holds(spark):
-    links = "array('rare ' || id, 'tier ' || int(log2(id + 1)), if(id % 100 = 0, '', 'other ' || id))"
+    links = "array('a' || id, 'tier ' || int(log2(id + 1)), if(id % 100 = 0, '', 'b' || id))"
     linking = spark.range(100_000, numPartitions=5).select(F.expr(links).alias("links"))
     exact = Counter(target for (targets,) in tuples(linking) for target in targets)
     estimates = by_key(approx_top_link_targets(linking))

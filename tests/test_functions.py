@@ -38,7 +38,9 @@ def test_a_long_line_of_unclosed_links_is_searched_once(spark):
 
 def test_retargeting_changes_nothing_but_targets(spark):
     written = "[[A|a]] [[open\r\n![[B]]] [[A]]\r"
-    row = spark.createDataFrame([(written, ["$1\\", None, None, "🌱"])], "text string, new array<string>")
+    row = spark.createDataFrame(
+        [(written, ["$1\\", None, None, "🌱"])], "text string, new array<string>"
+    )
     slots, rewritten = row.select(
         markdown.link_slots("text"), markdown.retarget_links("text", "new")
     ).first()

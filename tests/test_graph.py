@@ -33,7 +33,9 @@ def linking(name, targets, head=""):
 def modularity(edges, group_of):
     ends = [(group_of[a], group_of[b]) for a, b in edges | {(b, a) for a, b in edges}]
     inside = sum(a == b for a, b in ends) / len(ends)
-    return inside - sum((degree / len(ends)) ** 2 for degree in Counter(a for a, _ in ends).values())
+    return inside - sum(
+        (degree / len(ends)) ** 2 for degree in Counter(a for a, _ in ends).values()
+    )
 
 
 def test_long_chains_are_joined_across_small_batches(spark):
@@ -74,7 +76,9 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, tmp_path):
         for member in range(5)
         for bridge in [[f"{(clique + 1) % 6}-1"] if member == 0 else []]
     ]
-    found = links.note_communities(spark, write_tables(tmp_path, note_files=[*files, note("Apart")]))
+    found = links.note_communities(
+        spark, write_tables(tmp_path, note_files=[*files, note("Apart")])
+    )
     assert by_key(found) == {
         **{file["path"]: (file["path"][:-4] + "0.md", 5) for file in files},
         "/vault/Apart.md": ("/vault/Apart.md", 1),
@@ -96,7 +100,9 @@ def test_communities_beat_folders_and_ignore_partitioning(spark, medium_data):
 
 
 @pytest.mark.parametrize("hub_links, hubs_per_name", [(5, 16), (5, 2), (1, 3)])
-def test_related_notes_are_exact_however_hubs_are_handled(spark, tmp_path, hub_links, hubs_per_name):
+def test_related_notes_are_exact_however_hubs_are_handled(
+    spark, tmp_path, hub_links, hubs_per_name
+):
     dice = random.Random(0)
     names = [f"N{number}" for number in range(70)]
     link_sets = [dice.sample(names, size) for size in (70, 60, 30, 25, 12, 9, *[4, 3, 2] * 12)]
@@ -114,7 +120,9 @@ def test_tag_pairs_are_whole_across_tiles(spark, tmp_path):
 
 def test_deep_broken_and_circular_task_chains(spark):
     parents = {str(depth): str(depth - 1) if depth else None for depth in range(70)}
-    parents |= dict(lost="missing", below_lost="lost", own="own", a="b", b="c", c="a", below_cycle="a")
+    parents |= dict(
+        lost="missing", below_lost="lost", own="own", a="b", b="c", c="a", below_cycle="a"
+    )
     tasks = [task(task_id, "x", parent_id=parent) for task_id, parent in parents.items()]
     assert by_key(task_tree_roots(frame(spark, TASK_DETAILS, tasks))) == {
         **{str(depth): ("0", depth, "rooted") for depth in range(70)},

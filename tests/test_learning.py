@@ -52,7 +52,9 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
     texts = {f"weekly review {dice.getrandbits(32):08x}" for _ in range(400)}
     texts |= {text + "s" for text in sorted(texts)[:50]}
     texts |= {f"a long title that all of these share {number}" for number in range(60)}
-    sides = spark.createDataFrame([(text, True, True) for text in texts], ["text", "is_left", "is_right"])
+    sides = spark.createDataFrame(
+        [(text, True, True) for text in texts], ["text", "is_left", "is_right"]
+    )
     split = similarity.similar_texts(sides, crowded_bucket=4)
     assert_nearly_all(split, true_pairs(texts))
     assert set(tuples(split)) == set(tuples(similarity.similar_texts(sides, crowded_bucket=10**6)))
@@ -70,7 +72,9 @@ def test_untracked_notes_match_unclaimed_top_level_tasks(spark):
         )
         for name, (number, title) in product(names, enumerate(titles))
     }
-    matches = similarity.match_untracked_notes(mined(spark, files), frame(spark, TASK_DETAILS, tasks))
+    matches = similarity.match_untracked_notes(
+        mined(spark, files), frame(spark, TASK_DETAILS, tasks)
+    )
     assert_nearly_all(matches, {pair: score for pair, score in scores.items() if score >= 0.7})
 
 
@@ -108,7 +112,9 @@ def test_durations_beat_the_median_on_held_out_tasks(spark, medium_data):
     usual = median(actual for actual, trained, _ in rows if trained)
     held_out = [(actual, guess) for actual, trained, guess in rows if actual and not trained]
     error = fmean(abs(math.log1p(actual) - math.log1p(guess)) for actual, guess in held_out)
-    assert error < 0.7 * fmean(abs(math.log1p(actual) - math.log1p(usual)) for actual, _ in held_out)
+    assert error < 0.7 * fmean(
+        abs(math.log1p(actual) - math.log1p(usual)) for actual, _ in held_out
+    )
     assert by_key(suggestions.predict_days_to_complete(spark, medium_data)) == result
 
 

@@ -60,16 +60,26 @@ def test_shared_titles_are_told_from_recurrences(spark):
         spark,
         *(stored("a", "1", "Plan"), stored("b", "2", "plan", created_at=RECENT)),
         *(stored("c", "3", "Gym"), stored("d", "3", "Gym")),
-        *(stored("e", "4", "Read", created_at=NOW), stored("f", "4", "Read"), stored("g", "5", "read")),
+        *(
+            stored("e", "4", "Read", created_at=NOW),
+            stored("f", "4", "Read"),
+            stored("g", "5", "read"),
+        ),
         *(stored("h", "6", "Call"), stored("i", "7", "call", parent_id="6")),
         *(stored("j", "8", "Step", parent_id="1"), stored("k", "9", "Step", parent_id="1")),
-        *(stored("l", "10", "Tie", created_at=None), stored("m", "11", "Tie"), stored("n", "12", "Tie")),
+        *(
+            stored("l", "10", "Tie", created_at=None),
+            stored("m", "11", "Tie"),
+            stored("n", "12", "Tie"),
+        ),
     )
     assert_rows(tasks.resolve_title_collisions(rows).select("uid"), zip("bcdghjkm"))
 
 
 def test_only_a_vanished_task_id_is_a_deletion(spark):
-    before = [scanned("Moved", "1"), scanned("Both", "2"), scanned("Both", "3"), scanned("No id", None)]
+    before = [
+        scanned("Moved", "1"), scanned("Both", "2"), scanned("Both", "3"), scanned("No id", None)
+    ]
     now = mined(spark, [note("work/Moved", "taskid: 1"), note("Both", "taskid: 2")])
     deleted = corpus.detect_deleted(frame(spark, schemas.NOTES, before), corpus.notes_snapshot(now))
     assert_rows(deleted.select("ids"), [("3",)])
@@ -142,9 +152,7 @@ def test_rename_plan_gives_each_stale_name_a_status(spark):
         note("Onto a file", "taskid: 6"),
         note("Onto a rename", "taskid: 7"),
     ]
-    plan = renaming.rename_plan(
-        renaming.task_last_modified(rows), mined(spark, files), frame(spark, schemas.NOTE_FILES, files)
-    )
+    plan = renaming.rename_plan(rows, mined(spark, files), frame(spark, schemas.NOTE_FILES, files))
     assert by_key(plan.select("id", "status")) == {
         "0": "ok",
         "3": "bad_title",
@@ -177,7 +185,9 @@ def test_only_long_idle_notes_without_any_link_are_archived(spark):
 
 
 def test_the_index_restores_nothing(spark):
-    notes = mined(spark, [note("a/Archived Notes", "[[A]]"), note("X", "[[B]]"), note("Y", "[[B]] [[C]]")])
+    notes = mined(
+        spark, [note("a/Archived Notes", "[[A]]"), note("X", "[[B]]"), note("Y", "[[B]] [[C]]")]
+    )
     log = frame(spark, schemas.ARCHIVE_LOG, [logged("A"), logged("work/B"), logged("C")])
     plan = retention.restore_plan(notes, log, frame(spark, schemas.ARCHIVE_STORE, [note("old/B")]))
     assert_rows(plan, [("B", "B.md", "/vault/work", True), ("C", "C.md", "/vault", False)])

@@ -23,9 +23,11 @@ ROWS = 240_000
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of which a third have the key 0, in a session that treats them as too many to broadcast."""
+    """Rows of which a third have the key 0, in a session that treats them as a large table."""
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(ROWS, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 3000) AS key")
+        yield spark.range(ROWS, numPartitions=8).selectExpr(
+            "id", "if(id % 3 = 0, 0, id % 3000) AS key"
+        )
 
 
 def largest_partition(df):

@@ -25,7 +25,6 @@ from vaultloom import schemas
 from vaultloom.operators import corpus
 from vaultloom.plans import sync
 from vaultloom.plans.running import Run
-from vaultloom.plans.vault import INDEX_NOTE
 from vaultloom.sources.state import State
 
 STATE_TABLES = (
@@ -98,17 +97,23 @@ def test_history_quarantine_log_and_tombstones(published):
     def two_columns(table, *columns):
         return by_key(published.read(table).select(*columns))
 
-    assert two_columns(schemas.HISTORY, "uid", "content") == {"old": "archived", "new": "write report"}
+    assert two_columns(schemas.HISTORY, "uid", "content") == {
+        "old": "archived", "new": "write report"
+    }
     assert two_columns(schemas.REJECTED_COMPLETIONS, "uid", "reason") == {
         "unknown": "no_task",
         "undated": "bad_time",
     }
-    assert two_columns(schemas.ARCHIVE_LOG, "fname", "todoist_id") == {"Cold": "4", "New title": "2"}
-    assert two_columns(schemas.TOMBSTONES, "ids", "title") == {"2": "New title.md", "3": "Deleted.md"}
+    assert two_columns(schemas.ARCHIVE_LOG, "fname", "todoist_id") == {
+        "Cold": "4", "New title": "2"
+    }
+    assert two_columns(schemas.TOMBSTONES, "ids", "title") == {
+        "2": "New title.md", "3": "Deleted.md"
+    }
 
 
 def test_the_incremental_scan_equals_a_fresh_scan_of_the_published_vault(spark, published):
-    index = Path(*published.locations(INDEX_NOTE))
+    index = Path(*published.locations(schemas.INDEX_NOTE))
     assert (index.name, index.read_text()) == ("Archived Notes.md", "1. [[Cold]]\n2. [[New title]]")
 
     index_file = frame(spark, schemas.NOTE_FILES, [note("Archived Notes", index.read_text(), NOW)])
@@ -143,7 +148,10 @@ def test_the_next_day_continues_from_the_published_state(spark, data, published)
     # The other note that reaches 61 idle days stays, because the new index links to its name.
     assert_rows(
         sync.changes_between(sync.published_files(published), sync.published_files(later)),
-        [("live", "/vault/Due tomorrow.md", "removed"), ("archive", "/vault/Due tomorrow.md", "added")],
+        [
+            ("live", "/vault/Due tomorrow.md", "removed"),
+            ("archive", "/vault/Due tomorrow.md", "added"),
+        ],
     )
     for table in (schemas.HISTORY, schemas.REJECTED_COMPLETIONS):
         assert_rows(later.read(table), tuples(published.read(table)))
@@ -153,6 +161,6 @@ def test_a_sync_of_nothing_writes_every_table_with_its_schema(spark, tmp_path):
     state = sync.sync(Run.open(spark, write_tables(tmp_path), NOW, carry_over=False))
     for table in STATE_TABLES:
         assert spark.read.parquet(*state.locations(table.name)).schema == table.schema
-    assert Path(*state.locations(INDEX_NOTE)).read_text() == ""
+    assert Path(*state.locations(schemas.INDEX_NOTE)).read_text() == ""
     assert_rows(state.read(schemas.OUTLINKS), [("/vault/Archived Notes.md", 0, None)])
     assert set(by_key(sync.summary(state)).values()) == {0}

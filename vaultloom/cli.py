@@ -55,7 +55,14 @@ def _parser() -> argparse.ArgumentParser:
             "--as-of", type=datetime.fromisoformat, help="the local run time; default: now"
         )
         command.add_argument("--rules", type=Path, help="a JSON file of settings to override")
-        command.add_argument("--output", help="a new folder for the result; default: print a sample")
+        command.add_argument(
+            "--output", help="a new folder for the result; default: print a sample"
+        )
+        command.add_argument(
+            "--fresh-files",
+            action="store_true",
+            help="take the vault from the input folder even if the state folder has one",
+        )
         if "root" in inspect.signature(query).parameters:
             command.add_argument("--root", required=True, help="the folder to export into")
     return parser
@@ -67,7 +74,12 @@ def _settings(arguments: argparse.Namespace) -> dict:
     as_of = arguments.as_of or datetime.now(UTC).replace(microsecond=0)
     if as_of.tzinfo:
         as_of = as_of.astimezone(UTC).replace(tzinfo=None) + offset
-    settings = {"as_of": as_of, "state_dir": arguments.state, "rules": rules}
+    settings = {
+        "as_of": as_of,
+        "state_dir": arguments.state,
+        "rules": rules,
+        "fresh_files": arguments.fresh_files,
+    }
     if "root" in arguments:
         settings["root"] = arguments.root
     for name, variable in _SECRETS.items():

@@ -17,7 +17,7 @@ def title_for_create(content: str) -> Column:
 
 def title_for_rename(content: str) -> Column:
     """A renamed note's title: the task's words without those that hold ``@`` or ``!``."""
-    kept = f"filter(split({content}, ' '), word -> NOT (contains(word, '@') OR contains(word, '!')))"
+    kept = f"filter(split({content}, ' '), word -> word NOT LIKE '%@%' AND word NOT LIKE '%!%')"
     return strip(F.expr(f"array_join({kept}, ' ')"))
 
 

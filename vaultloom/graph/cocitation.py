@@ -34,7 +34,9 @@ def _mentions(notes: DataFrame, rules: Rules) -> DataFrame:
         .withColumns({"source": F.monotonically_increasing_id(), "size": F.size("links")})
     )
     mentions = unnest(sources.where("size > 1"), "links", "fname", "source", "copies", "size")
-    return materialize(join_skewed(mentions, notes.select("fname").distinct(), "fname", "left_semi"))
+    return materialize(
+        join_skewed(mentions, notes.select("fname").distinct(), "fname", "left_semi")
+    )
 
 
 def _partners(rows: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -77,7 +79,9 @@ def _pairs_with_hubs(
     hub_lists = chosen.groupBy("fname").agg(
         F.sort_array(F.collect_list(F.struct("position", "source")))["source"].alias("hubs")
     )
-    leading = hub_lists.selectExpr("fname", "hubs", "posexplode(hubs) AS (slot, source)").selectExpr(
+    leading = hub_lists.selectExpr(
+        "fname", "hubs", "posexplode(hubs) AS (slot, source)"
+    ).selectExpr(
         "fname", "slice(hubs, 1, slot + 1) AS hubs", "source"
     )
     uncounted = {"shared_sources": F.lit(0)}

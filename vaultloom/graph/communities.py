@@ -76,7 +76,9 @@ def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
     partners = materialize(
         best.select("vertex", "best.partner", "best.partner_degree", "best.affordable")
     )
-    seconds = partners.selectExpr("vertex AS partner", "partner AS second", "partner_degree AS more")
+    seconds = partners.selectExpr(
+        "vertex AS partner", "partner AS second", "partner_degree AS more"
+    )
     thirds = partners.selectExpr("vertex AS second", "partner AS third")
     # Partners lead to a pair that chose each other, which is labelled by its smaller vertex.
     return (
@@ -94,7 +96,7 @@ def _move_vertices(edges: DataFrame, labels: DataFrame, total: float, seed: int)
     )
     options = (
         relabel(moving, "dst", labels)
-        .toDF("vertex", "label", "weight")
+        .selectExpr("src AS vertex", "dst AS label", "weight")
         .unionByName(labels.selectExpr("vertex", "label", "0 AS weight"))
         .groupBy("vertex", "label")
         .agg(F.sum("weight").alias("weight"))

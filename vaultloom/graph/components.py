@@ -90,7 +90,11 @@ def stale_islands(notes: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULE
     linked = materialize(join_skewed(graph.members, components, "vertex"))
     islands = (
         linked.groupBy("label")
-        .agg(F.min("path").alias("island"), F.count("*").alias("size"), F.min("idle_time").alias("least"))
+        .agg(
+            F.min("path").alias("island"),
+            F.count("*").alias("size"),
+            F.min("idle_time").alias("least"),
+        )
         .where(F.col("least") > rules.max_idle_days)
     )
     return join_skewed(linked, islands, "label").select("path", "island", "size", "idle_time")

@@ -5,6 +5,7 @@ for a common name, so all notes that share a linked name form one *vertex*, whic
 incoming edges as each of them. Every other note is a vertex of its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from vaultloom.operators.ordering import number_rows
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
+# The most edges of one vertex that a single task is left to follow.
+_EDGES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -70,12 +74,24 @@ class LinkGraph:
         )
 
     def groups(self, labels: DataFrame, name: str) -> DataFrame:
-        """Per note: its ``path``, the smallest path with its label as ``name``, and their ``size``."""
+        """Per note: its ``path``, its group's smallest path as ``name``, and its ``size``."""
         labelled = materialize(self.labelled_members(labels).select("path", "label"))
-        groups = labelled.groupBy("label").agg(F.min("path").alias(name), F.count("*").alias("size"))
+        groups = labelled.groupBy("label").agg(
+            F.min("path").alias(name), F.count("*").alias("size")
+        )
         return join_skewed(labelled, groups, "label").select("path", name, "size")
 
 
+def join_for_steps(edges: DataFrame) -> Callable[..., DataFrame]:
+    """The join with which an iteration should follow the edges from their ``src``.
+
+    A plain join reuses the partitioning that the previous step left, and so saves a shuffle in
+    every step, but it cannot split a vertex with very many edges.
+    """
+    crowded = edges.groupBy("src").count().where(f"count > {_EDGES_PER_TASK}")
+    return type(edges).join if crowded.isEmpty() else join_skewed
+
+
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the vertices in a column by their ``label``; those without one stay."""
     lookup = labels.select(F.col("vertex").alias(column), F.col("label").alias("_label"))

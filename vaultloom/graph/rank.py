@@ -8,7 +8,7 @@ every iteration.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.graph.link_graph import LinkGraph
+from vaultloom.graph.link_graph import LinkGraph, join_for_steps
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
@@ -53,9 +53,10 @@ def _solve(transitions: DataFrame, tolerance: float) -> DataFrame:
     mass = F.expr("1 + sum(weight * mass) AS mass")
     before = F.expr("max(mass) FILTER (WHERE src = dst) AS before")
     receiver = F.col("dst").alias("src")
+    join = join_for_steps(transitions)
     while True:
         for _ in range(_STEPS_PER_WRITE):
-            masses = join_skewed(transitions, masses, "src").groupBy(receiver).agg(mass, before)
+            masses = join(transitions, masses, "src").groupBy(receiver).agg(mass, before)
         masses = materialize(masses)
         if masses.where(F.expr("mass - before") > tolerance).isEmpty():
             return masses

@@ -1,9 +1,11 @@
 """Breadth-first search from the notes of open tasks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.graph.link_graph import LinkGraph
+from vaultloom.graph.link_graph import LinkGraph, join_for_steps
 from vaultloom.operators.corpus import claims
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import join_skewed
@@ -13,12 +15,13 @@ from vaultloom.sources.scratch import materialize
 _STEPS_PER_WRITE = 6
 
 
-def _advance(reached: DataFrame, edges: DataFrame) -> DataFrame:
+def _advance(reached: DataFrame, edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Add the vertices one edge beyond the ``fresh`` ones; only the added ones are fresh then."""
-    outgoing = edges.selectExpr("src AS vertex", "true AS fresh", "dst")
     return (
-        join_skewed(reached, outgoing, ["vertex", "fresh"], "left")
-        .selectExpr("posexplode(array(vertex, dst)) AS (step, vertex)", "hops", "start")
+        join(reached, edges.withColumnRenamed("src", "vertex"), "vertex", "left")
+        .selectExpr(
+            "stack(2, 0, vertex, 1, if(fresh, dst, NULL)) AS (step, vertex)", "hops", "start"
+        )
         .where("vertex IS NOT NULL")
         .groupBy("vertex")
         .agg(
@@ -36,11 +39,12 @@ def _search(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     which both keeps the search from turning back and makes each wave cheaper than the last.
     """
     waves = [materialize(frontier.withColumn("fresh", F.lit(True)))]
+    join = join_for_steps(edges)
     while not (reached := waves[-1].where("fresh")).isEmpty():
         settled = waves[-1].select(F.col("vertex").alias("dst"))
         edges = materialize(join_skewed(edges, settled, "dst", "left_anti"))
         for _ in range(_STEPS_PER_WRITE):
-            reached = _advance(reached, edges)
+            reached = _advance(reached, edges, join)
         waves.append(materialize(reached))
     return union_all(*waves).where("NOT fresh").drop("fresh")
 

@@ -56,7 +56,9 @@ def task_subtree_rollup(
     events = completions.groupBy(F.col("task_id").alias("id")).agg(
         F.count_distinct("uid").alias("events")
     )
-    created = tasks.select("id", parse_time("created_at", rules.utc_offset_minutes).alias("created"))
+    created = tasks.select(
+        "id", parse_time("created_at", rules.utc_offset_minutes).alias("created")
+    )
     return (
         task_tree_roots(tasks)
         .where("status = 'rooted'")

@@ -34,7 +34,9 @@ def _log_points(ratio: Column) -> Column:
 def _evidence(examples: DataFrame, classes: DataFrame, total: int, largest: int) -> DataFrame:
     """Per word and class that it speaks for: its ``points``, and the class's ``handicap``."""
     together = (
-        unnest(examples, "words", "word", "known").groupBy("word", "known").agg(F.count("*").alias("seen"))
+        unnest(examples, "words", "word", "known")
+        .groupBy("word", "known")
+        .agg(F.count("*").alias("seen"))
     )
     per_word = together.groupBy("word").agg(F.sum("seen").alias("word_rows"))
     expected = F.expr("double(word_rows) * class_rows") / total

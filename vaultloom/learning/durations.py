@@ -21,7 +21,9 @@ _RIDGE_ROWS = 10
 
 def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules) -> DataFrame:
     """One row per dated one-off task with its features, its duration and whether to learn it."""
-    first_done = times.groupBy(F.col("task_id").alias("id")).agg(F.min("completed_at").alias("done"))
+    first_done = times.groupBy(F.col("task_id").alias("id")).agg(
+        F.min("completed_at").alias("done")
+    )
     created = F.col("created_at")
     days = days_between(created, F.col("done"))
     days_allowed = F.datediff(parse_date("due_date"), created.cast("date"))
@@ -41,7 +43,9 @@ def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules
             "id",
             "actual_days",
             (F.isnotnull("actual_days") & (created < time_literal(cutoff))).alias("trained"),
-            F.array_distinct(F.array_compact(F.concat(words("content"), labels, traits))).alias("words"),
+            F.array_distinct(F.array_compact(F.concat(words("content"), labels, traits))).alias(
+                "words"
+            ),
             F.log1p(F.greatest(days_allowed, F.lit(0))).alias("log_days_allowed"),
         )
     )
@@ -64,7 +68,9 @@ def predict_days_to_complete(
     frequent = word_frequencies(examples.where("trained")).where(
         F.col("rows") >= min(_MIN_WORD_ROWS, training_rows // 100)
     )
-    encoded = presence_vectors(examples, list(commonest_words(frequent, _VOCABULARY_SIZE)), "present")
+    encoded = presence_vectors(
+        examples, list(commonest_words(frequent, _VOCABULARY_SIZE)), "present"
+    )
     assembler = VectorAssembler(inputCols=["present", "log_days_allowed"], outputCol="features")
     features = assembler.transform(encoded).withColumn("label", F.log1p("actual_days"))
     regression = LinearRegression(

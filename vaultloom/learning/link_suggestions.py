@@ -63,7 +63,7 @@ def _with_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     profile = "struct(words, folder, directory)"
     sources = profiles.selectExpr("path", f"{profile} AS a")
     targets = profiles.selectExpr("path AS target", f"{profile} AS b")
-    overlap = "size(array_intersect(a.words, b.words)) / sqrt(double(size(a.words)) * size(b.words))"
+    overlap = "size(array_intersect(a.words, b.words)) / sqrt(1D * size(a.words) * size(b.words))"
     return join_skewed(join_skewed(pairs, sources, "path"), targets, "target").selectExpr(
         *pairs.columns,
         f"if(a.words IS NULL OR b.words IS NULL, 0, round({overlap}, 2)) AS word_overlap",
@@ -86,7 +86,9 @@ def _learn_score(links: DataFrame, profiles: DataFrame) -> Column:
     # Equal examples are counted, which leaves a few hundred weighted rows to fit.
     counted = materialize(_with_features(examples, profiles).groupBy("label", *_FEATURES).count())
     regression = LogisticRegression(weightCol="count", regParam=0.01, family="binomial", tol=1e-4)
-    model = regression.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(counted))
+    model = regression.fit(
+        VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(counted)
+    )
     log_odds = F.lit(round(model.intercept, 3))
     for feature, weight in zip(_FEATURES, model.coefficients):
         log_odds += F.col(feature) * round(float(weight), 3)
@@ -121,7 +123,9 @@ def suggest_links_for_orphans(
     profiles = materialize(_profiles(notes, rules))
     # A link names a note, so one note stands for all that share its name.
     targets = keep_first_per_key(profiles, ["fname"], ["path"])
-    mentions = link_tables.distinct_links(link_tables.without_index(notes, rules)).toDF("path", "fname")
+    mentions = link_tables.distinct_links(link_tables.without_index(notes, rules)).toDF(
+        "path", "fname"
+    )
     links = materialize(
         join_skewed(mentions, targets.selectExpr("fname", "path AS target"), "fname")
         .where("path != target")

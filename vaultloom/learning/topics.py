@@ -51,7 +51,10 @@ def note_topics(files: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFr
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
     vectors = materialize(
         weighting.transform(presence_vectors(documents, vocabulary, "present")).select(
-            "tier", "path", "features", (F.size(F.unwrap_udt("features")["values"]) > 0).alias("told")
+            "tier",
+            "path",
+            "features",
+            (F.size(F.unwrap_udt("features")["values"]) > 0).alias("told"),
         )
     )
     clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=20)

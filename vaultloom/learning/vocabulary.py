@@ -13,7 +13,7 @@ def word_frequencies(rows: DataFrame) -> DataFrame:
 
 
 def commonest_words(frequencies: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` most frequent words with their frequencies. Ties go by word, for repeatability."""
+    """The ``size`` most frequent words with their frequencies. Ties go to the smaller word."""
     return dict(frequencies.orderBy(F.desc("rows"), "word").limit(size).collect())
 
 

@@ -56,7 +56,9 @@ def completion_cursor(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def readable_events(completions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The feed's deliveries whose time is readable, with ``completed_at`` as local time."""
     local_time = parse_time("completed_at", rules.utc_offset_minutes)
-    return with_column_once(completions, "completed_at", local_time).where("completed_at IS NOT NULL")
+    return with_column_once(completions, "completed_at", local_time).where(
+        "completed_at IS NOT NULL"
+    )
 
 
 def unseen_events(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -122,7 +124,9 @@ def enrich_completions(
 ) -> DataFrame:
     """History rows for events: each with its task's record. Events without one give no row."""
     by_task = events.withColumnRenamed("task_id", "id")
-    rows = join_salted(by_task, flat_tasks(details, rules), "id", "inner", hot=hot, spread_by=["uid"])
+    rows = join_salted(
+        by_task, flat_tasks(details, rules), "id", "inner", hot=hot, spread_by=["uid"]
+    )
     return align_schema(stamp_time(rows, "load_timestamp", as_of), HISTORY.schema)
 
 

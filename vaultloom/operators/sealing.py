@@ -97,6 +97,8 @@ def change_password(
     A row changes only if all its columns open, so that no row ends up under two passwords.
     """
     kept = df.withColumn("_before", F.struct(*columns))
-    opened = decrypt_columns(kept, columns, old_password).withColumn("changed", all_present(columns))
+    opened = decrypt_columns(kept, columns, old_password).withColumn(
+        "changed", all_present(columns)
+    )
     outcome = {name: F.expr(f"if(changed, `{name}`, _before.`{name}`)") for name in columns}
     return encrypt_columns(opened, columns, new_password).withColumns(outcome).drop("_before")

@@ -20,6 +20,7 @@ from vaultloom.operators.ingest import flat_tasks, normalize_timestamps
 from vaultloom.operators.keyed import hot_keys, join_salted, join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import ALL_TASKS
+from vaultloom.sources.scratch import materialize
 
 # Sort keys that ascend from the latest created task to the earliest, and end with the undated.
 NEWEST_FIRST = "created_at IS NULL, TIMESTAMP_NTZ '1970-01-01' - created_at"
@@ -110,9 +111,17 @@ def flag_title_collisions(tasks: DataFrame) -> DataFrame:
     )
 
 
-def resolve_title_collisions(tasks: DataFrame) -> DataFrame:
+def title_winners(tasks: DataFrame) -> DataFrame:
+    """Each contested ``title`` with its ``kept_id``, materialized.
+
+    If the winners then prove few, applying them does not shuffle the wide task rows at all.
+    """
+    return materialize(title_collisions(tasks).select("title", "kept_id"))
+
+
+def resolve_title_collisions(tasks: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Of all rows with a contested title, subtasks and recurrences included, keep the winner."""
-    winners = title_collisions(tasks).select("title", "kept_id")
+    winners = title_winners(tasks) if winners is None else winners
     hot = [] if "copies" in tasks.columns else hot_keys(tasks, F.lower("content"))
     return (
         join_salted(_with_title(tasks), winners, "title", "left", hot=hot, spread_by=["id", "uid"])

@@ -1,7 +1,12 @@
-"""Jobs that bring data in or hand it out: vault import and sealed tables."""
+"""Jobs that bring data in or hand it out: Markdown trees and sealed tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultloom import schemas
+from vaultloom.functions.times import time_literal
 from vaultloom.operators import sealing
+from vaultloom.operators.corpus import only_notes
 from vaultloom.plans.running import Run, job
 from vaultloom.sources import markdown_tree
 
@@ -18,6 +23,19 @@ def import_vault(run: Run, root: str) -> None:
         lambda: run.state.replace(schemas.NOTE_FILES, notes),
         lambda: run.state.replace(schemas.DIRS, markdown_tree.directories(listing)),
     )
+    # The tree brings its own copy of the index along.
+    run.state.forget(schemas.INDEX_NOTE)
+
+
+def export_vault(run: Run, root: str) -> DataFrame:
+    """Write the notes, with the index if a sync has generated one, and return the manifest."""
+    notes = only_notes(run.read(schemas.NOTE_FILES)).select("path", "text", "mtime")
+    for document in run.state.locations(schemas.INDEX_NOTE):
+        index = run.spark.read.text(document, wholetext=True)
+        notes = notes.union(
+            index.select(F.lit(run.rules.index_path), F.first("value"), time_literal(run.as_of))
+        )
+    return markdown_tree.write_tree(notes, root, run.rules)
 
 
 @job

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.operators import ingest
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import COMPLETIONS, HISTORY, Table
+from vaultloom.schemas import COMPLETIONS, DIRS, HISTORY, INDEX_NOTE, NOTE_FILES, Table
 from vaultloom.sources.scratch import fresh_folder
 from vaultloom.sources.state import State
 from vaultloom.sources.tables import Inputs
@@ -35,13 +35,18 @@ class Run:
         state_dir: str | None = None,
         rules: Rules = DEFAULT_RULES,
         carry_over: bool = True,
+        fresh_files: bool = False,
     ) -> "Run":
         """Prepare a run on a state folder, or on a fresh one in the shared folder.
 
-        With ``carry_over``, state tables that the folder lacks are taken from ``data_dir``.
+        With ``carry_over``, state tables that the folder lacks are taken from ``data_dir``. With
+        ``fresh_files``, so is the vault, in place of the files that the last job published.
         """
         inputs = Inputs(spark, data_dir, carry_over)
-        return cls(inputs, State(spark, state_dir or fresh_folder(spark), inputs), as_of, rules)
+        state = State(spark, state_dir or fresh_folder(spark), inputs)
+        if fresh_files:
+            state.forget(NOTE_FILES.name, DIRS.name, INDEX_NOTE)
+        return cls(inputs, state, as_of, rules)
 
     @property
     def spark(self) -> SparkSession:

@@ -1,8 +1,4 @@
-"""The sync, and each of its vault steps as a job of its own.
-
-Every job takes ``files``, the vault as it is now. Without it, the job continues from the files
-that the last job published.
-"""
+"""The sync, and each of its vault steps as a job of its own."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -14,9 +10,10 @@ from pyspark.sql import functions as F
 from vaultloom import schemas
 from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.frames import union_all
+from vaultloom.operators.tasks import resolve_title_collisions
 from vaultloom.plans import vault as steps
 from vaultloom.plans.running import Run, job, job_once_per_run_time
-from vaultloom.plans.tasks import preview_condensed_tasks, stage_tasks
+from vaultloom.plans.tasks import ingest_and_settle, preview_condensed_tasks, stage_all_tasks
 from vaultloom.sources.scratch import fresh_folder, materialize
 from vaultloom.sources.state import State
 
@@ -25,37 +22,44 @@ def _stage(run: Run, vault: steps.Vault, *stages: Callable[[Run, steps.Vault], N
     run.together(*(partial(stage, run, vault) for stage in stages))
 
 
-@job_once_per_run_time
-def sync(run: Run, files: DataFrame | None = None) -> None:
-    """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
+def _first_scan(run: Run) -> steps.Vault:
+    opened = steps.open_vault(run, keep_scan=True)
+    return replace(opened, tombstones=materialize(opened.tombstones))
 
-    def scan() -> steps.Vault:
-        opened = steps.open_vault(run, files, keep_scan=True)
-        return replace(opened, tombstones=materialize(opened.tombstones))
 
-    tasks, found = run.together(lambda: stage_tasks(run), scan)
-    grown, modified = run.together(
-        lambda: steps.create_notes(run, found, tasks),
-        lambda: materialize(renaming.task_last_modified(tasks)),
-    )
-    vault = steps.cycle_archive(run, steps.rename_notes(run, grown, modified))
+def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
+    vault = steps.create_notes(run, found, tasks)
+    vault = steps.rename_notes(run, vault, tasks)
+    vault = steps.cycle_archive(run, vault)
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index, steps.stage_scan)
     steps.add_index_to_scan(run)
 
 
+@job_once_per_run_time
+def sync(run: Run) -> None:
+    """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
+    (condensed, winners), found = run.together(
+        lambda: ingest_and_settle(run), lambda: _first_scan(run)
+    )
+    run.together(
+        lambda: stage_all_tasks(run, winners),
+        lambda: _update_vault(run, found, resolve_title_collisions(condensed, winners)),
+    )
+
+
 @job
-def snapshot_corpus(run: Run, files: DataFrame | None = None) -> None:
+def snapshot_corpus(run: Run) -> None:
     """Scan the vault and add tombstones for the task ids that have left it."""
-    vault = steps.open_vault(run, files, keep_scan=True)
+    vault = steps.open_vault(run, keep_scan=True)
     steps.stage_scan(run, vault)
     if vault.indexed is not None:
         steps.add_index_to_scan(run)
 
 
 @job
-def rescan_changed_notes(run: Run, files: DataFrame) -> None:
+def rescan_changed_notes(run: Run) -> None:
     """Update the stored scan, mining only the notes whose path or file times are new."""
-    scan = run.read(schemas.NOTES)
+    files, scan = run.read(schemas.NOTE_FILES), run.read(schemas.NOTES)
     changed = run.state.replace(schemas.CHANGED_NOTES, corpus.changed_paths(files, scan))
     mined = corpus.notes_snapshot(corpus.mine_notes(files.join(changed, "path", "left_semi")))
     updated = run.state.replace(
@@ -68,21 +72,21 @@ def rescan_changed_notes(run: Run, files: DataFrame) -> None:
 
 
 @job_once_per_run_time
-def create_missing_notes(run: Run, files: DataFrame | None = None) -> None:
+def create_missing_notes(run: Run) -> None:
     """Give a note to each top-level task title that has none."""
     tasks, found = run.together(
-        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run, files)
+        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
     )
     run.state.replace(schemas.NOTE_FILES, steps.create_notes(run, found, tasks).files)
 
 
 @job_once_per_run_time
-def rename_stale_notes(run: Run, files: DataFrame | None = None, relink: bool = False) -> None:
+def rename_stale_notes(run: Run, relink: bool = False) -> None:
     """Rename notes after their tasks. With ``relink``, links to the old names follow."""
     tasks, found = run.together(
-        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run, files)
+        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
     )
-    files = steps.rename_notes(run, found, renaming.task_last_modified(tasks)).files
+    files = steps.rename_notes(run, found, tasks).files
     plan = run.read(schemas.RENAME_PLAN)
     if relink:
         rewritten = renaming.rewrite_links(files, renaming.renamed_names(files, plan))
@@ -91,9 +95,9 @@ def rename_stale_notes(run: Run, files: DataFrame | None = None, relink: bool =
 
 
 @job_once_per_run_time
-def cycle_archive(run: Run, files: DataFrame | None = None) -> None:
+def cycle_archive(run: Run) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    vault = steps.cycle_archive(run, steps.open_vault(run, files, keep_scan=True))
+    vault = steps.cycle_archive(run, steps.open_vault(run, keep_scan=True))
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 
@@ -114,7 +118,9 @@ def published_files(state: State) -> DataFrame:
 
 def with_last_action(files: DataFrame, state: State) -> DataFrame:
     """Published files with the ``action`` that brought each to its place, or ``kept``."""
-    arrivals = state.read(schemas.MOVES).selectExpr("new_tier AS tier", "new_path AS path", "action")
+    arrivals = state.read(schemas.MOVES).selectExpr(
+        "new_tier AS tier", "new_path AS path", "action"
+    )
     return files.join(arrivals, ["tier", "path"], "left").fillna({"action": "kept"})
 
 

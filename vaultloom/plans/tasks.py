@@ -23,60 +23,73 @@ def compacted_history(state: State) -> DataFrame:
     return state.read(schemas.HISTORY)
 
 
-def _new_history_rows(run: Run, stored: DataFrame) -> DataFrame:
-    feed, details = map(run.read, (schemas.COMPLETIONS, schemas.TASK_DETAILS))
-    new, hot = run.together(
-        lambda: ingest.completions_since(feed, stored, run.rules), lambda: run.hot_tasks
-    )
-    return ingest.enrich_completions(new, details, run.as_of, run.rules, hot)
+def history_of(state: State) -> DataFrame:
+    """The stored history with each event once. Nothing is staged."""
+    stored = state.read(schemas.HISTORY)
+    return stored if state.marks.get(_HISTORY_IS_COMPACT) else ingest.first_loads(stored)
+
+
+def _new_events(run: Run, stored: DataFrame) -> DataFrame:
+    return ingest.completions_since(run.read(schemas.COMPLETIONS), stored, run.rules)
 
 
-def stage_history(run: Run) -> DataFrame:
-    """Append the feed's new events to the history and return all of it."""
-    return run.state.append(schemas.HISTORY, _new_history_rows(run, compacted_history(run.state)))
+def _history_rows(run: Run, events: DataFrame) -> DataFrame:
+    details = run.read(schemas.TASK_DETAILS)
+    return ingest.enrich_completions(events, details, run.as_of, run.rules, run.hot_tasks)
+
 
+def _task_rows(run: Run, history: DataFrame) -> DataFrame:
+    return tasks.unify_tasks(run.read(schemas.ACTIVE_TASKS), history, run.as_of, run.rules)
 
-def stage_quarantine(run: Run, history: DataFrame) -> None:
+
+def _condensed_rows(run: Run, stored: DataFrame, events: DataFrame) -> DataFrame:
+    active, details = run.read(schemas.ACTIVE_TASKS), run.read(schemas.TASK_DETAILS)
+    return tasks.condensed_tasks(active, stored, events, details, run.rules)
+
+
+def _stage_quarantine(run: Run, history: DataFrame) -> None:
     """Set aside the events that cannot be ingested. One stays there until it is no longer so."""
-    suspects = run.read(schemas.COMPLETIONS).unionByName(
-        run.read(schemas.REJECTED_COMPLETIONS).drop("reason")
-    )
+    earlier = run.read(schemas.REJECTED_COMPLETIONS).drop("reason")
+    suspects = run.read(schemas.COMPLETIONS).unionByName(earlier)
     details = run.read(schemas.TASK_DETAILS)
     rejected = ingest.rejected_completions(suspects, details, history, run.hot_tasks)
     run.state.replace(schemas.REJECTED_COMPLETIONS, rejected)
 
 
-def _all_tasks(run: Run, history: DataFrame) -> DataFrame:
-    active = run.read(schemas.ACTIVE_TASKS)
-    return tasks.unify_tasks(active, history, run.as_of, run.rules)
-
-
-def stage_tasks(run: Run) -> DataFrame:
-    """Ingest the feed, then stage and return the table of all tasks."""
+def ingest_and_settle(run: Run) -> tuple[DataFrame, DataFrame]:
+    """Stage history and quarantine; return the condensed task rows and the title winners."""
     before = run.read(schemas.HISTORY)
+    events, _ = run.together(
+        lambda: materialize(_new_events(run, compacted_history(run.state))),
+        lambda: _stage_quarantine(run, before),
+    )
+    stored = run.read(schemas.HISTORY)
 
-    def settle() -> DataFrame:
-        rows = _all_tasks(run, stage_history(run))
-        return run.state.replace(schemas.ALL_TASKS, tasks.resolve_title_collisions(rows))
+    def settle() -> tuple[DataFrame, DataFrame]:
+        condensed = materialize(_condensed_rows(run, stored, events))
+        return condensed, tasks.title_winners(condensed)
 
-    settled, _ = run.together(settle, lambda: stage_quarantine(run, before))
+    settled, _ = run.together(
+        settle, lambda: run.state.append(schemas.HISTORY, _history_rows(run, events))
+    )
     return settled
 
 
-def _stored_once(run: Run) -> DataFrame:
-    stored = run.read(schemas.HISTORY)
-    return stored if run.state.marks.get(_HISTORY_IS_COMPACT) else ingest.first_loads(stored)
+def stage_all_tasks(run: Run, winners: DataFrame) -> None:
+    """Stage the table of all tasks from the staged history."""
+    rows = _task_rows(run, run.read(schemas.HISTORY))
+    run.state.replace(schemas.ALL_TASKS, tasks.resolve_title_collisions(rows, winners))
 
 
 def preview_history(run: Run) -> DataFrame:
     """The history as an ingest would leave it. Nothing is staged."""
-    stored = _stored_once(run)
-    return stored.unionByName(_new_history_rows(run, stored))
+    stored = history_of(run.state)
+    return stored.unionByName(_history_rows(run, _new_events(run, stored)))
 
 
 def preview_task_rows(run: Run) -> DataFrame:
     """All completed and open task rows before shared titles are settled. Nothing is staged."""
-    return _all_tasks(run, preview_history(run))
+    return _task_rows(run, preview_history(run))
 
 
 def preview_tasks(run: Run, *columns: str) -> DataFrame:
@@ -93,12 +106,8 @@ def preview_tasks(run: Run, *columns: str) -> DataFrame:
 
 def preview_condensed_rows(run: Run) -> DataFrame:
     """Like :func:`preview_task_rows`, condensed, for work that decides per task."""
-    feed, active, details = map(
-        run.read, (schemas.COMPLETIONS, schemas.ACTIVE_TASKS, schemas.TASK_DETAILS)
-    )
-    stored = _stored_once(run)
-    new = ingest.completions_since(feed, stored, run.rules)
-    return tasks.condensed_tasks(active, stored, new, details, run.rules)
+    stored = history_of(run.state)
+    return _condensed_rows(run, stored, _new_events(run, stored))
 
 
 def preview_condensed_tasks(run: Run) -> DataFrame:
@@ -109,14 +118,20 @@ def preview_condensed_tasks(run: Run) -> DataFrame:
 @job
 def ingest_completions(run: Run) -> None:
     """Add new completions to the history and quarantine those that cannot be added."""
+
+    def append() -> None:
+        events = _new_events(run, compacted_history(run.state))
+        run.state.append(schemas.HISTORY, _history_rows(run, events))
+
     before = run.read(schemas.HISTORY)
-    run.together(lambda: stage_history(run), lambda: stage_quarantine(run, before))
+    run.together(append, lambda: _stage_quarantine(run, before))
 
 
 @job
 def snapshot_tasks(run: Run) -> None:
     """Ingest completions and rebuild the table of all tasks."""
-    stage_tasks(run)
+    _, winners = ingest_and_settle(run)
+    stage_all_tasks(run, winners)
 
 
 @job

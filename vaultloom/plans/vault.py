@@ -18,8 +18,6 @@ from vaultloom.plans.running import Run
 from vaultloom.sources.scratch import materialize
 from vaultloom.sources.tables import empty_table
 
-INDEX_NOTE = "index_note"
-
 
 @dataclass(frozen=True)
 class Vault:
@@ -83,19 +81,18 @@ def _index_file(run: Run) -> DataFrame:
 
 def indexed_names(run: Run) -> DataFrame | None:
     """The names that the generated index links to; ``None`` before one was generated."""
-    if not run.state.locations(INDEX_NOTE):
+    if not run.state.locations(schemas.INDEX_NOTE):
         return None
     lines = run.read(schemas.ARCHIVE_INDEX)
     return links.linked_names(lines.select(link_targets("line").alias("links")))
 
 
-def open_vault(run: Run, files: DataFrame | None = None, keep_scan: bool = False) -> Vault:
-    """Scan the given files, or else the stored ones, and compare them with the stored scan.
+def open_vault(run: Run, keep_scan: bool = False) -> Vault:
+    """Scan the files and compare them with the stored scan.
 
     ``keep_scan`` materializes the mined notes, which pays if several steps read them.
     """
-    indexed = indexed_names(run) if files is None else None
-    files = run.read(schemas.NOTE_FILES) if files is None else files
+    files, indexed = run.read(schemas.NOTE_FILES), indexed_names(run)
     notes = corpus.mine_notes(files)
     if keep_scan:
         notes = materialize(notes)
@@ -127,10 +124,10 @@ def create_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     return grown.with_files(creation.created_files(plan, run.as_of))
 
 
-def rename_notes(run: Run, vault: Vault, modified: DataFrame) -> Vault:
+def rename_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     """Stage the rename plan and follow it. A renamed note keeps its ids, so none vanishes."""
     plan = run.state.replace(
-        schemas.RENAME_PLAN, renaming.rename_plan(modified, vault.notes, vault.paths)
+        schemas.RENAME_PLAN, renaming.rename_plan(tasks, vault.notes, vault.paths)
     )
     return replace(
         vault,
@@ -187,10 +184,10 @@ def stage_log(run: Run, vault: Vault) -> None:
 def stage_index(run: Run, vault: Vault) -> None:
     """Stage the archive index, as a table of lines and as the note itself."""
     lines = retention.archive_index(_stored_names(vault))
-    in_order = lines.orderBy("position").select("line")
+    file_name, in_order = f"{run.rules.index_name}.md", lines.orderBy("position").select("line")
     run.together(
         lambda: run.state.replace(schemas.ARCHIVE_INDEX, lines),
-        lambda: run.state.replace_document(INDEX_NOTE, f"{run.rules.index_name}.md", in_order),
+        lambda: run.state.replace_document(schemas.INDEX_NOTE, file_name, in_order),
     )
 
 

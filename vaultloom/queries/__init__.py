@@ -7,6 +7,8 @@ Each returns one DataFrame and takes these optional keyword settings:
 ``state_dir``
     The state folder to read and, for a job, to publish to. By default a fresh one is made in the
     shared folder, so the call changes nothing that was there before.
+``fresh_files``
+    Take the vault from the input folder even if the state folder has one.
 ``rules``
     The vault's conventions.
 
@@ -26,7 +28,9 @@ from vaultloom.schemas import NOTE_FILES
 DEFAULT_RUN_TIME = datetime(2024, 2, 1)
 
 
-def start(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME, **settings) -> Run:
+def start(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME, **settings
+) -> Run:
     """The run that a query works in."""
     return Run.open(spark, data_dir, as_of, **settings)
 

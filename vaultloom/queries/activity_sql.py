@@ -48,7 +48,8 @@ WITH sightings AS (
     SELECT id, 0 AS late, load_timestamp AS valid_from, arg_max(content, uid) AS content
     FROM completed_tasks_history GROUP BY id, load_timestamp
     UNION ALL
-    SELECT id, 1, {RUN_TIME}, content FROM task_details SEMI JOIN completed_tasks_history USING (id)),
+    SELECT id, 1, {RUN_TIME}, content
+    FROM task_details SEMI JOIN completed_tasks_history USING (id)),
 changes AS (
     FROM sightings
     QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id ORDER BY late, valid_from))
@@ -62,7 +63,8 @@ WITH weekly AS (
     SELECT week, label, count(*) AS completions, count(DISTINCT id) AS tasks,
         count(*) FILTER (due_is_recurring) AS recurring
     FROM (SELECT id, due_is_recurring, CAST(date_trunc('week', completed_at) AS DATE) AS week,
-              unnest(if(len(list_distinct(labels)) > 0, list_distinct(labels), ['todoist'])) AS label
+              unnest(if(len(list_distinct(labels)) > 0, list_distinct(labels), ['todoist']))
+                  AS label
           FROM ({INGESTED_HISTORY}))
     GROUP BY ALL)
 SELECT w.*, w.completions - coalesce(earlier.completions, 0) AS change
@@ -106,7 +108,8 @@ WITH RECURSIVE below AS (
     SELECT id, id AS root_id, 0 AS depth, if(parent_id IS NULL, 'rooted', 'broken') AS status
     FROM task_details WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM task_details)
     UNION ALL
-    SELECT t.id, root_id, depth + 1, status FROM below JOIN task_details t ON t.parent_id = below.id)
+    SELECT t.id, root_id, depth + 1, status
+    FROM below JOIN task_details t ON t.parent_id = below.id)
 SELECT id, root_id, depth, coalesce(status, 'cycle') AS status
 FROM task_details LEFT JOIN below USING (id)
 """

@@ -17,7 +17,9 @@ _ORPHANS = f"""
 FROM ({MINED_NOTES}) WHERE len(links) = 0 AND fname NOT IN (SELECT target FROM ({DISTINCT_LINKS}))
 """
 
-ORPHAN_NOTES = f"SELECT path AS file, fname, greatest(ctime, mtime) AS last_touched FROM ({_ORPHANS})"
+ORPHAN_NOTES = f"""
+SELECT path AS file, fname, greatest(ctime, mtime) AS last_touched FROM ({_ORPHANS})
+"""
 
 ORPHAN_DETAILS = f"""
 SELECT DISTINCT path AS file, fname, ctime, mtime,
@@ -50,7 +52,8 @@ WITH leaving AS (SELECT file AS path FROM ({ARCHIVE_CANDIDATES}))
 SELECT 'live' AS tier, path, 'kept' AS action, text, ctime, mtime
 FROM note_files ANTI JOIN leaving USING (path)
 UNION ALL
-SELECT 'archive', path, 'archived', text, ctime, mtime FROM note_files SEMI JOIN leaving USING (path)
+SELECT 'archive', path, 'archived', text, ctime, mtime
+FROM note_files SEMI JOIN leaving USING (path)
 UNION ALL
 SELECT 'archive', path, 'kept', text, ctime, mtime FROM archive_store ANTI JOIN leaving USING (path)
 """

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom import schemas
 from vaultloom.operators import sealing
-from vaultloom.operators.corpus import only_notes
 from vaultloom.operators.ingest import flat_tasks
 from vaultloom.plans import exchange as jobs
 from vaultloom.plans import tasks as task_jobs
 from vaultloom.queries import start
 from vaultloom.reports import feed
-from vaultloom.sources import markdown_tree
 from vaultloom.sources.scratch import fresh_folder
 
 # Made-up passphrases for trying the jobs out. They protect nothing; pass your own.
@@ -56,8 +54,7 @@ def export_markdown(
 ) -> DataFrame:
     """Write every note as a file below ``root``, or a fresh folder; return the manifest."""
     run = start(spark, data_dir, **settings)
-    notes = only_notes(run.read(schemas.NOTE_FILES))
-    return markdown_tree.write_tree(notes, root or fresh_folder(spark), run.rules)
+    return jobs.export_vault(run, root or fresh_folder(spark))
 
 
 def encrypt_columns(

@@ -4,7 +4,8 @@ from vaultloom.queries.common_sql import IS_NOTE, reading
 from vaultloom.queries.tasks_sql import NORMALIZED_TASKS
 
 _PAGES = """
-SELECT response_id, endpoint, fetched_at, if(json_type(page) = 'ARRAY', page -> '$[*]', NULL) AS page
+SELECT response_id, endpoint, fetched_at,
+    if(json_type(page) = 'ARRAY', page -> '$[*]', NULL) AS page
 FROM (SELECT *, CASE endpoint WHEN 'completed' THEN TRY_CAST(body AS JSON) -> '$.items'
                               WHEN 'tasks' THEN TRY_CAST(body AS JSON) END AS page
       FROM api_responses)

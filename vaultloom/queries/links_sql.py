@@ -10,9 +10,13 @@ from vaultloom.queries.common_sql import (
 )
 from vaultloom.queries.notes_sql import NOTE_IDLE_DAYS
 
-OUT_DEGREE = f"SELECT path AS file, fname, len(list_distinct(links)) AS outlink_cnt FROM ({MINED_NOTES})"
+OUT_DEGREE = f"""
+SELECT path AS file, fname, len(list_distinct(links)) AS outlink_cnt FROM ({MINED_NOTES})
+"""
 
-IN_DEGREE = f"SELECT target AS fname, count(*) AS inlink_cnt FROM ({DISTINCT_LINKS}) GROUP BY target"
+IN_DEGREE = f"""
+SELECT target AS fname, count(*) AS inlink_cnt FROM ({DISTINCT_LINKS}) GROUP BY target
+"""
 
 LINK_DEGREES = f"""
 SELECT file, fname, outlink_cnt, coalesce(inlink_cnt, 0) AS inlink_cnt

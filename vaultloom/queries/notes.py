@@ -24,7 +24,7 @@ def corpus_snapshot(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 def incremental_rescan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Update the stored scan by mining only changed notes; ``reused`` marks the other rows."""
     run = start(spark, data_dir, **settings)
-    state = jobs.rescan_changed_notes(run, run.read(NOTE_FILES))
+    state = jobs.rescan_changed_notes(run)
     mined = state.read(CHANGED_NOTES).withColumn("mined", F.lit(True))
     return join_skewed(state.read(NOTES), mined, "path", "left").select(
         *NOTES.schema.names, F.isnull("mined").alias("reused")

@@ -17,7 +17,8 @@ SELECT {stripped(_UNPINNED_NAME)} AS folder, path FROM dirs WHERE NOT contains(p
 """
 
 LINK_OCCURRENCES = f"""
-SELECT path AS file, CAST(generate_subscripts(links, 1) AS INT) AS position, unnest(links) AS outlinks
+SELECT path AS file, CAST(generate_subscripts(links, 1) AS INT) AS position,
+    unnest(links) AS outlinks
 FROM ({MINED_NOTES})
 UNION ALL SELECT path, 0, NULL FROM ({MINED_NOTES}) WHERE len(links) = 0
 """
@@ -27,7 +28,8 @@ NOTE_TAGS = f"SELECT path, tags FROM ({MINED_NOTES})"
 NOTE_TASK_IDS = f"SELECT path, ids FROM ({MINED_NOTES})"
 
 NOTES_WITH_MARKER = f"""
-SELECT path, {file_name("path")} AS title, mtime FROM ({MINED_NOTES}) WHERE contains(text, '#todoist')
+SELECT path, {file_name("path")} AS title, mtime
+FROM ({MINED_NOTES}) WHERE contains(text, '#todoist')
 """
 
 NOTES_SNAPSHOT = f"""
@@ -50,7 +52,8 @@ UNION ALL SELECT 'deleted', * FROM ({MERGED_TOMBSTONES})
 """
 
 INCREMENTAL_RESCAN = f"""
-SELECT DISTINCT *, true AS reused FROM prior_notes SEMI JOIN ({MINED_NOTES}) USING (path, ctime, mtime)
+SELECT DISTINCT *, true AS reused
+FROM prior_notes SEMI JOIN ({MINED_NOTES}) USING (path, ctime, mtime)
 UNION ALL SELECT *, false FROM ({NOTES_SNAPSHOT}) ANTI JOIN prior_notes USING (path, ctime, mtime)
 """
 

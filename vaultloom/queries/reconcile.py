@@ -160,5 +160,4 @@ def task_last_modified(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def stale_note_names(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes that a rename would consider, before conflicts are settled."""
     run = start(spark, data_dir, **settings)
-    modified = renaming.task_last_modified(preview_condensed_tasks(run))
-    return renaming.stale_names(modified, notes_of(run))
+    return renaming.stale_names(preview_condensed_tasks(run), notes_of(run))

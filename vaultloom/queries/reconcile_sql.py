@@ -20,7 +20,9 @@ _LABEL = """
 _FOLDERS = f"SELECT folder AS label, min(path) AS folder FROM ({FOLDER_CATALOG}) GROUP BY 1"
 _WORDS = "FOR w IN string_split(content, ' ') IF NOT contains(w, '@')"
 _CREATE_TITLE = f"coalesce(array_to_string([upper(w[1]) || lower(w[2:]) {_WORDS}], ' '), '')"
-_RENAME_TITLE = stripped(f"coalesce(array_to_string([w {_WORDS} AND NOT contains(w, '!')], ' '), '')")
+_RENAME_TITLE = stripped(
+    f"coalesce(array_to_string([w {_WORDS} AND NOT contains(w, '!')], ' '), '')"
+)
 _BAD_TITLE = r"regexp_matches(replace(title, '?', ''), '^$|[/\\]')"
 _NOTE_TEXT = """
 concat_ws(chr(10), '---', 'taskid: "' || id || '"', '---',
@@ -40,7 +42,9 @@ TASK_FOLDERS = f"""
 FROM (SELECT id, {_LABEL} AS label FROM task_details) LEFT JOIN ({_FOLDERS}) USING (label)
 """
 
-ROUTED_LABELS = f"SELECT id, label, folder FROM ({_OPEN_ROOTS}) LEFT JOIN ({_FOLDERS}) USING (label)"
+ROUTED_LABELS = f"""
+SELECT id, label, folder FROM ({_OPEN_ROOTS}) LEFT JOIN ({_FOLDERS}) USING (label)
+"""
 
 RENDERED_NOTES = f"""
 SELECT id, label, {_CREATE_TITLE} AS title, replace(title, '?', '') || '.md' AS file_name,
@@ -132,10 +136,12 @@ RELINKED_NOTES = rf"""
 WITH notes AS ({MINED_NOTES}),
 new_names AS (
     SELECT fname AS target, {note_name("new_path")} AS new_name
-    FROM (FROM notes QUALIFY count(*) OVER (PARTITION BY fname) = 1) JOIN ({_RENAMES}) USING (path)),
+    FROM (FROM notes QUALIFY count(*) OVER (PARTITION BY fname) = 1)
+    JOIN ({_RENAMES}) USING (path)),
 pieces AS (
     SELECT path, generate_subscripts(pieces, 1) AS place, unnest(pieces) AS piece
-    FROM (SELECT path, regexp_extract_all(text, '\[\[[^\r\n]*?\]\]|[^\[]+|\[') AS pieces FROM notes))
+    FROM (SELECT path, regexp_extract_all(text, '\[\[[^\r\n]*?\]\]|[^\[]+|\[') AS pieces
+          FROM notes))
 SELECT path, count(new_name) AS links_changed,
     string_agg(coalesce('[[' || new_name || piece[length(target) + 3:], piece), '' ORDER BY place)
         AS text

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.plans.tasks import history_of
 from vaultloom.queries import start
-from vaultloom.schemas import HISTORY
 from vaultloom.streaming import feed, notes
 
 
@@ -11,7 +11,7 @@ def stream_completions(spark: SparkSession, data_dir: str, **settings) -> DataFr
     """The history with each arrived completion added once, late ones included."""
     run = start(spark, data_dir, **settings)
     feed.stream_completions(run).awaitTermination()
-    return run.state.reopened().read(HISTORY)
+    return history_of(run.state.reopened())
 
 
 def stream_landed_responses(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,9 +1,11 @@
-"""The whole sync, stated in SQL by running each step's statement on the tables the last one left."""
+"""The whole sync, stated in SQL by running each step on the tables that the last one left."""
 
 from vaultloom.queries import archive_sql, notes_sql, reconcile_sql, tasks_sql
 from vaultloom.queries.common_sql import INDEX_PATH, RUN_TIME, reading
 
-_STATE = ("completed_tasks_history", "prior_notes", "deleted_notes", "archived_notes", "archive_store")
+_STATE = (
+    "completed_tasks_history", "prior_notes", "deleted_notes", "archived_notes", "archive_store"
+)
 
 
 def _sync(run: str, **tables: str) -> str:

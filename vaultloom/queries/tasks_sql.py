@@ -5,7 +5,8 @@ from vaultloom.queries.common_sql import FEED_EVENTS, RUN_TIME, parsed_time, rea
 STORED_HISTORY = "FROM completed_tasks_history"
 
 FIRST_LOADS = """
-FROM completed_tasks_history QUALIFY row_number() OVER (PARTITION BY uid ORDER BY load_timestamp) = 1
+FROM completed_tasks_history
+QUALIFY row_number() OVER (PARTITION BY uid ORDER BY load_timestamp) = 1
 """
 
 COMPLETION_CURSOR = """

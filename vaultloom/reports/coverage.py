@@ -17,7 +17,9 @@ from vaultloom.operators.tasks import root_tasks
 
 def _first_that_applies(**id_lists: DataFrame) -> DataFrame:
     """Per ``id``, as ``status``, the name of the first of the one-column frames that holds it."""
-    ranked = [ids.toDF("id").withColumn("rank", F.lit(n)) for n, ids in enumerate(id_lists.values())]
+    ranked = [
+        ids.toDF("id").withColumn("rank", F.lit(n)) for n, ids in enumerate(id_lists.values())
+    ]
     status = F.get(F.lit(list(id_lists)), F.min("rank"))
     return union_all(*ranked).groupBy("id").agg(status.alias("status"))
 
@@ -61,7 +63,9 @@ def misfiled_notes(routed: DataFrame, notes: DataFrame, files: DataFrame) -> Dat
 def task_id_audit(notes: DataFrame, details: DataFrame, active: DataFrame) -> DataFrame:
     """The task ids in notes that are blank, padded, unknown, subtasks or in several notes."""
     records = (
-        details.unionByName(active).groupBy("id").agg((F.count("parent_id") > 0).alias("is_subtask"))
+        details.unionByName(active)
+        .groupBy("id")
+        .agg((F.count("parent_id") > 0).alias("is_subtask"))
     )
     problem = (
         F.when(strip("id") == "", "blank")

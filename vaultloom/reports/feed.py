@@ -16,7 +16,9 @@ from vaultloom.sources.responses import COMPLETED, with_pages
 def response_audit(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per day and endpoint, the replies that were bad, empty or so full that events may be lost."""
     sized = with_pages(responses).select(
-        F.col("fetched_at").cast("date").alias("day"), "endpoint", F.array_size("page").alias("size")
+        F.col("fetched_at").cast("date").alias("day"),
+        "endpoint",
+        F.array_size("page").alias("size"),
     )
     full = (F.col("endpoint") == COMPLETED) & (F.col("size") >= rules.page_limit)
     return sized.groupBy("day", "endpoint").agg(
@@ -51,7 +53,9 @@ def feed_audit(
     checked = normalize_timestamps(events, rules).join(stored, "uid", "left")
     return (
         mark_known_tasks(checked, details, hot_tasks(completions))
-        .select(F.col("completed_at").cast("date").alias("day"), status.alias("status"), "deliveries")
+        .select(
+            F.col("completed_at").cast("date").alias("day"), status.alias("status"), "deliveries"
+        )
         .groupBy("day", "status")
         .agg(F.count("*").alias("events"), F.sum("deliveries").alias("deliveries"))
     )

@@ -124,7 +124,9 @@ def broken_links(notes: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RULES)
     loosened = dangling.join(log.select("fname", "file"), "fname", "left").withColumn(
         "loose_name", F.nullif(F.lower(paths.without_note_suffix(bare_name)), F.lit(""))
     )
-    meant = notes.groupBy(F.lower("fname").alias("loose_name")).agg(F.min("path").alias("suggestion"))
+    meant = notes.groupBy(F.lower("fname").alias("loose_name")).agg(
+        F.min("path").alias("suggestion")
+    )
     kind = (
         F.when(F.isnotnull("file"), "archived")
         .when(F.isnotnull("suggestion"), "repairable")

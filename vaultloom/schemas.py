@@ -74,11 +74,12 @@ API_RESPONSES = _input(
     "api_responses", struct(response_id=LONG, endpoint=STRING, fetched_at=TIME, body=STRING)
 )
 
-# The vault and its cold tier.
+# The vault and its cold tier. The archive index is kept by line, and also as one Markdown document.
 NOTE_FILES = _input("note_files", struct(**_FILE))
 DIRS = _input("dirs", struct(path=STRING))
 ARCHIVE_STORE = Table("archive_store", struct(**_FILE), source="archive_store")
 ARCHIVE_INDEX = Table("archive_index", struct(position=LONG, fname=STRING, line=STRING))
+INDEX_NOTE = "index_note"
 
 # What one sync hands to the next.
 HISTORY = Table("completed_tasks_history", _TASK_ROW, source="completed_tasks_history")

@@ -98,6 +98,11 @@ class State:
         self._storage.splice_lines(ranges, f"{self.root}/{folder}/{file_name}")
         self._parts[name] = [f"{folder}/{file_name}"]
 
+    def forget(self, *names: str) -> None:
+        """Leave tables or documents out of the next snapshot. Their files stay."""
+        for name in names:
+            self._parts.pop(name, None)
+
     def publish(self) -> None:
         """Make everything staged the current snapshot, all at once."""
         version = self.version + 1

@@ -42,7 +42,9 @@ def stream_completions(run: Run, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Fold rows of the landed-events table into one per event."""
-    first = F.min(F.struct("first_fetched_at", "response_id", "position", "task_id", "completed_at"))
+    first = F.min(
+        F.struct("first_fetched_at", "response_id", "position", "task_id", "completed_at")
+    )
     return (
         deliveries.groupBy("uid")
         .agg(first.alias("first"), F.sum("deliveries").alias("deliveries"))
