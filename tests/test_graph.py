@@ -20,6 +20,7 @@ from tests.support import (
 )
 from vaultloom.graph.cocitation import related_notes
 from vaultloom.graph.components import connected_components
+from vaultloom.graph.reach import search
 from vaultloom.graph.task_trees import task_tree_roots
 from vaultloom.queries import links, links_sql, notes_sql
 from vaultloom.reports.tags import tag_pairs
@@ -58,17 +59,26 @@ def test_rank_solves_the_equations(spark, messy_data):
 
 
 def test_search_follows_a_long_chain_with_links_back(spark, tmp_path):
-    files = [linking(f"Day {day}", [f"Day {day - 1}", f"Day {day + 1}"]) for day in range(14)]
+    files = [linking(f"Day {day}", [f"Day {day - 1}", f"Day {day + 1}"]) for day in range(500)]
     files += [linking(name, ["Day 0"], "taskid: 1\n") for name in ("Start b", "Start a")]
     data = write_tables(tmp_path, note_files=[*files, note("Apart")], active_tasks=[task("1", "x")])
     hops = by_key(links.hops_from_active_work(spark, data))
     assert hops == {
-        **{f"/vault/Day {day}.md": (day + 1, "/vault/Start a.md") for day in range(14)},
+        **{f"/vault/Day {day}.md": (day + 1, "/vault/Start a.md") for day in range(500)},
         **{f"/vault/Start {name}.md": (0, f"/vault/Start {name}.md") for name in "ab"},
         "/vault/Apart.md": (None, None),
     }
 
 
+def test_search_gives_the_same_with_and_without_the_tail_walk(spark):
+    ladder = [(v, v + step) for v in range(40) for step in (-2, 2, 3 if v % 10 == 8 else -1)]
+    edges = spark.createDataFrame(ladder, "src long, dst long")
+    frontier = spark.createDataFrame([(0, 1, 7), (1, 1, 9)], "vertex long, hops int, start long")
+    expected = {v: (v // 2 + 1, 9 if v % 2 and v < 11 else 7) for v in range(42)}
+    for tail_edges in (-1, 1_000):
+        assert by_key(search(frontier, edges.where("dst >= 0"), tail_edges)) == expected
+
+
 def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, tmp_path):
     files = [
         linking(f"{clique}-{member}", [f"{clique}-{other}" for other in range(5)] + bridge)

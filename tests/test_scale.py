@@ -86,6 +86,15 @@ def test_links_are_extracted_once_per_scan(spark, small_data, query):
     assert plan.count("regexp_extract_all(coalesce(text") == plan.count("FileScan")
 
 
+@pytest.mark.parametrize("query", [archive.archive_candidates, links.link_degrees])
+def test_the_texts_of_a_large_vault_are_not_read_twice(spark, small_data, query, monkeypatch):
+    expected = tuples(query(spark, small_data))
+    monkeypatch.setattr("vaultloom.sources.scratch.SMALL_SCAN_BYTES", 0)
+    as_if_large = query(spark, small_data)
+    assert "text#" not in executed_plan(as_if_large)
+    assert_rows(as_if_large, expected)
+
+
 def test_an_audit_of_names_reads_no_text(spark, small_data):
     assert "text#" not in executed_plan(archive.archive_audit(spark, small_data))
 

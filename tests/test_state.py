@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, settings, write_tables
 from vaultloom.schemas import DIRS, HISTORY, NOTE_FILES
 from vaultloom.sources.scratch import materialize, materialized
 from vaultloom.sources.state import ConcurrentPublish, State
@@ -37,6 +37,16 @@ def test_readers_see_only_published_snapshots(spark, tmp_path):
     assert_rows(reader.read(DIRS), [("a",)])
 
 
+def test_appends_keep_the_input_rows_and_are_merged_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaultloom.sources.state.MAX_PARTS", 3)
+    inputs = Inputs(spark, write_tables(tmp_path / "data", dirs=[dict(path="a")]))
+    state = State(spark, str(tmp_path / "state"), inputs)
+    for path in "bcde":
+        state.append(DIRS, dirs(spark, path))
+    assert len(state.locations(DIRS.name)) == 2
+    assert_rows(state.read(DIRS), zip("abcde"))
+
+
 def test_the_second_of_two_writers_cannot_publish(spark, tmp_path):
     first, second = State(spark, str(tmp_path)), State(spark, str(tmp_path))
     first.marks["writer"], second.marks["writer"] = "first", "second"

@@ -49,8 +49,8 @@ def iso_text(time: Column) -> Column:
 
 
 def days_between(start: Column, end: Column) -> Column:
-    """The fractional days from one zone-less timestamp to another, to the second."""
-    return (end - start).cast("long") / SECONDS_PER_DAY
+    """The fractional days from one zone-less timestamp to another."""
+    return (end - start).cast("decimal(18, 6)").cast("double") / SECONDS_PER_DAY
 
 
 def last_touched() -> Column:

@@ -19,8 +19,8 @@ from vaultloom.operators.ordering import number_rows
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-# The most edges of one vertex that a single task is left to follow.
-_EDGES_PER_TASK = 100_000
+# The most edges that a single task is left to follow.
+EDGES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def join_for_steps(edges: DataFrame) -> Callable[..., DataFrame]:
     A plain join reuses the partitioning that the previous step left, and so saves a shuffle in
     every step, but it cannot split a vertex with very many edges.
     """
-    crowded = edges.groupBy("src").count().where(f"count > {_EDGES_PER_TASK}")
+    crowded = edges.groupBy("src").count().where(f"count > {EDGES_PER_TASK}")
     return type(edges).join if crowded.isEmpty() else join_skewed
 
 

@@ -75,7 +75,7 @@ def note_rank(
     per_note = materialize(
         join_skewed(graph.members, masses.withColumnRenamed("src", "vertex"), "vertex", "left")
         .join(shares, "note", "left")
-        .selectExpr("path", "coalesce(mass, 1) * coalesce(holds, 1) AS mass")
+        .selectExpr("path", "greatest(mass * coalesce(holds, 1), 1) AS mass")
     )
     total = per_note.agg(F.sum("mass")).scalar()
     return per_note.select("path", (F.col("mass") / total).alias("score"))

@@ -1,27 +1,31 @@
 """Breadth-first search from the notes of open tasks."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from vaultloom.graph.link_graph import LinkGraph, join_for_steps
+from vaultloom.graph.link_graph import EDGES_PER_TASK, LinkGraph, join_for_steps
 from vaultloom.operators.corpus import claims
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
+from vaultloom.schemas import INT, LONG, struct
 from vaultloom.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WAVE = 6
+_REACHED = struct(vertex=LONG, hops=INT, start=LONG)
 
 
 def _advance(reached: DataFrame, edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Add the vertices one edge beyond the ``fresh`` ones; only the added ones are fresh then."""
+    itself_and_next = "stack(2, 0, vertex, 1, if(fresh, dst, NULL)) AS (step, vertex)"
     return (
-        join(reached, edges.withColumnRenamed("src", "vertex"), "vertex", "left")
-        .selectExpr(
-            "stack(2, 0, vertex, 1, if(fresh, dst, NULL)) AS (step, vertex)", "hops", "start"
-        )
+        join(reached, edges, "vertex", "left")
+        .selectExpr(itself_and_next, "hops", "start")
         .where("vertex IS NOT NULL")
         .groupBy("vertex")
         .agg(
@@ -32,21 +36,46 @@ def _advance(reached: DataFrame, edges: DataFrame, join: Callable[..., DataFrame
     )
 
 
-def _search(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every reachable ``vertex`` with its ``hops`` and its smallest nearest ``start``.
+def _walk_tail(edges: pa.Table) -> pa.Table:
+    """Finish the search over a few last edges. Those that leave the frontier carry its ``hops``."""
+    successors, frontier, found = defaultdict(list), set(), {}
+    for edge in edges.to_pylist():
+        successors[edge["vertex"]].append(edge["dst"])
+        if edge["hops"] is not None:
+            frontier.add((edge["hops"], edge["start"], edge["vertex"]))
+    queue = sorted(frontier)
+    for hops, start, vertex in queue:
+        for successor in successors[vertex]:
+            if successor not in found:
+                found[successor] = dict(vertex=successor, hops=hops + 1, start=start)
+                queue.append((hops + 1, start, successor))
+    return pa.Table.from_pylist(list(found.values()), to_arrow_schema(_REACHED))
+
 
-    Several steps run per written wave. After each wave the edges into its vertices are dropped,
-    which both keeps the search from turning back and makes each wave cheaper than the last.
+def search(frontier: DataFrame, edges: DataFrame, tail_edges: int = EDGES_PER_TASK) -> DataFrame:
+    """Every ``vertex`` that the frontier reaches, with its ``hops`` and smallest nearest ``start``.
+
+    The search runs in waves of several steps. After each wave the edges into its vertices are
+    dropped, which keeps the search from turning back and makes each wave cheaper than the last.
+    What outlasts a wave is mostly long chains, such as daily notes, which would cost a shuffle per
+    note. So once no more than ``tail_edges`` are left, one task walks them to their ends.
     """
     waves = [materialize(frontier.withColumn("fresh", F.lit(True)))]
-    join = join_for_steps(edges)
+    join, edges = join_for_steps(edges), edges.withColumnRenamed("src", "vertex")
     while not (reached := waves[-1].where("fresh")).isEmpty():
-        settled = waves[-1].select(F.col("vertex").alias("dst"))
+        settled = waves[-1].selectExpr("vertex AS dst")
         edges = materialize(join_skewed(edges, settled, "dst", "left_anti"))
-        for _ in range(_STEPS_PER_WRITE):
+        if len(waves) > 1 and edges.count() <= tail_edges:
+            tail = edges.join(reached, "vertex", "left").groupBy().applyInArrow(
+                _walk_tail, _REACHED
+            )
+            reached = reached.drop("fresh").unionByName(tail)
+            break
+        for _ in range(_STEPS_PER_WAVE):
             reached = _advance(reached, edges, join)
         waves.append(materialize(reached))
-    return union_all(*waves).where("NOT fresh").drop("fresh")
+    passed = union_all(*waves).where("NOT fresh")
+    return passed.drop("fresh").unionByName(reached.drop("fresh"))
 
 
 def hops_from_active_work(
@@ -67,10 +96,9 @@ def hops_from_active_work(
         .agg(F.lit(1).alias("hops"), F.min("note").alias("start"))
     )
     distances = (
-        join_skewed(graph.members, _search(neighbours, graph.edges()), "vertex", "left")
+        join_skewed(graph.members, search(neighbours, graph.edges()), "vertex", "left")
         .join(starts.selectExpr("note", "true AS is_start"), "note", "left")
         .selectExpr("path", "if(is_start, 0, hops) AS hops", "if(is_start, note, start) AS start")
     )
-    return join_skewed(distances, starts.toDF("start", "nearest_start"), "start", "left").select(
-        "path", "hops", "nearest_start"
-    )
+    start_paths = starts.selectExpr("note AS start", "path AS nearest_start")
+    return join_skewed(distances, start_paths, "start", "left").drop("start")

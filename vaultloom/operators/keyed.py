@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions import ColumnLike
+from vaultloom.sources.scratch import is_small_scan
 
 # A key is hot if it has at least this share of the rows, and at least this many.
 HOT_SHARE = 0.01
@@ -117,9 +118,9 @@ def spread(df: DataFrame, *keys: ColumnLike) -> DataFrame:
 
 
 def spread_if_narrow(scan: DataFrame) -> DataFrame:
-    """Spread a plain table scan only if it has fewer files than there are cores.
+    """Spread a plain table scan only if it is too small to occupy all cores.
 
     A large table is parallel as it lies, and shuffling it would only cost.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan) if len(scan.inputFiles()) < cores else scan
+    return spread(scan) if len(scan.inputFiles()) < cores and is_small_scan(scan) else scan

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from vaultloom import schemas
 from vaultloom.operators import corpus, moves, renaming
+from vaultloom.operators.creation import created_files
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.tasks import resolve_title_collisions
 from vaultloom.plans import vault as steps
 from vaultloom.plans.running import Run, job, job_once_per_run_time
 from vaultloom.plans.tasks import ingest_and_settle, preview_condensed_tasks, stage_all_tasks
-from vaultloom.sources.scratch import fresh_folder, materialize
+from vaultloom.sources.scratch import fresh_folder, materialize, materialize_if_large
 from vaultloom.sources.state import State
 
 
@@ -23,7 +24,7 @@ def _stage(run: Run, vault: steps.Vault, *stages: Callable[[Run, steps.Vault], N
 
 
 def _first_scan(run: Run) -> steps.Vault:
-    opened = steps.open_vault(run, keep_scan=True)
+    opened = steps.open_vault(run, keep=materialize)
     return replace(opened, tombstones=materialize(opened.tombstones))
 
 
@@ -50,7 +51,7 @@ def sync(run: Run) -> None:
 @job
 def snapshot_corpus(run: Run) -> None:
     """Scan the vault and add tombstones for the task ids that have left it."""
-    vault = steps.open_vault(run, keep_scan=True)
+    vault = steps.open_vault(run, keep=materialize)
     steps.stage_scan(run, vault)
     if vault.indexed is not None:
         steps.add_index_to_scan(run)
@@ -77,7 +78,8 @@ def create_missing_notes(run: Run) -> None:
     tasks, found = run.together(
         lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
     )
-    run.state.replace(schemas.NOTE_FILES, steps.create_notes(run, found, tasks).files)
+    steps.create_notes(run, found, tasks)
+    run.state.append(schemas.NOTE_FILES, created_files(run.read(schemas.CREATE_PLAN), run.as_of))
 
 
 @job_once_per_run_time
@@ -97,7 +99,7 @@ def rename_stale_notes(run: Run, relink: bool = False) -> None:
 @job_once_per_run_time
 def cycle_archive(run: Run) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    vault = steps.cycle_archive(run, steps.open_vault(run, keep_scan=True))
+    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize))
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 
@@ -107,7 +109,8 @@ def draft_cycle(run: Run, stage: Callable[[Run, steps.Vault], None]) -> State:
     The result does not match the files as they are, so it goes to a fresh state folder.
     """
     aside = replace(run, state=State(run.spark, fresh_folder(run.spark), run.state))
-    return job(stage)(aside, steps.cycle_archive(aside, steps.open_vault(run)))
+    found = steps.open_vault(run, keep=materialize_if_large)
+    return job(stage)(aside, steps.cycle_archive(aside, found))
 
 
 def published_files(state: State) -> DataFrame:

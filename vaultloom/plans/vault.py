@@ -5,6 +5,7 @@ it added or took away, and records moves instead of carrying them out. Texts are
 when the files are written, and at no point in between.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -87,15 +88,13 @@ def indexed_names(run: Run) -> DataFrame | None:
     return links.linked_names(lines.select(link_targets("line").alias("links")))
 
 
-def open_vault(run: Run, keep_scan: bool = False) -> Vault:
+def open_vault(run: Run, keep: Callable[[DataFrame], DataFrame] | None = None) -> Vault:
     """Scan the files and compare them with the stored scan.
 
-    ``keep_scan`` materializes the mined notes, which pays if several steps read them.
+    ``keep`` is the way to materialize the mined notes, which pays if several steps read them.
     """
     files, indexed = run.read(schemas.NOTE_FILES), indexed_names(run)
-    notes = corpus.mine_notes(files)
-    if keep_scan:
-        notes = materialize(notes)
+    notes = keep(corpus.mine_notes(files)) if keep else corpus.mine_notes(files)
     paths = files.select("path")
     if indexed is not None:
         paths = paths.where(F.col("path") != run.rules.index_path)
@@ -184,10 +183,10 @@ def stage_log(run: Run, vault: Vault) -> None:
 def stage_index(run: Run, vault: Vault) -> None:
     """Stage the archive index, as a table of lines and as the note itself."""
     lines = retention.archive_index(_stored_names(vault))
-    file_name, in_order = f"{run.rules.index_name}.md", lines.orderBy("position").select("line")
+    in_order = lines.orderBy("position").select("line")
     run.together(
         lambda: run.state.replace(schemas.ARCHIVE_INDEX, lines),
-        lambda: run.state.replace_document(schemas.INDEX_NOTE, file_name, in_order),
+        lambda: run.state.replace_document(schemas.INDEX_NOTE, run.rules.index_path, in_order),
     )
 
 

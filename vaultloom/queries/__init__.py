@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.operators.corpus import mine_notes
 from vaultloom.plans.running import Run
 from vaultloom.schemas import NOTE_FILES
+from vaultloom.sources.scratch import materialize_if_large
 
 # A fixed default keeps results repeatable. Scheduled runs pass their own time.
 DEFAULT_RUN_TIME = datetime(2024, 2, 1)
@@ -38,3 +39,8 @@ def start(
 def notes_of(run: Run) -> DataFrame:
     """The mined notes of the run's vault."""
     return mine_notes(run.read(NOTE_FILES))
+
+
+def shared_notes_of(run: Run, *arrays: str) -> DataFrame:
+    """The mined notes with the named arrays, for a query that would otherwise read texts twice."""
+    return materialize_if_large(notes_of(run).select("path", "fname", "mtime", *arrays))

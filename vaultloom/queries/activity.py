@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.graph import task_trees
 from vaultloom.plans.running import Run
 from vaultloom.plans.tasks import preview_history
-from vaultloom.queries import notes_of, start
+from vaultloom.queries import shared_notes_of, start
 from vaultloom.reports import activity, coverage, feed
 from vaultloom.schemas import ACTIVE_TASKS, COMPLETIONS, HISTORY, TASK_DETAILS
 
@@ -54,14 +54,14 @@ def approx_active_task_counts(spark: SparkSession, data_dir: str, **settings) ->
 def overdue_tasks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The open tasks past their due date, each with the note to work from."""
     run = start(spark, data_dir, **settings)
-    return coverage.overdue_tasks(run.read(ACTIVE_TASKS), notes_of(run), run.as_of)
+    return coverage.overdue_tasks(run.read(ACTIVE_TASKS), shared_notes_of(run, "ids"), run.as_of)
 
 
 def finished_task_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The live notes whose tasks are all done, and how many notes still link to them."""
     run = start(spark, data_dir, **settings)
-    times = completion_times_of(run)
-    return coverage.finished_task_notes(notes_of(run), times, run.read(ACTIVE_TASKS))
+    notes = shared_notes_of(run, "ids", "links")
+    return coverage.finished_task_notes(notes, completion_times_of(run), run.read(ACTIVE_TASKS))
 
 
 def task_tree_roots(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

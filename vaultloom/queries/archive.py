@@ -13,11 +13,12 @@ from vaultloom.plans.vault import indexed_names, stage_index, stage_log
 from vaultloom.queries import notes_of, start
 from vaultloom.reports import archive
 from vaultloom.schemas import ARCHIVE_INDEX, ARCHIVE_LOG, ARCHIVE_STORE, NOTE_FILES
+from vaultloom.sources.scratch import materialize_if_large
 
 
 def _orphans(run: Run) -> DataFrame:
     notes = mine_notes(run.read(NOTE_FILES), size_in_bytes("text").alias("size_bytes"))
-    return links.orphan_notes(notes, indexed_names(run))
+    return links.orphan_notes(materialize_if_large(notes.drop("tags")), indexed_names(run))
 
 
 def _candidates(run: Run) -> DataFrame:

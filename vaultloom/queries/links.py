@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.graph import cocitation, communities, components, rank, reach
 from vaultloom.operators import links
-from vaultloom.queries import notes_of, start
+from vaultloom.queries import notes_of, shared_notes_of, start
 from vaultloom.reports import vault
 from vaultloom.schemas import ACTIVE_TASKS, ARCHIVE_LOG
 
@@ -12,7 +12,7 @@ from vaultloom.schemas import ACTIVE_TASKS, ARCHIVE_LOG
 def link_degrees(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each note's numbers of outgoing and incoming links."""
     run = start(spark, data_dir, **settings)
-    return links.link_degrees(notes_of(run))
+    return links.link_degrees(shared_notes_of(run, "links"))
 
 
 def distinct_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -9,7 +9,7 @@ from vaultloom.operators.tasks import root_tasks
 from vaultloom.plans import sync as jobs
 from vaultloom.plans.running import Run
 from vaultloom.plans.tasks import preview_condensed_tasks, preview_tasks
-from vaultloom.queries import notes_of, start
+from vaultloom.queries import notes_of, shared_notes_of, start
 from vaultloom.reports import coverage
 from vaultloom.schemas import (
     ACTIVE_TASKS,
@@ -95,7 +95,7 @@ def tasks_without_notes(spark: SparkSession, data_dir: str, **settings) -> DataF
 def reconcile_tasks_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Top-level tasks paired with their notes, with the unmatched of both sides."""
     run = start(spark, data_dir, **settings)
-    return creation.reconcile_tasks_notes(preview_condensed_tasks(run), notes_of(run))
+    return creation.reconcile_tasks_notes(preview_condensed_tasks(run), shared_notes_of(run, "ids"))
 
 
 def note_coverage_by_label(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -115,7 +115,8 @@ def misfiled_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def task_id_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The task ids in notes that are blank, padded, unknown, subtasks or claimed twice."""
     run = start(spark, data_dir, **settings)
-    return coverage.task_id_audit(notes_of(run), run.read(TASK_DETAILS), run.read(ACTIVE_TASKS))
+    notes = shared_notes_of(run, "ids")
+    return coverage.task_id_audit(notes, run.read(TASK_DETAILS), run.read(ACTIVE_TASKS))
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.sources.storage import Storage
 
+SMALL_SCAN_BYTES = 256 << 20
+_SMALL_SCAN_FILES = 32
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -45,6 +49,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_scan(df.sparkSession, df, fresh_folder(df.sparkSession))
 
 
+def is_small_scan(df: DataFrame) -> bool:
+    """Whether the files behind a frame are so few and small that reading them costs little."""
+    files = [unquote(file) for file in df.inputFiles()]
+    sizes = (Storage(df.sparkSession, file).size(file) for file in files)
+    return len(files) <= _SMALL_SCAN_FILES and sum(sizes) <= SMALL_SCAN_BYTES
+
+
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """Prepare a frame for being read a few times. A small scan is quicker repeated than written."""
+    return df if is_small_scan(df) else materialize(df)
+
+
 @contextmanager
 def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, read through ``spark`` and kept only until the block ends."""

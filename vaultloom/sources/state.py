@@ -23,6 +23,8 @@ from vaultloom.schemas import Table
 from vaultloom.sources.storage import Storage
 from vaultloom.sources.tables import Inputs, empty_table
 
+MAX_PARTS = 32
+
 
 class ConcurrentPublish(RuntimeError):
     """Another job published to the state folder after this one had opened it."""
@@ -62,7 +64,7 @@ class State:
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
         if folders := self.locations(table.name):
-            return self.spark.read.schema(table.schema).parquet(*folders)
+            return self._scan(table, folders)
         return self._fallback.read(table) if self._fallback else empty_table(self.spark, table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -71,8 +73,16 @@ class State:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Stage more rows without rewriting the stored ones, and read the whole table back."""
-        self._parts[table.name] = [*self._parts.get(table.name, []), self._write(table, rows)]
+        """Stage more rows without rewriting the stored ones, and read the whole table back.
+
+        When appends have piled up, they are merged with each other but not with the table's bulk.
+        """
+        if table.name not in self._parts:
+            return self.replace(table, self.read(table).union(align_schema(rows, table.schema)))
+        parts = self._parts[table.name]
+        parts.append(self._write(table, rows))
+        if len(parts) > MAX_PARTS:
+            parts[1:] = [self._write(table, self._scan(table, self.locations(table.name)[1:]))]
         return self.read(table)
 
     def replace_split(self, tables: Mapping[str, Table], rows: DataFrame, by: str) -> None:
@@ -86,17 +96,17 @@ class State:
             else:
                 self.replace(table, empty_table(self.spark, table))
 
-    def replace_document(self, name: str, file_name: str, sorted_lines: DataFrame) -> None:
+    def replace_document(self, name: str, path: str, sorted_lines: DataFrame) -> None:
         """Stage one text file whose lines are the strings of a sorted, single-column frame.
 
         Executors write ranges of lines in parallel. Only then are the finished ranges streamed
         into one file, so the document is never held in memory.
         """
         folder = self._new_part(name)
-        ranges = f"{self.root}/{folder}/ranges"
+        ranges, document = f"{self.root}/{folder}/ranges", f"{folder}/{path.lstrip('/')}"
         sorted_lines.write.text(ranges)
-        self._storage.splice_lines(ranges, f"{self.root}/{folder}/{file_name}")
-        self._parts[name] = [f"{folder}/{file_name}"]
+        self._storage.splice_lines(ranges, f"{self.root}/{document}")
+        self._parts[name] = [document]
 
     def forget(self, *names: str) -> None:
         """Leave tables or documents out of the next snapshot. Their files stay."""
@@ -115,6 +125,9 @@ class State:
             raise ConcurrentPublish(f"{self.root} already has a snapshot {version}") from clash
         self.version = version
 
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = self._new_part(table.name)
         align_schema(rows, table.schema).write.parquet(f"{self.root}/{part}")

@@ -11,8 +11,8 @@ class Storage:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+        self._java = spark._jvm
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,6 +23,10 @@ class Storage:
         """Whether the path is a file and not a folder."""
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones. A missing folder has none."""
         if not self.exists(folder):
@@ -46,12 +50,13 @@ class Storage:
 
     def splice_lines(self, parts_folder: str, path: str) -> None:
         """Stream a folder's text files, in name order, into one without a final newline."""
-        parts = [self._path(f"{parts_folder}/{name}") for name in self.names_in(parts_folder)]
-        remaining = sum(self._fs.getFileStatus(part).getLen() for part in parts) - 1
+        copy = getattr(self._java, "org.apache.commons.io.IOUtils").copyLarge
+        parts = [f"{parts_folder}/{name}" for name in self.names_in(parts_folder)]
+        remaining = max(sum(map(self.size, parts)) - 1, 0)
         with closing(self._fs.create(self._path(path), False)) as whole:
             for part in parts:
-                with closing(self._fs.open(part)) as stream:
-                    remaining -= self._copy(stream, whole, 0, max(remaining, 0))
+                with closing(self._fs.open(self._path(part))) as stream:
+                    remaining -= copy(stream, whole, 0, remaining)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
