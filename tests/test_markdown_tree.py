@@ -3,11 +3,10 @@
 import hashlib
 
 import pytest
-from pyspark.errors import PythonException
 
-from tests.support import LONG_AGO, assert_rows, frame, note
-from vaultloom.queries import exchange
-from vaultloom.schemas import DIRS, NOTE_FILES
+from tests.support import LONG_AGO, assert_rows, frame, note, write_tables
+from vaultloom.queries import archive, exchange
+from vaultloom.schemas import DIRS, NOTE_FILES, REJECTED_EXPORTS
 from vaultloom.sources import markdown_tree
 from vaultloom.sources.state import State
 
@@ -60,16 +59,37 @@ def test_a_rerun_finishes_the_draft_of_a_stopped_export(spark, tmp_path):
         assert on_disk == {"A.md": "whole text"}
 
 
-@pytest.mark.parametrize("name", ["../../outside/A", "shortcut/A"])
-def test_a_path_that_leaves_the_root_is_refused(spark, tmp_path, name):
+def test_a_path_that_leaves_the_root_is_refused(spark, tmp_path):
     (tmp_path / "outside").mkdir()
     (tmp_path / "root/vault").mkdir(parents=True)
     (tmp_path / "root/vault/shortcut").symlink_to(tmp_path / "outside")
-    with pytest.raises(PythonException, match="outside the export root"):
-        export(spark, [note(name)], tmp_path / "root")
+    manifest = export(spark, [note("../../outside/A"), note("shortcut/A")], tmp_path / "root")
+    assert_rows(manifest.select("refusal"), [("Outside the export root",)] * 2)
     assert not list((tmp_path / "outside").iterdir())
 
 
+def test_names_that_no_file_can_have_are_quarantined_and_spare_the_rest(spark, tmp_path):
+    impossible = [note("long" * 100), note("nul\0")]
+    data = write_tables(tmp_path / "data", note_files=[note("Fine"), *impossible])
+    state_dir = str(tmp_path / "state")
+    manifest = exchange.export_markdown(spark, data, str(tmp_path / "root"), state_dir=state_dir)
+    assert_rows(manifest.select("path"), [("/vault/Fine.md",)])
+    refused = State(spark, state_dir).read(REJECTED_EXPORTS).select("path")
+    assert_rows(refused, [(file["path"],) for file in impossible])
+    assert [file.name for file in (tmp_path / "root/vault").iterdir()] == ["Fine.md"]
+
+
+def test_an_export_of_published_files_includes_the_generated_index(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data", note_files=[note("Idle", "", LONG_AGO), note("Busy", "x")]
+    )
+    state_dir = str(tmp_path / "state")
+    archive.archive_cycle(spark, data, state_dir=state_dir)
+    exchange.export_markdown(spark, data, str(tmp_path / "root"), state_dir=state_dir)
+    on_disk = {file.name: file.read_text() for file in (tmp_path / "root/vault").iterdir()}
+    assert on_disk == {"Busy.md": "x", "Archived Notes.md": "1. [[Idle]]"}
+
+
 def test_a_root_that_is_not_mounted_is_refused():
     with pytest.raises(ValueError, match="mounted"):
         markdown_tree.mounted_path("hdfs://cluster.example.com/vault")

@@ -1,5 +1,7 @@
 """Jobs that bring data in or hand it out: Markdown trees and sealed tables."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,24 @@ def import_vault(run: Run, root: str) -> None:
 
 
 def export_vault(run: Run, root: str) -> DataFrame:
-    """Write the notes, with the index if a sync has generated one, and return the manifest."""
+    """Write the notes, with the index if a sync has generated one, and return the manifest.
+
+    Notes whose path is refused, such as one made from a very long title, are quarantined.
+    """
     notes = only_notes(run.read(schemas.NOTE_FILES)).select("path", "text", "mtime")
     for document in run.state.locations(schemas.INDEX_NOTE):
         index = run.spark.read.text(document, wholetext=True)
         notes = notes.union(
             index.select(F.lit(run.rules.index_path), F.first("value"), time_literal(run.as_of))
         )
-    return markdown_tree.write_tree(notes, root, run.rules)
+    manifest = markdown_tree.write_tree(notes, root, run.rules)
+    refused = manifest.where("refusal IS NOT NULL")
+    if count := refused.count():
+        logging.getLogger(__name__).warning("%d notes were refused; see rejected_exports", count)
+    if count or run.state.locations(schemas.REJECTED_EXPORTS.name):
+        run.state.replace(schemas.REJECTED_EXPORTS, refused)
+        run.state.publish()
+    return manifest.where("refusal IS NULL").drop("refusal")
 
 
 @job

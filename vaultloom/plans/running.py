@@ -91,10 +91,11 @@ def job_once_per_run_time(stage: Callable[..., None]) -> Callable[..., State]:
 
     @wraps(stage)
     def unless_done(run: Run, *args, **kwargs) -> State:
-        if run.state.marks.get(stage.__name__) != run.as_of.isoformat():
-            stage(run, *args, **kwargs)
-            run.state.marks[stage.__name__] = run.as_of.isoformat()
-            run.state.publish()
+        if run.state.marks.get(stage.__name__) == run.as_of.isoformat():
+            return run.state.reopened()
+        stage(run, *args, **kwargs)
+        run.state.marks[stage.__name__] = run.as_of.isoformat()
+        run.state.publish()
         return run.state
 
     return unless_done

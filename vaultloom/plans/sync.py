@@ -99,7 +99,7 @@ def rename_stale_notes(run: Run, relink: bool = False) -> None:
 @job_once_per_run_time
 def cycle_archive(run: Run) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize))
+    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize_if_large))
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 

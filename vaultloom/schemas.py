@@ -134,6 +134,7 @@ _REJECTED_JSON = struct(**_PLACE_IN_PAGE, json=STRING, reason=STRING)
 REJECTED_COMPLETION_PAGES = Table("rejected_completion_pages", _REJECTED_JSON)
 REJECTED_DELIVERIES = Table("rejected_deliveries", _REJECTED_JSON)
 REJECTED_TASK_PAGES = Table("rejected_task_pages", _REJECTED_JSON)
+REJECTED_EXPORTS = Table("rejected_exports", struct(path=STRING, refusal=STRING))
 
 # Tables with encrypted columns.
 SEALED_SETTINGS = _input(
