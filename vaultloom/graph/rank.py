@@ -47,10 +47,12 @@ def _solve(transitions: DataFrame, tolerance: float) -> DataFrame:
     """The ``mass`` of each vertex ``src``.
 
     Masses rise toward the solution. Once no step adds more than ``tolerance`` to any of them, none
-    is short by more than that fraction of its final value.
+    is short by more than that fraction of its final value. What namesakes hand to each other is
+    solved for within the step, as it would otherwise circle for many more.
     """
     masses = transitions.where("src = dst").selectExpr("src", "1D AS mass")
-    mass = F.expr("1 + sum(weight * mass) AS mass")
+    inflow, loop = "sum(if(src = dst, 0, weight * mass))", "sum(if(src = dst, weight, 0))"
+    mass = F.expr(f"(1 + {inflow}) / (1 - {loop}) AS mass")
     before = F.expr("max(mass) FILTER (WHERE src = dst) AS before")
     receiver = F.col("dst").alias("src")
     join = join_for_steps(transitions)

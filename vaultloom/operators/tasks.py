@@ -10,6 +10,7 @@ also accept *condensed* rows, each of which stands for as many rows as its ``cop
 carries the smallest of their uids.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -119,10 +120,16 @@ def title_winners(tasks: DataFrame) -> DataFrame:
     return materialize(title_collisions(tasks).select("title", "kept_id"))
 
 
-def resolve_title_collisions(tasks: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def hot_titles(tasks: DataFrame) -> list[str]:
+    """The titles of so many rows that the join with the winners must spread them."""
+    return hot_keys(tasks, F.lower("content"))
+
+
+def resolve_title_collisions(
+    tasks: DataFrame, winners: DataFrame | None = None, hot: Sequence[str] = ()
+) -> DataFrame:
     """Of all rows with a contested title, subtasks and recurrences included, keep the winner."""
     winners = title_winners(tasks) if winners is None else winners
-    hot = [] if "copies" in tasks.columns else hot_keys(tasks, F.lower("content"))
     return (
         join_salted(_with_title(tasks), winners, "title", "left", hot=hot, spread_by=["id", "uid"])
         .where("kept_id IS NULL OR kept_id = id")

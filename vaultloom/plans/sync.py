@@ -11,7 +11,6 @@ from vaultloom import schemas
 from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.creation import created_files
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.tasks import resolve_title_collisions
 from vaultloom.plans import vault as steps
 from vaultloom.plans.running import Run, job, job_once_per_run_time
 from vaultloom.plans.tasks import ingest_and_settle, preview_condensed_tasks, stage_all_tasks
@@ -39,12 +38,9 @@ def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
 @job_once_per_run_time
 def sync(run: Run) -> None:
     """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
-    (condensed, winners), found = run.together(
-        lambda: ingest_and_settle(run), lambda: _first_scan(run)
-    )
+    settled, found = run.together(lambda: ingest_and_settle(run), lambda: _first_scan(run))
     run.together(
-        lambda: stage_all_tasks(run, winners),
-        lambda: _update_vault(run, found, resolve_title_collisions(condensed, winners)),
+        lambda: stage_all_tasks(run, settled), lambda: _update_vault(run, found, settled.tasks)
     )
 
 

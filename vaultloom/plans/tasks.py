@@ -1,5 +1,7 @@
 """Jobs on the task side: the completion history, the table of all tasks, and raw replies."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from vaultloom import schemas
@@ -56,8 +58,23 @@ def _stage_quarantine(run: Run, history: DataFrame) -> None:
     run.state.replace(schemas.REJECTED_COMPLETIONS, rejected)
 
 
-def ingest_and_settle(run: Run) -> tuple[DataFrame, DataFrame]:
-    """Stage history and quarantine; return the condensed task rows and the title winners."""
+@dataclass(frozen=True)
+class Settlement:
+    """How an ingest settled shared titles.
+
+    Attributes:
+        tasks: The condensed task rows that remain.
+        winners: The task that keeps each contested title.
+        hot_titles: The titles that hold a large share of the history.
+    """
+
+    tasks: DataFrame
+    winners: DataFrame
+    hot_titles: list[str]
+
+
+def ingest_and_settle(run: Run) -> Settlement:
+    """Stage the history and the quarantine, and settle shared titles."""
     before = run.read(schemas.HISTORY)
     events, _ = run.together(
         lambda: materialize(_new_events(run, compacted_history(run.state))),
@@ -67,18 +84,21 @@ def ingest_and_settle(run: Run) -> tuple[DataFrame, DataFrame]:
 
     def settle() -> tuple[DataFrame, DataFrame]:
         condensed = materialize(_condensed_rows(run, stored, events))
-        return condensed, tasks.title_winners(condensed)
+        winners = tasks.title_winners(condensed)
+        return tasks.resolve_title_collisions(condensed, winners), winners
 
-    settled, _ = run.together(
-        settle, lambda: run.state.append(schemas.HISTORY, _history_rows(run, events))
-    )
-    return settled
+    def append() -> list[str]:
+        return tasks.hot_titles(run.state.append(schemas.HISTORY, _history_rows(run, events)))
 
+    (remaining, winners), hot_titles = run.together(settle, append)
+    return Settlement(remaining, winners, hot_titles)
 
-def stage_all_tasks(run: Run, winners: DataFrame) -> None:
+
+def stage_all_tasks(run: Run, settled: Settlement) -> None:
     """Stage the table of all tasks from the staged history."""
     rows = _task_rows(run, run.read(schemas.HISTORY))
-    run.state.replace(schemas.ALL_TASKS, tasks.resolve_title_collisions(rows, winners))
+    remaining = tasks.resolve_title_collisions(rows, settled.winners, settled.hot_titles)
+    run.state.replace(schemas.ALL_TASKS, remaining)
 
 
 def preview_history(run: Run) -> DataFrame:
@@ -100,8 +120,11 @@ def preview_tasks(run: Run, *columns: str) -> DataFrame:
     """
     rows = preview_task_rows(run)
     wanted = {"uid", "id", "parent_id", "content", "created_at", *columns}
-    narrow = rows.select([name for name in rows.columns if name in wanted])
-    return tasks.resolve_title_collisions(materialize(narrow))
+    narrow = materialize(rows.select([name for name in rows.columns if name in wanted]))
+    winners, hot = run.together(
+        lambda: tasks.title_winners(narrow), lambda: tasks.hot_titles(narrow)
+    )
+    return tasks.resolve_title_collisions(narrow, winners, hot)
 
 
 def preview_condensed_rows(run: Run) -> DataFrame:
@@ -130,8 +153,7 @@ def ingest_completions(run: Run) -> None:
 @job
 def snapshot_tasks(run: Run) -> None:
     """Ingest completions and rebuild the table of all tasks."""
-    _, winners = ingest_and_settle(run)
-    stage_all_tasks(run, winners)
+    stage_all_tasks(run, ingest_and_settle(run))
 
 
 @job
