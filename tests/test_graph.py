@@ -95,6 +95,17 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, tmp_path):
     }
 
 
+def test_communities_emerge_in_a_dense_graph_where_each_early_merge_gains_little(spark, tmp_path):
+    dice = random.Random(0)
+    names = [f"{block}-{member:03}" for block in range(3) for member in range(150)]
+    files = [
+        linking(name, [n for n in names if dice.random() < (0.6 if n[0] == name[0] else 0.02)])
+        for name in names
+    ]
+    found = links.note_communities(spark, write_tables(tmp_path, note_files=files))
+    assert by_key(found) == {f"/vault/{n}.md": (f"/vault/{n[0]}-000.md", 150) for n in names}
+
+
 def test_communities_beat_folders_and_ignore_partitioning(spark, medium_data):
     community = by_key(links.note_communities(spark, medium_data).drop("size"))
     component = by_key(sql(medium_data, links_sql.NOTE_COMPONENTS).drop("size"))

@@ -16,9 +16,14 @@ from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-# If all vertices moved at once, neighbours would keep swapping places.
+# Neighbours with few edges would keep swapping places if they all moved at once, so below this
+# degree only a share of the vertices moves in each sweep.
+_STEADY_DEGREE = 8
 _MOVING_PERCENT = 70
 
+# A phase ends with the first step that raises the modularity by no more than this share of it.
+_MIN_RELATIVE_GAIN = 0.03
+
 
 def _undirected(graph: LinkGraph) -> DataFrame:
     """Both directions of each edge, weighted by the pairs of notes it stands for."""
@@ -91,11 +96,8 @@ def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
 def _move_vertices(edges: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
     """Let most vertices move to the neighbouring community in which they add most modularity."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    moving = edges.where("src != dst").where(
-        F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(100)) < _MOVING_PERCENT
-    )
     options = (
-        relabel(moving, "dst", labels)
+        relabel(edges.where("src != dst"), "dst", labels)
         .selectExpr("src AS vertex", "dst AS label", "weight")
         .unionByName(labels.selectExpr("vertex", "label", "0 AS weight"))
         .groupBy("vertex", "label")
@@ -106,33 +108,42 @@ def _move_vertices(edges: DataFrame, labels: DataFrame, total: float, seed: int)
     )
     gain = f"weight - double(degree) * (volume - if(label = home, degree, 0)) / {total}D"
     choice = F.expr(f"max_by(label, ({gain}, label = home, label)) AS label")
-    return weighed.groupBy("vertex", "degree").agg(choice)
+    may_move = f"degree >= {_STEADY_DEGREE} OR pmod(hash(vertex, {seed}), 100) < {_MOVING_PERCENT}"
+    return weighed.where(f"label = home OR {may_move}").groupBy("vertex", "degree").agg(choice)
+
+
+def _coarsen(
+    edges: DataFrame, labels: DataFrame, total: float, modularity: float
+) -> tuple[DataFrame, float]:
+    """Merge neighbours level by level; return the resulting labels and their modularity."""
+    while True:
+        merged = materialize(_merge_neighbours(edges, total))
+        contracted = _between_labels(edges, merged).groupBy("src", "dst")
+        edges = materialize(contracted.agg(F.sum("weight").alias("weight")))
+        if (gain := _measure(edges)[1] - modularity) > 0:
+            labels, modularity = relabel(labels, "label", merged), modularity + gain
+        if gain <= _MIN_RELATIVE_GAIN * max(modularity, 0):
+            return materialize(labels), modularity
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """A community ``label`` for each ``vertex`` of symmetric, weighted edges.
+def _refine(edges: DataFrame, labels: DataFrame, total: float, modularity: float) -> DataFrame:
+    """Move single vertices, sweep by sweep."""
+    for sweep in count():
+        moved = materialize(_move_vertices(edges, labels, total, seed=sweep))
+        if (gain := _measure(_between_labels(edges, moved))[1] - modularity) > 0:
+            labels, modularity = moved, modularity + gain
+        if gain <= _MIN_RELATIVE_GAIN * max(modularity, 0):
+            return labels
+
 
-    Each phase ends with the first step that gains less modularity than ``min_gain``.
-    """
+def find_communities(edges: DataFrame) -> DataFrame:
+    """A community ``label`` for each ``vertex`` of symmetric, weighted edges."""
     total, modularity = _measure(edges)
-    labels = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
+    alone = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
     if not total:
-        return labels
-
-    coarse, gain = edges, min_gain
-    while gain >= min_gain:
-        merged = materialize(_merge_neighbours(coarse, total))
-        contracted = _between_labels(coarse, merged).groupBy("src", "dst")
-        coarse = materialize(contracted.agg(F.sum("weight").alias("weight")))
-        if (gain := _measure(coarse)[1] - modularity) > 0:
-            labels, modularity = relabel(labels, "label", merged), modularity + gain
-
-    labels, gain, seeds = materialize(labels), min_gain, count()
-    while gain >= min_gain:
-        moved = materialize(_move_vertices(edges, labels, total, next(seeds)))
-        if (gain := _measure(_between_labels(edges, moved))[1] - modularity) > 0:
-            labels, modularity = moved, modularity + gain
-    return labels
+        return alone
+    labels, modularity = _coarsen(edges, alone, total, modularity)
+    return _refine(edges, labels, total, modularity)
 
 
 def note_communities(notes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

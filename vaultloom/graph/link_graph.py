@@ -52,14 +52,8 @@ class LinkGraph:
             .selectExpr("*", "coalesce(dst, note) AS vertex", "coalesce(dst_size, 1) AS src_size")
             .drop("dst", "dst_size")
         )
-        mentions = unnest(
-            without_index(members, rules),
-            "links",
-            "fname",
-            "note",
-            F.col("vertex").alias("src"),
-            "src_size",
-        )
+        sources = without_index(members, rules).withColumnRenamed("vertex", "src")
+        mentions = unnest(sources, "links", "fname", "note", "src", "src_size")
         links = join_skewed(mentions, names, "fname").where("src != dst OR dst_size > 1")
         return cls(members.drop("fname", "links", "src_size"), materialize(links.drop("fname")))
 
@@ -67,18 +61,15 @@ class LinkGraph:
         """The distinct edges ``(src, dst)`` between different vertices."""
         return self.links.where("src != dst").select("src", "dst").distinct()
 
-    def labelled_members(self, labels: DataFrame) -> DataFrame:
-        """The members with the ``label`` of their vertex. An unlabelled vertex labels itself."""
-        return join_skewed(self.members, labels, "vertex", "left").withColumn(
-            "label", F.coalesce("label", "vertex")
-        )
-
     def groups(self, labels: DataFrame, name: str) -> DataFrame:
-        """Per note: its ``path``, its group's smallest path as ``name``, and its ``size``."""
-        labelled = materialize(self.labelled_members(labels).select("path", "label"))
-        groups = labelled.groupBy("label").agg(
-            F.min("path").alias(name), F.count("*").alias("size")
-        )
+        """Per note: its ``path``, its group's smallest path as ``name``, and its ``size``.
+
+        A group is the vertices with one ``label``. A vertex without a label is a group by itself.
+        """
+        members = self.members.selectExpr("path", "vertex AS label")
+        labelled = materialize(relabel(members, "label", labels))
+        facts = F.min("path").alias(name), F.count("*").alias("size")
+        groups = labelled.groupBy("label").agg(*facts)
         return join_skewed(labelled, groups, "label").select("path", name, "size")
 
 

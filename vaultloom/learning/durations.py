@@ -16,6 +16,8 @@ from vaultloom.sources.scratch import materialize
 
 _VOCABULARY_SIZE = 512
 _MIN_WORD_ROWS = 5
+
+# The penalty weighs as much as this many rows that say a feature has no effect.
 _RIDGE_ROWS = 10
 
 
@@ -34,6 +36,7 @@ def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules
         F.concat(F.lit("weekday:"), F.weekday(created.cast("date"))),
     )
     labels = F.expr("transform(coalesce(labels, array()), label -> concat('label:', label))")
+    tokens = F.concat(words("content"), labels, traits)
     return (
         flat_tasks(tasks, rules)
         .where("due_is_recurring IS NOT TRUE AND created_at IS NOT NULL")
@@ -43,9 +46,7 @@ def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules
             "id",
             "actual_days",
             (F.isnotnull("actual_days") & (created < time_literal(cutoff))).alias("trained"),
-            F.array_distinct(F.array_compact(F.concat(words("content"), labels, traits))).alias(
-                "words"
-            ),
+            F.array_distinct(F.array_compact(tokens)).alias("words"),
             F.log1p(F.greatest(days_allowed, F.lit(0))).alias("log_days_allowed"),
         )
     )
@@ -65,12 +66,10 @@ def predict_days_to_complete(
     if not training_rows:
         return examples.select(*facts, F.lit(None).cast("double").alias("predicted_days"))
 
-    frequent = word_frequencies(examples.where("trained")).where(
-        F.col("rows") >= min(_MIN_WORD_ROWS, training_rows // 100)
-    )
-    encoded = presence_vectors(
-        examples, list(commonest_words(frequent, _VOCABULARY_SIZE)), "present"
-    )
+    fewest_rows = min(_MIN_WORD_ROWS, training_rows // 100)
+    frequent = word_frequencies(examples.where("trained")).where(F.col("rows") >= fewest_rows)
+    vocabulary = list(commonest_words(frequent, _VOCABULARY_SIZE))
+    encoded = presence_vectors(examples, vocabulary, "present")
     assembler = VectorAssembler(inputCols=["present", "log_days_allowed"], outputCol="features")
     features = assembler.transform(encoded).withColumn("label", F.log1p("actual_days"))
     regression = LinearRegression(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from vaultloom.functions import paths
 from vaultloom.learning.topics import MAX_WORD_SHARE, subject_words
 from vaultloom.learning.vocabulary import word_frequencies
-from vaultloom.operators import links as link_tables
 from vaultloom.operators.corpus import mine_notes
 from vaultloom.operators.frames import unnest
 from vaultloom.operators.keyed import (
@@ -26,6 +25,7 @@ from vaultloom.operators.keyed import (
     spread_if_narrow,
     top_per_key,
 )
+from vaultloom.operators.links import distinct_links, orphan_notes, without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
@@ -86,9 +86,8 @@ def _learn_score(links: DataFrame, profiles: DataFrame) -> Column:
     # Equal examples are counted, which leaves a few hundred weighted rows to fit.
     counted = materialize(_with_features(examples, profiles).groupBy("label", *_FEATURES).count())
     regression = LogisticRegression(weightCol="count", regParam=0.01, family="binomial", tol=1e-4)
-    model = regression.fit(
-        VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(counted)
-    )
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    model = regression.fit(assembler.transform(counted))
     log_odds = F.lit(round(model.intercept, 3))
     for feature, weight in zip(_FEATURES, model.coefficients):
         log_odds += F.col(feature) * round(float(weight), 3)
@@ -123,15 +122,13 @@ def suggest_links_for_orphans(
     profiles = materialize(_profiles(notes, rules))
     # A link names a note, so one note stands for all that share its name.
     targets = keep_first_per_key(profiles, ["fname"], ["path"])
-    mentions = link_tables.distinct_links(link_tables.without_index(notes, rules)).toDF(
-        "path", "fname"
-    )
+    mentions = distinct_links(without_index(notes, rules)).withColumnRenamed("target", "fname")
     links = materialize(
         join_skewed(mentions, targets.selectExpr("fname", "path AS target"), "fname")
         .where("path != target")
         .drop("fname")
     )
-    orphans = profiles.join(link_tables.orphan_notes(notes), "path", "left_semi")
+    orphans = profiles.join(orphan_notes(notes), "path", "left_semi")
     scored = _with_features(_candidates(orphans, targets, links, rules), profiles).withColumn(
         "score", _learn_score(links, profiles)
     )

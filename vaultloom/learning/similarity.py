@@ -97,9 +97,9 @@ def _postings(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFr
         .select("id", "is_left", "is_right", "sketch.*")
     )
     postings = unnest(sketches, "buckets", "bucket", "id", "is_left", "is_right", "size", "parity")
-    one_in = max(1, crowded_bucket // _SAMPLED_PER_BUCKET)
-    sampled = postings.where(F.pmod(F.xxhash64("id"), one_in) == 0).groupBy("bucket").count()
-    crowded = materialize(sampled.where(F.col("count") * one_in > crowded_bucket))
+    share = min(1.0, _SAMPLED_PER_BUCKET / crowded_bucket)
+    sampled = unnest(sketches.sample(share, seed=0), "buckets", "bucket").groupBy("bucket").count()
+    crowded = materialize(sampled.where(F.col("count") > crowded_bucket * share))
     if crowded.isEmpty():
         return postings.withColumn("indexed", F.lit(True))
     roomy = join_skewed(postings, crowded, "bucket", "left_anti").withColumn("indexed", F.lit(True))
@@ -112,7 +112,7 @@ def _postings(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFr
 def similar_texts(
     sides: DataFrame, threshold: float = THRESHOLD, crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """Pairs ``text_a < text_b`` whose trigram sets have a Jaccard ``similarity`` of the threshold.
+    """Pairs ``text_a < text_b`` whose trigrams' Jaccard ``similarity`` reaches the threshold.
 
     ``sides`` has the columns ``text``, ``is_left`` and ``is_right``; only pairs with a text on each
     side are sought. Equal texts are handled once, however many rows have them.
@@ -176,8 +176,8 @@ def match_untracked_notes(
     alike = similar_texts(sides, threshold).selectExpr(
         "stack(2, text_a, text_b, text_b, text_a) AS (text, title)", "similarity"
     )
-    equal = untracked.where(F.length("text") >= 3).selectExpr("text", "text", "1D").distinct()
-    named = join_skewed(untracked, alike.union(equal), "text")
-    return join_skewed(named, unclaimed.toDF("id", "title"), "title").select(
-        "path", "id", "similarity"
-    )
+    names = untracked.where(F.length("text") >= 3).select("text").distinct()
+    equal = names.selectExpr("text", "text AS title", "1D AS similarity")
+    named = join_skewed(untracked, alike.unionByName(equal), "text")
+    titled = unclaimed.withColumnRenamed("text", "title")
+    return join_skewed(named, titled, "title").select("path", "id", "similarity")

@@ -49,24 +49,19 @@ def note_topics(files: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFr
     vocabulary = list(frequencies)
     rarity = Vectors.dense(np.log(total / np.array(list(frequencies.values()))))
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    vectors = materialize(
-        weighting.transform(presence_vectors(documents, vocabulary, "present")).select(
-            "tier",
-            "path",
-            "features",
-            (F.size(F.unwrap_udt("features")["values"]) > 0).alias("told"),
-        )
-    )
+    weighted = weighting.transform(presence_vectors(documents, vocabulary, "present"))
+    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
+    vectors = materialize(weighted.select("tier", "path", "features", has_words.alias("has_words")))
     clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=20)
-    model = clustering.fit(vectors.where("told"))
+    model = clustering.fit(vectors.where("has_words"))
     keywords = [
         " ".join(vocabulary[at] for at in np.argsort(-centre)[:_KEYWORDS] if centre[at] > 0)
         for centre in model.clusterCenters()
     ]
-    assigned = model.transform(vectors.where("told")).select(
+    assigned = model.transform(vectors.where("has_words")).select(
         "tier",
         "path",
         (F.col("prediction") + 1).alias("topic"),
         F.split(F.get(F.lit(keywords), F.col("prediction")), " ").alias("keywords"),
     )
-    return assigned.unionByName(vectors.where("NOT told").selectExpr(without_topic))
+    return assigned.unionByName(vectors.where("NOT has_words").selectExpr(without_topic))

@@ -17,9 +17,8 @@ def flatten_struct(
 ) -> DataFrame:
     """Replace a struct column by one column per field. A null struct gives typed nulls."""
     fields = [name for name in df.schema[column].dataType.names if name not in exclude]
-    return df.withColumns({prefix + name: F.col(f"{column}.{name}") for name in fields}).drop(
-        column
-    )
+    lifted = {prefix + name: F.col(f"{column}.{name}") for name in fields}
+    return df.withColumns(lifted).drop(column)
 
 
 def align_schema(df: DataFrame, schema: StructType) -> DataFrame:

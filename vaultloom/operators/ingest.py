@@ -56,9 +56,7 @@ def completion_cursor(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def readable_events(completions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The feed's deliveries whose time is readable, with ``completed_at`` as local time."""
     local_time = parse_time("completed_at", rules.utc_offset_minutes)
-    return with_column_once(completions, "completed_at", local_time).where(
-        "completed_at IS NOT NULL"
-    )
+    return with_column_once(completions, "completed_at", local_time).dropna(subset="completed_at")
 
 
 def unseen_events(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -75,8 +73,8 @@ def events_since(
     """
     if cursor is None:
         return readable_events(completions, rules)
-    # Time text sorts by its date, and no two zones are two days apart. A bound on the text reaches
-    # the scan, which then skips the old part of the feed.
+    # Time text sorts by its date, and no two offsets are two days apart. A bound on the text
+    # reaches the scan, which then skips the old part of the feed.
     earliest_date = (cursor - timedelta(days=2)).date().isoformat()
     recent = readable_events(completions.where(F.col("completed_at") >= earliest_date), rules)
     return recent.where(F.col("completed_at") >= time_literal(cursor))

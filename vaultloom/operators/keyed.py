@@ -39,13 +39,12 @@ def join_skewed(
 
 def hot_keys(scan: DataFrame, key: ColumnLike) -> list:
     """The hot values of a key, found in a sample of a table scan. There are at most 100."""
-    slots = round(1 / HOT_SHARE)
-    sampled = scan.sample(_SAMPLE_FRACTION, seed=0).select(key).toDF("key").where("key IS NOT NULL")
-    counts, total = sampled.selectExpr(
-        f"approx_top_k(key, {slots}, {10 * slots})", "count(*)"
-    ).first()
-    least = max(HOT_SHARE * total, HOT_ROWS * _SAMPLE_FRACTION)
-    return [value for value, count in counts if count >= least]
+    sampled = scan.sample(_SAMPLE_FRACTION, seed=0).select(key).toDF("key").dropna()
+    # The rollup adds the size of the sample as the count of the null key.
+    commonest = sampled.rollup("key").count().orderBy(F.desc("count"))
+    counts = dict(commonest.head(round(1 / HOT_SHARE) + 1))
+    least = max(HOT_SHARE * counts.pop(None, 0), HOT_ROWS * _SAMPLE_FRACTION)
+    return [value for value, count in counts.items() if count >= least]
 
 
 def join_salted(

@@ -27,5 +27,5 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnLike], name: str = "posi
     for index, first_row, rows in extents:
         shifts[index] = rows_before + 1 - first_row
         rows_before += rows
-    number = F.col("_row") + F.get(F.lit(shifts), F.col("_range"))
+    number = F.expr(f"_row + array({', '.join(map(str, shifts))})[_range]")
     return ranges.select(number.alias(name), *df.columns)

@@ -14,8 +14,8 @@ from vaultloom.operators.ingest import first_loads, readable_events
 from vaultloom.operators.ordering import number_rows
 from vaultloom.rules import DEFAULT_RULES, Rules
 
-# 2^15 registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2^14 registers give a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def completion_times(

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions import paths
@@ -15,6 +15,8 @@ from vaultloom.operators.links import in_degree, without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
+_SKETCH_GROUPS = 256
+
 
 def snapshot_changes(notes: DataFrame, scan: DataFrame) -> DataFrame:
     """The notes added, removed, edited or moved since a scan.
@@ -82,15 +84,23 @@ def folder_rollup(dirs: DataFrame, files: DataFrame) -> DataFrame:
 def approx_idle_quantiles(
     files: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per top-level folder, the idle days that half, 90% and 99% of its notes do not exceed."""
+    """Per top-level folder, the idle days that half, 90% and 99% of its notes do not exceed.
+
+    Idle times are whole days, so a histogram summarises a folder in less space than a quantile
+    sketch would, and without its error.
+    """
+    folder = paths.top_folder("path", rules.vault_root).alias("folder")
+    histogram = only_notes(files).groupBy(folder, idle_days(as_of).alias("days")).count()
+    in_folder = Window.partitionBy("folder")
+    share = F.sum("count").over(in_folder.orderBy("days")) / F.sum("count").over(in_folder)
+    quantiles = [
+        F.expr(f"min(days) FILTER (WHERE share >= {percent} / 100) AS p{percent}")
+        for percent in (50, 90, 99)
+    ]
     return (
-        only_notes(files)
-        .groupBy(paths.top_folder("path", rules.vault_root).alias("folder"))
-        .agg(
-            F.count("*").alias("notes"),
-            F.percentile_approx(idle_days(as_of), [0.5, 0.9, 0.99], 2_000).alias("idle"),
-        )
-        .selectExpr("folder", "notes", "idle[0] AS p50", "idle[1] AS p90", "idle[2] AS p99")
+        histogram.withColumn("share", share)
+        .groupBy("folder")
+        .agg(F.sum("count").alias("notes"), *quantiles)
     )
 
 
@@ -99,14 +109,27 @@ def approx_top_link_targets(notes: DataFrame, min_share: float = 0.002) -> DataF
 
     A frequent-items sketch of fixed size replaces the shuffle of every distinct target. Its counts
     are off by less than a quarter of ``min_share``, so reporting from three quarters on is safe.
+    Sketches are merged in two levels, so that no task receives one from every partition.
     """
     slots = round(2 / min_share)
-    sketched = unnest(notes, "links", "target").agg(
-        F.expr(f"approx_top_k(target, {slots}, {10 * slots}) AS top"), F.count("*").alias("total")
+    merged_in_groups = (
+        unnest(notes, "links", "target")
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(target, {10 * slots}) AS sketch"),
+            F.expr("count(*) AS links"),
+        )
     )
+    # Spark cannot combine no sketches at all. Grouping by a constant gives no row in that case.
     return (
-        sketched.select(F.inline("top"), "total")
-        .where(F.col("count") >= F.col("total") * (0.75 * min_share))
+        merged_in_groups.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {10 * slots}) AS sketch"),
+            F.expr("sum(links) AS links"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {slots}))", "links")
+        .where(F.col("count") >= F.col("links") * (0.75 * min_share))
         .selectExpr("item AS target", "count AS occurrences")
     )
 

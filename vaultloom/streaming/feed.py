@@ -10,7 +10,7 @@ from vaultloom.operators.keyed import join_skewed
 from vaultloom.plans.running import Run
 from vaultloom.plans.tasks import compacted_history
 from vaultloom.sources import responses
-from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches
+from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches, touched_by
 from vaultloom.streaming.upserts import KeyedTable
 
 LANDED_EVENTS = KeyedTable(schemas.LANDED_EVENTS, ("uid",))
@@ -20,9 +20,7 @@ TASK_PROGRESS = KeyedTable(schemas.TASK_PROGRESS, ("task_id",))
 
 def _stage_completions(run: Run, batch: DataFrame) -> None:
     state, details = run.state, run.read(schemas.TASK_DETAILS)
-    # Narrowing the history to the batch's events first lets Spark broadcast a small batch and
-    # leave the history unshuffled.
-    stored = compacted_history(state).select("uid").join(batch, "uid", "left_semi")
+    stored = touched_by(compacted_history(state).select("uid"), batch.select("uid"))
     new = ingest.unseen_events(ingest.readable_events(batch, run.rules), stored)
     hot = ingest.hot_tasks(batch)
     rows = ingest.enrich_completions(new, details, run.as_of, run.rules, hot)

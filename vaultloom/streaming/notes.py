@@ -8,10 +8,18 @@ from vaultloom import schemas
 from vaultloom.functions.times import last_touched
 from vaultloom.operators import links
 from vaultloom.operators.corpus import mine_notes
+from vaultloom.operators.frames import unnest
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.plans.running import Run
 from vaultloom.sources.state import State
-from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches, writer
+from vaultloom.streaming.batches import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    arrivals,
+    publish_batches,
+    touched_by,
+    writer,
+)
 from vaultloom.streaming.upserts import KeyedTable
 
 ORPHANS = KeyedTable(schemas.ORPHANS, ("file",))
@@ -19,7 +27,8 @@ ORPHANS = KeyedTable(schemas.ORPHANS, ("file",))
 
 def _stage_orphans(run: Run, notes: DataFrame) -> None:
     state = run.state
-    linked_before = state.read(schemas.LINKED_NAMES)
+    names = unnest(notes, F.array_append("links", F.col("fname")), "fname")
+    linked_before = touched_by(state.read(schemas.LINKED_NAMES), names)
     newly_linked = links.linked_names(notes).join(linked_before, "fname", "left_anti")
     arrived = links.orphan_notes(notes, linked_before).select(
         F.col("path").alias("file"), "fname", last_touched().alias("last_touched")
@@ -34,7 +43,8 @@ def _stage_orphans(run: Run, notes: DataFrame) -> None:
 def stream_orphans(run: Run, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the set of orphans current, withdrawing one as soon as a note links to its name.
 
-    Every linked name is remembered, because a note may arrive after the link to it.
+    Every linked name is remembered, because a note may arrive after the link to it. Each path is
+    expected to arrive once.
     """
     notes = mine_notes(arrivals(run, schemas.NOTE_FILES, pace)).drop("ids", "tags")
     return publish_batches(run, notes, "stream_orphans", _stage_orphans, pace)
