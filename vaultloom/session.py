@@ -6,15 +6,23 @@ from pyspark.sql import SparkSession
 
 # Results are the same on any session. These settings only affect speed and resilience.
 RECOMMENDED_SETTINGS = {
+    # Split hot join keys at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the live and the archive tier side by side instead of sorting texts by tier.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Let the repeated stages of iterations and micro-batches share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every event id, so keep their state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spend less time on building and describing plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
