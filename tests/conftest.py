@@ -14,7 +14,7 @@ def spark():
     """A small session in a zone with daylight saving, which must not affect any result."""
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -9,9 +9,19 @@ from statistics import fmean, median
 
 import pytest
 
-from tests.support import LONG_AGO, by_key, frame, mined, note, sql, task, tuples
+from tests.support import (
+    LONG_AGO,
+    assert_matches_sql,
+    by_key,
+    frame,
+    mined,
+    note,
+    sql,
+    task,
+    tuples,
+)
 from vaultloom.learning import classify, link_suggestions, similarity
-from vaultloom.queries import links_sql, suggestions
+from vaultloom.queries import links_sql, suggestions, suggestions_sql
 from vaultloom.schemas import NOTE_FILES, TASK_DETAILS
 
 
@@ -78,6 +88,28 @@ def test_untracked_notes_match_unclaimed_top_level_tasks(spark):
     assert_nearly_all(matches, {pair: score for pair, score in scores.items() if score >= 0.7})
 
 
+def test_untracked_matches_on_sample_tables(spark, medium_data):
+    exact = tuples(sql(medium_data, suggestions_sql.ALL_UNTRACKED_MATCHES))
+    expected = {(path, task_id): score for path, task_id, score in exact}
+    assert_nearly_all(suggestions.match_untracked_notes(spark, medium_data), expected)
+
+
+KNOWN_FACTS = {
+    suggestions.suggest_task_labels: suggestions_sql.KNOWN_LABELS,
+    suggestions.suggest_note_folders: suggestions_sql.KNOWN_FOLDERS,
+    suggestions.predict_days_to_complete: suggestions_sql.ACTUAL_DURATIONS,
+}
+
+
+@pytest.mark.parametrize("query", KNOWN_FACTS)
+def test_every_messy_row_gets_its_known_facts_and_a_prediction(spark, messy_data, query):
+    result = query(spark, messy_data)
+    prediction = result.columns[-1]
+    assert_matches_sql(
+        result.dropna(subset=prediction).drop(prediction), messy_data, KNOWN_FACTS[query]
+    )
+
+
 @pytest.mark.parametrize(
     "query, margin",
     [(suggestions.suggest_task_labels, 0.25), (suggestions.suggest_note_folders, 0.5)],

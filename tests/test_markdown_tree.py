@@ -59,6 +59,13 @@ def test_a_rerun_finishes_the_draft_of_a_stopped_export(spark, tmp_path):
         assert on_disk == {"A.md": "whole text"}
 
 
+def test_a_file_with_other_content_is_never_overwritten(spark, tmp_path):
+    export(spark, [note("A", "edited by hand")], tmp_path)
+    manifest = export(spark, [note("A", None)], tmp_path)
+    assert_rows(manifest.select("refusal"), [("A file with other content is there",)])
+    assert (tmp_path / "vault/A.md").read_text() == "edited by hand"
+
+
 def test_a_path_that_leaves_the_root_is_refused(spark, tmp_path):
     (tmp_path / "outside").mkdir()
     (tmp_path / "root/vault").mkdir(parents=True)

@@ -1,6 +1,7 @@
 """The state folder and the shared folder for intermediate results."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows, frame, settings, write_tables
@@ -35,6 +36,18 @@ def test_readers_see_only_published_snapshots(spark, tmp_path):
     writer.publish()
     assert_rows(writer.reopened().read(DIRS), [("a2",), ("b",)])
     assert_rows(reader.read(DIRS), [("a",)])
+    assert writer.superseded_folders() == reader.locations(DIRS.name)
+
+
+def test_a_write_whose_tasks_die_halfway_holds_each_row_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(100, numPartitions=3).selectExpr("string(id) AS path")
+    flaky = rows.mapInArrow(die_on_first_attempt, rows.schema)
+    assert_rows(State(spark, str(tmp_path)).replace(DIRS, flaky), zip(map(str, range(100))))
 
 
 def test_appends_keep_the_input_rows_and_are_merged_when_they_pile_up(spark, tmp_path, monkeypatch):

@@ -15,7 +15,8 @@ from vaultloom.operators.links import without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-HUB_LINKS = 512
+# A note with more links than this is a hub. No other link is paired more often than this.
+HUB_LINKS = 64
 HUBS_PER_NAME = 16
 
 

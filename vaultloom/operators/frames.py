@@ -23,6 +23,8 @@ def flatten_struct(
 
 def align_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame exactly the columns of a schema: cast, reordered, missing ones as nulls."""
+    if df.schema.simpleString() == schema.simpleString():
+        return df
     present = dict(df.dtypes)
     columns = []
     for field in schema:

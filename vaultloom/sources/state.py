@@ -61,6 +61,20 @@ class State:
         """Where a table or document is stored; empty if it was never written."""
         return [f"{self.root}/{part}" for part in self._parts.get(name, [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders that this snapshot does not use.
+
+        Earlier snapshots and stopped jobs left them. They can be deleted once no job is running
+        and no reader needs an earlier snapshot.
+        """
+        used = {"/".join(part.split("/")[:3]) for parts in self._parts.values() for part in parts}
+        stored = (
+            f"tables/{table}/{part}"
+            for table in self._storage.names_in(f"{self.root}/tables")
+            for part in self._storage.names_in(f"{self.root}/tables/{table}")
+        )
+        return [f"{self.root}/{part}" for part in stored if part not in used]
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
         if folders := self.locations(table.name):
