@@ -5,10 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, by_key, executed_plan, settings, tuples
+from tests.support import assert_matches_sql, assert_rows, by_key, executed_plan, settings, tuples
 from vaultloom.operators import keyed
 from vaultloom.operators.ordering import number_rows
-from vaultloom.queries import archive, links, notes, tasks
+from vaultloom.queries import (
+    activity,
+    activity_sql,
+    archive,
+    links,
+    notes,
+    reconcile,
+    reconcile_sql,
+    start,
+    tasks,
+    tasks_sql,
+)
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,6 +66,21 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, skewed, how):
         assert_rows(salted, tuples(skewed.join(lookup, "key", how)))
 
 
+SALTED_QUERIES = {
+    tasks.task_snapshot: tasks_sql.TASK_SNAPSHOT,
+    activity.feed_audit: activity_sql.FEED_AUDIT,
+    reconcile.tasks_without_notes: reconcile_sql.TASKS_WITHOUT_NOTES,
+}
+
+
+@pytest.mark.parametrize("query", SALTED_QUERIES)
+def test_queries_give_the_same_rows_when_they_salt(spark, small_data, query, monkeypatch):
+    monkeypatch.setattr(keyed, "HOT_ROWS", 1)
+    assert start(spark, small_data).hot_tasks
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, small_data), small_data, SALTED_QUERIES[query])
+
+
 def test_the_first_row_of_a_hot_key_is_chosen_before_the_shuffle(skewed):
     first = keyed.keep_first_per_key(skewed, ["key"], [F.desc("id")])
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(first))

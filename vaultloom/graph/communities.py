@@ -148,5 +148,5 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
 def note_communities(notes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each note's ``community``, named by its smallest path, and that community's ``size``."""
-    graph = LinkGraph.of(notes, rules=rules)
+    graph = LinkGraph.of(notes, rules=rules, in_path_order=True)
     return graph.groups(find_communities(materialize(_undirected(graph))), "community")

@@ -25,7 +25,7 @@ EDGES_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """Notes numbered in path order, and the links between their vertices.
+    """Numbered notes, and the links between their vertices.
 
     Attributes:
         members: Per note, its ``path``, its number ``note``, its ``vertex`` and any kept columns.
@@ -38,10 +38,22 @@ class LinkGraph:
     links: DataFrame
 
     @classmethod
-    def of(cls, notes: DataFrame, *keep: ColumnLike, rules: Rules = DEFAULT_RULES) -> "LinkGraph":
-        """Build the graph of mined notes, reading their texts once."""
+    def of(
+        cls,
+        notes: DataFrame,
+        *keep: ColumnLike,
+        rules: Rules = DEFAULT_RULES,
+        in_path_order: bool = False,
+    ) -> "LinkGraph":
+        """Build the graph of mined notes, reading their texts once.
+
+        Numbering ``in_path_order`` costs a sort, and lets numbers break ties as paths would.
+        """
         narrow = notes.select("path", "fname", F.array_distinct("links").alias("links"), *keep)
-        numbered = number_rows(materialize(narrow), ["path"], "note")
+        if in_path_order:
+            numbered = number_rows(materialize(narrow), ["path"], "note")
+        else:
+            numbered = materialize(narrow.withColumn("note", F.monotonically_increasing_id()))
         names = materialize(
             numbered.groupBy("fname")
             .agg(F.min("note").alias("dst"), F.count("*").alias("dst_size"))

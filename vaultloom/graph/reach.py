@@ -85,7 +85,7 @@ def hops_from_active_work(
 
     Both are null for a note that current work never leads to.
     """
-    graph = LinkGraph.of(notes, "ids", rules=rules)
+    graph = LinkGraph.of(notes, "ids", rules=rules, in_path_order=True)
     open_claims = join_skewed(
         claims(graph.members, "note"), active.select("id").distinct(), "id", "left_semi"
     )
