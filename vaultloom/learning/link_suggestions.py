@@ -34,19 +34,26 @@ COMMON_TARGET_SHARE = 0.002
 
 _FEATURES = ["word_overlap", "same_folder", "same_directory"]
 _LINKS_PER_SHUFFLE_GROUP = 1_000
+_SKETCH_WORDS = 96
 
 
 def _profiles(notes: DataFrame, rules: Rules) -> DataFrame:
-    """Per note: where it lies, its telling ``words`` and its ``rare_words``, both as hashes."""
+    """Per note: where it lies, its ``rare_words``, and the number and a ``sketch`` of its words.
+
+    The sketch is the smallest few word hashes. It travels with each of the note's links, so it
+    must not grow with the note.
+    """
     most_rows = max(MAX_WORD_SHARE * notes.count(), RARE_WORD_NOTES)
     telling = word_frequencies(notes).where(F.col("rows").between(2, most_rows))
-    word = F.xxhash64("word")
+    hashes = F.sort_array(F.collect_list(F.hash("word")))
+    rare_word = F.when(F.col("rows") <= RARE_WORD_NOTES, F.xxhash64("word"))
     wording = (
         join_skewed(unnest(notes, "words", "word", "path"), telling, "word")
         .groupBy("path")
         .agg(
-            F.collect_list(word).alias("words"),
-            F.collect_list(F.when(F.col("rows") <= RARE_WORD_NOTES, word)).alias("rare_words"),
+            F.count("*").alias("words"),
+            F.slice(hashes, 1, _SKETCH_WORDS).alias("sketch"),
+            F.collect_list(rare_word).alias("rare_words"),
         )
     )
     places = notes.select(
@@ -60,10 +67,12 @@ def _profiles(notes: DataFrame, rules: Rules) -> DataFrame:
 
 def _with_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the model's features to pairs of a note's ``path`` and a ``target`` path."""
-    profile = "struct(words, folder, directory)"
+    profile = "struct(words, sketch, folder, directory)"
     sources = profiles.selectExpr("path", f"{profile} AS a")
     targets = profiles.selectExpr("path AS target", f"{profile} AS b")
-    overlap = "size(array_intersect(a.words, b.words)) / sqrt(1D * size(a.words) * size(b.words))"
+    sampled_share = "least(size(a.sketch) / a.words, size(b.sketch) / b.words)"
+    common = f"size(array_intersect(a.sketch, b.sketch)) / {sampled_share}"
+    overlap = f"least({common} / sqrt(a.words * b.words), 1)"
     return join_skewed(join_skewed(pairs, sources, "path"), targets, "target").selectExpr(
         *pairs.columns,
         f"if(a.words IS NULL OR b.words IS NULL, 0, round({overlap}, 2)) AS word_overlap",

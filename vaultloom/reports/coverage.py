@@ -133,9 +133,9 @@ def finished_task_notes(notes: DataFrame, times: DataFrame, active: DataFrame) -
         .agg(F.max("completed_at").alias("completed_at"))
         .join(active.select("id").distinct(), "id", "left_anti")
     )
-    links_to_itself = F.array_contains("links", F.col("fname")).cast("int").alias("own_links")
+    marked = notes.withColumn("own_links", F.expr("int(array_contains(links, fname))"))
     done = (
-        join_skewed(claims(notes, "fname", "mtime", links_to_itself), finished, "id", "left")
+        join_skewed(claims(marked, "fname", "mtime", "own_links"), finished, "id", "left")
         .groupBy("path", "fname", "mtime", "own_links")
         .agg(
             F.count("*").alias("tasks"),
