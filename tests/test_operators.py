@@ -15,7 +15,6 @@ from tests.support import (
     note,
     scanned,
     stored,
-    task,
 )
 from vaultloom import schemas
 from vaultloom.operators import corpus, creation, ingest, links, moves, renaming, retention, tasks
@@ -45,16 +44,6 @@ def test_a_poll_takes_the_oldest_unseen_events_from_the_cursor_on(spark):
     }
 
 
-def test_events_that_cannot_be_ingested_are_rejected_once(spark):
-    feed = [event("a", "1"), event("b", "1", "n/a"), *[event("c", "gone")] * 2, event("d", "gone")]
-    rejected = ingest.rejected_completions(
-        frame(spark, schemas.COMPLETIONS, feed),
-        frame(spark, schemas.TASK_DETAILS, [task("1", "x")]),
-        task_rows(spark, stored("d", "gone")),
-    )
-    assert by_key(rejected.select("uid", "reason")) == {"b": "bad_time", "c": "no_task"}
-
-
 def test_shared_titles_are_told_from_recurrences(spark):
     rows = task_rows(
         spark,

@@ -25,6 +25,7 @@ from vaultloom import schemas
 from vaultloom.operators import corpus
 from vaultloom.plans import sync
 from vaultloom.plans.running import Run
+from vaultloom.plans.tasks import ingest_completions
 from vaultloom.sources.state import State
 
 STATE_TABLES = (
@@ -157,6 +158,23 @@ def test_the_next_day_continues_from_the_published_state(spark, data, published)
         assert_rows(later.read(table), tuples(published.read(table)))
 
 
+def test_unusable_events_are_quarantined_once_and_not_forgotten(spark, tmp_path):
+    def quarantine_after(folder, **tables):
+        data = write_tables(tmp_path / folder, **tables)
+        state = ingest_completions(Run.open(spark, data, NOW, str(tmp_path / "state")))
+        return by_key(state.read(schemas.REJECTED_COMPLETIONS).select("uid", "reason"))
+
+    feed = [event("a", "1"), event("b", "1", "n/a"), *[event("c", "gone")] * 2, event("d", "gone")]
+    first = quarantine_after(
+        "first",
+        completions=feed,
+        task_details=[task("1", "x")],
+        completed_tasks_history=[stored("d", "gone")],
+    )
+    assert first == {"b": "bad_time", "c": "no_task"}
+    assert quarantine_after("later", task_details=[task("gone", "back again")]) == first
+
+
 def test_a_sync_of_nothing_writes_every_table_with_its_schema(spark, tmp_path):
     state = sync.sync(Run.open(spark, write_tables(tmp_path), NOW, carry_over=False))
     for table in STATE_TABLES:

@@ -140,15 +140,13 @@ def append_history(history: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def rejected_completions(
-    completions: DataFrame, details: DataFrame, history: DataFrame, hot: Sequence[str] = ()
+    completions: DataFrame, details: DataFrame, hot: Sequence[str] = ()
 ) -> DataFrame:
-    """The events that the history lacks and cannot take, each once, with the ``reason``."""
-    reason = F.when(F.isnull(parse_time("completed_at")), "bad_time").when(
-        F.isnull("has_record"), "no_task"
-    )
-    rejected = (
+    """The deliveries that cannot become history rows, with the ``reason``."""
+    unreadable = F.isnull(parse_time("completed_at"))
+    reason = F.when(unreadable, "bad_time").when(F.isnull("has_record"), "no_task")
+    return (
         mark_known_tasks(completions, details, hot)
         .select("uid", "task_id", "completed_at", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
-    return unseen_events(rejected, history)

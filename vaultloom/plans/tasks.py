@@ -50,12 +50,11 @@ def _condensed_rows(run: Run, stored: DataFrame, events: DataFrame) -> DataFrame
 
 
 def _stage_quarantine(run: Run, history: DataFrame) -> None:
-    """Set aside the events that cannot be ingested. One stays there until it is no longer so."""
-    earlier = run.read(schemas.REJECTED_COMPLETIONS).drop("reason")
-    suspects = run.read(schemas.COMPLETIONS).unionByName(earlier)
-    details = run.read(schemas.TASK_DETAILS)
-    rejected = ingest.rejected_completions(suspects, details, history, run.hot_tasks)
-    run.state.replace(schemas.REJECTED_COMPLETIONS, rejected)
+    """Set aside the events that cannot be ingested. Each stays there until the history has it."""
+    feed, details = run.read(schemas.COMPLETIONS), run.read(schemas.TASK_DETAILS)
+    rejected = ingest.rejected_completions(feed, details, run.hot_tasks)
+    pooled = rejected.unionByName(run.read(schemas.REJECTED_COMPLETIONS))
+    run.state.replace(schemas.REJECTED_COMPLETIONS, ingest.unseen_events(pooled, history))
 
 
 @dataclass(frozen=True)

@@ -153,7 +153,7 @@ def task_children(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def task_last_modified(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """When each top-level task last changed, judged by it and its direct children."""
+    """When each top-level task last changed, going by it and its direct children."""
     run = start(spark, data_dir, **settings)
     return renaming.task_last_modified(preview_condensed_tasks(run))
 

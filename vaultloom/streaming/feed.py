@@ -25,7 +25,7 @@ def _stage_completions(run: Run, batch: DataFrame) -> None:
     hot = ingest.hot_tasks(batch)
     rows = ingest.enrich_completions(new, details, run.as_of, run.rules, hot)
     settled = stored.unionByName(state.read(schemas.REJECTED_COMPLETIONS).select("uid"))
-    rejected = ingest.rejected_completions(batch, details, settled, hot)
+    rejected = ingest.unseen_events(ingest.rejected_completions(batch, details, hot), settled)
     run.together(
         lambda: state.append(schemas.HISTORY, rows),
         lambda: state.append(schemas.REJECTED_COMPLETIONS, rejected),
