@@ -23,7 +23,7 @@ from vaultloom.sources.scratch import materialize
 EDGES_PER_BATCH = 2_000_000
 
 
-def _merge(edges: pa.Table, seed: int) -> pa.RecordBatch:
+def merge_edges(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Each vertex of the edges with the root of its group.
 
     Roots are drawn at random. Always taking the smallest vertex would shorten a chain whose edges
@@ -53,10 +53,10 @@ def _merge_batches(
         edges += batch.num_rows
         if edges >= limit:
             table = pa.Table.from_batches(held)
-            yield from (_merge(table.slice(at, limit), seed) for at in range(0, edges, limit))
+            yield from (merge_edges(table.slice(at, limit), seed) for at in range(0, edges, limit))
             held, edges = [], 0
     if edges:
-        yield _merge(pa.Table.from_batches(held), seed)
+        yield merge_edges(pa.Table.from_batches(held), seed)
 
 
 def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
