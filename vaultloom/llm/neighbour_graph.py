@@ -231,7 +231,7 @@ def build_graph(
         for number in range(descent.max_passes if size > 1 else 0):
             around = _with_reverse(graph, degree, F.xxhash64("source", "node", F.lit(number)))
             guests = F.concat(F.array("node"), "links").alias("guests")
-            meetings = keep(around.select(block_of("node", block_nodes).alias("block"), guests))
+            meetings = around.select(block_of("node", block_nodes).alias("block"), guests)
             before = graph.select("node", F.col("links").alias("before"))
             after = before.join(_descend(meetings, nodes, block_nodes, degree), "node", "left")
             links = F.coalesce("links", "before")

@@ -157,7 +157,7 @@ def nearest_neighbours(
             if not busiest:
                 break
             lanes = {block: -(-n // visits_per_task) for block, n in busiest if n > visits_per_task}
-            measured = keep(_visit(state.where("size(visits) > 0"), graph, lanes, beam_width))
+            measured = _visit(state.where("size(visits) > 0"), graph, lanes, beam_width)
             state = keep(_follow_links(measured, graph))
 
         # One node more than k, as the query's own may be among them, and all that tie with it.
