@@ -30,7 +30,7 @@ def odd_rows(first_id=1000) -> list[tuple]:
         " \t\r\n\x0b\x0c",
         "a",
         "12 34 !?",
-        "nul\0byte, no break, İstanbul ΟΔΟΣ é ▁mark 😀 漢字かな <|endoftext|> it's",
+        "nul\0byte, no\u00a0break, İstanbul ΟΔΟΣ e\u0301 ▁mark 😀 漢字かな <|endoftext|> it's",
         "x" * 30_000,
         prose("long", 20_000),
     ]

@@ -63,7 +63,7 @@ def test_an_unknown_script_ties_and_goes_to_the_commonest_language(spark, model)
 
 
 def test_odd_rows_are_undetermined_only_without_a_letter(spark, model):
-    rows = [*odd_rows(), (1, "́́")]
+    rows = [*odd_rows(), (1, "\u0301\u0301")]
     result = identify_languages(documents(spark, rows, "score", "SPANS"), model).collect()
     assert [(row.doc_id, row.text) for row in result] == rows
     for row in result:

@@ -24,7 +24,8 @@ def all_pairs_groups(rows, width, min_percent):
         if common and 100 * common >= min_percent * (len(a) + len(b) - common):
             for member in (merged := groups[one] | groups[other]):
                 groups[member] = merged
-    firsts = [min((rows[n][0] for n in group), key=lambda n: (n is not None, n)) for group in groups]
+    ids = ([rows[member][0] for member in group] for group in groups)
+    firsts = [min(own, key=lambda doc_id: (doc_id is not None, doc_id)) for own in ids]
     return Counter(
         (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)
     )

@@ -21,7 +21,8 @@ def exact_neighbours(vectors, query, k=10):
 
 def recall(result, vectors, asked):
     for row in result:
-        assert row.score == pytest.approx(np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]))
+        exact = np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id])
+        assert row.score == pytest.approx(exact, rel=1e-12)
     in_order = sorted(result, key=lambda row: (row.query_id, row.score, row.vec_id))
     assert [row[:2] for row in in_order] == [(q, rank) for q in asked for rank in range(1, 11)]
     true = {(query, other) for query in asked for other, _ in exact_neighbours(vectors, query)}
@@ -39,10 +40,11 @@ def test_clusters_and_a_vector_that_a_third_of_the_rows_share(spark):
     nodes = graph.nodes.orderBy("node").collect()
     assert [node.node for node in nodes] == list(range(1001))
     distinct = np.array([node.vector for node in nodes])
-    linked = [n in node.links for node in nodes for n, _ in exact_neighbours(distinct, node.node, 5)]
-    assert np.mean(linked) > 0.95
+    true = ((node, n) for node in nodes for n, _ in exact_neighbours(distinct, node.node, 5))
+    assert np.mean([n in node.links for node, n in true]) > 0.95
 
-    found = nearest_neighbours(graph, rows.where("vec_id % 20 = 0"), beam_width=24, visits_per_task=30)
+    asked = rows.where("vec_id % 20 = 0")
+    found = nearest_neighbours(graph, asked, beam_width=24, visits_per_task=30)
     assert recall(found.collect(), vectors, range(0, 1500, 20)) > 0.97
 
 

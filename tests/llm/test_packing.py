@@ -69,7 +69,7 @@ def test_a_stream_keeps_every_id_once(fill_gaps, max_open):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_the_tokenizer(name):
     definition, draw = queries.tokenizer_file(name).read_text("utf-8"), random.Random(2)
-    parts = [*"aZé İΣß漢1.,!#'\n\t\x1c\x85\xa0́  ", "'s", "the", "<|endoftext|>", "</w>"]
+    parts = [*"aZé İΣß漢1.,!#'\n\t\x1c\x85\xa0\u0301\u2028 ", "'s", "the", "<|endoftext|>", "</w>"]
     encoder, tokenizer = WordEncoder(definition, max_words=300), Tokenizer.from_str(definition)
     for _ in range(8):
         texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(300)]

@@ -44,15 +44,17 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, model, pro
 
 
 def test_a_large_alpha_gives_the_likeliest_segmentation(spark, model, processor):
-    best = max(segmentations(processor, "▁retokenize"), key=lambda p: model.log_probs[list(p)].sum())
-    assert sample_pieces(documents(spark, [(1, "retokenize")]), model, 500).first().ids == list(best)
+    paths = map(list, segmentations(processor, "▁retokenize"))
+    best = max(paths, key=lambda path: model.log_probs[path].sum())
+    assert sample_pieces(documents(spark, [(1, "retokenize")]), model, 500).first().ids == best
 
 
 def test_a_draw_depends_on_the_key_and_the_seed_alone(spark, model):
     rows = [(n, prose(n % 4)) for n in range(40)]
 
     def draw(docs, seed):
-        return {row.doc_id: tuple(row.ids) for row in sample_pieces(docs, model, seed=seed).collect()}
+        sampled = sample_pieces(docs, model, seed=seed)
+        return {row.doc_id: tuple(row.ids) for row in sampled.collect()}
 
     first = draw(documents(spark, rows).coalesce(1), 0)
     assert first == draw(documents(spark, rows[::-1] + rows[:5]).repartition(7), 0)
@@ -61,7 +63,7 @@ def test_a_draw_depends_on_the_key_and_the_seed_alone(spark, model):
 
 def test_any_text_survives_the_round_trip(spark, model, processor):
     draw = random.Random(0)
-    noise = ["".join(draw.choices("  ▁ab\r\n\0é梦🦕﻿ﬁ<s>", k=n % 20)) for n in range(500)]
+    noise = ["".join(draw.choices("  ▁ab\r\n\0é梦🦕\ufeffﬁ<s>", k=n % 20)) for n in range(500)]
     rows = [*odd_rows(), *enumerate(noise)]
     encoded = sample_pieces(documents(spark, rows, "ids", "seed", "decoded"), model)
     result = decode_pieces(encoded, model).collect()
@@ -74,7 +76,7 @@ def test_any_text_survives_the_round_trip(spark, model, processor):
 def test_ids_that_spell_no_text_are_replaced(spark, model, processor):
     ids = [processor.bos_id(), *processor.encode("ok"), -1, None, 10**6, int(model.byte_ids[0xFF])]
     encoded = spark.createDataFrame([(ids,)], "ids array<long>")
-    assert decode_pieces(encoded, model).first().decoded == "ok" + "�" * 4
+    assert decode_pieces(encoded, model).first().decoded == "ok" + "\ufffd" * 4
 
 
 def test_the_sample_is_encoded_without_loss(spark, small_data):

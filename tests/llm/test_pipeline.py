@@ -31,7 +31,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     packed = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
-    left = {1: original, 4: f"{prose(4)} ()", 5: f"{prose(5)} []", 6: f"{prose(6)} <EMAIL>", 9: texts[9]}
+    edited = {4: f"{prose(4)} ()", 5: f"{prose(5)} []", 6: f"{prose(6)} <EMAIL>"}
+    left = {1: original, 9: texts[9], **edited}
     tokenizer = Tokenizer.from_file(str(queries.tokenizer_file(queries.PACKING_TOKENIZER)))
     assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in left.items()}
 

@@ -17,7 +17,8 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = sum(char in "#*$%&|<>" for char in text)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed

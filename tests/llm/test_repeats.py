@@ -45,7 +45,7 @@ def test_the_index_holds_the_transform_and_gives_the_longest_matches(seed):
     copies = draw.choices([1, 1, 3], k=5)
     index = RunIndex.build(*ragged.from_binary(pa.array(passages)), np.array(copies))
 
-    suffixes = [(text[at:], n, at) for n, text in enumerate(passages) for at in range(len(text) + 1)]
+    suffixes = [(own[at:], n, at) for n, own in enumerate(passages) for at in range(len(own) + 1)]
     repeated = sorted(suffix for suffix in suffixes for _ in range(copies[suffix[1]]))
     transform = [passages[n][at - 1] if at else TERMINATOR for _, n, at in repeated]
     assert np.repeat(index.symbols, index.lengths).tolist() == transform
@@ -58,7 +58,8 @@ def test_the_index_holds_the_transform_and_gives_the_longest_matches(seed):
 
 def test_lengths_around_the_limit_overlaps_and_odd_rows(spark):
     exact, short, split = prose(1)[:200], prose(2)[:199], prose(3)[:300]
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", split[:150], split[150:], split]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]"]
+    texts += [split[:150], split[150:], split]
     periodic = ["z" * 200, "y" * 201, "abc" * 67 + "a", "def" * 68, f"{prose(4)} | {prose(4)}"]
     assert_like_counting(spark, [*enumerate(texts + periodic), *odd_rows()], 200)
 
@@ -74,13 +75,14 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, window, ma
 def test_cutting_keeps_whole_characters_and_all_columns(spark):
     passage = prose("shared")
     # The letters around the passage differ, but share their first or last byte.
-    rows = [(1, f"one é{passage}é."), (2, f"two ©{passage}è!"), (3, f"{passage} "), (4, None), (5, "")]
-    docs = documents(spark, [*rows, (6, prose(6))], "remainder").selectExpr("*", "-1L AS n_chars")
+    rows = [(1, f"one é{passage}é."), (2, f"two ©{passage}è!"), (3, f"{passage} ")]
+    rows += [(4, None), (5, ""), (6, prose(6))]
+    docs = documents(spark, rows, "remainder").selectExpr("*", "-1L AS n_chars")
     cut = remove_repeats(docs)
     assert cut.dtypes == docs.dtypes
     assert [(row.text, row.n_chars, row.remainder) for row in cut.orderBy("doc_id").collect()] == [
-        (text, None if text is None else len(text), "extra")
-        for text in ("one .", "two !", None, "", prose(6))
+        (text, n_chars, "extra")
+        for text, n_chars in [("one .", 5), ("two !", 5), (None, -1), ("", -1), (prose(6), -1)]
     ]
 
 

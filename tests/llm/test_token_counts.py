@@ -61,14 +61,16 @@ def test_malformed_sections_are_clipped_or_left_out(spark):
 
 def test_fields_are_counted_within_their_joined_text(spark):
     text, sections = join_fields("title", "note", "body", separator="")
-    fields = spark.createDataFrame([("in", None, "formation age")], "title string, note string, body string")
+    fields = spark.sql("SELECT 'in' AS title, NULL AS note, 'formation age' AS body")
     (row,) = count_tokens(fields.withColumn("text", text), sections, RANKS).collect()
-    assert row.section_tokens == [("title", 0, 2, 0, 0), ("note", 2, 2, 0, 0), ("body", 2, 15, 2, 1)]
+    expected = [("title", 0, 2, 0, 0), ("note", 2, 2, 0, 0), ("body", 2, 15, 2, 1)]
+    assert row.section_tokens == expected
 
 
 def test_the_outline_of_odd_rows_holds_all_their_tokens(spark, offsets):
     rows = [(1, "One. Two\nthree\nfour"), (2, "\n" * 1_100_000 + "a"), *odd_rows()]
-    counted = count_tokens(documents(spark, rows, "sections", "n_tokens"), outline(), RANKS).collect()
+    docs = documents(spark, rows, "sections", "n_tokens")
+    counted = count_tokens(docs, outline(), RANKS).collect()
     assert [(row.doc_id, row.text) for row in counted] == rows
     assert [part.end for part in counted[0].section_tokens] == [5, 15, 19]
     for row in counted:

@@ -141,7 +141,7 @@ def _compare_tile(min_percent: int, tile: pa.Table) -> pa.Table:
 def _group(
     docs: DataFrame, width: int, min_percent: int, forest: Forest, block_shingles: int
 ) -> DataFrame:
-    """Per row its ``key``, the ``size`` of its set, and the smallest key of its group, ``first``."""
+    """Per row its ``key``, the ``size`` of its set, and the ``first`` key of its group."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be from 1 to 100 percent.")
     texts = docs.select(row_key().alias("key"), whole_text())

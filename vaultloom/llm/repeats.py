@@ -7,6 +7,7 @@ they meet in one shard, whose run-length index marks them. Passages whose anchor
 cannot hold a repeat and are never moved, and equal passages travel once, with their count.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -67,6 +68,11 @@ def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[n
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
+    view = memoryview(data)
+    return (view[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def _cut(window: int, anchor_bytes: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The places of the passages of texts. Each window lies in exactly one of them."""
     data, offsets = ragged.from_binary(batch["data"])
@@ -80,8 +86,7 @@ def _cut(window: int, anchor_bytes: int, batch: pa.RecordBatch) -> pa.RecordBatc
     run = np.repeat(np.arange(len(pieces)), pieces)
     starts = edges[run] + _PASSAGE_WINDOWS * ragged.ranges(np.zeros_like(pieces), pieces)
     ends = np.minimum(starts + _PASSAGE_WINDOWS, edges[run + 1]) + window - 1
-    passages = map(data.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    fingerprints = np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64, len(starts))
+    digests = map(xxhash.xxh3_64_intdigest, _slices(data, starts, ends))
     copies = batch["copies"].to_numpy()[texts[run]]
     return pa.record_batch(
         {
@@ -90,7 +95,7 @@ def _cut(window: int, anchor_bytes: int, batch: pa.RecordBatch) -> pa.RecordBatc
             "start": (starts - offsets[texts[run]]).astype(np.int32),
             "length": (ends - starts).astype(np.int32),
             "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
-            "fingerprint": fingerprints.view(np.int64),
+            "fingerprint": np.fromiter(digests, np.uint64, len(starts)).view(np.int64),
             "copies": copies,
             "anchor_uses": copies + renewed[run],
         }
@@ -102,8 +107,7 @@ def _fetch(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = ragged.from_binary(batch["data"])
     wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
     starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"].to_numpy()
-    lengths = wanted["length"].to_numpy()
-    passages = ragged.to_binary(data[ragged.ranges(starts, lengths)], ragged.bounds_of(lengths))
+    passages = pa.array(_slices(data, starts, starts + wanted["length"].to_numpy()), pa.binary())
     return wanted.select([*_PASSAGE, "copies"]).append_column("data", passages)
 
 

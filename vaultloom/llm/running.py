@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from vaultloom.llm.ragged import bounds_of, run_bounds
 from vaultloom.sources.scratch import fresh_folder
@@ -77,7 +77,9 @@ def whole_groups(batches: Batches, key: str, batch_bytes: int = BATCH_BYTES) ->
         yield rest
 
 
-def map_batches(df: DataFrame, work: Work, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def map_batches(
+    df: DataFrame, work: Work, schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows that ``work`` makes from the bounded batches of each partition."""
     return df.mapInArrow(lambda batches: work(bounded(batches, batch_bytes)), schema)
 
@@ -114,24 +116,24 @@ def annotate(
     )
 
 
-def replace_text(docs: DataFrame, text: Column) -> DataFrame:
-    """The documents with a new ``text``, and with its length if they have ``n_chars``."""
-    docs = docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
 def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let a step filter documents or replace their text, and return the input's columns.
 
     The step sees only ``doc_id`` and ``text``, so its own columns cannot clash with the others.
+    A null text stays null. Where a text changes, so does ``n_chars``, if the documents have it.
     """
     columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     result = step(docs.select("doc_id", "text", F.struct(*columns).alias("original")))
-    text = unused_name(docs, "new_text")
-    restored = result.select("original.*", F.col("text").alias(text))
-    return replace_text(restored, F.col(text)).drop(text)
+    changed = F.col("text") != F.col("original.text")
+    updates = {"text": F.col("text"), "n_chars": F.length("text")}
+
+    def restored(field: StructField) -> Column:
+        value = F.col("original")[field.name]
+        if field.name in updates:
+            value = F.when(changed, updates[field.name].cast(field.dataType)).otherwise(value)
+        return value.alias(field.name)
+
+    return result.select(*map(restored, docs.schema))
 
 
 @contextmanager
