@@ -286,11 +286,11 @@ def identify_languages(
     return annotate(docs, [whole_text()], work, _RESULT, batch_bytes)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents that have a letter and score at least ``min_score``, with their own columns.
 
-    The default keeps a text that is half in one known language and half in another. A model that
-    learnt nothing rejects only texts without a letter.
+    The default keeps a text, mixed or not, if one known language has most of its letters. A model
+    that learnt nothing rejects only texts without a letter.
     """
     accepted = (F.col("n_letters") > 0) & (F.col("score") >= (min_score if model.languages else 0))
     return with_own_columns(docs, lambda texts: identify_languages(texts, model).where(accepted))
