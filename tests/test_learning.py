@@ -11,16 +11,19 @@ import pytest
 
 from tests.support import (
     LONG_AGO,
+    NOW,
     assert_matches_sql,
+    assert_rows,
     by_key,
     frame,
     mined,
     note,
+    settings,
     sql,
     task,
     tuples,
 )
-from vaultloom.learning import classify, link_suggestions, similarity
+from vaultloom.learning import classify, durations, link_suggestions, similarity, topics
 from vaultloom.queries import links_sql, suggestions, suggestions_sql
 from vaultloom.schemas import NOTE_FILES, TASK_DETAILS
 
@@ -70,6 +73,18 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
     assert set(tuples(split)) == set(tuples(similarity.similar_texts(sides, crowded_bucket=10**6)))
 
 
+@pytest.mark.parametrize("hashes_per_band", similarity.BAND_LENGTHS)
+def test_every_band_length_finds_pairs_that_barely_qualify(spark, hashes_per_band):
+    dice = random.Random(1)
+    stems = [f"{dice.getrandbits(108):027x}" for _ in range(300)]
+    texts = {f"{stem}{dice.getrandbits(20):05x}" for stem in stems * 2}
+    sides = spark.createDataFrame(
+        [(text, True, True) for text in texts], ["text", "is_left", "is_right"]
+    )
+    found = similarity.similar_texts(sides, hashes_per_band=hashes_per_band)
+    assert_nearly_all(found, true_pairs(texts))
+
+
 def test_untracked_notes_match_unclaimed_top_level_tasks(spark):
     names = ["Plan the trip", "old/plan the trip", "Plan the trips", "🌱 Émigré stories", "ab"]
     titles = ["PLAN THE TRIP", "plan the trip", "🌱 émigré storie", "ab", "something else"]
@@ -150,6 +165,26 @@ def test_durations_beat_the_median_on_held_out_tasks(spark, medium_data):
     assert by_key(suggestions.predict_days_to_complete(spark, medium_data)) == result
 
 
+def test_a_word_that_is_rarer_than_hundreds_of_others_still_decides_a_duration(spark):
+    dice, fillers = random.Random(0), [f"filler{number}" for number in range(600)]
+    titles = [" ".join(dice.sample(fillers, 20) + ["permit"] * (n < 50)) for n in range(3_000)]
+    tasks = frame(spark, TASK_DETAILS, [task(str(n), title) for n, title in enumerate(titles)])
+    times = spark.range(1, 3_000).selectExpr(
+        "string(id) AS task_id",
+        "TIMESTAMP_NTZ '2024-01-02' + make_dt_interval(if(id < 50, 29, 0)) AS completed_at",
+    )
+    predicted = by_key(durations.predict_days_to_complete(tasks, times, NOW))
+    assert predicted["0"][-1] > 12 and predicted["50"][-1] < 1.5
+
+
+def test_topics_use_every_telling_word(spark):
+    words = [" ".join(f"w{number // 2}x{n}" for n in range(50)) for number in range(200)]
+    files = frame(spark, NOTE_FILES, [note(str(n), text) for n, text in enumerate(words)])
+    found = by_key(topics.note_topics(files.selectExpr("'live' AS tier", "*")).drop("tier"))
+    assert all(topic and len(keywords) == 6 for topic, keywords in found.values())
+    assert all(found[f"/vault/{n}.md"] == found[f"/vault/{n ^ 1}.md"] for n in range(200))
+
+
 def test_topics_recover_the_folders_they_never_saw(spark, medium_data):
     rows = tuples(suggestions.note_topics(spark, medium_data))
     live = sql(medium_data, links_sql.OUT_DEGREE).num_rows
@@ -162,8 +197,36 @@ def test_topics_recover_the_folders_they_never_saw(spark, medium_data):
     purity = sum(max(counts.values()) for counts in folders.values()) / len(rows)
     assert purity > 2.5 * max(sum(folders.values(), Counter()).values()) / len(rows)
 
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert_rows(suggestions.note_topics(spark, medium_data), rows)
+
+
+def test_every_orphan_gets_three_suggestions(spark):
+    files = [note(f"a/N{n}", f"garden tools [[N{n + 1}]]") for n in range(20)]
+    orphans = [note("b/7", "garden tools"), note("b/8", None)]
+    found = link_suggestions.suggest_links_for_orphans(frame(spark, NOTE_FILES, files + orphans))
+    expected = [(orphan["path"], position) for orphan in orphans for position in (1, 2, 3)]
+    assert_rows(found.select("path", "position"), expected)
+
+
+def test_suggestions_beat_the_most_linked_notes_where_folders_and_words_matter(spark):
+    projects = [note(f"plans/Project {n}", f"code{n} name{n}") for n in range(60)]
+    hubs = [note(f"f{n}/Hub {n}") for n in range(7)]
+    files, hidden = [], set()
+    for n in range(700):
+        targets = ["Home", f"Hub {n % 7}", f"Project {n % 60}"]
+        links = " ".join(f"[[{target}]]" for target in targets) if n >= 100 else ""
+        files.append(note(f"f{n % 7}/{n}", f"code{n % 60} name{n % 60} {links}"))
+        hidden |= {(files[-1]["path"], target) for target in targets if not links}
+    table = frame(spark, NOTE_FILES, [note("Home"), *projects, *hubs, *files])
+    found = link_suggestions.suggest_links_for_orphans(table).select("path", "suggested_name")
+    # The three most linked notes, Home and two hubs, make up 130 of the 300 hidden links.
+    assert len(hidden.intersection(tuples(found))) > 270
+
 
-def test_suggested_links_find_hidden_links_far_more_often_than_chance(spark, medium_data):
+def test_suggestions_keep_up_with_the_most_linked_notes_where_little_else_matters(
+    spark, medium_data
+):
     edges = set(tuples(sql(medium_data, links_sql.NOTE_EDGES)))
     unlinked = sql(medium_data, f"SELECT file FROM ({links_sql.LINK_DEGREES}) WHERE inlink_cnt = 0")
     hidden = {path for (path,) in tuples(unlinked)} & {source for source, _ in edges}
@@ -178,3 +241,6 @@ def test_suggested_links_find_hidden_links_far_more_often_than_chance(spark, med
     assert all(path != target for path, target in tried)
     chance = sum(source in hidden for source, _ in edges) / len(hidden) / len(files)
     assert fmean(pair in edges for pair in tried) > 2 * chance
+    favourites = dict(Counter(target for _, target in edges).most_common(3))
+    found_by_favourites = len(edges.intersection(product(hidden, favourites)))
+    assert len(edges.intersection(tried)) > 0.9 * found_by_favourites

@@ -22,16 +22,15 @@ from vaultloom.sources.scratch import materialize
 
 _SMOOTHING = 0.1
 
-# A word speaks only for classes that have this share of its rows, and so for twenty at most.
-_MIN_CONFIDENCE = 0.05
-
 
 def _log_points(ratio: Column) -> Column:
     """A logarithm as an integer, so that sums do not depend on the order of their terms."""
     return (F.log(ratio) * 1e6).cast("long")
 
 
-def _evidence(examples: DataFrame, classes: DataFrame, total: int, largest: int) -> DataFrame:
+def _evidence(
+    examples: DataFrame, classes: DataFrame, total: int, largest: int, min_confidence: float
+) -> DataFrame:
     """Per word and class that it speaks for: its ``points``, and the class's ``handicap``."""
     together = (
         unnest(examples, "words", "word", "known")
@@ -44,7 +43,7 @@ def _evidence(examples: DataFrame, classes: DataFrame, total: int, largest: int)
     return (
         join_skewed(join_skewed(together, per_word, "word"), classes, "known")
         .where(seen - expected > F.sqrt(seen))
-        .where(seen >= F.col("word_rows") * _MIN_CONFIDENCE)
+        .where(seen >= F.col("word_rows") * min_confidence)
         .select(
             "word",
             F.col("known").alias("suggested"),
@@ -54,11 +53,14 @@ def _evidence(examples: DataFrame, classes: DataFrame, total: int, largest: int)
     )
 
 
-def classify(rows: DataFrame, key: str) -> DataFrame:
+def classify(rows: DataFrame, key: str, min_confidence: float = 0.05) -> DataFrame:
     """Learn ``known`` from the ``words`` of the ``trained`` rows and suggest it for every row.
 
     Returns ``key``, ``known``, ``trained`` and ``suggested``. A row whose words do not outweigh it
     gets the commonest class; without training rows the suggestion is null.
+
+    A word speaks only for the classes that have ``min_confidence`` of its rows. The default thus
+    prunes the model to twenty classes a word, which bounds the join that applies it; 0 keeps all.
     """
     rows = materialize(rows.withColumn("words", F.array_distinct("words")))
     examples, facts = rows.where("trained"), rows.select(key, "known", "trained")
@@ -68,7 +70,7 @@ def classify(rows: DataFrame, key: str) -> DataFrame:
     ).first()
     if not total:
         return facts.withColumn("suggested", F.lit(None).cast("string"))
-    evidence = materialize(_evidence(examples, classes, total, largest))
+    evidence = materialize(_evidence(examples, classes, total, largest, min_confidence))
     scores = (
         join_skewed(unnest(rows, "words", "word", key), evidence, "word")
         .groupBy(key, "suggested")

@@ -1,42 +1,58 @@
 """Predicting how long a one-off task takes from its creation to its completion."""
 
+import json
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.text import words
 from vaultloom.functions.times import days_between, parse_date, time_literal
-from vaultloom.learning.vocabulary import commonest_words, presence_vectors, word_frequencies
 from vaultloom.operators.ingest import flat_tasks
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 512
-_MIN_WORD_ROWS = 5
+# Each fact has a slot of its own. All labels and all words are hashed into a range each.
+_DURATION, _INTERCEPT, _DAYS_ALLOWED, _IS_SUBTASK, _HAS_DUE, _HAS_DUE_TIME, _MONDAY = range(7)
+_LABEL_SLOTS = range(_MONDAY + 7, 512)
+_WORD_SLOTS = range(512, 4096)
+
+# Values are whole thousandths, so that sums do not depend on the order of their terms.
+_SCALE = 1_000
 
 # The penalty weighs as much as this many rows that say a feature has no effect.
 _RIDGE_ROWS = 10
 
 
+def _term(slot: int | Column, value: int | Column = 1) -> Column:
+    scaled = F.round(F.lit(value) * _SCALE).cast("long")
+    return F.struct(F.lit(slot).alias("slot"), scaled.alias("value"))
+
+
+def _hashed(tokens: Column, slots: range) -> Column:
+    hashed = F.transform(tokens, lambda token: slots.start + F.pmod(F.hash(token), len(slots)))
+    return F.transform(F.array_distinct(hashed), lambda slot: _term(slot))
+
+
 def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules) -> DataFrame:
-    """One row per dated one-off task with its features, its duration and whether to learn it."""
+    """One row per dated one-off task with its ``terms``, its duration and whether to learn it."""
     first_done = times.groupBy(F.col("task_id").alias("id")).agg(
         F.min("completed_at").alias("done")
     )
     created = F.col("created_at")
     days = days_between(created, F.col("done"))
     days_allowed = F.datediff(parse_date("due_date"), created.cast("date"))
-    traits = F.array(
-        F.when(F.isnotnull("parent_id"), "is:subtask"),
-        F.when(F.isnotnull(days_allowed), "has:due"),
-        F.when(F.isnotnull("due_datetime"), "has:due_time"),
-        F.concat(F.lit("weekday:"), F.weekday(created.cast("date"))),
+    facts = F.array(
+        _term(_INTERCEPT),
+        _term(_DAYS_ALLOWED, F.log1p(F.greatest(days_allowed, F.lit(0)))),
+        F.when(F.isnotnull("parent_id"), _term(_IS_SUBTASK)),
+        F.when(F.isnotnull(days_allowed), _term(_HAS_DUE)),
+        F.when(F.isnotnull("due_datetime"), _term(_HAS_DUE_TIME)),
+        _term(_MONDAY + F.weekday(created.cast("date"))),
     )
-    labels = F.expr("transform(coalesce(labels, array()), label -> concat('label:', label))")
-    tokens = F.concat(words("content"), labels, traits)
+    labels = _hashed(F.array_compact(F.coalesce("labels", F.array())), _LABEL_SLOTS)
+    terms = F.concat(F.array_compact(facts), labels, _hashed(words("content"), _WORD_SLOTS))
     return (
         flat_tasks(tasks, rules)
         .where("due_is_recurring IS NOT TRUE AND created_at IS NOT NULL")
@@ -46,12 +62,35 @@ def _examples(tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules
             "id",
             "actual_days",
             (F.isnotnull("actual_days") & (created < time_literal(cutoff))).alias("trained"),
-            F.array_distinct(F.array_compact(tokens)).alias("words"),
-            F.log1p(F.greatest(days_allowed, F.lit(0))).alias("log_days_allowed"),
+            terms.alias("terms"),
         )
     )
 
 
+def _fit(examples: DataFrame) -> np.ndarray | None:
+    """The weight of each slot, from sums over all pairs of slots; ``None`` without examples."""
+    terms = F.array_append("terms", _term(_DURATION, F.log1p("actual_days"))).alias("terms")
+    sums = (
+        examples.select(terms)
+        .selectExpr("explode(terms) AS a", "terms")
+        .selectExpr("a", "explode(terms) AS b")
+        .where("a.slot <= b.slot")
+        .groupBy(F.col("a.slot").alias("row"), F.col("b.slot").alias("column"))
+        .agg(F.expr("double(sum(CAST(a.value * b.value AS decimal(18))))"))
+        .toArrow()
+    )
+    if not len(sums):
+        return None
+    rows, columns, totals = (column.to_numpy() for column in sums.columns)
+    slots, (rows, columns) = np.unique([rows, columns], return_inverse=True)
+    products = np.zeros((len(slots), len(slots)))
+    products[rows, columns] = products[columns, rows] = totals / _SCALE**2
+    products[np.diag_indices(len(slots))] += _RIDGE_ROWS * (slots != _INTERCEPT)
+    weights = np.zeros(_WORD_SLOTS.stop)
+    weights[slots[1:]] = np.linalg.solve(products[1:, 1:], products[1:, _DURATION])
+    return weights
+
+
 def predict_days_to_complete(
     tasks: DataFrame, times: DataFrame, cutoff: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -61,21 +100,9 @@ def predict_days_to_complete(
     and due date, fitted in one pass over the done tasks that were created before the cutoff.
     """
     examples = materialize(_examples(tasks, times, cutoff, rules))
-    facts = ["id", "actual_days", "trained"]
-    training_rows = examples.where("trained").count()
-    if not training_rows:
-        return examples.select(*facts, F.lit(None).cast("double").alias("predicted_days"))
-
-    fewest_rows = min(_MIN_WORD_ROWS, training_rows // 100)
-    frequent = word_frequencies(examples.where("trained")).where(F.col("rows") >= fewest_rows)
-    vocabulary = list(commonest_words(frequent, _VOCABULARY_SIZE))
-    encoded = presence_vectors(examples, vocabulary, "present")
-    assembler = VectorAssembler(inputCols=["present", "log_days_allowed"], outputCol="features")
-    features = assembler.transform(encoded).withColumn("label", F.log1p("actual_days"))
-    regression = LinearRegression(
-        solver="normal", regParam=_RIDGE_ROWS / training_rows, standardization=False
-    )
-    predicted = regression.fit(features.where("trained")).transform(features)
-    # Four decimals, about nine seconds, hide the noise that the order of summation leaves.
-    days = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), 4)
-    return predicted.select(*facts, days.alias("predicted_days"))
+    days = F.lit(None).cast("double")
+    if (fitted := _fit(examples.where("trained"))) is not None:
+        weights = F.from_json(F.lit(json.dumps(fitted.round(6).tolist())), "array<double>")
+        total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + weights[t.slot] * t.value)
+        days = F.round(F.expm1(F.greatest(total / _SCALE, F.lit(0.0))), 4)
+    return examples.select("id", "actual_days", "trained", days.alias("predicted_days"))

@@ -1,146 +1,175 @@
 """Suggesting the notes that an orphan should link to, so that a useful one escapes the archive.
 
-A logistic regression learns what tells a real link from one whose target was swapped with that of
-another link: shared words, and lying in the same folder or directory. The swapped targets are as
-popular as the real ones, so the model learns what suits a note and not what everyone links to.
+Candidates are the notes most linked from the orphan's directory, from its folder and from the whole
+vault, and notes that meet it in a MinHash bucket of their words. The vault's favourites are
+candidates for everyone, so no orphan goes without.
 
-A note can be suggested if the orphan's folder commonly links to it, or if the two share a rare
-word. Both conditions bound the pairs per orphan by arithmetic, and every such pair is scored.
+A logistic regression ranks them. It learns from *teachers*, notes whose links are set aside and
+that get candidates just as orphans do, which of those candidates were really linked.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions import paths
-from vaultloom.learning.topics import MAX_WORD_SHARE, subject_words
-from vaultloom.learning.vocabulary import word_frequencies
+from vaultloom.learning.vocabulary import subject_words, word_uses
 from vaultloom.operators.corpus import mine_notes
-from vaultloom.operators.frames import unnest
-from vaultloom.operators.keyed import (
-    join_skewed,
-    keep_first_per_key,
-    spread,
-    spread_if_narrow,
-    top_per_key,
-)
+from vaultloom.operators.keyed import join_skewed, keep_first_per_key, spread_if_narrow, top_per_key
 from vaultloom.operators.links import distinct_links, orphan_notes, without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-RARE_WORD_NOTES = 16
-COMMON_TARGET_SHARE = 0.002
+_SCOPES = ("vault", "folder", "directory")
+_FEATURES = ["word_overlap", "same_folder", "same_directory", *(f"{s}_links" for s in _SCOPES)]
+_WORD_BUCKETS = 4
 
-_FEATURES = ["word_overlap", "same_folder", "same_directory"]
-_LINKS_PER_SHUFFLE_GROUP = 1_000
-_SKETCH_WORDS = 96
 
+def _scopes(path: str, rules: Rules) -> Column:
+    """A key for each of the ever narrower parts of the vault that a path lies in."""
+    places = F.lit(""), paths.top_folder(path, rules.vault_root), paths.directory(path)
+    return F.array(*(F.xxhash64(F.lit(scope), place) for scope, place in zip(_SCOPES, places)))
 
-def _profiles(notes: DataFrame, rules: Rules) -> DataFrame:
-    """Per note: where it lies, its ``rare_words``, and the number and a ``sketch`` of its words.
 
-    The sketch is the smallest few word hashes. It travels with each of the note's links, so it
-    must not grow with the note.
+def _wording(uses: DataFrame) -> DataFrame:
+    """Per note: the number and the ``weight`` of its words, and their MinHash ``buckets``.
+
+    Each bucket is a word drawn with a chance that grows with its rarity, alike for all notes. A
+    word that no other note has could meet nothing, and is not drawn.
     """
-    most_rows = max(MAX_WORD_SHARE * notes.count(), RARE_WORD_NOTES)
-    telling = word_frequencies(notes).where(F.col("rows").between(2, most_rows))
-    hashes = F.sort_array(F.collect_list(F.hash("word")))
-    rare_word = F.when(F.col("rows") <= RARE_WORD_NOTES, F.xxhash64("word"))
-    wording = (
-        join_skewed(unnest(notes, "words", "word", "path"), telling, "word")
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("words"),
-            F.slice(hashes, 1, _SKETCH_WORDS).alias("sketch"),
-            F.collect_list(rare_word).alias("rare_words"),
-        )
-    )
-    places = notes.select(
-        "path",
-        "fname",
-        paths.top_folder("path", rules.vault_root).alias("folder"),
-        paths.directory("path").alias("directory"),
-    )
-    return places.join(wording, "path", "left")
-
-
-def _with_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the model's features to pairs of a note's ``path`` and a ``target`` path."""
-    profile = "struct(words, sketch, folder, directory)"
-    sources = profiles.selectExpr("path", f"{profile} AS a")
-    targets = profiles.selectExpr("path AS target", f"{profile} AS b")
-    sampled_share = "least(size(a.sketch) / a.words, size(b.sketch) / b.words)"
-    common = f"size(array_intersect(a.sketch, b.sketch)) / {sampled_share}"
-    overlap = f"least({common} / sqrt(a.words * b.words), 1)"
-    return join_skewed(join_skewed(pairs, sources, "path"), targets, "target").selectExpr(
-        *pairs.columns,
-        f"if(a.words IS NULL OR b.words IS NULL, 0, round({overlap}, 2)) AS word_overlap",
-        "int(a.folder = b.folder) AS same_folder",
-        "int(a.directory = b.directory) AS same_directory",
-    )
 
+    def bucket(number: int) -> Column:
+        key = F.xxhash64("word", F.lit(number))
+        ticket = -F.log((F.shiftrightunsigned(key, 11) + 1) / 2.0**53) / F.pow("rarity", 2)
+        return F.min_by(key, F.when(F.col("rows") > 1, ticket))
 
-def _learn_score(links: DataFrame, profiles: DataFrame) -> Column:
-    """The fitted chance that a pair is a real link. Word overlap stands in if there are too few."""
-    link_count = links.count()
-    if link_count < 2:
-        return F.col("word_overlap")
-    ticket = F.xxhash64("path", "target")
-    groups = link_count // _LINKS_PER_SHUFFLE_GROUP + 1
-    swapped = F.lead("target").over(Window.partitionBy(F.pmod(ticket, groups)).orderBy(ticket))
-    examples = links.withColumn("swapped", swapped).selectExpr(
-        "path", "stack(2, target, 1, swapped, 0) AS (target, label)"
+    return uses.groupBy("path").agg(
+        F.count("*").alias("size"),
+        F.expr("sum(rarity * rarity) AS weight"),
+        F.array_compact(F.array(*map(bucket, range(_WORD_BUCKETS)))).alias("buckets"),
     )
-    # Equal examples are counted, which leaves a few hundred weighted rows to fit.
-    counted = materialize(_with_features(examples, profiles).groupBy("label", *_FEATURES).count())
-    regression = LogisticRegression(weightCol="count", regParam=0.01, family="binomial", tol=1e-4)
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    model = regression.fit(assembler.transform(counted))
-    log_odds = F.lit(round(model.intercept, 3))
-    for feature, weight in zip(_FEATURES, model.coefficients):
-        log_odds += F.col(feature) * round(float(weight), 3)
-    return 1 / (1 + F.exp(-log_odds))
 
 
 def _candidates(
-    orphans: DataFrame, targets: DataFrame, links: DataFrame, rules: Rules
+    askers: DataFrame, targets: DataFrame, habits: DataFrame, count: int, rules: Rules
 ) -> DataFrame:
-    """The distinct pairs ``(path, target)`` of an orphan and a note that may be suggested to it."""
-    per_target = links.groupBy(paths.top_folder("path", rules.vault_root).alias("folder"), "target")
-    uses = per_target.agg(F.count("*").alias("uses"))
-    per_folder = uses.groupBy("folder").agg(F.sum("uses").alias("folder_links"))
-    common = join_skewed(uses, per_folder, "folder").where(
-        F.col("uses") >= F.col("folder_links") * COMMON_TARGET_SHARE
+    """The distinct pairs ``(path, target)`` of a note and one that may be suggested to it."""
+    whole_vault = targets.withColumn("group", _scopes("target", rules)[0])
+    ranked = whole_vault.join(habits, ["group", "target"], "left").fillna({"links": 0})
+    by_wording = ranked.select(F.explode("buckets").alias("group"), "target", "links")
+    by_habit = habits.unionByName(ranked.where("links = 0").select(habits.columns))
+    most_linked = [F.desc("links"), F.xxhash64("group", "target")]
+    # Each list is longer than needed, because it may hold the asking note's own name.
+    shortlists = top_per_key(by_habit, ["group"], most_linked, 3 * count).unionByName(
+        top_per_key(by_wording, ["group"], most_linked, count + 1)
     )
-    by_habit = join_skewed(orphans.select("path", "folder"), common, "folder")
-    by_wording = unnest(orphans, "rare_words", "word", "path").join(
-        unnest(targets, "rare_words", "word", F.col("path").alias("target")), "word"
-    )
-    pairs = by_habit.select("path", "target").unionByName(by_wording.drop("word"))
+    groups = F.concat(_scopes("path", rules), F.coalesce("buckets", F.array()))
+    memberships = askers.select("path", F.explode(groups).alias("group"))
+    pairs = join_skewed(memberships, shortlists, "group")
     others = pairs.where(paths.file_name("path") != paths.file_name("target"))
-    return spread(others, "path").distinct()
+    return others.select("path", "target").distinct()
+
+
+def _word_overlaps(pairs: DataFrame, wording: DataFrame, uses: DataFrame) -> DataFrame:
+    """The cosine of all words of each pair that shares one.
+
+    The shorter note's words are looked up in the longer, so a huge note adds nothing to a pair.
+    """
+    for end in ("path", "target"):
+        facts = wording.selectExpr(f"path AS {end}", f"struct(size, path, weight) AS {end}_words")
+        pairs = join_skewed(pairs, facts, end)
+    sides = pairs.selectExpr(
+        "path",
+        "target",
+        "least(path_words, target_words).path AS shorter",
+        "greatest(path_words, target_words).path AS longer",
+        "sqrt(path_words.weight) * sqrt(target_words.weight) AS lengths",
+    )
+    shareable = uses.where("rows > 1")
+    probes = join_skewed(sides, shareable.withColumnRenamed("path", "shorter"), "shorter")
+    return (
+        probes.join(shareable.selectExpr("path AS longer", "word"), ["longer", "word"], "left_semi")
+        .groupBy("path", "target")
+        .agg(F.expr("round(sum(rarity * rarity) / max(lengths), 2) AS word_overlap"))
+    )
+
+
+def _with_features(
+    pairs: DataFrame, overlaps: DataFrame, habits: DataFrame, rules: Rules
+) -> DataFrame:
+    scoped = pairs.select("*", F.posexplode(_scopes("path", rules)).alias("scope", "group"))
+    popularity = [
+        F.expr(f"round(log1p(max(links) FILTER (WHERE scope = {number})), 1) AS {scope}_links")
+        for number, scope in enumerate(_SCOPES)
+    ]
+    same = F.zip_with(_scopes("path", rules), _scopes("target", rules), lambda a, b: a == b)
+    return (
+        join_skewed(scoped, habits, ["group", "target"], "left")
+        .groupBy("path", "target")
+        .agg(*popularity)
+        .join(overlaps, ["path", "target"], "left")
+        .withColumns({"same_folder": same[1].cast("int"), "same_directory": same[2].cast("int")})
+        .fillna(0)
+    )
+
+
+def _learn_score(examples: DataFrame) -> Column:
+    """The fitted chance of a link. With too few examples, all features count alike."""
+    # Features are rounded, so counting equal examples leaves few rows to fit.
+    counted = materialize(examples.groupBy("label", *_FEATURES).count())
+    labels = dict(counted.groupBy("label").sum("count").collect())
+    intercept, weights = 0.0, [1.0] * len(_FEATURES)
+    if min(labels.get(0, 0), labels.get(1, 0)) > len(_FEATURES):
+        regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
+        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+        model = regression.fit(assembler.transform(counted))
+        intercept, weights = model.intercept, model.coefficients
+    log_odds = F.lit(round(intercept, 3))
+    for feature, weight in zip(_FEATURES, weights):
+        log_odds += F.col(feature) * round(float(weight), 3)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def suggest_links_for_orphans(
-    files: DataFrame, count: int = 3, rules: Rules = DEFAULT_RULES
+    files: DataFrame,
+    count: int = 3,
+    rules: Rules = DEFAULT_RULES,
+    also_linked: DataFrame | None = None,
+    max_teachers: int = 20_000,
 ) -> DataFrame:
-    """For each orphan, up to ``count`` notes to link to, the most fitting at ``position`` 1."""
+    """For each orphan, ``count`` notes to link to, the most fitting at ``position`` 1.
+
+    There are fewer only if the vault has fewer other names. A quarter of the notes are teachers,
+    or about ``max_teachers`` if that is less. ``also_linked`` lists names linked from elsewhere.
+    """
     mined = mine_notes(spread_if_narrow(files), subject_words().alias("words"))
     notes = materialize(mined.select("path", "fname", "links", "words"))
-    profiles = materialize(_profiles(notes, rules))
+    total = notes.count()
+    uses = materialize(word_uses(notes, total, "path"))
+    wording = materialize(_wording(uses))
     # A link names a note, so one note stands for all that share its name.
-    targets = keep_first_per_key(profiles, ["fname"], ["path"])
+    named = keep_first_per_key(without_index(notes, rules), ["fname"], ["path"])
+    targets = named.join(wording, "path", "left").selectExpr("fname", "path AS target", "buckets")
     mentions = distinct_links(without_index(notes, rules)).withColumnRenamed("target", "fname")
-    links = materialize(
-        join_skewed(mentions, targets.selectExpr("fname", "path AS target"), "fname")
-        .where("path != target")
-        .drop("fname")
-    )
-    orphans = profiles.join(orphan_notes(notes), "path", "left_semi")
-    scored = _with_features(_candidates(orphans, targets, links, rules), profiles).withColumn(
-        "score", _learn_score(links, profiles)
+    links = join_skewed(mentions, targets, "fname").where("path != target").select("path", "target")
+
+    is_teacher = F.pmod(F.xxhash64("path"), F.lit(max(4, total // max_teachers))) == 0
+    lessons = materialize(links.where(is_teacher).withColumn("label", F.lit(1)))
+    habits = materialize(
+        links.where(~is_teacher)
+        .select(F.explode(_scopes("path", rules)).alias("group"), "target")
+        .groupBy("group", "target")
+        .agg(F.count("*").alias("links"))
     )
+    orphans = materialize(orphan_notes(notes, also_linked).select("path"))
+    askers = orphans.union(lessons.select("path").distinct()).join(wording, "path", "left")
+    pairs = materialize(_candidates(askers, targets, habits, count, rules))
+    pairs = materialize(_with_features(pairs, _word_overlaps(pairs, wording, uses), habits, rules))
+
+    examples = pairs.join(orphans, "path", "left_anti").join(lessons, ["path", "target"], "left")
+    score = _learn_score(examples.fillna({"label": 0}))
+    scored = pairs.join(orphans, "path", "left_semi").withColumn("score", score)
     return top_per_key(scored, ["path"], [F.desc("score"), "target"], count).select(
         "path",
         "position",

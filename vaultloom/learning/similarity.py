@@ -23,6 +23,7 @@ from vaultloom.sources.scratch import materialize
 
 THRESHOLD = 0.7
 CROWDED_BUCKET = 512
+BAND_LENGTHS = range(4, 9)
 
 # The chance of missing a pair that just reaches the threshold; closer pairs are missed far less.
 _MISS_CHANCE = 0.01
@@ -37,13 +38,12 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _sketch(text: str, text_count: int, threshold: float) -> Column:
+def _sketch(text: str, hashes_per_band: int, threshold: float) -> Column:
     """A text's MinHash ``buckets``, one per band, its number of trigrams, and their ``parity``.
 
     Each trigram flips one bit of the parity, so two parities differ in no more bits than the texts
-    differ in trigrams. Bands get longer with the data, to keep chance meetings rare.
+    differ in trigrams.
     """
-    hashes_per_band = min(8, max(4, len(str(text_count)) - 2))
     hit_chance = min(threshold**hashes_per_band, 1 - _MISS_CHANCE)
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-hit_chance))
 
@@ -89,11 +89,13 @@ def _rarest_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     ).selectExpr("id", "gram", "rank < indexed_grams AS indexed")
 
 
-def _postings(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
+def _postings(
+    texts: DataFrame, threshold: float, crowded_bucket: int, hashes_per_band: int
+) -> DataFrame:
     """One row per text and ``bucket``, with the crowded buckets split."""
     sketches = materialize(
         spread(texts)
-        .withColumn("sketch", _sketch("text", texts.count(), threshold))
+        .withColumn("sketch", _sketch("text", hashes_per_band, threshold))
         .select("id", "is_left", "is_right", "sketch.*")
     )
     postings = unnest(sketches, "buckets", "bucket", "id", "is_left", "is_right", "size", "parity")
@@ -110,20 +112,29 @@ def _postings(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFr
 
 
 def similar_texts(
-    sides: DataFrame, threshold: float = THRESHOLD, crowded_bucket: int = CROWDED_BUCKET
+    sides: DataFrame,
+    threshold: float = THRESHOLD,
+    crowded_bucket: int = CROWDED_BUCKET,
+    hashes_per_band: int = BAND_LENGTHS.start,
 ) -> DataFrame:
     """Pairs ``text_a < text_b`` whose trigrams' Jaccard ``similarity`` reaches the threshold.
 
     ``sides`` has the columns ``text``, ``is_left`` and ``is_right``; only pairs with a text on each
     side are sought. Equal texts are handled once, however many rows have them.
+
+    ``hashes_per_band`` is one of ``BAND_LENGTHS``. Longer bands make chance meetings rarer, which
+    pays with many millions of texts. There are always enough bands to find 99% of the pairs that
+    just reach the threshold.
     """
+    if hashes_per_band not in BAND_LENGTHS:
+        raise ValueError(f"hashes_per_band must be one of {list(BAND_LENGTHS)}")
     texts = materialize(
         sides.where(F.length("text") >= 3)
         .groupBy("text")
         .agg(F.bool_or("is_left").alias("is_left"), F.bool_or("is_right").alias("is_right"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    postings = _postings(texts, threshold, crowded_bucket)
+    postings = _postings(texts, threshold, crowded_bucket, hashes_per_band)
     smaller = postings.where("indexed").alias("a")
     most_differences = (1 - threshold) / (1 + threshold) + 1e-9
     candidates = (
@@ -151,18 +162,22 @@ def similar_texts(
     )
 
 
-def similar_task_titles(tasks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Lower-cased top-level titles that are nearly the same and would get separate notes."""
+def similar_task_titles(tasks: DataFrame, **search) -> DataFrame:
+    """Lower-cased top-level titles that are nearly the same and would get separate notes.
+
+    ``search`` holds settings for :func:`similar_texts`.
+    """
     titles = root_tasks(tasks).selectExpr(
         "lower(content) AS text", "true AS is_left", "true AS is_right"
     )
-    return similar_texts(titles, threshold).toDF("title_a", "title_b", "similarity")
+    return similar_texts(titles, **search).toDF("title_a", "title_b", "similarity")
 
 
-def match_untracked_notes(
-    notes: DataFrame, tasks: DataFrame, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Notes without a task id, matched by name to top-level tasks that no note carries."""
+def match_untracked_notes(notes: DataFrame, tasks: DataFrame, **search) -> DataFrame:
+    """Notes without a task id, matched by name to top-level tasks that no note carries.
+
+    ``search`` holds settings for :func:`similar_texts`.
+    """
     notes = materialize(notes.select("path", "fname", "ids"))
     untracked = notes.where("size(ids) = 0").selectExpr("path", "lower(fname) AS text")
     unclaimed = materialize(
@@ -173,7 +188,7 @@ def match_untracked_notes(
     sides = untracked.selectExpr("text", "true AS is_left", "false AS is_right").unionByName(
         unclaimed.selectExpr("text", "false AS is_left", "true AS is_right")
     )
-    alike = similar_texts(sides, threshold).selectExpr(
+    alike = similar_texts(sides, **search).selectExpr(
         "stack(2, text_a, text_b, text_b, text_a) AS (text, title)", "similarity"
     )
     names = untracked.where(F.length("text") >= 3).select("text").distinct()

@@ -1,16 +1,20 @@
-"""Topics of notes, by spherical k-means over IDF-weighted words."""
+"""Topics of notes, by spherical k-means over IDF-weighted words.
+
+Every telling word is hashed into a vector of fixed length, so the centres have a fixed size however
+large the vocabulary is. Starting notes are chosen by a hash of their paths and all sums are of
+integers, so the result does not depend on partitioning.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions import markdown, paths
-from vaultloom.functions.text import words
-from vaultloom.learning.vocabulary import commonest_words, presence_vectors, word_frequencies
-from vaultloom.operators.keyed import spread_if_narrow
+from vaultloom.learning.vocabulary import subject_words, word_uses
+from vaultloom.operators.keyed import join_skewed, spread_if_narrow, top_per_key
 from vaultloom.sources.scratch import materialize
 
 TOPICS = 16
@@ -18,50 +22,124 @@ TOPICS = 16
 # A word in a larger share of the notes is filler or comes from a template.
 MAX_WORD_SHARE = 0.12
 
-_VOCABULARY_SIZE = 4_096
+_SLOTS = 1 << 15
+_UNIT_LENGTH = 10_000
+_STARTS_PER_TOPIC = 64
+_NOTES_AT_ONCE = 512
 _KEYWORDS = 6
 
 
-def subject_words() -> Column:
-    """The distinct words of a file's name and text. Links name other notes and are left out."""
-    own_text = F.concat_ws(" ", paths.note_name("path"), markdown.without_links("text"))
-    return F.array_distinct(words(own_text))
+class _Vectors:
+    """The sparse vectors of some notes, scaled to the same length."""
+
+    def __init__(self, terms: pa.Array):
+        self.slots, rarities = (field.to_numpy() for field in terms.flatten().flatten())
+        self.sizes = terms.value_lengths().to_numpy()
+        self._starts = self.sizes.cumsum() - self.sizes
+        lengths = np.sqrt(np.add.reduceat(rarities**2, self._starts))
+        self.weights = np.ceil(_UNIT_LENGTH * rarities / lengths.repeat(self.sizes))
+
+    def likeness(self, centres: np.ndarray) -> np.ndarray:
+        """The product of each vector with each column of ``centres``."""
+        return np.add.reduceat(centres[self.slots] * self.weights[:, None], self._starts)
+
+    def add_to(self, sums: np.ndarray, topics: np.ndarray) -> np.ndarray:
+        """Add each vector to the column of ``sums`` for its topic."""
+        np.add.at(sums, (self.slots, topics.repeat(self.sizes)), self.weights)
+        return sums
+
+
+def _directions(sums: np.ndarray) -> np.ndarray:
+    return np.ceil(_UNIT_LENGTH * sums / np.maximum(np.linalg.norm(sums, axis=0), 1))
+
+
+def _starting_centres(sample: _Vectors, topics: int) -> np.ndarray:
+    """Start with several times too many centres, and merge the likest until enough are left."""
+    count = min(4 * topics, len(sample.sizes))
+    alone = np.minimum(np.arange(len(sample.sizes)), count)
+    sums = sample.add_to(np.zeros((_SLOTS, count + 1)), alone)[:, :count]
+    for _ in range(3):
+        nearest = sample.likeness(_directions(sums)).argmax(axis=1)
+        sums = sample.add_to(np.zeros_like(sums), nearest)
+    products, members = sums.T @ sums, np.eye(count)
+    while members.shape[1] > topics:
+        between = members.T @ products @ members
+        squares = between.diagonal()
+        loss = np.add.outer(squares**0.5, squares**0.5)
+        loss -= np.sqrt(np.add.outer(squares, squares) + 2 * between)
+        np.fill_diagonal(loss, np.inf)
+        kept, merged = divmod(loss.argmin(), len(loss))
+        members[:, kept] += members[:, merged]
+        members = np.delete(members, merged, axis=1)
+    return _directions(sums @ members)
+
+
+def _assign(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), _NOTES_AT_ONCE):
+            notes = batch.slice(start, _NOTES_AT_ONCE)
+            vectors = _Vectors(notes["terms"])
+            yield notes, vectors, vectors.likeness(centres).argmax(axis=1)
 
 
-def note_topics(files: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+def _sum_topics(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros_like(centres)
+    for _, vectors, nearest in _assign(centres, batches):
+        vectors.add_to(sums, nearest)
+    cells = np.flatnonzero(sums)
+    yield pa.record_batch({"cell": cells, "weight": sums.ravel()[cells].astype(np.int64)})
+
+
+def _label(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for notes, _, nearest in _assign(centres, batches):
+        yield notes.drop_columns("terms").append_column("topic", pa.array(nearest + 1, pa.int32()))
+
+
+def _fit(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
+    for _ in range(passes):
+        summed = vectors.mapInArrow(partial(_sum_topics, centres), "cell long, weight long")
+        cells, weights = summed.groupBy("cell").sum("weight").toArrow().columns
+        sums = np.bincount(cells.to_numpy(), weights.to_numpy(), centres.size)
+        before, centres = centres, _directions(sums.reshape(centres.shape))
+        if np.array_equal(before, centres):
+            break
+    return centres
+
+
+def note_topics(
+    files: DataFrame, topics: int = TOPICS, seed: int = 0, passes: int = 10
+) -> DataFrame:
     """Each file's main ``topic``, numbered from 1, with that topic's ``keywords``.
 
-    ``files`` has the columns ``tier``, ``path`` and ``text``. A file without a telling word gets
-    topic 0, which has no keywords.
+    ``files`` has the columns ``tier``, ``path`` and ``text``. The centres are improved in up to
+    ``passes`` over all files. A file without a telling word gets topic 0, which has no keywords.
     """
-    documents = materialize(
-        spread_if_narrow(files).select("tier", "path", subject_words().alias("words"))
-    )
-    total = documents.count()
+    key = ["tier", "path"]
+    notes = materialize(spread_if_narrow(files).select(*key, subject_words().alias("words")))
+    total = notes.count()
     # The words of one topic among few can be common without being filler.
-    most_rows = max(MAX_WORD_SHARE, 1.5 / topics) * total
-    telling = word_frequencies(documents).where(F.col("rows").between(2, min(most_rows, total - 1)))
-    frequencies = commonest_words(telling, _VOCABULARY_SIZE)
-    without_topic = ["tier", "path", "0 AS topic", "CAST(array() AS array<string>) AS keywords"]
-    if not frequencies:
-        return documents.selectExpr(without_topic)
-
-    vocabulary = list(frequencies)
-    rarity = Vectors.dense(np.log(total / np.array(list(frequencies.values()))))
-    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    weighted = weighting.transform(presence_vectors(documents, vocabulary, "present"))
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    vectors = materialize(weighted.select("tier", "path", "features", has_words.alias("has_words")))
-    clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, maxIter=20)
-    model = clustering.fit(vectors.where("has_words"))
-    keywords = [
-        " ".join(vocabulary[at] for at in np.argsort(-centre)[:_KEYWORDS] if centre[at] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors.where("has_words")).select(
-        "tier",
-        "path",
-        (F.col("prediction") + 1).alias("topic"),
-        F.split(F.get(F.lit(keywords), F.col("prediction")), " ").alias("keywords"),
+    most_rows = min(max(MAX_WORD_SHARE, 1.5 / topics) * total, total - 1)
+    uses = materialize(word_uses(notes, total, *key).where(F.col("rows").between(2, most_rows)))
+    slots = uses.groupBy(*key, F.pmod(F.hash("word"), F.lit(_SLOTS)).alias("slot"))
+    vectors = materialize(
+        slots.agg(F.sum("rarity").alias("rarity"))
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("slot", "rarity")).alias("terms"))
+    )
+    starts = vectors.orderBy(F.xxhash64(*key, F.lit(seed))).limit(_STARTS_PER_TOPIC * topics)
+    sample = starts.toArrow()["terms"].combine_chunks()
+    centres = np.zeros((_SLOTS, 1))
+    if len(sample):
+        centres = _fit(vectors.select("terms"), _starting_centres(_Vectors(sample), topics), passes)
+
+    labelled = vectors.mapInArrow(partial(_label, centres), "tier string, path string, topic int")
+    labelled = materialize(labelled)
+    weights = uses.join(labelled, key).groupBy("topic", "word").agg(F.sum("rarity").alias("weight"))
+    keywords = (
+        top_per_key(weights, ["topic"], [F.desc("weight"), "word"], _KEYWORDS)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("keywords"))
+    )
+    return notes.join(join_skewed(labelled, keywords, "topic"), key, "left").selectExpr(
+        *key, "coalesce(topic, 0) AS topic", "coalesce(keywords, array()) AS keywords"
     )
-    return assigned.unionByName(vectors.where("NOT has_words").selectExpr(without_topic))

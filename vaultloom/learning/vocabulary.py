@@ -1,25 +1,27 @@
-"""A fixed-size vocabulary, for the models that work on feature vectors."""
+"""The words of notes, weighted by how much they tell."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions import markdown, paths
+from vaultloom.functions.text import words
 from vaultloom.operators.frames import unnest
+from vaultloom.operators.keyed import join_skewed
 
 
-def word_frequencies(rows: DataFrame) -> DataFrame:
-    """Per ``word``, the number of ``rows`` whose array of distinct ``words`` has it."""
-    return unnest(rows, "words", "word").groupBy("word").agg(F.count("*").alias("rows"))
+def subject_words() -> Column:
+    """The distinct words of a file's name and text. Links name other notes and are left out."""
+    own_text = F.concat_ws(" ", paths.note_name("path"), markdown.without_links("text"))
+    return F.array_distinct(words(own_text))
 
 
-def commonest_words(frequencies: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` most frequent words with their frequencies. Ties go to the smaller word."""
-    return dict(frequencies.orderBy(F.desc("rows"), "word").limit(size).collect())
+def word_uses(notes: DataFrame, total: int, *keep: str) -> DataFrame:
+    """A row for each of the distinct ``words`` of each of ``total`` notes.
 
-
-def presence_vectors(rows: DataFrame, vocabulary: list[str], output: str) -> DataFrame:
-    """Add a sparse vector that says which words of the vocabulary are among a row's ``words``."""
-    encoder = CountVectorizerModel.from_vocabulary(
-        vocabulary, inputCol="words", outputCol=output, binary=True
-    )
-    return encoder.transform(rows)
+    It has the number of ``rows`` with that ``word``, and its ``rarity``, the inverse document
+    frequency. That is an integer, so that sums do not depend on the order of their terms.
+    """
+    uses = unnest(notes, "words", "word", *keep)
+    frequencies = uses.groupBy("word").agg(F.count("*").alias("rows"))
+    rarity = F.ceil(100 * F.log((total + 1) / F.col("rows")))
+    return join_skewed(uses, frequencies.withColumn("rarity", rarity), "word")
