@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -18,13 +19,16 @@ from tests.support import (
     tuples,
     write_tables,
 )
+from vaultloom.graph import cocitation
 from vaultloom.graph.cocitation import related_notes
+from vaultloom.graph.communities import find_communities
 from vaultloom.graph.components import connected_components
 from vaultloom.graph.reach import search
 from vaultloom.graph.task_trees import task_tree_roots
 from vaultloom.queries import links, links_sql, notes_sql
 from vaultloom.reports.tags import tag_pairs
 from vaultloom.schemas import TASK_DETAILS
+from vaultloom.sources.scratch import materialize
 
 
 def linking(name, targets, head=""):
@@ -70,13 +74,51 @@ def test_search_follows_a_long_chain_with_links_back(spark, tmp_path):
     }
 
 
-def test_search_gives_the_same_with_and_without_the_tail_walk(spark):
+def test_search_gives_the_same_for_any_block_size(spark):
     ladder = [(v, v + step) for v in range(40) for step in (-2, 2, 3 if v % 10 == 8 else -1)]
     edges = spark.createDataFrame(ladder, "src long, dst long")
     frontier = spark.createDataFrame([(0, 1, 7), (1, 1, 9)], "vertex long, hops int, start long")
     expected = {v: (v // 2 + 1, 9 if v % 2 and v < 11 else 7) for v in range(42)}
-    for tail_edges in (-1, 1_000):
-        assert by_key(search(frontier, edges.where("dst >= 0"), tail_edges)) == expected
+    for block_vertices in (7, 1_000):
+        assert by_key(search(frontier, edges.where("dst >= 0"), block_vertices)) == expected
+
+
+def test_search_follows_a_long_chain_beside_many_edges_that_it_never_reaches(spark):
+    chain = spark.range(6_000).selectExpr("id AS src", "id + 1 AS dst")
+    others = spark.range(150_000).selectExpr("7000 + id % 50000", "pmod(hash(id), 57000)")
+    frontier = spark.createDataFrame([(0, 0, 0)], "vertex long, hops int, start long")
+    assert by_key(search(frontier, chain.union(others))) == {v: (v, 0) for v in range(6_001)}
+
+
+def planted_folders(seed, own_share):
+    """Eight folders of 250 notes, each with three links that mostly stay in its folder."""
+    dice = random.Random(seed)
+
+    def target(source):
+        own = dice.random() < own_share
+        return source // 250 * 250 + dice.randrange(250) if own else dice.randrange(2_000)
+
+    numbers = dice.sample(range(2_000), 2_000)
+    links = [(numbers[n], numbers[target(n)]) for n in range(2_000) for _ in range(3)]
+    edges = {edge for a, b in links if a != b for edge in ((a, b), (b, a))}
+    return edges, {numbers[n]: n // 250 for n in range(2_000)}
+
+
+@pytest.mark.parametrize(
+    "own_share, seeds, block_vertices",
+    [(0.95, 5, 2048), (0.9, 5, 2048), (0.7, 5, 2048), (0.9, 1, 700)],
+)
+def test_communities_reach_the_modularity_of_planted_folders(
+    spark, own_share, seeds, block_vertices
+):
+    def margin(seed):
+        edges, folders = planted_folders(seed, own_share)
+        table = spark.createDataFrame(sorted(edges), "src long, dst long")
+        found = find_communities(materialize(table.selectExpr("*", "1L AS weight")), block_vertices)
+        return modularity(edges, by_key(found.drop("degree"))) - modularity(edges, folders)
+
+    with ThreadPoolExecutor(seeds) as pool:
+        assert min(pool.map(margin, range(seeds))) > -1e-12
 
 
 def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, tmp_path):
@@ -125,13 +167,25 @@ def test_related_notes_are_exact_however_hubs_are_handled(
     spark, tmp_path, hub_links, hubs_per_name
 ):
     dice = random.Random(0)
-    names = [f"N{number}" for number in range(70)]
-    link_sets = [dice.sample(names, size) for size in (70, 60, 30, 25, 12, 9, *[4, 3, 2] * 12)]
-    files = list(map(linking, names, link_sets + link_sets[2:9] + [[]] * 15))
+    names = [f"N{number}" for number in range(400)]
+    sizes = 400, 300, 200, 70, 60, 30, 25, 12, 9, *[4, 3, 2] * 40
+    link_sets = [dice.sample(names, size) for size in sizes]
+    files = list(map(linking, names, link_sets + link_sets[2:12] + [[]] * 250))
     result = related_notes(mined(spark, files), hub_links=hub_links, hubs_per_name=hubs_per_name)
     assert_matches_sql(result, write_tables(tmp_path, note_files=files), links_sql.RELATED_NOTES)
 
 
+@pytest.mark.parametrize("hubs, most_of_plain", [(20, 1), (3, 0.5)])
+def test_hubs_never_cost_more_rows_than_plain_pairing(spark, monkeypatch, hubs, most_of_plain):
+    dice = random.Random(0)
+    names = [f"N{number}" for number in range(600)]
+    files = list(map(linking, names, [dice.sample(names, 300) for _ in range(hubs)] + [[]] * 600))
+    summed, total = [], cocitation._total
+    monkeypatch.setattr(cocitation, "_total", lambda pairs: summed.append(pairs) or total(pairs))
+    related_notes(mined(spark, files))
+    assert 0 < sum(pairs.count() for pairs in summed) <= most_of_plain * hubs * 300**2
+
+
 def test_tag_pairs_are_whole_across_tiles(spark, tmp_path):
     sizes = enumerate([0, 1, 3, 3, 4, 11])
     files = [note(f"N{n}", " ".join(f"#t{tag}" for tag in range(size))) for n, size in sizes]

@@ -3,10 +3,10 @@
 Counting this by pairing all of a note's links is quadratic in a *hub*, a note with very many. The
 counts here are exact without doing so. Names that are listed in the same hubs have the same best
 partners within those hubs, so those partners are worked out once per combination of hubs and not
-once per name.
+once per name. Where too few names share a combination for that to pay, its links are paired.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import unnest
@@ -66,32 +66,54 @@ def _best(pairs: DataFrame, key: str, count: int) -> DataFrame:
     return top_per_key(pairs, [key], [F.desc("shared_sources"), "related"], count)
 
 
-def _pairs_with_hubs(
+def _leading_hubs(
     mentions: DataFrame, in_hubs: DataFrame, count: int, hubs_per_name: int
 ) -> DataFrame:
-    """Exact counts for a set of pairs that includes every name's best ones.
+    """Per name, the largest of its hubs, as far as sharing their work beats pairing them.
 
-    A name's hubs are ordered from the largest down. Take a best partner that it shares only hubs
-    with, and the last hub they share. That partner is also among the best of that hub's names by
-    the hubs up to there, which is a list that all names with those leading hubs have in common.
-    Hubs beyond ``hubs_per_name`` are paired like ordinary sources.
+    Each row has a hub as ``source`` and the list of ``hubs`` up to it. Sharing a list costs a probe
+    for each of its hubs, both for the names in its last hub, which all who share it pay together,
+    and for every partner that the name has elsewhere. A name stops where that makes the fewest
+    rows, and gets no row if plain pairing makes fewer still.
     """
-    chosen = materialize(top_per_key(in_hubs, ["fname"], [F.desc("size"), "source"], hubs_per_name))
-    hub_lists = chosen.groupBy("fname").agg(
-        F.sort_array(F.collect_list(F.struct("position", "source")))["source"].alias("hubs")
-    )
-    leading = hub_lists.selectExpr(
-        "fname", "hubs", "posexplode(hubs) AS (slot, source)"
-    ).selectExpr(
-        "fname", "slice(hubs, 1, slot + 1) AS hubs", "source"
+    largest = top_per_key(in_hubs, ["fname"], [F.desc("size"), "source"], hubs_per_name)
+    name = Window.partitionBy("fname")
+    so_far = name.orderBy("position")
+    leading = largest.withColumn("hubs", F.collect_list("source").over(so_far))
+    sharers = leading.groupBy("hubs").agg(F.count("*").alias("sharers"))
+    plain = mentions.groupBy("fname").agg(F.sum("size").alias("plain_rows"))
+
+    probes = F.col("position") + 1
+    partners = F.col("plain_rows") - F.sum(F.col("size") - count - 1).over(so_far)
+    rows = probes * partners + F.sum(probes * F.col("size") / F.col("sharers")).over(so_far)
+    return (
+        join_skewed(leading, sharers, "hubs")
+        .join(plain, "fname")
+        .withColumn("rows", rows)
+        .withColumn("cheapest", F.min(F.struct("rows", "position")).over(name))
+        .where("cheapest.rows < plain_rows AND position <= cheapest.position")
+        .select("fname", "hubs", "source", F.expr("position = cheapest.position AS is_last"))
     )
+
+
+def _pairs_with_hubs(
+    mentions: DataFrame, in_hubs: DataFrame, leading: DataFrame, count: int
+) -> DataFrame:
+    """Exact counts for a set of pairs that includes every name's best ones.
+
+    Take a best partner that a name shares only leading hubs with, and the last hub they share.
+    That partner is also among the best of that hub's names by the hubs up to there, which is a list
+    that all names with those leading hubs have in common. All other sources are paired.
+    """
     uncounted = {"shared_sources": F.lit(0)}
-    contenders = _partners(leading.drop("fname").distinct(), in_hubs).withColumns(uncounted)
+    lists = leading.select("hubs", "source").distinct()
+    contenders = _partners(lists, in_hubs).withColumns(uncounted)
     # One more than needed, because the list may hold the name itself.
     shortlists = _best(_add_hub_links(contenders, in_hubs), "hubs", count + 1)
     via_hubs = join_skewed(leading, shortlists, "hubs").select("fname", "related")
-    elsewhere = mentions.select("fname", "source").join(chosen, ["fname", "source"], "left_anti")
+    elsewhere = mentions.select("fname", "source").join(leading, ["fname", "source"], "left_anti")
     pairs = _total(_partners(elsewhere, mentions).unionByName(via_hubs.withColumns(uncounted)))
+    hub_lists = leading.where("is_last").select("fname", "hubs")
     return _add_hub_links(join_skewed(pairs, hub_lists, "fname", "left"), in_hubs)
 
 
@@ -108,9 +130,10 @@ def related_notes(
     """
     mentions = _mentions(notes, rules)
     in_hubs = mentions.where(F.col("size") > hub_links)
-    if in_hubs.isEmpty():
+    leading = materialize(_leading_hubs(mentions, in_hubs, count, hubs_per_name))
+    if leading.isEmpty():
         pairs = _total(_partners(mentions.select("fname", "source"), mentions))
     else:
-        pairs = _pairs_with_hubs(mentions, in_hubs, count, hubs_per_name)
+        pairs = _pairs_with_hubs(mentions, in_hubs, leading, count)
     best = _best(pairs.where("fname != related"), "fname", count)
     return best.select("fname", "position", "related", "shared_sources")

@@ -1,9 +1,9 @@
 """Communities of notes, found by raising modularity on a coarser and coarser graph.
 
 On each level every vertex joins the neighbour that adds most modularity, and the resulting groups
-become the next level's vertices. Afterwards single vertices move to the community that suits them
-best. A level or move is kept only if it raises the measured modularity. Weights are integers and
-ties go by hashes, so the result does not depend on partitioning.
+become the next level's vertices. Then vertices and small groups move to the community that suits
+them best. Merging and moving alternate until neither raises the measured modularity. Weights are
+integers and ties go by hashes, so the result does not depend on partitioning.
 """
 
 from itertools import count
@@ -11,18 +11,20 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.graph.link_graph import LinkGraph, relabel
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.graph.link_graph import BLOCK_VERTICES, LinkGraph, relabel
+from vaultloom.graph.local_moves import improve_block
+from vaultloom.operators.keyed import join_skewed, top_per_key
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-# Neighbours with few edges would keep swapping places if they all moved at once, so below this
-# degree only a share of the vertices moves in each sweep.
+# Neighbours in different blocks would keep swapping places if they all moved at once, so below this
+# degree only a share of such vertices moves in each sweep.
 _STEADY_DEGREE = 8
 _MOVING_PERCENT = 70
 
-# A phase ends with the first step that raises the modularity by no more than this share of it.
-_MIN_RELATIVE_GAIN = 0.03
+# Of the communities that it touches outside its block, a vertex weighs its own and the best few.
+_PULLS = 8
+_LABELS = "vertex long, degree long, label long"
 
 
 def _undirected(graph: LinkGraph) -> DataFrame:
@@ -48,8 +50,9 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src").agg(F.sum("weight").alias("degree"))
 
 
-def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    return relabel(relabel(edges, "src", labels), "dst", labels)
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    between = relabel(relabel(edges, "src", labels), "dst", labels)
+    return materialize(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _measure(edges: DataFrame) -> tuple[float, float]:
@@ -93,57 +96,65 @@ def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
     )
 
 
-def _move_vertices(edges: DataFrame, labels: DataFrame, total: float, seed: int) -> DataFrame:
-    """Let most vertices move to the neighbouring community in which they add most modularity."""
+def _move_vertices(
+    edges: DataFrame, labels: DataFrame, total: float, sweep: int, block_vertices: int
+) -> DataFrame:
+    """Let each block of vertices improve its labels while the rest of the graph stands still."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    options = (
-        relabel(edges.where("src != dst"), "dst", labels)
-        .selectExpr("src AS vertex", "dst AS label", "weight")
-        .unionByName(labels.selectExpr("vertex", "label", "0 AS weight"))
-        .groupBy("vertex", "label")
+    placed = materialize(join_skewed(labels, volumes, "label"))
+    block = F.expr(f"vertex DIV {block_vertices}")
+    ties = edges.where("src != dst").withColumnRenamed("src", "vertex")
+    within = block == F.expr(f"dst DIV {block_vertices}")
+    inner = ties.where(within).groupBy("vertex").agg(F.expr("collect_list((dst, weight)) AS inner"))
+
+    beyond = placed.selectExpr("vertex AS dst", "label", "volume")
+    pulls = (
+        join_skewed(ties.where(~within), beyond, "dst")
+        .groupBy("vertex", "label", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
-    weighed = join_skewed(
-        join_skewed(options, volumes, "label"), labels.withColumnRenamed("label", "home"), "vertex"
+    own = placed.selectExpr("vertex", "label AS home", "degree")
+    home_first = [F.expr("label != home"), F.expr(f"volume / {total}D * degree - weight"), "label"]
+    outer = (
+        top_per_key(join_skewed(pulls, own, "vertex"), ["vertex"], home_first, _PULLS)
+        .groupBy("vertex")
+        .agg(F.expr("collect_list((label, volume, weight)) AS outer"))
+    )
+    unlucky = f"degree < {_STEADY_DEGREE} AND pmod(hash(vertex, {sweep}), 100) >= {_MOVING_PERCENT}"
+    return (
+        placed.join(inner, "vertex", "left")
+        .join(outer, "vertex", "left")
+        .withColumns({"block": block, "waits": F.expr(f"outer IS NOT NULL AND {unlucky}")})
+        .groupBy("block")
+        .applyInArrow(lambda rows: improve_block(rows, total, sweep), _LABELS)
     )
-    gain = f"weight - double(degree) * (volume - if(label = home, degree, 0)) / {total}D"
-    choice = F.expr(f"max_by(label, ({gain}, label = home, label)) AS label")
-    may_move = f"degree >= {_STEADY_DEGREE} OR pmod(hash(vertex, {seed}), 100) < {_MOVING_PERCENT}"
-    return weighed.where(f"label = home OR {may_move}").groupBy("vertex", "degree").agg(choice)
-
-
-def _coarsen(
-    edges: DataFrame, labels: DataFrame, total: float, modularity: float
-) -> tuple[DataFrame, float]:
-    """Merge neighbours level by level; return the resulting labels and their modularity."""
-    while True:
-        merged = materialize(_merge_neighbours(edges, total))
-        contracted = _between_labels(edges, merged).groupBy("src", "dst")
-        edges = materialize(contracted.agg(F.sum("weight").alias("weight")))
-        if (gain := _measure(edges)[1] - modularity) > 0:
-            labels, modularity = relabel(labels, "label", merged), modularity + gain
-        if gain <= _MIN_RELATIVE_GAIN * max(modularity, 0):
-            return materialize(labels), modularity
-
-
-def _refine(edges: DataFrame, labels: DataFrame, total: float, modularity: float) -> DataFrame:
-    """Move single vertices, sweep by sweep."""
-    for sweep in count():
-        moved = materialize(_move_vertices(edges, labels, total, seed=sweep))
-        if (gain := _measure(_between_labels(edges, moved))[1] - modularity) > 0:
-            labels, modularity = moved, modularity + gain
-        if gain <= _MIN_RELATIVE_GAIN * max(modularity, 0):
-            return labels
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
+def _coarsen(edges: DataFrame, labels: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """Merge communities level by level, given the edges between them, for as long as it gains."""
+    modularity = _measure(edges)[1]
+    while not (merged := materialize(_merge_neighbours(edges, total))).isEmpty():
+        edges = _contract(edges, merged)
+        if (reached := _measure(edges)[1]) <= modularity:
+            break
+        labels, modularity = relabel(labels, "label", merged), reached
+    return materialize(labels), modularity
+
+
+def find_communities(edges: DataFrame, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """A community ``label`` for each ``vertex`` of symmetric, weighted edges."""
-    total, modularity = _measure(edges)
-    alone = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
+    total, _ = _measure(edges)
+    labels = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
     if not total:
-        return alone
-    labels, modularity = _coarsen(edges, alone, total, modularity)
-    return _refine(edges, labels, total, modularity)
+        return labels
+    between = edges
+    for sweep in count():
+        labels, modularity = _coarsen(between, labels, total)
+        moved = materialize(_move_vertices(edges, labels, total, sweep, block_vertices))
+        between = _contract(edges, moved)
+        if _measure(between)[1] <= modularity:
+            return labels
+        labels = moved
 
 
 def note_communities(notes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -21,6 +21,8 @@ from vaultloom.sources.scratch import materialize
 
 # The most edges that a single task is left to follow.
 EDGES_PER_TASK = 100_000
+# How many consecutive vertices one task works on together. That also bounds the edges among them.
+BLOCK_VERTICES = 2_048
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,6 @@ class LinkGraph:
         links = join_skewed(mentions, names, "fname").where("src != dst OR dst_size > 1")
         return cls(members.drop("fname", "links", "src_size"), materialize(links.drop("fname")))
 
-    def edges(self) -> DataFrame:
-        """The distinct edges ``(src, dst)`` between different vertices."""
-        return self.links.where("src != dst").select("src", "dst").distinct()
-
     def groups(self, labels: DataFrame, name: str) -> DataFrame:
         """Per note: its ``path``, its group's smallest path as ``name``, and its ``size``.
 

@@ -1,81 +1,72 @@
-"""Breadth-first search from the notes of open tasks."""
+"""Shortest paths from the notes of open tasks."""
 
-from collections import defaultdict
-from collections.abc import Callable
+import heapq
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vaultloom.graph.link_graph import EDGES_PER_TASK, LinkGraph, join_for_steps
+from vaultloom.graph.link_graph import BLOCK_VERTICES, LinkGraph
 from vaultloom.operators.corpus import claims
-from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import INT, LONG, struct
+from vaultloom.schemas import BOOLEAN, INT, LONG, struct
 from vaultloom.sources.scratch import materialize
 
-_STEPS_PER_WAVE = 6
-_REACHED = struct(vertex=LONG, hops=INT, start=LONG)
+_REACHED = struct(vertex=LONG, hops=INT, start=LONG, fresh=BOOLEAN)
 
 
-def _advance(reached: DataFrame, edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-    """Add the vertices one edge beyond the ``fresh`` ones; only the added ones are fresh then."""
-    itself_and_next = "stack(2, 0, vertex, 1, if(fresh, dst, NULL)) AS (step, vertex)"
-    return (
-        join(reached, edges, "vertex", "left")
-        .selectExpr(itself_and_next, "hops", "start")
-        .where("vertex IS NOT NULL")
-        .groupBy("vertex")
-        .agg(
-            F.expr("min(hops + step) AS hops"),
-            F.expr("coalesce(min(start) FILTER (WHERE step = 0), min(start)) AS start"),
-            F.expr("min(step) = 1 AS fresh"),
-        )
-    )
-
-
-def _walk_tail(edges: pa.Table) -> pa.Table:
-    """Finish the search over a few last edges. Those that leave the frontier carry its ``hops``."""
-    successors, frontier, found = defaultdict(list), set(), {}
-    for edge in edges.to_pylist():
-        successors[edge["vertex"]].append(edge["dst"])
-        if edge["hops"] is not None:
-            frontier.add((edge["hops"], edge["start"], edge["vertex"]))
-    queue = sorted(frontier)
-    for hops, start, vertex in queue:
-        for successor in successors[vertex]:
-            if successor not in found:
-                found[successor] = dict(vertex=successor, hops=hops + 1, start=start)
-                queue.append((hops + 1, start, successor))
-    return pa.Table.from_pylist(list(found.values()), to_arrow_schema(_REACHED))
+def _relax_block(routes: pa.Table, edges: pa.Table) -> pa.Table:
+    """Follow a block's ``fresh`` routes along its own edges. Those that improve come back fresh."""
+    successors = dict(zip(edges["src"].to_pylist(), edges["successors"]))
+    best, queue = {}, []
+    for route in routes.to_pylist():
+        if route["fresh"]:
+            heapq.heappush(queue, (route["hops"], route["start"], -1, route["vertex"]))
+        else:
+            best[route["vertex"]] = route
+    while queue:
+        hops, start, source, entry = heapq.heappop(queue)
+        for vertex in [entry] if source < 0 else successors[source].values.to_numpy().tolist():
+            if vertex not in best or (hops, start) < (best[vertex]["hops"], best[vertex]["start"]):
+                best[vertex] = dict(vertex=vertex, hops=hops, start=start, fresh=True)
+                if vertex in successors:
+                    heapq.heappush(queue, (hops + 1, start, vertex, -1))
+    return pa.Table.from_pylist(list(best.values()), to_arrow_schema(_REACHED))
 
 
-def search(frontier: DataFrame, edges: DataFrame, tail_edges: int = EDGES_PER_TASK) -> DataFrame:
+def search(
+    frontier: DataFrame, edges: DataFrame, block_vertices: int = BLOCK_VERTICES
+) -> DataFrame:
     """Every ``vertex`` that the frontier reaches, with its ``hops`` and smallest nearest ``start``.
 
-    The search runs in waves of several steps. After each wave the edges into its vertices are
-    dropped, which keeps the search from turning back and makes each wave cheaper than the last.
-    What outlasts a wave is mostly long chains, such as daily notes, which would cost a shuffle per
-    note. So once no more than ``tail_edges`` are left, one task walks them to their ends.
+    Consecutive vertices form blocks. In each pass every block follows its own edges as far as they
+    lead, and only the vertices that got a better route are joined to the edges between blocks. So
+    a long chain of notes that sort together, such as daily notes, costs one pass for each block.
     """
-    waves = [materialize(frontier.withColumn("fresh", F.lit(True)))]
-    join, edges = join_for_steps(edges), edges.withColumnRenamed("src", "vertex")
-    while not (reached := waves[-1].where("fresh")).isEmpty():
-        settled = waves[-1].selectExpr("vertex AS dst")
-        edges = materialize(join_skewed(edges, settled, "dst", "left_anti"))
-        if len(waves) > 1 and edges.count() <= tail_edges:
-            tail = edges.join(reached, "vertex", "left").groupBy().applyInArrow(
-                _walk_tail, _REACHED
-            )
-            reached = reached.drop("fresh").unionByName(tail)
-            break
-        for _ in range(_STEPS_PER_WAVE):
-            reached = _advance(reached, edges, join)
-        waves.append(materialize(reached))
-    passed = union_all(*waves).where("NOT fresh")
-    return passed.drop("fresh").unionByName(reached.drop("fresh"))
+
+    def block(vertex: str) -> Column:
+        return F.expr(f"{vertex} DIV {block_vertices}")
+
+    within = block("src") == block("dst")
+    inner = edges.where(within).groupBy("src").agg(F.collect_set("dst").alias("successors"))
+    inner = materialize(inner.withColumn("block", block("src")))
+    crossing = materialize(edges.where(~within).selectExpr("src AS vertex", "dst").distinct())
+    routes = frontier.withColumn("fresh", F.lit(True))
+    while True:
+        blocks = routes.withColumn("block", block("vertex")).groupBy("block")
+        relaxed = blocks.cogroup(inner.groupBy("block")).applyInArrow(_relax_block, _REACHED)
+        reached = materialize(relaxed)
+        if reached.where("fresh").isEmpty():
+            return reached.drop("fresh")
+        offers = (
+            join_skewed(reached.where("fresh"), crossing, "vertex")
+            .groupBy("dst")
+            .agg(F.expr("min(struct(hops, start)) AS best"))
+        )
+        followed = reached.withColumn("fresh", F.lit(False))
+        routes = followed.union(offers.selectExpr("dst", "best.hops + 1", "best.start", "true"))
 
 
 def hops_from_active_work(
@@ -96,7 +87,7 @@ def hops_from_active_work(
         .agg(F.lit(1).alias("hops"), F.min("note").alias("start"))
     )
     distances = (
-        join_skewed(graph.members, search(neighbours, graph.edges()), "vertex", "left")
+        join_skewed(graph.members, search(neighbours, graph.links), "vertex", "left")
         .join(starts.selectExpr("note", "true AS is_start"), "note", "left")
         .selectExpr("path", "if(is_start, 0, hops) AS hops", "if(is_start, note, start) AS start")
     )
