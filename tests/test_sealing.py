@@ -1,6 +1,6 @@
 """Encrypted columns. All passwords and secrets here are made up for the tests."""
 
-from tests.support import assert_rows, by_key, executed_plan, sql, tuples
+from tests.support import assert_rows, by_key, executed_plan, settings, sql, tuples
 from vaultloom.operators import sealing
 from vaultloom.queries import exchange
 
@@ -42,6 +42,18 @@ def test_plans_show_neither_password_nor_key(spark):
     assert "-secret" not in plan and "0x" not in plan.replace("0x,", "").replace("0x)", "")
 
 
+def test_nothing_is_shuffled_or_sorted_once_keys_are_derived(spark):
+    table = spark.createDataFrame(sealed_rows(spark), SCHEMA)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for result in (
+            sealing.decrypt_columns(table, COLUMNS, "right"),
+            sealing.change_password(table, COLUMNS, "right", "new"),
+        ):
+            with_keys, without_keys = executed_plan(result).split("ArrowEvalPython")
+            assert "Exchange" not in with_keys and "Sort" not in with_keys
+            assert "aesDecrypt" in with_keys and "aes" not in without_keys
+
+
 def test_task_records_survive_the_round_trip(spark, small_data):
     sealed = exchange.encrypt_columns(spark, small_data)
     assert_rows(

@@ -2,21 +2,23 @@
 
 A sealed value is the hex of a 16-byte salt, a 12-byte nonce, the AES-256-GCM ciphertext and its
 16-byte tag. The key comes from the password and the salt by PBKDF2-HMAC-SHA256, which is slow on
-purpose, so it is derived once per salt and never per value. The cipher itself runs in the JVM.
+purpose, so a task derives it once per salt and never per value. The cipher itself runs in the JVM.
 
-Neither the password nor a key is ever a literal, so neither shows in a plan or an event log.
+Neither the password nor a key is ever a literal, so neither shows in a plan or an event log. Keys
+are derived after the last shuffle and sort, so they and the plain text never reach a disk.
 """
 
 import hashlib
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.frames import unnest
-from vaultloom.operators.keyed import join_skewed, spread
+from vaultloom.functions import ColumnLike
+from vaultloom.operators.keyed import spread
 
 SALT_BYTES = 16
 NONCE_BYTES = 12
@@ -24,12 +26,25 @@ TAG_BYTES = 16
 KEY_BYTES = 32
 ITERATIONS = 100_000
 
+_REMEMBERED_KEYS = 4_096
+
 
 def derive_key(password: str, salt: bytes) -> bytes:
     """The AES key for a password and a salt."""
     return hashlib.pbkdf2_hmac("sha256", password.encode(), salt, ITERATIONS, KEY_BYTES)
 
 
+def _draw_secret(password: str) -> bytes:
+    """A new salt, followed by its key."""
+    salt = os.urandom(SALT_BYTES)
+    return salt + derive_key(password, salt)
+
+
+def _sealed(text: ColumnLike, secret: str) -> Column:
+    salt, key = F.substring(secret, 1, SALT_BYTES), F.substring(secret, SALT_BYTES + 1, KEY_BYTES)
+    return F.lower(F.hex(F.concat(salt, F.aes_encrypt(text, key))))
+
+
 def encrypt_columns(df: DataFrame, columns: Sequence[str], password: str) -> DataFrame:
     """Replace the text in the columns by sealed values; nulls stay null.
 
@@ -39,16 +54,12 @@ def encrypt_columns(df: DataFrame, columns: Sequence[str], password: str) -> Dat
 
     @F.arrow_udf("binary")
     def salt_and_key(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        salt = os.urandom(SALT_BYTES)
-        secret = salt + derive_key(password, salt)
+        secret = _draw_secret(password)
         for batch in batches:
             yield pa.repeat(secret, len(batch))
 
-    salt = F.substring("_secret", 1, SALT_BYTES)
-    key = F.substring("_secret", SALT_BYTES + 1, KEY_BYTES)
-    sealed = {name: F.lower(F.hex(F.concat(salt, F.aes_encrypt(name, key)))) for name in columns}
     keyed = df.withColumn("_secret", salt_and_key.asNondeterministic()(F.lit(True)))
-    return keyed.withColumns(sealed).drop("_secret")
+    return keyed.withColumns({name: _sealed(name, "_secret") for name in columns}).drop("_secret")
 
 
 def _salt_of(column: str) -> Column:
@@ -60,31 +71,43 @@ def _salt_of(column: str) -> Column:
     )
 
 
-def decrypt_columns(df: DataFrame, columns: Sequence[str], password: str) -> DataFrame:
-    """Replace sealed values by their text; a damaged value or a wrong password gives null.
+def _with_keys(
+    df: DataFrame, columns: Sequence[str], password: str, new_password: str | None = None
+) -> DataFrame:
+    """Add ``_keys``: the ``old`` key of each column, and for a new password a ``fresh`` secret.
 
-    Keys are derived in parallel, one per distinct salt, and joined back to the values.
+    Only sealed values are shuffled and sorted. Rows with the same salts come together, but only
+    those of one input partition, so a salt that most rows share stays spread.
     """
 
-    @F.arrow_udf("binary")
-    def key_for(salts: pa.Array) -> pa.Array:
-        return pa.array([derive_key(password, salt) for salt in salts.to_pylist()], pa.binary())
+    @F.arrow_udf("old array<binary>, fresh binary")
+    def keys_for(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        key_for = lru_cache(_REMEMBERED_KEYS)(partial(derive_key, password))
+        fresh = None if new_password is None else _draw_secret(new_password)
+        for batch in batches:
+            old = [[salt and key_for(salt) for salt in salts] for salts in batch.to_pylist()]
+            fields = pa.array(old, pa.list_(pa.binary())), pa.array([fresh] * len(old), pa.binary())
+            yield pa.StructArray.from_arrays(fields, ["old", "fresh"])
+
+    route = {"_salts": F.array(*map(_salt_of, columns)), "_origin": F.spark_partition_id()}
+    gathered = spread(df.withColumns(route), *route).sortWithinPartitions("_salts")
+    return gathered.withColumn("_keys", keys_for.asNondeterministic()("_salts")).drop(*route)
 
-    salts = unnest(df, F.array(*map(_salt_of, columns)), "_salt").distinct()
-    keys = spread(salts).withColumn("_key", key_for("_salt"))
-    opened = df
-    for name in columns:
+
+def _opened(columns: Sequence[str]) -> dict[str, Column]:
+    def text(name: str, key: Column) -> Column:
         payload = F.unhex(F.substr(name, F.lit(2 * SALT_BYTES + 1)))
-        text = F.try_validate_utf8(F.try_aes_decrypt(payload, "_key").cast("string"))
-        opened = (
-            join_skewed(opened.withColumn("_salt", _salt_of(name)), keys, "_salt", "left")
-            .withColumn(name, text)
-            .select(df.columns)
-        )
-    return opened
+        return F.try_validate_utf8(F.try_aes_decrypt(payload, key).cast("string"))
+
+    return {name: text(name, F.col("_keys.old")[slot]) for slot, name in enumerate(columns)}
+
+
+def decrypt_columns(df: DataFrame, columns: Sequence[str], password: str) -> DataFrame:
+    """Replace sealed values by their text; a damaged value or a wrong password gives null."""
+    return _with_keys(df, columns, password).withColumns(_opened(columns)).drop("_keys")
 
 
-def all_present(columns: Sequence[str]) -> Column:
+def all_present(columns: Collection[ColumnLike]) -> Column:
     """Whether none of the columns is null."""
     return F.size(F.array_compact(F.array(*columns))) == len(columns)
 
@@ -96,9 +119,14 @@ def change_password(
 
     A row changes only if all its columns open, so that no row ends up under two passwords.
     """
-    kept = df.withColumn("_before", F.struct(*columns))
-    opened = decrypt_columns(kept, columns, old_password).withColumn(
-        "changed", all_present(columns)
+    texts = _opened(columns)
+    outcome = {
+        name: F.when(F.col("changed"), _sealed(text, "_keys.fresh")).otherwise(F.col(name))
+        for name, text in texts.items()
+    }
+    return (
+        _with_keys(df, columns, old_password, new_password)
+        .withColumn("changed", all_present(texts.values()))
+        .withColumns(outcome)
+        .drop("_keys")
     )
-    outcome = {name: F.expr(f"if(changed, `{name}`, _before.`{name}`)") for name in columns}
-    return encrypt_columns(opened, columns, new_password).withColumns(outcome).drop("_before")
