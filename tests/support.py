@@ -169,3 +169,9 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def document_text(state, name) -> str:
+    """A document of a state folder, put together from its ranges of lines."""
+    ranges = sorted(Path(*state.locations(name)).glob("part-*"))
+    return b"".join(part.read_bytes() for part in ranges).decode().removesuffix("\n")

@@ -3,9 +3,10 @@
 import hashlib
 
 import pytest
+from pyspark.errors import PythonException
 
-from tests.support import LONG_AGO, assert_rows, frame, note, write_tables
-from vaultloom.queries import archive, exchange
+from tests.support import LONG_AGO, assert_rows, frame, note, tuples, write_tables
+from vaultloom.queries import archive, exchange, notes
 from vaultloom.schemas import DIRS, NOTE_FILES, REJECTED_EXPORTS
 from vaultloom.sources import markdown_tree
 from vaultloom.sources.state import State
@@ -100,3 +101,35 @@ def test_an_export_of_published_files_includes_the_generated_index(spark, tmp_pa
 def test_a_root_that_is_not_mounted_is_refused():
     with pytest.raises(ValueError, match="mounted"):
         markdown_tree.mounted_path("hdfs://cluster.example.com/vault")
+
+
+def test_a_root_that_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    # Each process sees its own working directory under this path, as machines see their own disks.
+    monkeypatch.chdir(tmp_path)
+    root = "/proc/self/cwd/private"
+    with pytest.raises(PythonException, match="share"):
+        export(spark, [note("A")], root)
+    with pytest.raises(PythonException, match="share"):
+        exchange.scan_notes(spark, root)
+    assert not list((tmp_path / "private").iterdir())
+
+
+def test_empty_folders_survive_an_export_and_an_import(spark, tmp_path):
+    folders = [dict(path=path) for path in ("/vault", "/vault/+ inbox", "/vault/a", "/vault/a/b")]
+    data = write_tables(tmp_path / "data", dirs=[*folders, dict(path="/vault/../../out")])
+    root, state_dir = str(tmp_path / "root"), str(tmp_path / "state")
+    exchange.export_markdown(spark, data, root)
+    exchange.scan_notes(spark, root, state_dir=state_dir)
+    imported = notes.folder_catalog(spark, root, state_dir=state_dir)
+    assert_rows(imported, tuples(notes.folder_catalog(spark, data)))
+    assert imported.count() == 4 and not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_a_file_of_lines_is_streamed_in_order(spark, tmp_path, count):
+    lines = spark.range(count, numPartitions=4).selectExpr("-id AS position", "'é' || id AS line")
+    expected = "\n".join(f"é{number}" for number in reversed(range(count))).encode()
+    for _ in range(2):
+        manifest = markdown_tree.write_lines(lines, "/vault/List.md", LONG_AGO, str(tmp_path))
+        assert_rows(manifest.select("sha256"), [(hashlib.sha256(expected).hexdigest(),)])
+    assert (tmp_path / "vault/List.md").read_bytes() == expected

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, by_key, executed_plan, settings, tuples
 from vaultloom.operators import keyed
+from vaultloom.operators.links import link_degrees, orphan_notes
 from vaultloom.operators.ordering import number_rows
+from vaultloom.operators.renaming import task_children
+from vaultloom.operators.tasks import flag_title_collisions
 from vaultloom.queries import (
     activity,
     activity_sql,
     archive,
     links,
     notes,
+    notes_of,
     reconcile,
     reconcile_sql,
     start,
@@ -70,6 +74,8 @@ SALTED_QUERIES = {
     tasks.task_snapshot: tasks_sql.TASK_SNAPSHOT,
     activity.feed_audit: activity_sql.FEED_AUDIT,
     reconcile.tasks_without_notes: reconcile_sql.TASKS_WITHOUT_NOTES,
+    tasks.flag_title_collisions: tasks_sql.FLAGGED_TASKS,
+    reconcile.task_children: reconcile_sql.TASK_CHILDREN,
 }
 
 
@@ -106,19 +112,30 @@ def test_mining_needs_neither_a_shuffle_nor_python(spark, small_data, query):
     assert not re.search("Exchange|Python", executed_plan(query(spark, small_data)))
 
 
-@pytest.mark.parametrize("query", [archive.archive_candidates, links.link_degrees])
-def test_links_are_extracted_once_per_scan(spark, small_data, query):
-    plan = re.sub("FileScan.*", "FileScan", executed_plan(query(spark, small_data)))
+@pytest.mark.parametrize("operator", [orphan_notes, link_degrees])
+def test_links_are_extracted_once_per_scan(spark, small_data, operator):
+    mined = notes_of(start(spark, small_data)).select("path", "fname", "links")
+    plan = re.sub("FileScan.*", "FileScan", executed_plan(operator(mined)))
     assert plan.count("regexp_extract_all(coalesce(text") == plan.count("FileScan")
 
 
 @pytest.mark.parametrize("query", [archive.archive_candidates, links.link_degrees])
-def test_the_texts_of_a_large_vault_are_not_read_twice(spark, small_data, query, monkeypatch):
-    expected = tuples(query(spark, small_data))
-    monkeypatch.setattr("vaultloom.sources.scratch.SMALL_SCAN_BYTES", 0)
-    as_if_large = query(spark, small_data)
-    assert "text#" not in executed_plan(as_if_large)
-    assert_rows(as_if_large, expected)
+def test_the_texts_of_a_vault_are_not_read_twice(spark, small_data, query):
+    assert "text#" not in executed_plan(query(spark, small_data))
+
+
+@pytest.mark.parametrize("operator", [flag_title_collisions, task_children])
+def test_the_rows_of_a_recurring_task_are_spread(spark, skewed, operator):
+    rows = skewed.selectExpr(
+        "string(id) AS uid",
+        "string(if(key = 0, 0, id)) AS id",
+        "if(id % 10 = 1, string(id - 1), NULL) AS parent_id",
+        "string(key) AS content",
+        "TIMESTAMP_NTZ '2024-01-01' AS created_at",
+    )
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_partition(operator(rows)) > ROWS / 4
+        assert largest_partition(operator(rows, ["0"])) < ROWS / 10
 
 
 def test_an_audit_of_names_reads_no_text(spark, small_data):

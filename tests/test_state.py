@@ -1,10 +1,12 @@
 """The state folder and the shared folder for intermediate results."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows, frame, settings, write_tables
+from tests.support import assert_rows, document_text, frame, settings, write_tables
 from vaultloom.schemas import DIRS, HISTORY, NOTE_FILES
 from vaultloom.sources.scratch import materialize, materialized
 from vaultloom.sources.state import ConcurrentPublish, State
@@ -51,7 +53,7 @@ def test_a_write_whose_tasks_die_halfway_holds_each_row_once(spark, tmp_path):
 
 
 def test_appends_keep_the_input_rows_and_are_merged_when_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("vaultloom.sources.state.MAX_PARTS", 3)
+    monkeypatch.setattr("vaultloom.sources.state.MERGED_AT_ONCE", 3)
     inputs = Inputs(spark, write_tables(tmp_path / "data", dirs=[dict(path="a")]))
     state = State(spark, str(tmp_path / "state"), inputs)
     for path in "bcde":
@@ -59,6 +61,23 @@ def test_appends_keep_the_input_rows_and_are_merged_when_they_pile_up(spark, tmp
     assert len(state.locations(DIRS.name)) == 2
     assert_rows(state.read(DIRS), zip("abcde"))
 
+    merged_before = state.locations(DIRS.name)
+    for path in "fgh":
+        state.append(DIRS, dirs(spark, path))
+    assert state.locations(DIRS.name)[:-1] == merged_before
+    assert_rows(state.read(DIRS), zip("abcdefgh"))
+
+
+def test_a_key_can_be_removed_and_come_back_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaultloom.sources.state.MERGED_AT_ONCE", 2)
+    table, state = replace(DIRS, key="path"), State(spark, str(tmp_path))
+    for added, removed in [("abc", ""), ("d", "a"), ("ab", "bd"), ("", "c")]:
+        state.append(table, dirs(spark, *added), removed=dirs(spark, *removed))
+        state.publish()
+        state = state.reopened()
+    assert_rows(state.read(table), zip("ab"))
+    assert_rows(state.replace(table, dirs(spark, "c")), zip("c"))
+
 
 def test_the_second_of_two_writers_cannot_publish(spark, tmp_path):
     first, second = State(spark, str(tmp_path)), State(spark, str(tmp_path))
@@ -74,8 +93,7 @@ def test_a_document_is_its_lines_in_order(spark, tmp_path, lines):
     state = State(spark, str(tmp_path))
     numbered = spark.range(lines, numPartitions=12).selectExpr("'é' || id")
     state.replace_document("list", "A list.md", numbered)
-    with open(state.locations("list")[0], encoding="utf-8") as document:
-        assert document.read() == "\n".join(f"é{number}" for number in range(lines))
+    assert document_text(state, "list") == "\n".join(f"é{number}" for number in range(lines))
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):

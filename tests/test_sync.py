@@ -11,6 +11,7 @@ from tests.support import (
     RECENT,
     assert_rows,
     by_key,
+    document_text,
     event,
     frame,
     logged,
@@ -114,10 +115,11 @@ def test_history_quarantine_log_and_tombstones(published):
 
 
 def test_the_incremental_scan_equals_a_fresh_scan_of_the_published_vault(spark, published):
-    index = Path(*published.locations(schemas.INDEX_NOTE))
-    assert (index.name, index.read_text()) == ("Archived Notes.md", "1. [[Cold]]\n2. [[New title]]")
+    index = document_text(published, schemas.INDEX_NOTE)
+    assert Path(*published.locations(schemas.INDEX_NOTE)).name == "Archived Notes.md"
+    assert index == "1. [[Cold]]\n2. [[New title]]"
 
-    index_file = frame(spark, schemas.NOTE_FILES, [note("Archived Notes", index.read_text(), NOW)])
+    index_file = frame(spark, schemas.NOTE_FILES, [note("Archived Notes", index, NOW)])
     notes = corpus.mine_notes(published.read(schemas.NOTE_FILES).unionByName(index_file))
     assert_rows(published.read(schemas.NOTES), tuples(corpus.notes_snapshot(notes)))
     assert_rows(published.read(schemas.OUTLINKS), tuples(corpus.extract_links(notes)))
@@ -179,6 +181,6 @@ def test_a_sync_of_nothing_writes_every_table_with_its_schema(spark, tmp_path):
     state = sync.sync(Run.open(spark, write_tables(tmp_path), NOW, carry_over=False))
     for table in STATE_TABLES:
         assert spark.read.parquet(*state.locations(table.name)).schema == table.schema
-    assert Path(*state.locations(schemas.INDEX_NOTE)).read_text() == ""
+    assert document_text(state, schemas.INDEX_NOTE) == ""
     assert_rows(state.read(schemas.OUTLINKS), [("/vault/Archived Notes.md", 0, None)])
     assert set(by_key(sync.summary(state)).values()) == {0}

@@ -28,10 +28,11 @@ def align_schema(df: DataFrame, schema: StructType) -> DataFrame:
     present = dict(df.dtypes)
     columns = []
     for field in schema:
+        quoted = f"`{field.name.replace('`', '``')}`"
         if present.get(field.name) == field.dataType.simpleString():
-            columns.append(field.name)
+            columns.append(quoted)
         else:
-            value = F.col(field.name) if field.name in present else F.lit(None)
+            value = F.col(quoted) if field.name in present else F.lit(None)
             columns.append(value.cast(field.dataType).alias(field.name))
     return df.select(columns)
 

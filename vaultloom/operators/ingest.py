@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultloom.functions.times import add_minutes, iso_text, parse_time, time_literal
 from vaultloom.operators.frames import align_schema, flatten_struct, stamp_time, with_column_once
 from vaultloom.operators.keyed import hot_keys, join_salted, keep_first_per_key
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import HISTORY
+from vaultloom.schemas import HISTORY, TASK_DETAILS
 
 
 def flatten_due(tasks: DataFrame) -> DataFrame:
@@ -38,6 +40,16 @@ def flat_tasks(tasks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return normalize_timestamps(flatten_due(tasks), rules)
 
 
+def extra_fields(*schemas: StructType) -> StructType:
+    """The fields that are neither declared for a task nor named like a column of the history."""
+    taken, extra = {*TASK_DETAILS.schema.names, *HISTORY.schema.names}, StructType()
+    for field in chain(*schemas):
+        if field.name.lower() not in taken:
+            taken.add(field.name.lower())
+            extra.add(field.name, field.dataType)
+    return extra
+
+
 def first_loads(history: DataFrame) -> DataFrame:
     """The history with each event once, as the run that first stored it saw it."""
     return keep_first_per_key(history, ["uid"], ["load_timestamp"])
@@ -120,12 +132,16 @@ def enrich_completions(
     rules: Rules = DEFAULT_RULES,
     hot: Sequence[str] = (),
 ) -> DataFrame:
-    """History rows for events: each with its task's record. Events without one give no row."""
+    """History rows for events: each with its task's record. Events without one give no row.
+
+    Fields of the record beyond the declared ones follow the history's columns.
+    """
     by_task = events.withColumnRenamed("task_id", "id")
     rows = join_salted(
         by_task, flat_tasks(details, rules), "id", "inner", hot=hot, spread_by=["uid"]
     )
-    return align_schema(stamp_time(rows, "load_timestamp", as_of), HISTORY.schema)
+    history = HISTORY.widened(extra_fields(details.schema))
+    return align_schema(stamp_time(rows, "load_timestamp", as_of), history.schema)
 
 
 def mark_known_tasks(events: DataFrame, details: DataFrame, hot: Sequence[str] = ()) -> DataFrame:

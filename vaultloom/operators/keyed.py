@@ -48,20 +48,38 @@ def hot_keys(scan: DataFrame, key: ColumnLike) -> list:
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: str, how: str, *, hot: Sequence, spread_by: list[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    *,
+    hot: Sequence,
+    spread_by: list[str],
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the rows of known ``hot`` keys by a salt.
 
     Adaptive execution goes by bytes, and the near-identical rows of a recurring task compress so
     well that millions of them do not look skewed. Only the lookup rows of hot keys are repeated.
-    The result is the same whatever ``hot`` holds.
+    ``hot`` holds values of the first key column, and the result is the same whatever they are.
     """
     if not hot:
         return join_skewed(rows, lookup, on, how)
-    salts = F.when(F.col(on).isin(*hot), _JOIN_SALTS).otherwise(1)
+    keys = [on] if isinstance(on, str) else list(on)
+    salts = F.when(F.col(keys[0]).isin(*hot), _JOIN_SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts) + 1)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
-    return join_skewed(salted, repeated, [on, "_salt"], how).drop("_salt")
+    return join_skewed(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in a batch that has been written down.
+
+    An anti join against a whole table would shuffle it. This narrows it first: the batch's range
+    of keys reaches the scan, and Spark broadcasts the keys if their files are small.
+    """
+    keys = batch.select(key)
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
 
 
 def keep_first_per_key(

@@ -24,13 +24,14 @@ def linked_names(notes: DataFrame) -> DataFrame:
     return unnest(notes, "links", "fname").distinct()
 
 
-def out_degree(notes: DataFrame) -> DataFrame:
-    """Each note's number of distinct targets. Dangling links and links to itself count."""
-    return notes.select(
-        F.col("path").alias("file"),
-        "fname",
-        F.size(F.array_distinct("links")).cast("long").alias("outlink_cnt"),
-    )
+def out_degree(notes: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """Each note's number of distinct targets. Dangling links and links to itself count.
+
+    ``split`` holds further notes, each as several rows that have no target in common.
+    """
+    note, targets = (F.col("path").alias("file"), "fname"), F.size(F.array_distinct("links"))
+    degrees = notes.select(*note, targets.cast("long").alias("outlink_cnt"))
+    return degrees if split is None else degrees.union(split.groupBy(*note).agg(F.sum(targets)))
 
 
 def in_degree(notes: DataFrame) -> DataFrame:
@@ -42,10 +43,11 @@ def in_degree(notes: DataFrame) -> DataFrame:
     )
 
 
-def link_degrees(notes: DataFrame) -> DataFrame:
-    """Both degrees of every note."""
+def link_degrees(notes: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """Both degrees of every note, those in ``split`` included; see :func:`out_degree`."""
+    linking = notes if split is None else notes.union(split.select(notes.columns))
     return (
-        join_skewed(out_degree(notes), in_degree(notes), "fname", "left")
+        join_skewed(out_degree(notes, split), in_degree(linking), "fname", "left")
         .fillna({"inlink_cnt": 0})
         .select("file", "fname", "outlink_cnt", "inlink_cnt")
     )

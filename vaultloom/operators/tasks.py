@@ -38,8 +38,9 @@ def unify_tasks(
     active: DataFrame, history: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The history plus one row per open task, which has no ``uid`` and no ``completed_at``."""
-    open_rows = stamp_time(flat_tasks(active, rules).distinct(), "load_timestamp", as_of)
-    return history.unionByName(align_schema(open_rows, ALL_TASKS.schema))
+    listed = flat_tasks(active, rules)
+    once = listed.dropDuplicates(sorted({*listed.columns} & {*ALL_TASKS.schema.names}))
+    return history.union(align_schema(stamp_time(once, "load_timestamp", as_of), history.schema))
 
 
 def condensed_tasks(
@@ -101,15 +102,16 @@ def title_collisions(tasks: DataFrame) -> DataFrame:
     )
 
 
-def flag_title_collisions(tasks: DataFrame) -> DataFrame:
-    """All task rows, with ``flagged`` true for the namesakes."""
+def flag_title_collisions(tasks: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+    """All task rows, with ``flagged`` true for the namesakes. Rows of ``hot`` tasks are spread."""
     contested = title_collisions(tasks).select("title")
     namesakes = join_skewed(
         _title_holders(tasks).where("contender"), contested, "title", "left_semi"
     ).select("title", "id", "contender")
-    return join_skewed(_with_title(tasks), namesakes, ["title", "id"], "left").select(
-        *tasks.columns, F.isnotnull("contender").alias("flagged")
+    marked = join_salted(
+        _with_title(tasks), namesakes, ["id", "title"], "left", hot=hot, spread_by=["uid"]
     )
+    return marked.select(*tasks.columns, F.isnotnull("contender").alias("flagged"))
 
 
 def title_winners(tasks: DataFrame) -> DataFrame:
@@ -130,8 +132,10 @@ def resolve_title_collisions(
 ) -> DataFrame:
     """Of all rows with a contested title, subtasks and recurrences included, keep the winner."""
     winners = title_winners(tasks) if winners is None else winners
+    titled = tasks.withColumn("_title", F.lower("content"))
+    kept = winners.toDF("_title", "_kept_id")
     return (
-        join_salted(_with_title(tasks), winners, "title", "left", hot=hot, spread_by=["id", "uid"])
-        .where("kept_id IS NULL OR kept_id = id")
-        .select(tasks.columns)
+        join_salted(titled, kept, "_title", "left", hot=hot, spread_by=["id", "uid"])
+        .where("_kept_id IS NULL OR _kept_id = id")
+        .drop(*kept.columns)
     )

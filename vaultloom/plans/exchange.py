@@ -1,20 +1,22 @@
 """Jobs that bring data in or hand it out: Markdown trees and sealed tables."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultloom import schemas
-from vaultloom.functions.times import time_literal
 from vaultloom.operators import sealing
 from vaultloom.operators.corpus import only_notes
+from vaultloom.plans.index import Index, with_index
 from vaultloom.plans.running import Run, job
 from vaultloom.sources import markdown_tree
 
 SEALED_TASK_COLUMNS = ("content", "url")
 SEALED_SETTING_COLUMNS = ("api", "vault")
 
+_DIRS_IF_ANY = replace(schemas.DIRS, required=False)
+
 
 @job
 def import_vault(run: Run, root: str) -> None:
@@ -30,17 +32,17 @@ def import_vault(run: Run, root: str) -> None:
 
 
 def export_vault(run: Run, root: str) -> DataFrame:
-    """Write the notes, with the index if a sync has generated one, and return the manifest.
+    """Write the folders and notes, a generated index included, and return the notes' manifest.
 
-    Notes whose path is refused, such as one made from a very long title, are quarantined.
+    Paths that are refused, such as one made from a very long title, are quarantined.
     """
-    notes = only_notes(run.read(schemas.NOTE_FILES)).select("path", "text", "mtime")
-    for document in run.state.locations(schemas.INDEX_NOTE):
-        index = run.spark.read.text(document, wholetext=True)
-        notes = notes.union(
-            index.select(F.lit(run.rules.index_path), F.first("value"), time_literal(run.as_of))
-        )
-    manifest = markdown_tree.write_tree(notes, root, run.rules)
+
+    def write_index(index: Index) -> DataFrame:
+        return markdown_tree.write_lines(index.lines, index.path, index.written_at, root, run.rules)
+
+    folders = markdown_tree.write_directories(run.read(_DIRS_IF_ANY), root)
+    notes = markdown_tree.write_tree(only_notes(run.read(schemas.NOTE_FILES)), root, run.rules)
+    manifest = with_index(run, notes.union(folders), write_index)
     refused = manifest.where("refusal IS NOT NULL")
     if count := refused.count():
         logging.getLogger(__name__).warning("%d notes were refused; see rejected_exports", count)

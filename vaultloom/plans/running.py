@@ -1,5 +1,6 @@
 """What all jobs share: their context, their all-or-nothing publishing, and concurrent writes."""
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,11 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.operators import ingest
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import COMPLETIONS, DIRS, HISTORY, INDEX_NOTE, NOTE_FILES, Table
+from vaultloom.schemas import (
+    ACTIVE_TASKS,
+    COMPLETIONS,
+    DIRS,
+    HISTORY,
+    INDEX_NOTE,
+    NOTE_FILES,
+    TASK_DETAILS,
+    Table,
+)
 from vaultloom.sources.scratch import fresh_folder
 from vaultloom.sources.state import State
 from vaultloom.sources.tables import Inputs
 
+_DELIVERED = (COMPLETIONS, TASK_DETAILS, ACTIVE_TASKS, NOTE_FILES, DIRS)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -25,6 +37,7 @@ class Run:
     state: State
     as_of: datetime
     rules: Rules = DEFAULT_RULES
+    fresh_files: bool = False
 
     @classmethod
     def open(
@@ -46,7 +59,7 @@ class Run:
         state = State(spark, state_dir or fresh_folder(spark), inputs)
         if fresh_files:
             state.forget(NOTE_FILES.name, DIRS.name, INDEX_NOTE)
-        return cls(inputs, state, as_of, rules)
+        return cls(inputs, state, as_of, rules, fresh_files)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,6 +71,12 @@ class Run:
         """The few tasks that hold a large share of feed and history, looked up once per run."""
         return ingest.hot_tasks(self.read(COMPLETIONS), self.read(HISTORY))
 
+    def identity(self) -> str:
+        """A digest of the run's time and settings, and of what its input folder holds now."""
+        stamps = [self.inputs.stamp(table) for table in _DELIVERED]
+        folder = self.inputs.folder, self.inputs.carry_over, self.fresh_files
+        return hashlib.sha256(repr((self.as_of, self.rules, folder, stamps)).encode()).hexdigest()
+
     def read(self, table: Table) -> DataFrame:
         """A table as the state has it, or else as the input folder has it."""
         return self.state.read(table)
@@ -82,19 +101,21 @@ def job(stage: Callable[..., None]) -> Callable[..., State]:
     return stage_and_publish
 
 
-def job_once_per_run_time(stage: Callable[..., None]) -> Callable[..., State]:
+def job_once_per_run(stage: Callable[[Run], None]) -> Callable[[Run], State]:
     """Like :func:`job`, for work that would do more if it were applied to its own result.
 
-    The run time is published with the tables. Started again after a stop, the job redoes the work
-    if nothing was published and otherwise finds it done, so either way the state is the same.
+    The run's identity is published with the tables. Started again after a stop, the job redoes the
+    work if nothing was published and otherwise finds it done, so either way the state is the same.
+    Another run time, other settings or changed input files make another run.
     """
 
     @wraps(stage)
-    def unless_done(run: Run, *args, **kwargs) -> State:
-        if run.state.marks.get(stage.__name__) == run.as_of.isoformat():
+    def unless_done(run: Run) -> State:
+        identity = run.identity()
+        if run.state.marks.get(stage.__name__) == identity:
             return run.state.reopened()
-        stage(run, *args, **kwargs)
-        run.state.marks[stage.__name__] = run.as_of.isoformat()
+        stage(run)
+        run.state.marks[stage.__name__] = identity
         run.state.publish()
         return run.state
 

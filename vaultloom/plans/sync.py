@@ -2,21 +2,27 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom import schemas
+from vaultloom.functions.times import last_touched, time_literal
 from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.creation import created_files
 from vaultloom.operators.frames import union_all
+from vaultloom.operators.keyed import among, join_skewed
 from vaultloom.plans import vault as steps
-from vaultloom.plans.running import Run, job, job_once_per_run_time
+from vaultloom.plans.index import Index, with_index
+from vaultloom.plans.running import Run, job, job_once_per_run
 from vaultloom.plans.tasks import ingest_and_settle, preview_condensed_tasks, stage_all_tasks
-from vaultloom.sources.scratch import fresh_folder, materialize, materialize_if_large
+from vaultloom.sources.scratch import fresh_folder, materialize
 from vaultloom.sources.state import State
 
+_LINKS_FOLLOW = "links_follow_rename_plan"
+
 
 def _stage(run: Run, vault: steps.Vault, *stages: Callable[[Run, steps.Vault], None]) -> None:
     run.together(*(partial(stage, run, vault) for stage in stages))
@@ -35,7 +41,7 @@ def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
     steps.add_index_to_scan(run)
 
 
-@job_once_per_run_time
+@job_once_per_run
 def sync(run: Run) -> None:
     """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
     settled, found = run.together(lambda: ingest_and_settle(run), lambda: _first_scan(run))
@@ -47,28 +53,49 @@ def sync(run: Run) -> None:
 @job
 def snapshot_corpus(run: Run) -> None:
     """Scan the vault and add tombstones for the task ids that have left it."""
-    vault = steps.open_vault(run, keep=materialize)
-    steps.stage_scan(run, vault)
-    if vault.indexed is not None:
-        steps.add_index_to_scan(run)
+    steps.stage_scan(run, steps.open_vault(run, keep=materialize))
+    steps.add_index_to_scan(run)
+
+
+def _mine_changed(run: Run, changed: DataFrame) -> DataFrame:
+    """Mine some notes. Their oldest file time and their range of paths reach the scan."""
+    files = run.read(schemas.NOTE_FILES)
+    (oldest,) = files.join(changed, "path", "left_semi").agg(F.min(last_touched())).first()
+    since = time_literal(oldest or datetime.max)
+    recent = files.where((F.col("ctime") >= since) | (F.col("mtime") >= since))
+    return materialize(corpus.mine_notes(among(recent, changed, "path")))
 
 
 @job
 def rescan_changed_notes(run: Run) -> None:
-    """Update the stored scan, mining only the notes whose path or file times are new."""
-    files, scan = run.read(schemas.NOTE_FILES), run.read(schemas.NOTES)
+    """Update the stored scan, mining only the notes whose path or file times are new.
+
+    If the state has an edge table, that is updated too.
+    """
+    scan = run.read(schemas.NOTES)
+    files = with_index(run, run.read(schemas.NOTE_FILES).drop("text"), Index.note)
     changed = run.state.replace(schemas.CHANGED_NOTES, corpus.changed_paths(files, scan))
-    mined = corpus.notes_snapshot(corpus.mine_notes(files.join(changed, "path", "left_semi")))
-    updated = run.state.replace(
-        schemas.NOTES, corpus.reusable_scan_rows(files, scan).unionByName(mined)
-    )
-    vanished = corpus.detect_deleted(scan, updated)
+
+    def if_changed(rows: DataFrame, path: str) -> DataFrame:
+        return join_skewed(rows, changed.toDF(path), path, "left_semi")
+
+    mined = _mine_changed(run, changed)
+    notes = with_index(run, mined, lambda index: if_changed(index.note(), "path"))
+    rows = corpus.reusable_scan_rows(files, scan).unionByName(corpus.notes_snapshot(notes))
+    vanished = corpus.detect_deleted(scan, run.state.replace(schemas.NOTES, rows))
     run.state.replace(
         schemas.TOMBSTONES, corpus.merge_tombstones(vanished, run.read(schemas.TOMBSTONES))
     )
+    if run.state.locations(schemas.OUTLINKS.name):
+        unchanged = files.join(changed, "path", "left_anti").selectExpr("path AS file")
+        reused = join_skewed(run.read(schemas.OUTLINKS), unchanged, "file", "left_semi")
+        edges = reused.unionByName(corpus.extract_links(mined))
+        run.state.replace(
+            schemas.OUTLINKS, with_index(run, edges, lambda index: if_changed(index.edges, "file"))
+        )
 
 
-@job_once_per_run_time
+@job_once_per_run
 def create_missing_notes(run: Run) -> None:
     """Give a note to each top-level task title that has none."""
     tasks, found = run.together(
@@ -78,34 +105,65 @@ def create_missing_notes(run: Run) -> None:
     run.state.append(schemas.NOTE_FILES, created_files(run.read(schemas.CREATE_PLAN), run.as_of))
 
 
-@job_once_per_run_time
-def rename_stale_notes(run: Run, relink: bool = False) -> None:
-    """Rename notes after their tasks. With ``relink``, links to the old names follow."""
+def _rename_plan_name(run: Run) -> list[str]:
+    return [folder.rpartition("/")[2] for folder in run.state.locations(schemas.RENAME_PLAN.name)]
+
+
+def _stage_renames(run: Run) -> None:
     tasks, found = run.together(
         lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
     )
-    files = steps.rename_notes(run, found, tasks).files
+    steps.rename_notes(run, found, tasks)
     plan = run.read(schemas.RENAME_PLAN)
-    if relink:
-        rewritten = renaming.rewrite_links(files, renaming.renamed_names(files, plan))
-        files = renaming.apply_texts(files, run.state.replace(schemas.RELINKED_NOTES, rewritten))
-    run.state.replace(schemas.NOTE_FILES, renaming.apply_renames(files, plan))
+    leaving = moves.accepted(plan).select("path")
+    renamed = run.read(schemas.NOTE_FILES).join(leaving, "path", "left_semi")
+    run.state.append(schemas.NOTE_FILES, renaming.apply_renames(renamed, plan), removed=leaving)
+
+
+@job_once_per_run
+def rename_stale_notes(run: Run) -> None:
+    """Rename notes after their tasks. Only the renamed ones are written again."""
+    _stage_renames(run)
+
 
+@job_once_per_run
+def repair_renamed_links(run: Run) -> None:
+    """Point links at the names that the last published renames gave their notes.
 
-@job_once_per_run_time
+    If no renames are waiting for that, the stale notes are renamed first.
+    """
+    waiting = run.state.marks.get(_LINKS_FOLLOW) != _rename_plan_name(run)
+    if not waiting or moves.accepted(run.read(schemas.RENAME_PLAN)).isEmpty():
+        _stage_renames(run)
+    files, plan = run.read(schemas.NOTE_FILES), run.read(schemas.RENAME_PLAN)
+    new_names = renaming.renamed_names(renaming.undo_renames(files, plan), plan)
+    rewritten = renaming.undo_renames(renaming.rewrite_links(files, new_names), plan)
+    relinked = renaming.apply_renames(run.state.replace(schemas.RELINKED_NOTES, rewritten), plan)
+    run.state.append(schemas.NOTE_FILES, renaming.with_new_texts(files, relinked), removed=relinked)
+    run.state.marks[_LINKS_FOLLOW] = _rename_plan_name(run)
+
+
+@job_once_per_run
 def cycle_archive(run: Run) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize_if_large))
+    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize))
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 
+@job
+def compact_files(run: Run) -> None:
+    """Rewrite both tiers without the copies that moves and edits have left behind."""
+    tiers = schemas.NOTE_FILES, schemas.ARCHIVE_STORE
+    run.together(*(partial(run.state.replace, table, run.read(table)) for table in tiers))
+
+
 def draft_cycle(run: Run, stage: Callable[[Run, steps.Vault], None]) -> State:
     """Publish one result of an archive cycle, such as its log or its index, and move no file.
 
     The result does not match the files as they are, so it goes to a fresh state folder.
     """
     aside = replace(run, state=State(run.spark, fresh_folder(run.spark), run.state))
-    found = steps.open_vault(run, keep=materialize_if_large)
+    found = steps.open_vault(run, keep=materialize)
     return job(stage)(aside, steps.cycle_archive(aside, found))
 
 

@@ -1,26 +1,52 @@
 """Jobs on the task side: the completion history, the table of all tasks, and raw replies."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultloom import schemas
 from vaultloom.operators import ingest, tasks
+from vaultloom.operators.keyed import among
 from vaultloom.plans.running import Run, job
 from vaultloom.sources import responses
 from vaultloom.sources.scratch import materialize
 from vaultloom.sources.state import State
 
 _HISTORY_IS_COMPACT = "history_is_compact"
+_TASK_FIELDS = "extra_task_fields"
+_HOT_TASKS = "hot_tasks"
+_REMEMBERED_HOT_TASKS = 100
 
 
-def compacted_history(state: State) -> DataFrame:
+def with_task_fields(state: State, table: schemas.Table) -> schemas.Table:
+    """A table of tasks with the undeclared fields that jobs have found in the task records."""
+    fields = state.marks.get(_TASK_FIELDS)
+    return table.widened(StructType.fromJson(fields)) if fields else table
+
+
+def _note_task_fields(run: Run) -> None:
+    """Remember the undeclared fields that the input's tasks have, so that jobs pass them on."""
+    known = with_task_fields(run.state, schemas.HISTORY).schema
+    sources = [schemas.TASK_DETAILS, schemas.ACTIVE_TASKS]
+    if not run.state.locations(schemas.HISTORY.name):
+        sources.append(schemas.HISTORY)
+    found = run.together(*(partial(run.inputs.stored_fields, table) for table in sources))
+    run.state.marks[_TASK_FIELDS] = ingest.extra_fields(known, *found).jsonValue()
+
+
+def compacted_history(run: Run) -> DataFrame:
     """The stored history with each event once. Stages a compacted copy if it is not so yet.
 
     From then on, jobs only append the events that it lacks and never rewrite it.
     """
+    state = run.state
+    _note_task_fields(run)
     if not state.marks.get(_HISTORY_IS_COMPACT):
-        state.replace(schemas.HISTORY, ingest.first_loads(state.read(schemas.HISTORY)))
+        history = with_task_fields(state, schemas.HISTORY)
+        state.replace(history, ingest.first_loads(state.read(history)))
         state.marks[_HISTORY_IS_COMPACT] = True
     return state.read(schemas.HISTORY)
 
@@ -35,26 +61,59 @@ def _new_events(run: Run, stored: DataFrame) -> DataFrame:
     return ingest.completions_since(run.read(schemas.COMPLETIONS), stored, run.rules)
 
 
-def _history_rows(run: Run, events: DataFrame) -> DataFrame:
-    details = run.read(schemas.TASK_DETAILS)
-    return ingest.enrich_completions(events, details, run.as_of, run.rules, run.hot_tasks)
+def _condensed_rows(run: Run, stored: DataFrame, events: DataFrame) -> DataFrame:
+    active, details = run.read(schemas.ACTIVE_TASKS), run.read(schemas.TASK_DETAILS)
+    return tasks.condensed_tasks(active, stored, events, details, run.rules)
 
 
-def _task_rows(run: Run, history: DataFrame) -> DataFrame:
-    return tasks.unify_tasks(run.read(schemas.ACTIVE_TASKS), history, run.as_of, run.rules)
+def stage_events(run: Run, events: DataFrame, hot: list[str]) -> DataFrame:
+    """Stage the history with those of some new events that have a task record, and return it."""
+    details = run.read(with_task_fields(run.state, schemas.TASK_DETAILS))
+    rows = ingest.enrich_completions(events, details, run.as_of, run.rules, hot)
+    return run.state.append(with_task_fields(run.state, schemas.HISTORY), rows)
 
 
-def _condensed_rows(run: Run, stored: DataFrame, events: DataFrame) -> DataFrame:
-    active, details = run.read(schemas.ACTIVE_TASKS), run.read(schemas.TASK_DETAILS)
-    return tasks.condensed_tasks(active, stored, events, details, run.rules)
+def stage_quarantine(run: Run, rejected: DataFrame, events: DataFrame) -> None:
+    """Add rejected events to the quarantine, and release the new ones that have a record now."""
+    waiting = run.read(schemas.REJECTED_COMPLETIONS).join(events, "uid", "left_semi")
+    known = ingest.mark_known_tasks(waiting, run.read(schemas.TASK_DETAILS)).where("has_record")
+    run.state.append(schemas.REJECTED_COMPLETIONS, rejected, removed=known)
+
+
+def _unchecked_deliveries(run: Run) -> DataFrame:
+    """The rows of the feed's files that no earlier ingest has looked at. Stages them as seen."""
+    seen, there = run.read(schemas.CHECKED_FEED_FILES), run.inputs.list_files(schemas.COMPLETIONS)
+    listed = run.state.replace(schemas.CHECKED_FEED_FILES, there)
+    arrived = listed.join(seen, seen.columns, "left_anti").toArrow()["path"].to_pylist()
+    return run.inputs.read_files(schemas.COMPLETIONS, arrived)
+
+
+def _check_arrivals(run: Run, history: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The new unusable events in newly arrived files, and the hot tasks of all files so far."""
+    deliveries = _unchecked_deliveries(run)
+    hot = dict.fromkeys([*ingest.hot_tasks(deliveries), *run.state.marks.get(_HOT_TASKS, [])])
+    hot = run.state.marks[_HOT_TASKS] = list(hot)[:_REMEMBERED_HOT_TASKS]
+    details = run.read(schemas.TASK_DETAILS)
+    rejected = materialize(ingest.rejected_completions(deliveries, details, hot))
+    settled = history.select("uid").union(run.read(schemas.REJECTED_COMPLETIONS).select("uid"))
+    return ingest.unseen_events(rejected, among(settled, rejected, "uid")), hot
+
+
+def _events_to_add(run: Run) -> DataFrame:
+    """The events from the cursor on that the history lacks, written down."""
+    history = compacted_history(run)
+    cursor, _ = ingest.completion_cursor(history, run.rules).first()
+    recent = materialize(ingest.events_since(run.read(schemas.COMPLETIONS), cursor, run.rules))
+    return materialize(ingest.unseen_events(recent, among(history, recent, "uid")))
 
 
-def _stage_quarantine(run: Run, history: DataFrame) -> None:
-    """Set aside the events that cannot be ingested. Each stays there until the history has it."""
-    feed, details = run.read(schemas.COMPLETIONS), run.read(schemas.TASK_DETAILS)
-    rejected = ingest.rejected_completions(feed, details, run.hot_tasks)
-    pooled = rejected.unionByName(run.read(schemas.REJECTED_COMPLETIONS))
-    run.state.replace(schemas.REJECTED_COMPLETIONS, ingest.unseen_events(pooled, history))
+def _prepare_ingest(run: Run) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Stage a compact history, and return the events to add, those to reject and the hot tasks."""
+    before = run.read(schemas.HISTORY)
+    events, (rejected, hot) = run.together(
+        lambda: _events_to_add(run), lambda: _check_arrivals(run, before)
+    )
+    return events, rejected, hot
 
 
 @dataclass(frozen=True)
@@ -74,11 +133,7 @@ class Settlement:
 
 def ingest_and_settle(run: Run) -> Settlement:
     """Stage the history and the quarantine, and settle shared titles."""
-    before = run.read(schemas.HISTORY)
-    events, _ = run.together(
-        lambda: materialize(_new_events(run, compacted_history(run.state))),
-        lambda: _stage_quarantine(run, before),
-    )
+    events, rejected, hot = _prepare_ingest(run)
     stored = run.read(schemas.HISTORY)
 
     def settle() -> tuple[DataFrame, DataFrame]:
@@ -86,29 +141,36 @@ def ingest_and_settle(run: Run) -> Settlement:
         winners = tasks.title_winners(condensed)
         return tasks.resolve_title_collisions(condensed, winners), winners
 
-    def append() -> list[str]:
-        return tasks.hot_titles(run.state.append(schemas.HISTORY, _history_rows(run, events)))
-
-    (remaining, winners), hot_titles = run.together(settle, append)
+    (remaining, winners), hot_titles, _ = run.together(
+        settle,
+        lambda: tasks.hot_titles(stage_events(run, events, hot)),
+        lambda: stage_quarantine(run, rejected, events),
+    )
     return Settlement(remaining, winners, hot_titles)
 
 
 def stage_all_tasks(run: Run, settled: Settlement) -> None:
     """Stage the table of all tasks from the staged history."""
-    rows = _task_rows(run, run.read(schemas.HISTORY))
+    wide = partial(with_task_fields, run.state)
+    active, history = run.read(wide(schemas.ACTIVE_TASKS)), run.read(wide(schemas.HISTORY))
+    rows = tasks.unify_tasks(active, history, run.as_of, run.rules)
     remaining = tasks.resolve_title_collisions(rows, settled.winners, settled.hot_titles)
-    run.state.replace(schemas.ALL_TASKS, remaining)
+    run.state.replace(wide(schemas.ALL_TASKS), remaining)
 
 
 def preview_history(run: Run) -> DataFrame:
     """The history as an ingest would leave it. Nothing is staged."""
     stored = history_of(run.state)
-    return stored.unionByName(_history_rows(run, _new_events(run, stored)))
+    events, details = _new_events(run, stored), run.read(schemas.TASK_DETAILS)
+    return stored.unionByName(
+        ingest.enrich_completions(events, details, run.as_of, run.rules, run.hot_tasks)
+    )
 
 
 def preview_task_rows(run: Run) -> DataFrame:
     """All completed and open task rows before shared titles are settled. Nothing is staged."""
-    return _task_rows(run, preview_history(run))
+    active = run.read(schemas.ACTIVE_TASKS)
+    return tasks.unify_tasks(active, preview_history(run), run.as_of, run.rules)
 
 
 def preview_tasks(run: Run, *columns: str) -> DataFrame:
@@ -140,13 +202,10 @@ def preview_condensed_tasks(run: Run) -> DataFrame:
 @job
 def ingest_completions(run: Run) -> None:
     """Add new completions to the history and quarantine those that cannot be added."""
-
-    def append() -> None:
-        events = _new_events(run, compacted_history(run.state))
-        run.state.append(schemas.HISTORY, _history_rows(run, events))
-
-    before = run.read(schemas.HISTORY)
-    run.together(append, lambda: _stage_quarantine(run, before))
+    events, rejected, hot = _prepare_ingest(run)
+    run.together(
+        lambda: stage_events(run, events, hot), lambda: stage_quarantine(run, rejected, events)
+    )
 
 
 @job
@@ -158,7 +217,10 @@ def snapshot_tasks(run: Run) -> None:
 @job
 def import_history(run: Run) -> None:
     """Make the input history, as it is, the stored one."""
-    run.state.replace(schemas.HISTORY, run.inputs.read(schemas.HISTORY))
+    run.state.forget(schemas.HISTORY.name)
+    _note_task_fields(run)
+    history = with_task_fields(run.state, schemas.HISTORY)
+    run.state.replace(history, run.inputs.read(history))
     run.state.marks[_HISTORY_IS_COMPACT] = False
 
 
@@ -166,42 +228,35 @@ def import_history(run: Run) -> None:
 def compact_history(run: Run) -> None:
     """Rewrite the history as one folder that holds each event once."""
     run.state.marks[_HISTORY_IS_COMPACT] = False
-    compacted_history(run.state)
+    compacted_history(run)
 
 
-def _stage_with_quarantine(
-    run: Run, table: schemas.Table, rows: DataFrame, quarantine: schemas.Table, entries: DataFrame
+def _stage_entries(
+    run: Run, entries: DataFrame, table: schemas.Table, quarantine: schemas.Table
 ) -> None:
-    run.together(
-        lambda: run.state.replace(table, rows),
-        lambda: run.state.replace(quarantine, responses.rejected(entries)),
+    """Stage the usable and the rejected entries of raw pages, parsing each page once."""
+    usable = F.isnull("reason")
+    rows = entries.select(
+        *table.schema.names,
+        F.when(~usable, F.col("json")).alias("json"),
+        "reason",
+        F.when(usable, "usable").otherwise("rejected").alias("kind"),
     )
+    run.state.replace_split({"usable": table, "rejected": quarantine}, rows, "kind")
 
 
 @job
 def scan_completion_pages(run: Run) -> None:
     """Read the raw completion pages into a table of events."""
-    replies = run.read(schemas.API_RESPONSES)
-    _stage_with_quarantine(
-        run,
-        schemas.FETCHED_COMPLETIONS,
-        responses.scan_completions(replies),
-        schemas.REJECTED_COMPLETION_PAGES,
-        responses.completion_entries(replies),
-    )
+    entries = responses.completion_entries(run.read(schemas.API_RESPONSES))
+    _stage_entries(run, entries, schemas.FETCHED_COMPLETIONS, schemas.REJECTED_COMPLETION_PAGES)
 
 
 @job
 def scan_task_pages(run: Run) -> None:
     """Read the raw task listings into a table of flat tasks."""
-    replies = run.read(schemas.API_RESPONSES)
-    _stage_with_quarantine(
-        run,
-        schemas.FETCHED_TASKS,
-        responses.scan_tasks(replies, run.rules),
-        schemas.REJECTED_TASK_PAGES,
-        responses.task_entries(replies),
-    )
+    entries = ingest.flat_tasks(responses.task_entries(run.read(schemas.API_RESPONSES)), run.rules)
+    _stage_entries(run, entries, schemas.FETCHED_TASKS, schemas.REJECTED_TASK_PAGES)
 
 
 @job
@@ -210,10 +265,8 @@ def upsert_task_records(run: Run) -> None:
     replies = run.read(schemas.API_RESPONSES)
     entries = responses.require(responses.task_entries(replies), "id", "content")
     stored = run.read(schemas.TASK_RECORDS)
-    _stage_with_quarantine(
-        run,
-        schemas.TASK_RECORDS,
-        responses.upsert_task_records(stored, responses.usable(entries)),
-        schemas.REJECTED_TASK_PAGES,
-        entries,
+    merged = responses.upsert_task_records(stored, responses.usable(entries))
+    run.together(
+        lambda: run.state.replace(schemas.TASK_RECORDS, merged),
+        lambda: run.state.replace(schemas.REJECTED_TASK_PAGES, responses.rejected(entries)),
     )

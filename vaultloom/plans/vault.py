@@ -2,7 +2,7 @@
 
 Texts are mined once, when the vault is opened. After that, each step rescans only the files that
 it added or took away, and records moves instead of carrying them out. Texts are read a second time
-when the files are written, and at no point in between.
+when the moved files are written, and at no point in between.
 """
 
 from collections.abc import Callable
@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom import schemas
-from vaultloom.functions.markdown import link_targets
-from vaultloom.functions.times import time_literal
 from vaultloom.operators import corpus, creation, links, moves, renaming, retention
+from vaultloom.plans import index
 from vaultloom.plans.running import Run
 from vaultloom.sources.scratch import materialize
 from vaultloom.sources.tables import empty_table
@@ -26,6 +25,7 @@ class Vault:
 
     Attributes:
         files: The live files with their texts, under the paths they had before ``moves``.
+        created: The files made so far, likewise.
         store: The archived files with their texts, likewise.
         moves: The moves decided so far.
         paths: The path of every live file now.
@@ -36,6 +36,7 @@ class Vault:
     """
 
     files: DataFrame
+    created: DataFrame
     store: DataFrame
     moves: DataFrame
     paths: DataFrame
@@ -69,23 +70,8 @@ def _bury(earlier_scan: DataFrame, notes: DataFrame, tombstones: DataFrame) -> D
     return corpus.merge_tombstones(vanished, tombstones)
 
 
-def _index_file(run: Run) -> DataFrame:
-    """The index as a file without its text, which is too long for one row and kept by line."""
-    now = time_literal(run.as_of)
-    return run.spark.range(1, numPartitions=1).select(
-        F.lit(run.rules.index_path).alias("path"),
-        F.lit("").alias("text"),
-        now.alias("ctime"),
-        now.alias("mtime"),
-    )
-
-
-def indexed_names(run: Run) -> DataFrame | None:
-    """The names that the generated index links to; ``None`` before one was generated."""
-    if not run.state.locations(schemas.INDEX_NOTE):
-        return None
-    lines = run.read(schemas.ARCHIVE_INDEX)
-    return links.linked_names(lines.select(link_targets("line").alias("links")))
+def _index_path(run: Run) -> DataFrame:
+    return run.spark.range(1, numPartitions=1).select(F.lit(run.rules.index_path).alias("path"))
 
 
 def open_vault(run: Run, keep: Callable[[DataFrame], DataFrame] | None = None) -> Vault:
@@ -93,14 +79,15 @@ def open_vault(run: Run, keep: Callable[[DataFrame], DataFrame] | None = None) -
 
     ``keep`` is the way to materialize the mined notes, which pays if several steps read them.
     """
-    files, indexed = run.read(schemas.NOTE_FILES), indexed_names(run)
-    notes = keep(corpus.mine_notes(files)) if keep else corpus.mine_notes(files)
+    files, indexed = run.read(schemas.NOTE_FILES), index.indexed_names(run)
+    notes = run.state.read(schemas.NOTE_FILES, through=corpus.mine_notes)
+    notes = keep(notes) if keep else notes
     paths = files.select("path")
     if indexed is not None:
-        paths = paths.where(F.col("path") != run.rules.index_path)
-        paths = paths.unionByName(_index_file(run).select("path"))
+        paths = paths.where(F.col("path") != run.rules.index_path).union(_index_path(run))
     return Vault(
         files=files,
+        created=empty_table(run.spark, schemas.NOTE_FILES),
         store=run.read(schemas.ARCHIVE_STORE),
         moves=empty_table(run.spark, schemas.MOVES),
         paths=paths,
@@ -119,7 +106,7 @@ def create_notes(run: Run, vault: Vault, tasks: DataFrame) -> Vault:
     plan = run.state.replace(
         schemas.CREATE_PLAN, creation.create_plan(missing, catalog, vault.paths, run.rules)
     )
-    grown = replace(vault, files=creation.apply_creates(vault.files, plan, run.as_of))
+    grown = replace(vault, created=creation.apply_creates(vault.created, plan, run.as_of))
     return grown.with_files(creation.created_files(plan, run.as_of))
 
 
@@ -155,18 +142,30 @@ def cycle_archive(run: Run, vault: Vault) -> Vault:
     candidates, returning = run.together(choose_leaving, choose_returning)
     cycle = moves.archive_moves(candidates, store).unionByName(returning)
     all_moves = run.state.replace(schemas.MOVES, moves.chain_moves(vault.moves, cycle))
-    gone = candidates.selectExpr("file AS path").unionByName(_index_file(run).select("path"))
+    gone = candidates.selectExpr("file AS path").union(_index_path(run))
     rescanned = vault.with_files(moves.restored_files(store, returning, run.as_of))
     return replace(rescanned.without_paths(gone), moves=all_moves, archived=candidates)
 
 
 def stage_tiers(run: Run, vault: Vault) -> None:
-    """Carry out the moves and stage the live files and the archive store, in one pass."""
-    tiers = moves.stack_tiers(vault.files, vault.store)
-    old_index = (F.col("tier") == moves.LIVE) & (F.col("path") == run.rules.index_path)
-    moved = moves.apply_moves(tiers, vault.moves, run.as_of).where(~old_index).drop("action")
-    tables = {moves.LIVE: schemas.NOTE_FILES, moves.ARCHIVE: schemas.ARCHIVE_STORE}
-    run.state.replace_split(tables, moved, "tier")
+    """Stage the live files and the archive store. Only created and moved texts are written."""
+    stored = moves.apply_moves(moves.stack_tiers(vault.files, vault.store), vault.moves, run.as_of)
+    created = vault.created.withColumn("tier", F.lit(moves.LIVE))
+    arriving = stored.where("action != 'kept'").union(
+        moves.apply_moves(created, vault.moves, run.as_of)
+    )
+    is_index = (F.col("tier") == moves.LIVE) & (F.col("path") == run.rules.index_path)
+    old_index = _index_path(run).select(F.lit(moves.LIVE).alias("tier"), "path")
+    leaving = vault.moves.select("tier", "path").union(old_index)
+
+    def stage(tier: str, table: schemas.Table) -> None:
+        own = F.col("tier") == tier
+        run.state.append(table, arriving.where(own & ~is_index), removed=leaving.where(own))
+
+    run.together(
+        lambda: stage(moves.LIVE, schemas.NOTE_FILES),
+        lambda: stage(moves.ARCHIVE, schemas.ARCHIVE_STORE),
+    )
 
 
 def _stored_names(vault: Vault) -> DataFrame:
@@ -181,13 +180,8 @@ def stage_log(run: Run, vault: Vault) -> None:
 
 
 def stage_index(run: Run, vault: Vault) -> None:
-    """Stage the archive index, as a table of lines and as the note itself."""
-    lines = retention.archive_index(_stored_names(vault))
-    in_order = lines.orderBy("position").select("line")
-    run.together(
-        lambda: run.state.replace(schemas.ARCHIVE_INDEX, lines),
-        lambda: run.state.replace_document(schemas.INDEX_NOTE, run.rules.index_path, in_order),
-    )
+    """Stage the index of the names in the archive."""
+    index.stage_index(run, retention.archive_index(_stored_names(vault)))
 
 
 def stage_scan(run: Run, vault: Vault) -> None:
@@ -202,14 +196,9 @@ def stage_scan(run: Run, vault: Vault) -> None:
 
 
 def add_index_to_scan(run: Run) -> None:
-    """Add the generated index, which is not among the files, to the staged scan.
-
-    It is scanned for links, line by line, and counts as having neither task ids nor tags.
-    """
-    index = corpus.mine_notes(_index_file(run))
-    listed = retention.index_links(run.read(schemas.ARCHIVE_INDEX), run.rules)
-    edges = listed.unionByName(corpus.extract_links(index).where(~listed.exists()))
-    run.together(
-        lambda: run.state.append(schemas.OUTLINKS, edges),
-        lambda: run.state.append(schemas.NOTES, corpus.notes_snapshot(index)),
-    )
+    """Add the generated index, if there is one, to the staged scan of the files."""
+    if generated := index.Index.of(run):
+        run.together(
+            lambda: run.state.append(schemas.OUTLINKS, generated.edges),
+            lambda: run.state.append(schemas.NOTES, corpus.notes_snapshot(generated.note())),
+        )

@@ -19,11 +19,12 @@ tests compare the two.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultloom.operators.corpus import mine_notes
+from vaultloom.plans.index import Index, mined_files, with_index
 from vaultloom.plans.running import Run
 from vaultloom.schemas import NOTE_FILES
-from vaultloom.sources.scratch import materialize_if_large
+from vaultloom.sources.scratch import materialize
 
 # A fixed default keeps results repeatable. Scheduled runs pass their own time.
 DEFAULT_RUN_TIME = datetime(2024, 2, 1)
@@ -37,10 +38,19 @@ def start(
 
 
 def notes_of(run: Run) -> DataFrame:
-    """The mined notes of the run's vault."""
-    return mine_notes(run.read(NOTE_FILES))
+    """The mined notes of the run's vault. A generated index has only some of its links."""
+    return with_index(run, mined_files(run), Index.note)
 
 
-def shared_notes_of(run: Run, *arrays: str) -> DataFrame:
-    """The mined notes with the named arrays, for a query that would otherwise read texts twice."""
-    return materialize_if_large(notes_of(run).select("path", "fname", "mtime", *arrays))
+def shared_notes_of(run: Run, *columns: str) -> DataFrame:
+    """The mined notes with the named columns, for a query that would otherwise read texts twice."""
+    return materialize(notes_of(run).select("path", "fname", "mtime", *columns))
+
+
+def files_of(run: Run) -> DataFrame:
+    """The files of the run's vault. A generated index is there without its text."""
+
+    def without_text(index: Index) -> DataFrame:
+        return index.note().withColumn("text", F.lit(""))
+
+    return with_index(run, run.read(NOTE_FILES), without_text)

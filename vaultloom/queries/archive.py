@@ -2,23 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.functions.text import size_in_bytes
 from vaultloom.functions.times import last_touched
 from vaultloom.operators import links, moves, retention
-from vaultloom.operators.corpus import mine_notes
 from vaultloom.operators.ordering import number_rows
 from vaultloom.plans import sync as jobs
+from vaultloom.plans.index import indexed_names
 from vaultloom.plans.running import Run
-from vaultloom.plans.vault import indexed_names, stage_index, stage_log
-from vaultloom.queries import notes_of, start
+from vaultloom.plans.vault import stage_index, stage_log
+from vaultloom.queries import files_of, notes_of, shared_notes_of, start
 from vaultloom.reports import archive
 from vaultloom.schemas import ARCHIVE_INDEX, ARCHIVE_LOG, ARCHIVE_STORE, NOTE_FILES
-from vaultloom.sources.scratch import materialize_if_large
 
 
 def _orphans(run: Run) -> DataFrame:
-    notes = mine_notes(run.read(NOTE_FILES), size_in_bytes("text").alias("size_bytes"))
-    return links.orphan_notes(materialize_if_large(notes.drop("tags")), indexed_names(run))
+    notes = shared_notes_of(run, "ctime", "ids", "links", "size_bytes")
+    return links.orphan_notes(notes, indexed_names(run))
 
 
 def _candidates(run: Run) -> DataFrame:
@@ -69,7 +67,7 @@ def restore_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def archive_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The archive's log checked against its store and the live vault, name by name."""
     run = start(spark, data_dir, **settings)
-    return archive.archive_audit(*map(run.read, (NOTE_FILES, ARCHIVE_LOG, ARCHIVE_STORE)))
+    return archive.archive_audit(files_of(run), run.read(ARCHIVE_LOG), run.read(ARCHIVE_STORE))
 
 
 def retention_forecast(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -4,33 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.graph import cocitation, communities, components, rank, reach
 from vaultloom.operators import links
-from vaultloom.queries import notes_of, shared_notes_of, start
+from vaultloom.operators.corpus import mine_notes
+from vaultloom.plans.index import Index, mined_files, with_index
+from vaultloom.plans.running import Run
+from vaultloom.queries import notes_of, start
 from vaultloom.reports import vault
 from vaultloom.schemas import ACTIVE_TASKS, ARCHIVE_LOG
+from vaultloom.sources.scratch import materialize
+
+
+def _index_links(run: Run) -> DataFrame | None:
+    index = Index.of(run)
+    return index and index.single_links()
 
 
 def link_degrees(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each note's numbers of outgoing and incoming links."""
     run = start(spark, data_dir, **settings)
-    return links.link_degrees(shared_notes_of(run, "links"))
+    files = materialize(mined_files(run).select("path", "fname", "links"))
+    return links.link_degrees(files, _index_links(run))
 
 
 def distinct_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each note with each of its link targets, once."""
     run = start(spark, data_dir, **settings)
-    return links.distinct_links(notes_of(run), "fname")
+    return links.distinct_links(with_index(run, mined_files(run), Index.single_links), "fname")
 
 
 def out_degree(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each note's number of distinct link targets."""
     run = start(spark, data_dir, **settings)
-    return links.out_degree(notes_of(run))
+    return links.out_degree(mined_files(run), _index_links(run))
 
 
 def in_degree(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The number of notes that link to each name."""
     run = start(spark, data_dir, **settings)
-    return links.in_degree(notes_of(run))
+    return links.in_degree(with_index(run, mined_files(run), Index.single_links))
 
 
 def broken_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -42,7 +52,8 @@ def broken_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def approx_top_link_targets(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The targets that take a large share of all links, with estimated counts."""
     run = start(spark, data_dir, **settings)
-    return vault.approx_top_link_targets(notes_of(run))
+    notes = with_index(run, mined_files(run).select("links"), lambda i: mine_notes(i.line_files()))
+    return vault.approx_top_link_targets(notes)
 
 
 def related_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scanning the vault, and reports on its notes, folders and tags."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from vaultloom.functions import times
 from vaultloom.operators import corpus, frames
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.plans import sync as jobs
+from vaultloom.plans.index import mined_files, with_index
 from vaultloom.plans.running import Run
-from vaultloom.queries import notes_of, start
+from vaultloom.queries import files_of, notes_of, start
 from vaultloom.reports import tags, vault
 from vaultloom.schemas import CHANGED_NOTES, DIRS, NOTE_FILES, NOTES, TOMBSTONES
 
@@ -40,7 +43,7 @@ def folder_catalog(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def extract_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Every link of every note, as the edge table of the link graph."""
     run = start(spark, data_dir, **settings)
-    return corpus.extract_links(notes_of(run))
+    return with_index(run, corpus.extract_links(mined_files(run)), lambda index: index.edges)
 
 
 def extract_tags(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -58,7 +61,9 @@ def extract_task_ids(spark: SparkSession, data_dir: str, **settings) -> DataFram
 def notes_with_marker(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes that carry the sync's marker tag anywhere in their text."""
     run = start(spark, data_dir, **settings)
-    return corpus.notes_with_marker(run.read(NOTE_FILES), run.rules.marker)
+    marked = partial(corpus.notes_with_marker, marker=run.rules.marker)
+    files = marked(run.read(NOTE_FILES))
+    return with_index(run, files, lambda index: marked(index.line_files()).distinct())
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -82,13 +87,13 @@ def tag_pairs(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def folder_rollup(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes and bytes in and below every directory, and when they last changed."""
     run = start(spark, data_dir, **settings)
-    return vault.folder_rollup(run.read(DIRS), run.read(NOTE_FILES))
+    return vault.folder_rollup(run.read(DIRS), notes_of(run))
 
 
 def approx_idle_quantiles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimated idle times per top-level folder, for choosing the retention period."""
     run = start(spark, data_dir, **settings)
-    return vault.approx_idle_quantiles(run.read(NOTE_FILES), run.as_of, run.rules)
+    return vault.approx_idle_quantiles(files_of(run), run.as_of, run.rules)
 
 
 def notes_snapshot(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -122,4 +127,4 @@ def idle_days(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def path_parts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each file's directory, file name, note name and extension."""
     run = start(spark, data_dir, **settings)
-    return frames.path_parts(run.read(NOTE_FILES).select("path"), "path")
+    return frames.path_parts(files_of(run).select("path"), "path")

@@ -9,7 +9,7 @@ from vaultloom.operators.tasks import root_tasks
 from vaultloom.plans import sync as jobs
 from vaultloom.plans.running import Run
 from vaultloom.plans.tasks import preview_condensed_tasks, preview_tasks
-from vaultloom.queries import notes_of, shared_notes_of, start
+from vaultloom.queries import files_of, notes_of, shared_notes_of, start
 from vaultloom.reports import coverage
 from vaultloom.schemas import (
     ACTIVE_TASKS,
@@ -65,9 +65,12 @@ def apply_renames(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def rewrite_renamed_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Rename the stale notes and repair the links to them; return the notes whose text changed."""
+    """Repair the links that the last renames broke; return the notes whose text changed.
+
+    If no published renames are waiting for that, the stale notes are renamed first.
+    """
     run = start(spark, data_dir, **settings)
-    return jobs.rename_stale_notes(run, relink=True).read(RELINKED_NOTES)
+    return jobs.repair_renamed_links(run).read(RELINKED_NOTES)
 
 
 def route_labels(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -109,7 +112,7 @@ def note_coverage_by_label(spark: SparkSession, data_dir: str, **settings) -> Da
 def misfiled_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The notes that lie outside the folder their open task's labels point to."""
     run = start(spark, data_dir, **settings)
-    return coverage.misfiled_notes(_routed_open_tasks(run), notes_of(run), run.read(NOTE_FILES))
+    return coverage.misfiled_notes(_routed_open_tasks(run), notes_of(run), files_of(run))
 
 
 def task_id_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -149,7 +152,7 @@ def titles_for_rename(spark: SparkSession, data_dir: str, **settings) -> DataFra
 def task_children(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each top-level task row with the number and latest creation of its child rows."""
     run = start(spark, data_dir, **settings)
-    return renaming.task_children(preview_tasks(run))
+    return renaming.task_children(preview_tasks(run), run.hot_tasks)
 
 
 def task_last_modified(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

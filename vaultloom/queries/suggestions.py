@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.learning import classify, durations, link_suggestions, similarity, topics
+from vaultloom.plans.index import indexed_names
 from vaultloom.plans.sync import published_files
-from vaultloom.queries import notes_of, start
+from vaultloom.queries import files_of, notes_of, start
 from vaultloom.queries.activity import completion_times_of
 from vaultloom.schemas import NOTE_FILES, TASK_DETAILS
 
@@ -35,7 +36,7 @@ def suggest_task_labels(spark: SparkSession, data_dir: str, **settings) -> DataF
 def suggest_note_folders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """A top-level folder for every note, learnt from the older filed notes."""
     run = start(spark, data_dir, **settings)
-    return classify.suggest_note_folders(run.read(NOTE_FILES), run.as_of - HELD_OUT, run.rules)
+    return classify.suggest_note_folders(files_of(run), run.as_of - HELD_OUT, run.rules)
 
 
 def predict_days_to_complete(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -48,7 +49,9 @@ def predict_days_to_complete(spark: SparkSession, data_dir: str, **settings) ->
 def suggest_links_for_orphans(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """For each orphan, the three notes that it should most likely link to."""
     run = start(spark, data_dir, **settings)
-    return link_suggestions.suggest_links_for_orphans(run.read(NOTE_FILES), rules=run.rules)
+    return link_suggestions.suggest_links_for_orphans(
+        run.read(NOTE_FILES), rules=run.rules, also_linked=indexed_names(run)
+    )
 
 
 def note_topics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

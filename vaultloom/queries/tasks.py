@@ -121,7 +121,7 @@ def unify_tasks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 def flag_title_collisions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """All task rows, with those flagged that compete for a title."""
     run = start(spark, data_dir, **settings)
-    return tasks.flag_title_collisions(materialize(jobs.preview_task_rows(run)))
+    return tasks.flag_title_collisions(materialize(jobs.preview_task_rows(run)), run.hot_tasks)
 
 
 def resolve_title_collisions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions import paths
-from vaultloom.functions.text import size_in_bytes, strip
+from vaultloom.functions.text import strip
 from vaultloom.functions.times import idle_days
 from vaultloom.operators.corpus import notes_snapshot, only_notes
 from vaultloom.operators.frames import unnest
@@ -54,19 +54,15 @@ def snapshot_changes(notes: DataFrame, scan: DataFrame) -> DataFrame:
     )
 
 
-def folder_rollup(dirs: DataFrame, files: DataFrame) -> DataFrame:
+def folder_rollup(dirs: DataFrame, notes: DataFrame) -> DataFrame:
     """Per visible directory, the notes and bytes in and below it and their latest change.
 
     Notes are summed per directory first; only those sums are handed up to the ancestors.
     """
-    per_directory = (
-        only_notes(files)
-        .groupBy(paths.directory("path").alias("directory"))
-        .agg(
-            F.count("*").alias("notes"),
-            F.sum(size_in_bytes("text")).alias("bytes"),
-            F.max("mtime").alias("mtime"),
-        )
+    per_directory = notes.groupBy(paths.directory("path").alias("directory")).agg(
+        F.count("*").alias("notes"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max("mtime").alias("mtime"),
     )
     totals = (
         unnest(per_directory, paths.directory_and_ancestors("directory"), "path", "*")

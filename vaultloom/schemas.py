@@ -1,6 +1,6 @@
-"""Names and declared schemas of all stored tables. No schema is ever inferred."""
+"""Names and declared schemas of all stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -22,12 +22,18 @@ class Table:
         schema: Its columns.
         source: Its name in the input folder, where it is read from until a job has written it.
         required: Whether the input folder must have it. If not, a missing table is empty.
+        key: The column by which rows can be removed without rewriting the others.
     """
 
     name: str
     schema: T.StructType
     source: str | None = None
     required: bool = False
+    key: str | None = None
+
+    def widened(self, fields: T.StructType) -> "Table":
+        """The same table with more columns."""
+        return replace(self, schema=T.StructType([*self.schema, *fields]))
 
 
 def struct(**fields: T.DataType) -> T.StructType:
@@ -41,6 +47,7 @@ def _input(name: str, schema: T.StructType) -> Table:
 
 _FILE = dict(path=STRING, text=STRING, ctime=TIME, mtime=TIME)
 _SCAN = dict(title=STRING, path=STRING, ctime=TIME, mtime=TIME, ids=STRING, tags=STRINGS)
+_EDGE = dict(file=STRING, position=INT, outlinks=STRING)
 _EVENT = dict(uid=STRING, task_id=STRING, completed_at=STRING)
 _PLACE_IN_PAGE = dict(response_id=LONG, position=INT)
 _RAW_TASK = dict(
@@ -74,18 +81,20 @@ API_RESPONSES = _input(
     "api_responses", struct(response_id=LONG, endpoint=STRING, fetched_at=TIME, body=STRING)
 )
 
-# The vault and its cold tier. The archive index is kept by line, and also as one Markdown document.
-NOTE_FILES = _input("note_files", struct(**_FILE))
+# The vault and its cold tier. The archive index is kept by line, and also as Markdown text.
+NOTE_FILES = replace(_input("note_files", struct(**_FILE)), key="path")
 DIRS = _input("dirs", struct(path=STRING))
-ARCHIVE_STORE = Table("archive_store", struct(**_FILE), source="archive_store")
+ARCHIVE_STORE = Table("archive_store", struct(**_FILE), source="archive_store", key="path")
 ARCHIVE_INDEX = Table("archive_index", struct(position=LONG, fname=STRING, line=STRING))
+INDEX_LINKS = Table("index_links", struct(**_EDGE))
 INDEX_NOTE = "index_note"
 
 # What one sync hands to the next.
 HISTORY = Table("completed_tasks_history", _TASK_ROW, source="completed_tasks_history")
 ALL_TASKS = Table("all_tasks", _TASK_ROW)
+CHECKED_FEED_FILES = Table("checked_feed_files", struct(path=STRING, length=LONG, modified=LONG))
 VAULT_FOLDERS = Table("vault_folders", struct(folder=STRING, path=STRING))
-OUTLINKS = Table("outlinks", struct(file=STRING, position=INT, outlinks=STRING))
+OUTLINKS = Table("outlinks", struct(**_EDGE))
 NOTES = Table("notes", struct(**_SCAN), source="prior_notes")
 TOMBSTONES = Table("deleted_notes", struct(**_SCAN), source="deleted_notes")
 ARCHIVE_LOG = Table(
@@ -129,7 +138,7 @@ TASK_RECORDS = Table(
 )
 
 # Quarantines.
-REJECTED_COMPLETIONS = Table("rejected_completions", struct(**_EVENT, reason=STRING))
+REJECTED_COMPLETIONS = Table("rejected_completions", struct(**_EVENT, reason=STRING), key="uid")
 _REJECTED_JSON = struct(**_PLACE_IN_PAGE, json=STRING, reason=STRING)
 REJECTED_COMPLETION_PAGES = Table("rejected_completion_pages", _REJECTED_JSON)
 REJECTED_DELIVERIES = Table("rejected_deliveries", _REJECTED_JSON)

@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write the live and the archive tier side by side instead of sorting texts by tier.
+    # Write a table and its quarantine side by side instead of sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Let the repeated stages of iterations and micro-batches share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",

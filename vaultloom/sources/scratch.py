@@ -56,11 +56,6 @@ def is_small_scan(df: DataFrame) -> bool:
     return len(files) <= _SMALL_SCAN_FILES and sum(sizes) <= SMALL_SCAN_BYTES
 
 
-def materialize_if_large(df: DataFrame) -> DataFrame:
-    """Prepare a frame for being read a few times. A small scan is quicker repeated than written."""
-    return df if is_small_scan(df) else materialize(df)
-
-
 @contextmanager
 def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, read through ``spark`` and kept only until the block ends."""

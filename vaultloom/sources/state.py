@@ -8,22 +8,40 @@
 Writing a table only adds a folder that no snapshot refers to yet. Publishing adds one small file.
 A job that stops before that leaves the previous snapshot current and whole, and a reader is never
 disturbed by a writer.
+
+Rows leave a keyed table by way of a narrow table of removed keys. Appended rows and removals carry
+the number of their change, so a key can be removed and come back.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultloom.operators.frames import align_schema
-from vaultloom.schemas import Table
+from vaultloom.schemas import LONG, Table, struct
 from vaultloom.sources.storage import Storage
 from vaultloom.sources.tables import Inputs, empty_table
 
-MAX_PARTS = 32
+# Once this many appended folders have been merged equally often, they become one.
+MERGED_AT_ONCE = 8
+
+_CHANGE = struct(_change=LONG)
+_REMOVALS = "{}_removed"
+
+
+def _removals(table: Table) -> Table:
+    return Table(_REMOVALS.format(table.name), StructType([table.schema[table.key], *_CHANGE]))
+
+
+def _all_columns(rows: DataFrame, *_: str) -> DataFrame:
+    return rows
 
 
 class ConcurrentPublish(RuntimeError):
@@ -45,12 +63,16 @@ class State:
         self._fallback = fallback
         self._storage = Storage(spark, root)
         self._parts: dict[str, list[str]] = {}
-        self.marks: dict[str, str | int | bool] = {}
+        self._levels: dict[str, int] = {}
+        self._changes: dict[str, int] = {}
+        self.marks: dict[str, Any] = {}
         self.version = 0
         if published := self._storage.names_in(f"{root}/snapshots"):
             snapshot = json.loads(self._storage.read_text(f"{root}/snapshots/{published[-1]}"))
             self.version = snapshot["version"]
             self._parts = snapshot["tables"]
+            self._levels = snapshot.get("levels", {})
+            self._changes = snapshot.get("changes", {})
             self.marks = snapshot["marks"]
 
     def reopened(self) -> State:
@@ -75,28 +97,49 @@ class State:
         )
         return [f"{self.root}/{part}" for part in stored if part not in used]
 
-    def read(self, table: Table) -> DataFrame:
-        """A table with its declared schema."""
-        if folders := self.locations(table.name):
-            return self._scan(table, folders)
-        return self._fallback.read(table) if self._fallback else empty_table(self.spark, table)
+    def read(self, table: Table, through: Callable[..., DataFrame] = _all_columns) -> DataFrame:
+        """A table with its declared schema.
+
+        ``through(rows, *columns)`` is a row-wise step that keeps the key and the named columns. It
+        runs before removed rows are joined away, so wide columns that it drops are never shuffled.
+        """
+        if not (folders := self.locations(table.name)):
+            fallback = self._fallback
+            return through(fallback.read(table) if fallback else empty_table(self.spark, table))
+        if not self.locations(_REMOVALS.format(table.name)):
+            return through(self._scan(table, folders))
+        rows = through(self._scan(table.widened(_CHANGE), folders), "_change")
+        removals = self.read(_removals(table)).toDF("_removed_key", "_removed_by")
+        outdated = F.expr(f"{table.key} = _removed_key AND coalesce(_change, 0) < _removed_by")
+        current = rows.join(removals, outdated, "left").where("_removed_by IS NULL")
+        return current.drop("_change", *removals.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage new content for a table, which ``rows`` may be computed from, and read it back."""
-        self._parts[table.name] = [self._write(table, rows)]
+        part = self._write(table, rows)
+        self.forget(table.name)
+        self._parts[table.name] = [part]
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Stage more rows without rewriting the stored ones, and read the whole table back.
 
-        When appends have piled up, they are merged with each other but not with the table's bulk.
+        Stored rows whose key is among those of ``removed`` are left out from then on. A table that
+        this folder lacks is first taken over from the fallback.
         """
         if table.name not in self._parts:
-            return self.replace(table, self.read(table).union(align_schema(rows, table.schema)))
-        parts = self._parts[table.name]
-        parts.append(self._write(table, rows))
-        if len(parts) > MAX_PARTS:
-            parts[1:] = [self._write(table, self._scan(table, self.locations(table.name)[1:]))]
+            earlier = self.read(table)
+            if removed is not None:
+                earlier = earlier.join(removed, table.key, "left_anti")
+            return self.replace(table, earlier.unionByName(align_schema(rows, table.schema)))
+        if table.key is None:
+            self._add_part(table, rows)
+            return self.read(table)
+        self._changes[table.name] = self._changes.get(table.name, 0) + 1
+        change = {"_change": F.lit(self._changes[table.name])}
+        self._add_part(table.widened(_CHANGE), rows.withColumns(change))
+        if removed is not None:
+            self._add_part(_removals(table), removed.withColumns(change))
         return self.read(table)
 
     def replace_split(self, tables: Mapping[str, Table], rows: DataFrame, by: str) -> None:
@@ -111,26 +154,30 @@ class State:
                 self.replace(table, empty_table(self.spark, table))
 
     def replace_document(self, name: str, path: str, sorted_lines: DataFrame) -> None:
-        """Stage one text file whose lines are the strings of a sorted, single-column frame.
+        """Stage a text whose lines are the strings of a sorted, single-column frame.
 
-        Executors write ranges of lines in parallel. Only then are the finished ranges streamed
-        into one file, so the document is never held in memory.
+        Executors write ranges of lines in parallel. The text is their files in name order.
         """
-        folder = self._new_part(name)
-        ranges, document = f"{self.root}/{folder}/ranges", f"{folder}/{path.lstrip('/')}"
-        sorted_lines.write.text(ranges)
-        self._storage.splice_lines(ranges, f"{self.root}/{document}")
+        document = f"{self._new_part(name)}/{path.lstrip('/')}"
+        sorted_lines.write.text(f"{self.root}/{document}")
         self._parts[name] = [document]
 
     def forget(self, *names: str) -> None:
         """Leave tables or documents out of the next snapshot. Their files stay."""
-        for name in names:
-            self._parts.pop(name, None)
+        for name in (*names, *map(_REMOVALS.format, names)):
+            for part in self._parts.pop(name, []):
+                self._levels.pop(part, None)
 
     def publish(self) -> None:
         """Make everything staged the current snapshot, all at once."""
         version = self.version + 1
-        snapshot = {"version": version, "tables": self._parts, "marks": self.marks}
+        snapshot = {
+            "version": version,
+            "tables": self._parts,
+            "levels": self._levels,
+            "changes": self._changes,
+            "marks": self.marks,
+        }
         try:
             self._storage.create_text(
                 f"{self.root}/snapshots/{version:010d}.json", json.dumps(snapshot, indent=1)
@@ -139,6 +186,18 @@ class State:
             raise ConcurrentPublish(f"{self.root} already has a snapshot {version}") from clash
         self.version = version
 
+    def _add_part(self, table: Table, rows: DataFrame, level: int = 0) -> None:
+        """Add a folder. Only its peers merge with it, so a row is rewritten once per level."""
+        parts = self._parts.setdefault(table.name, [])
+        parts.append(self._write(table, rows))
+        self._levels[parts[-1]] = level
+        peers = [part for part in parts if self._levels.get(part) == level]
+        if len(peers) >= MERGED_AT_ONCE:
+            for part in peers:
+                parts.remove(part)
+                del self._levels[part]
+            self._add_part(table, self._scan(table, [f"{self.root}/{p}" for p in peers]), level + 1)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*folders)
 

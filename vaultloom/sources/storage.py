@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -39,24 +40,31 @@ class Storage:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def stamp(self, path: str) -> list[int]:
+        """The modification time, bytes and number of files of a file or folder, if it is there."""
+        if not self.exists(path):
+            return []
+        content = self._fs.getContentSummary(self._path(path))
+        modified = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return [modified, content.getLength(), content.getFileCount()]
+
     def create_text(self, path: str, text: str) -> None:
-        """Make a small file appear complete or not at all. Refuses to replace one."""
+        """Make a small file appear complete or not at all. Refuses to replace one.
+
+        The refusal is atomic on HDFS, whose rename never replaces, and on a mounted file system,
+        where a hard link takes the place of the rename. An object store can only check first.
+        """
         folder, _, _ = path.rpartition("/")
-        draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
+        draft, target = self._path(f"{folder}/_{uuid.uuid4().hex}"), self._path(path)
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
-
-    def splice_lines(self, parts_folder: str, path: str) -> None:
-        """Stream a folder's text files, in name order, into one without a final newline."""
-        copy = getattr(self._java, "org.apache.commons.io.IOUtils").copyLarge
-        parts = [f"{parts_folder}/{name}" for name in self.names_in(parts_folder)]
-        remaining = max(sum(map(self.size, parts)) - 1, 0)
-        with closing(self._fs.create(self._path(path), False)) as whole:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as stream:
-                    remaining -= copy(stream, whole, 0, remaining)
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                os.link(*(self._fs.makeQualified(end).toUri().getPath() for end in (draft, target)))
+            elif self.exists(path) or not self._fs.rename(draft, target):
+                raise FileExistsError(path)
+        finally:
+            self._fs.delete(draft, False)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

@@ -1,8 +1,10 @@
 """The folder of input tables."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vaultloom.schemas import Table
 from vaultloom.sources.storage import Storage
@@ -35,6 +37,28 @@ class Inputs:
             return self.spark.read.schema(table.schema).parquet(self.path(table))
         return empty_table(self.spark, table)
 
+    def read_files(self, table: Table, files: list[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files)
+        return self.spark.read.schema(table.schema).parquet(*literal)
+
+    def list_files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of a table's files. None is opened."""
+        files = self.spark.read.format("binaryFile").load(self.path(table))
+        return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+    def stored_fields(self, table: Table) -> StructType:
+        """The columns that a table's files have, declared or not."""
+        if (table.required or self.carry_over) and self._is_there(table):
+            return self.spark.read.parquet(self.path(table), mergeSchema=True).schema
+        return StructType()
+
+    def stamp(self, table: Table) -> list[int]:
+        """A few numbers that change when the table's files do."""
+        return Storage(self.spark, self.folder).stamp(self.path(table))
+
     def _has_earlier(self, table: Table) -> bool:
-        wanted = self.carry_over and table.source is not None
-        return wanted and Storage(self.spark, self.folder).exists(self.path(table))
+        return self.carry_over and table.source is not None and self._is_there(table)
+
+    def _is_there(self, table: Table) -> bool:
+        return Storage(self.spark, self.folder).exists(self.path(table))

@@ -12,8 +12,6 @@ from vaultloom.schemas import Table
 from vaultloom.sources.scratch import materialized
 from vaultloom.sources.storage import Storage
 
-_FEW_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,17 +42,6 @@ def arrivals(run: Run, table: Table, pace: Pace) -> DataFrame:
     return reader.parquet(path)
 
 
-def touched_by(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """The rows of a stored table that a batch with these keys can concern, and perhaps more.
-
-    An anti join against the whole table would shuffle it in every batch. Narrowing it by a few
-    keys, which Spark broadcasts, only scans it.
-    """
-    if batch_keys.count() > _FEW_KEYS:
-        return stored
-    return stored.join(batch_keys, batch_keys.columns, "left_semi")
-
-
 def writer(run: Run, stream: DataFrame, name: str, pace: Pace) -> DataStreamWriter:
     """A writer for the stream that keeps its checkpoint in the state folder."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

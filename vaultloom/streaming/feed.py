@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom import schemas
 from vaultloom.operators import ingest
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.operators.keyed import among, join_skewed
+from vaultloom.plans import tasks
 from vaultloom.plans.running import Run
-from vaultloom.plans.tasks import compacted_history
 from vaultloom.sources import responses
-from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches, touched_by
+from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches
 from vaultloom.streaming.upserts import KeyedTable
 
 LANDED_EVENTS = KeyedTable(schemas.LANDED_EVENTS, ("uid",))
@@ -19,16 +19,18 @@ TASK_PROGRESS = KeyedTable(schemas.TASK_PROGRESS, ("task_id",))
 
 
 def _stage_completions(run: Run, batch: DataFrame) -> None:
-    state, details = run.state, run.read(schemas.TASK_DETAILS)
-    stored = touched_by(compacted_history(state).select("uid"), batch.select("uid"))
+    before, hot = run.read(schemas.HISTORY), ingest.hot_tasks(batch)
+    stored, quarantined, _ = run.together(
+        lambda: among(before.select("uid"), batch, "uid"),
+        lambda: among(run.read(schemas.REJECTED_COMPLETIONS).select("uid"), batch, "uid"),
+        lambda: tasks.compacted_history(run),
+    )
     new = ingest.unseen_events(ingest.readable_events(batch, run.rules), stored)
-    hot = ingest.hot_tasks(batch)
-    rows = ingest.enrich_completions(new, details, run.as_of, run.rules, hot)
-    settled = stored.unionByName(state.read(schemas.REJECTED_COMPLETIONS).select("uid"))
-    rejected = ingest.unseen_events(ingest.rejected_completions(batch, details, hot), settled)
+    unusable = ingest.rejected_completions(batch, run.read(schemas.TASK_DETAILS), hot)
+    rejected = ingest.unseen_events(unusable, stored.union(quarantined))
     run.together(
-        lambda: state.append(schemas.HISTORY, rows),
-        lambda: state.append(schemas.REJECTED_COMPLETIONS, rejected),
+        lambda: tasks.stage_events(run, new, hot),
+        lambda: tasks.stage_quarantine(run, rejected, new),
     )
 
 

@@ -12,14 +12,7 @@ from vaultloom.operators.frames import unnest
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.plans.running import Run
 from vaultloom.sources.state import State
-from vaultloom.streaming.batches import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    arrivals,
-    publish_batches,
-    touched_by,
-    writer,
-)
+from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches, writer
 from vaultloom.streaming.upserts import KeyedTable
 
 ORPHANS = KeyedTable(schemas.ORPHANS, ("file",))
@@ -27,13 +20,13 @@ ORPHANS = KeyedTable(schemas.ORPHANS, ("file",))
 
 def _stage_orphans(run: Run, notes: DataFrame) -> None:
     state = run.state
-    names = unnest(notes, F.array_append("links", F.col("fname")), "fname")
-    linked_before = touched_by(state.read(schemas.LINKED_NAMES), names)
+    names = unnest(notes, F.array_append("links", F.col("fname")), "fname").distinct()
+    linked_before = state.read(schemas.LINKED_NAMES).join(names, "fname", "left_semi")
     newly_linked = links.linked_names(notes).join(linked_before, "fname", "left_anti")
     arrived = links.orphan_notes(notes, linked_before).select(
         F.col("path").alias("file"), "fname", last_touched().alias("last_touched")
     )
-    adopted = join_skewed(ORPHANS.read(state), newly_linked, "fname", "left_semi")
+    adopted = ORPHANS.lookup(state, newly_linked)
     run.together(
         lambda: ORPHANS.upsert(state, arrived, withdrawn=adopted),
         lambda: state.append(schemas.LINKED_NAMES, newly_linked),

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vaultloom.operators.keyed import keep_first_per_key
 from vaultloom.schemas import BOOLEAN, LONG, Table, struct
@@ -17,20 +16,24 @@ _BOOKKEEPING = struct(version=LONG, withdrawn=BOOLEAN)
 class KeyedTable:
     """A table whose changed rows are appended; the newest row of each key counts.
 
-    After ``max_parts`` appends the table is rewritten without its outdated rows.
+    The state merges appends of like size. Only beyond ``max_parts`` folders, which takes thousands
+    of appends, is the table rewritten without its outdated rows.
     """
 
     table: Table
     keys: tuple[str, ...]
-    max_parts: int = 16
+    max_parts: int = 28
 
     def read(self, state: State) -> DataFrame:
         """The current rows."""
         return self._current(state, state.read(self._stored)).drop(*_BOOKKEEPING.names)
 
     def lookup(self, state: State, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys in ``wanted``. Only those rows are deduplicated."""
-        stored = state.read(self._stored).join(wanted, list(self.keys), "left_semi")
+        """The current rows that match ``wanted``. Only those rows are deduplicated.
+
+        Its columns are the keys, or others that never change for a key.
+        """
+        stored = state.read(self._stored).join(wanted, wanted.columns, "left_semi")
         return self._current(state, stored).select(self.table.schema.names)
 
     def upsert(self, state: State, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -44,7 +47,7 @@ class KeyedTable:
 
     @property
     def _stored(self) -> Table:
-        return Table(self.table.name, StructType([*self.table.schema, *_BOOKKEEPING]))
+        return self.table.widened(_BOOKKEEPING)
 
     def _current(self, state: State, stored: DataFrame) -> DataFrame:
         if len(state.locations(self.table.name)) > 1:
