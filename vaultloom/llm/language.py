@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -229,9 +228,8 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) ->
     return in_order
 
 
-def _label(broadcast: Broadcast, switch_penalty: float, batches: Batches) -> Batches:
-    model, alphabet = broadcast.value, _Alphabet()
-    names = pa.array(model.languages)
+def _label(model: LanguageModel, switch_penalty: float, batches: Batches) -> Batches:
+    names, alphabet = pa.array(model.languages), _Alphabet()
     for batch in batches:
         words = _ScriptWords(batch["text"], alphabet)
         scores = _spelling_scores(words, model).take(words.spelling, axis=0)
@@ -280,7 +278,7 @@ def identify_languages(
     if not model.languages:
         nothing = np.zeros((_FEATURES, 1), np.float32), np.zeros((_SCRIPTS, 1), bool)
         model = LanguageModel([UNDETERMINED], *nothing)
-    work = partial(_label, docs.sparkSession.sparkContext.broadcast(model), switch_penalty)
+    work = partial(_label, model, switch_penalty)
     # A batch holds a score for each word and language.
     batch_bytes = 8 * BATCH_BYTES // max(8, len(model.languages))
     return annotate(docs, [whole_text()], work, _RESULT, batch_bytes)

@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,8 +126,7 @@ def _lexicon(vocabulary: DataFrame, max_words: int) -> _Lexicon:
     return _Lexicon(words, counts, word_units, ending_units, masses, *sizes)
 
 
-def _encode(broadcast: Broadcast, batches: Batches) -> Batches:
-    lexicon = broadcast.value
+def _encode(lexicon: _Lexicon, batches: Batches) -> Batches:
     index = pd.Index(lexicon.words)
     log_counts, word_units = np.append(np.log10(lexicon.counts + 1), 0), lexicon.word_units
     for batch in batches:
@@ -228,7 +226,7 @@ def score_documents(
         lexicon = _lexicon(vocabulary, training.max_broadcast_words)
         encoded = map_batches(
             texts,
-            partial(_encode, docs.sparkSession.sparkContext.broadcast(lexicon)),
+            partial(_encode, lexicon),
             "doc_id long, held_out boolean, units binary, n_common long, common_logs double, "
             "rare array<long>",
         )

@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -140,9 +139,9 @@ def _rows(sequence_id: int, window: Window) -> Iterator[dict]:
         offset += len(piece.ids)
 
 
-def _pack(definition: Broadcast, end_id: int, settings: dict, batches: Batches) -> Batches:
+def _pack(definition: str, end_id: int, settings: dict, batches: Batches) -> Batches:
     for stream, own in itertools.groupby(batches, lambda batch: batch["stream"][0].as_py()):
-        windows = pack_stream(_encode(WordEncoder(definition.value), end_id, own), **settings)
+        windows = pack_stream(_encode(WordEncoder(definition), end_id, own), **settings)
         numbered = enumerate(windows, stream << _STREAM_BITS)
         for some in itertools.batched(numbered, _WINDOWS_PER_BATCH):
             pieces = pa.RecordBatch.from_pylist([row for pair in some for row in _rows(*pair)])
@@ -174,7 +173,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
     settings = {"capacity": capacity, "max_open": max_open, "fill_gaps": fill_gaps}
     stream = F.spark_partition_id().alias("stream")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), stream)

@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -161,8 +160,7 @@ class _Lattice:
         return edges
 
 
-def _sample(broadcast: Broadcast, alpha: float, batches: Batches) -> Batches:
-    model = broadcast.value
+def _sample(model: PieceModel, alpha: float, batches: Batches) -> Batches:
     trie = pd.Index(model.trie_edges)
     for batch in batches:
         texts = batch["text"].cast("string").fill_null("")
@@ -206,13 +204,12 @@ def sample_pieces(
     The text is not normalised. It gets one word mark in front, and a character without a piece,
     a literal word mark included, is spelt in bytes. A null text gives null and an empty one no ids.
     """
-    work = partial(_sample, docs.sparkSession.sparkContext.broadcast(model), alpha)
     inputs = [F.make_valid_utf8("text").alias("text"), F.xxhash64(key, F.lit(seed)).alias("seed")]
-    return annotate(docs, inputs, work, "ids array<int>")
+    return annotate(docs, inputs, partial(_sample, model, alpha), "ids array<int>")
 
 
-def _decode(broadcast: Broadcast, batches: Batches) -> Batches:
-    surfaces = pa.array([*broadcast.value, "\N{REPLACEMENT CHARACTER}".encode()])
+def _decode(model: PieceModel, batches: Batches) -> Batches:
+    surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()])
     unknown = len(surfaces) - 1
     for batch in batches:
         ids, bounds = ragged.from_lists(batch["ids"])
@@ -228,6 +225,5 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null gives null, and control ids spell nothing. An id that is null or not in the vocabulary,
     and bytes that form no character, give the replacement character.
     """
-    work = partial(_decode, encoded.sparkSession.sparkContext.broadcast(model.surfaces))
-    spelt = annotate(encoded, [F.col("ids").alias("ids")], work, "decoded binary")
+    spelt = annotate(encoded, [F.col("ids").alias("ids")], partial(_decode, model), "decoded binary")
     return spelt.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
