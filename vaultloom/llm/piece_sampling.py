@@ -225,5 +225,5 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null gives null, and control ids spell nothing. An id that is null or not in the vocabulary,
     and bytes that form no character, give the replacement character.
     """
-    spelt = annotate(encoded, [F.col("ids").alias("ids")], partial(_decode, model), "decoded binary")
+    spelt = annotate(encoded, [F.col("ids")], partial(_decode, model), "decoded binary")
     return spelt.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

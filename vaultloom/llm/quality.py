@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm import ragged
-from vaultloom.llm.running import Batches, annotate, whole_text
+from vaultloom.llm.running import annotate, whole_text
 from vaultloom.llm.words import Words
 
 _SYMBOLS = b"#*$%&|<>"

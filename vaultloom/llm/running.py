@@ -1,4 +1,8 @@
-"""How the operators run on Spark: Python on bounded batches, and tables that cut lineage."""
+"""How the operators run on Spark: Python on bounded batches, and tables that cut lineage.
+
+Models and vocabularies, all of bounded size, travel with the functions that use them. Spark
+broadcasts such a function, so executors need neither their files nor this package.
+"""
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +82,8 @@ def allocate(
     return chosen
 
 
-def _count(ranks: Broadcast, pattern: str, rule: Rule, batches: Batches) -> Batches:
-    encoder = _OffsetEncoder(ranks.value, pattern)
+def _count(ranks: dict[bytes, int], pattern: str, rule: Rule, batches: Batches) -> Batches:
+    encoder = _OffsetEncoder(ranks, pattern)
     for batch in batches:
         starts, ends, token_bounds, char_bounds = encoder.spans(batch["text"])
         sections = batch["sections"].flatten()
@@ -144,7 +143,7 @@ def count_tokens(
         raise ValueError(f"The rule must be one of {get_args(Rule)}, not {rule!r}.")
     entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    work = partial(_count, docs.sparkSession.sparkContext.broadcast(ranks), pattern, rule)
+    work = partial(_count, ranks, pattern, rule)
     placed = F.filter(sections.cast(_SECTIONS), lambda s: s.start.isNotNull() & s.end.isNotNull())
     return annotate(docs, [whole_text(), placed.alias("sections")], work, _RESULT)
 
