@@ -6,6 +6,7 @@ them best. Merging and moving alternate until neither raises the measured modula
 integers and ties go by hashes, so the result does not depend on partitioning.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -130,31 +131,41 @@ def _move_vertices(
     )
 
 
-def _coarsen(edges: DataFrame, labels: DataFrame, total: float) -> tuple[DataFrame, float]:
+def _coarsen(
+    edges: DataFrame, labels: DataFrame, total: float, modularity: float, tolerance: float
+) -> tuple[DataFrame, float]:
     """Merge communities level by level, given the edges between them, for as long as it gains."""
-    modularity = _measure(edges)[1]
-    while not (merged := materialize(_merge_neighbours(edges, total))).isEmpty():
-        edges = _contract(edges, merged)
-        if (reached := _measure(edges)[1]) <= modularity:
+    gain = math.inf
+    while gain > tolerance:
+        if (merged := materialize(_merge_neighbours(edges, total))).isEmpty():
             break
-        labels, modularity = relabel(labels, "label", merged), reached
+        edges = _contract(edges, merged)
+        if (gain := _measure(edges)[1] - modularity) > 0:
+            labels, modularity = relabel(labels, "label", merged), modularity + gain
     return materialize(labels), modularity
 
 
-def find_communities(edges: DataFrame, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
-    """A community ``label`` for each ``vertex`` of symmetric, weighted edges."""
-    total, _ = _measure(edges)
+def find_communities(
+    edges: DataFrame, block_vertices: int = BLOCK_VERTICES, tolerance: float = 1e-4
+) -> DataFrame:
+    """A community ``label`` for each ``vertex`` of symmetric, weighted edges.
+
+    The search has converged when neither merging nor moving adds more than ``tolerance`` to the
+    modularity, which is at most 1.
+    """
+    total, modularity = _measure(edges)
     labels = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
     if not total:
         return labels
     between = edges
     for sweep in count():
-        labels, modularity = _coarsen(between, labels, total)
+        labels, modularity = _coarsen(between, labels, total, modularity, tolerance)
         moved = materialize(_move_vertices(edges, labels, total, sweep, block_vertices))
         between = _contract(edges, moved)
-        if _measure(between)[1] <= modularity:
+        if (gain := _measure(between)[1] - modularity) > 0:
+            labels, modularity = moved, modularity + gain
+        if gain <= tolerance:
             return labels
-        labels = moved
 
 
 def note_communities(notes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
