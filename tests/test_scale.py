@@ -134,8 +134,10 @@ def test_the_rows_of_a_recurring_task_are_spread(spark, skewed, operator):
         "TIMESTAMP_NTZ '2024-01-01' AS created_at",
     )
     with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
-        assert largest_partition(operator(rows)) > ROWS / 4
-        assert largest_partition(operator(rows, ["0"])) < ROWS / 10
+        # The filter uses every column, so that Spark cannot leave the join out.
+        plain, salted = (operator(rows, hot).where("xxhash64(*) != 0") for hot in ([], ["0"]))
+        assert largest_partition(plain) > ROWS / 4
+        assert largest_partition(salted) < ROWS / 10
 
 
 def test_an_audit_of_names_reads_no_text(spark, small_data):

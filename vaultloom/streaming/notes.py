@@ -26,7 +26,7 @@ def _stage_orphans(run: Run, notes: DataFrame) -> None:
     arrived = links.orphan_notes(notes, linked_before).select(
         F.col("path").alias("file"), "fname", last_touched().alias("last_touched")
     )
-    adopted = ORPHANS.lookup(state, newly_linked)
+    adopted = ORPHANS.lookup(state, newly_linked, by="fname")
     run.together(
         lambda: ORPHANS.upsert(state, arrived, withdrawn=adopted),
         lambda: state.append(schemas.LINKED_NAMES, newly_linked),

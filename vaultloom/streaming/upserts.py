@@ -28,12 +28,12 @@ class KeyedTable:
         """The current rows."""
         return self._current(state, state.read(self._stored)).drop(*_BOOKKEEPING.names)
 
-    def lookup(self, state: State, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``. Only those rows are deduplicated.
+    def lookup(self, state: State, wanted: DataFrame, by: str | None = None) -> DataFrame:
+        """The current rows with the keys in ``wanted``. Only those rows are deduplicated.
 
-        Its columns are the keys, or others that never change for a key.
+        ``by`` names another column to match on, which must never change for a key.
         """
-        stored = state.read(self._stored).join(wanted, wanted.columns, "left_semi")
+        stored = state.read(self._stored).join(wanted, by or list(self.keys), "left_semi")
         return self._current(state, stored).select(self.table.schema.names)
 
     def upsert(self, state: State, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
