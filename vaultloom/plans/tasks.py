@@ -73,11 +73,11 @@ def stage_events(run: Run, events: DataFrame, hot: list[str]) -> DataFrame:
     return run.state.append(with_task_fields(run.state, schemas.HISTORY), rows)
 
 
-def stage_quarantine(run: Run, rejected: DataFrame, events: DataFrame) -> None:
+def stage_quarantine(run: Run, rejected: DataFrame, events: DataFrame, hot: list[str]) -> None:
     """Add rejected events to the quarantine, and release the new ones that have a record now."""
     waiting = run.read(schemas.REJECTED_COMPLETIONS).join(events, "uid", "left_semi")
-    known = ingest.mark_known_tasks(waiting, run.read(schemas.TASK_DETAILS)).where("has_record")
-    run.state.append(schemas.REJECTED_COMPLETIONS, rejected, removed=known)
+    marked = ingest.mark_known_tasks(waiting, run.read(schemas.TASK_DETAILS), hot)
+    run.state.append(schemas.REJECTED_COMPLETIONS, rejected, removed=marked.where("has_record"))
 
 
 def _unchecked_deliveries(run: Run) -> DataFrame:
@@ -144,7 +144,7 @@ def ingest_and_settle(run: Run) -> Settlement:
     (remaining, winners), hot_titles, _ = run.together(
         settle,
         lambda: tasks.hot_titles(stage_events(run, events, hot)),
-        lambda: stage_quarantine(run, rejected, events),
+        lambda: stage_quarantine(run, rejected, events, hot),
     )
     return Settlement(remaining, winners, hot_titles)
 
@@ -204,7 +204,7 @@ def ingest_completions(run: Run) -> None:
     """Add new completions to the history and quarantine those that cannot be added."""
     events, rejected, hot = _prepare_ingest(run)
     run.together(
-        lambda: stage_events(run, events, hot), lambda: stage_quarantine(run, rejected, events)
+        lambda: stage_events(run, events, hot), lambda: stage_quarantine(run, rejected, events, hot)
     )
 
 

@@ -30,7 +30,7 @@ def _stage_completions(run: Run, batch: DataFrame) -> None:
     rejected = ingest.unseen_events(unusable, stored.union(quarantined))
     run.together(
         lambda: tasks.stage_events(run, new, hot),
-        lambda: tasks.stage_quarantine(run, rejected, new),
+        lambda: tasks.stage_quarantine(run, rejected, new, hot),
     )
 
 
