@@ -2,10 +2,11 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random links, each pass joins
 the graph with its reverse, lets the nodes around every node meet each other, and gives each node
-the nearest that it has met. Nodes are handled in blocks of a fixed size, and a vector travels to
-each block that needs it once.
+the nearest that it has met. Nodes are handled in blocks of a fixed size, which exchange vectors and
+offers in one parcel for each pair. A vector travels to each block that needs it once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,55 +101,101 @@ def vectors_in(block: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _send_vectors(requests: pa.Table, block: pa.Table) -> pa.Table:
+    """A parcel for each block that has asked for some of this one's nodes."""
     guests, bounds = ragged.from_lists(requests["guests"])
     vectors, rows = vectors_in(block, guests)
     return pa.table(
         {
             "block": requests["block"],
             "guests": ragged.to_lists(guests, bounds),
+            "reaches": ragged.to_lists(block["reach"].to_numpy()[rows], bounds),
             "vectors": ragged.to_lists(vectors[rows].ravel(), bounds * vectors.shape[1]),
         }
     )
 
 
-def _hold_meetings(degree: int, meetings: pa.Table, parcels: pa.Table) -> pa.Table:
-    """Measure all distances within each meeting, and offer every guest the nearest it met."""
-    nodes = ragged.from_lists(parcels["guests"])[0]
-    vectors, by_number = matrix_of(parcels["vectors"], len(nodes)), np.argsort(nodes)
+def _nearest(one: np.ndarray, apart: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and bounds of each node's ``degree`` nearest, among pairs sorted by node."""
+    groups = ragged.run_bounds(one)
+    kept = np.minimum(np.diff(groups), degree)
+    return np.lexsort((apart, one))[ragged.ranges(groups[:-1], kept)], ragged.bounds_of(kept)
+
+
+def _introductions(
+    seated: np.ndarray, present: np.ndarray, vectors: np.ndarray, reaches: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a node and a possible neighbour, from meetings that are given one to a row.
+
+    The host, in the first seat, gets all guests, and so the links that it has. Each guest gets the
+    nearest few others that are within its *reach*, the distance of its farthest link.
+    """
+    yield np.broadcast_to(seated[:, :1], seated.shape)[present], seated[present]
+    seats = np.arange(seated.shape[1])
+    offsets = vectors[seated].astype(np.float64)
+    offsets -= offsets[:, :1].copy()
+    products = offsets @ offsets.transpose(0, 2, 1)
+    squares = np.where(present, products[:, seats, seats], np.inf)
+    # The squared distances, less the square of each row's own offset.
+    apart = squares[:, None] - 2 * products
+    apart[:, seats, seats] = np.inf
+    for _ in range(_OFFERS_PER_MEETING):
+        nearest = apart.argmin(axis=2, keepdims=True)
+        close = np.take_along_axis(apart, nearest, axis=2)[..., 0] + squares < reaches[seated] ** 2
+        np.put_along_axis(apart, nearest, np.inf, axis=2)
+        yield seated[close], np.take_along_axis(seated, nearest[..., 0], axis=1)[close]
+
+
+def _hold_meetings(
+    degree: int, block_nodes: int, meetings: pa.Table, parcels: pa.Table
+) -> pa.Table:
+    """Measure all distances within each meeting, and send the offers to the guests' blocks."""
+    nodes, reaches = (ragged.from_lists(parcels[name])[0] for name in ("guests", "reaches"))
+    by_number = np.argsort(nodes)
+    vectors = matrix_of(parcels["vectors"], len(nodes))[by_number]
+    nodes, reaches = nodes[by_number], reaches[by_number]
     guests, bounds = ragged.from_lists(meetings["guests"])
-    counts, seats = np.diff(bounds), np.arange(2 * degree + 1)
-    taken = seats < counts[:, None]
-    table = np.zeros(taken.shape, np.int64)
-    table[taken] = by_number[np.searchsorted(nodes[by_number], guests)]
+    present = np.arange(2 * degree + 1) < np.diff(bounds)[:, None]
+    seated = np.zeros(present.shape, np.int64)
+    seated[present] = np.searchsorted(nodes, guests)
 
     pairs = []
-    for start in range(0, len(table), _MEETINGS_AT_ONCE):
-        seated, present = (rows[start : start + _MEETINGS_AT_ONCE] for rows in (table, taken))
-        offsets = vectors[seated].astype(np.float64)
-        offsets -= offsets[:, :1].copy()
-        products = offsets @ offsets.transpose(0, 2, 1)
-        # Within a row this differs from the squared distance by a constant.
-        apart = np.where(present, products[:, seats, seats], np.inf)[:, None] - 2 * products
-        apart[:, seats, seats] = np.inf
-        pairs.append((seated[:, :1] * len(nodes) + seated)[:, 1:][present[:, 1:]])
-        for turn in range(_OFFERS_PER_MEETING):
-            nearest = apart.argmin(axis=2)
-            np.put_along_axis(apart, nearest[..., None], np.inf, axis=2)
-            met = seated * len(nodes) + np.take_along_axis(seated, nearest, axis=1)
-            pairs.append(met[present & (present.sum(axis=1, keepdims=True) > turn + 1)])
-
+    for start in range(0, len(meetings), _MEETINGS_AT_ONCE):
+        some = slice(start, start + _MEETINGS_AT_ONCE)
+        for one, other in _introductions(seated[some], present[some], vectors, reaches):
+            pairs.append((one * len(nodes) + other)[one != other])
     pairs = np.sort(np.concatenate(pairs))
     one, other = np.divmod(pairs[ragged.run_bounds(pairs)[:-1]], len(nodes))
     apart = distances(vectors, one, vectors, other)
-    groups = ragged.run_bounds(one)
-    kept = np.minimum(np.diff(groups), degree)
-    best = np.lexsort((apart, one))[ragged.ranges(groups[:-1], kept)]
-    offers = {"distance": apart[best], "node": nodes[other[best]]}
+    best, _ = _nearest(one, apart, degree)
+    homes = nodes[one[best]] // block_nodes
+    bounds = ragged.run_bounds(homes)
+    return pa.table(
+        {
+            "home": homes[bounds[:-1]],
+            "nodes": ragged.to_lists(nodes[one[best]], bounds),
+            "others": ragged.to_lists(nodes[other[best]], bounds),
+            "distances": ragged.to_lists(apart[best], bounds),
+        }
+    )
+
+
+def _take_offers(degree: int, offers: pa.Table, block: pa.Table) -> pa.Table:
+    """A block's nodes with the nearest that they were offered as links, and how many are new."""
+    block = block.sort_by("node")
+    one, other, apart = (ragged.from_lists(column)[0] for column in offers.columns[1:])
+    old, old_bounds = ragged.from_lists(block["links"])
+    span = max(other.max(), old.max(initial=0)) + 1
+    pairs, distinct = np.unique((one - one.min()) * span + other, return_index=True)
+    best, bounds = _nearest(one[distinct], apart[distinct], degree)
+    is_new = ~np.isin(pairs[best], ragged.owners(old_bounds) * span + old)
+    farthest = apart[distinct[best[bounds[1:] - 1]]]
     return pa.table(
         {
-            "node": nodes[one[groups[:-1]]],
-            "at_home": np.isin(one[groups[:-1]], table[:, 0]),
-            "offers": ragged.to_lists(offers, ragged.bounds_of(kept)),
+            "node": block["node"],
+            "vector": ragged.to_lists(*ragged.from_lists(block["vector"])),
+            "links": ragged.to_lists(other[distinct[best]], bounds),
+            "reach": np.where(np.diff(bounds) < degree, np.inf, farthest),
+            "changed": ragged.sums(is_new, bounds),
         }
     )
 
@@ -173,32 +220,44 @@ def _with_reverse(graph: DataFrame, degree: int, order: Column) -> DataFrame:
     return graph.join(reverse, "node", "left").select("node", both.alias("links"))
 
 
-def _descend(meetings: DataFrame, nodes: DataFrame, block_nodes: int, degree: int) -> DataFrame:
-    """Each node's nearest ``links`` among those that it meets, from the nearest on."""
+def _descend(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> DataFrame:
+    """One pass: each node's nearest ``links`` among those that it meets, from the nearest on."""
+    around = _with_reverse(graph, degree, F.xxhash64("source", "node", F.lit(seed)))
+    meetings = around.select(
+        block_of("node", block_nodes).alias("block"),
+        F.concat(F.array("node"), "links").alias("guests"),
+    ).repartition("block")
     requests = (
-        meetings.select("block", F.explode("guests").alias("guest"))
+        meetings.select("block", F.explode_outer("guests").alias("guest"))
         .groupBy(block_of("guest", block_nodes).alias("home"), "block")
-        .agg(F.sort_array(F.collect_set("guest")).alias("guests"))
+        .agg(F.collect_set("guest").alias("guests"))
     )
-    homes = nodes.select(block_of("node", block_nodes).alias("home"), "node", "vector")
-    vector_type = nodes.schema["vector"].dataType.simpleString()
+    homes = graph.withColumn("home", block_of("node", block_nodes)).groupBy("home")
+    vector = graph.schema["vector"].dataType.simpleString()
     parcels = (
         requests.groupBy("home")
-        .cogroup(homes.groupBy("home"))
-        .applyInArrow(_send_vectors, f"block long, guests array<long>, vectors {vector_type}")
+        .cogroup(homes)
+        .applyInArrow(
+            _send_vectors,
+            f"block long, guests array<long>, reaches array<double>, vectors {vector}",
+        )
     )
     offers = (
         meetings.groupBy("block")
         .cogroup(parcels.groupBy("block"))
         .applyInArrow(
-            lambda held, sent: _hold_meetings(degree, held, sent),
-            "node long, at_home boolean, offers array<struct<distance: double, node: long>>",
+            lambda held, sent: _hold_meetings(degree, block_nodes, held, sent),
+            "home long, nodes array<long>, others array<long>, distances array<double>",
+        )
+    )
+    return (
+        offers.groupBy("home")
+        .cogroup(homes)
+        .applyInArrow(
+            lambda offered, block: _take_offers(degree, offered, block),
+            f"node long, vector {vector}, links array<long>, reach double, changed long",
         )
     )
-    # A popular node hears from every block. Its own block repeats the links that it has.
-    best = top_per_key(offers, ["node"], [F.desc("at_home"), "offers"], 2 * degree)
-    nearest = F.sort_array(F.flatten(F.collect_list("offers")))["node"]
-    return best.groupBy("node").agg(F.slice(F.array_distinct(nearest), 1, degree).alias("links"))
 
 
 def build_graph(
@@ -225,18 +284,13 @@ def build_graph(
 
         def drawn(count: int, purpose: str) -> Column:
             key = F.xxhash64("node", F.lit(descent.seed), F.lit(purpose))
-            return F.array_except(random_nodes(key, count, size), F.array("node"))
+            steps = random_nodes(key, count, size - 1)
+            return F.transform(steps, lambda step: (F.col("node") + step + 1) % size)
 
-        graph = keep(nodes.select("node", drawn(degree, "start").alias("links")))
+        start = {"links": drawn(degree, "start"), "reach": F.lit(float("inf"))}
+        graph = keep(nodes.drop("ids").withColumns(start))
         for number in range(descent.max_passes if size > 1 else 0):
-            around = _with_reverse(graph, degree, F.xxhash64("source", "node", F.lit(number)))
-            guests = F.concat(F.array("node"), "links").alias("guests")
-            meetings = around.select(block_of("node", block_nodes).alias("block"), guests)
-            before = graph.select("node", F.col("links").alias("before"))
-            after = before.join(_descend(meetings, nodes, block_nodes, degree), "node", "left")
-            links = F.coalesce("links", "before")
-            changed = F.size(F.array_except(links, "before")).alias("changed")
-            graph = keep(after.select("node", links.alias("links"), changed))
+            graph = keep(_descend(graph, block_nodes, degree, number))
             if graph.agg(F.sum("changed")).first()[0] <= descent.min_change * size * degree:
                 break
 
