@@ -65,10 +65,10 @@ def test_any_text_survives_the_round_trip(spark, model, processor):
     draw = random.Random(0)
     noise = ["".join(draw.choices("  ▁ab\r\n\0é梦🦕\ufeffﬁ<s>", k=n % 20)) for n in range(500)]
     rows = [*odd_rows(), *enumerate(noise)]
-    encoded = sample_pieces(documents(spark, rows, "ids", "seed", "decoded"), model)
+    encoded = sample_pieces(documents(spark, rows, "ids", "seed", "decoded"), model, verify=True)
     result = decode_pieces(encoded, model).collect()
     assert [(row.doc_id, row.decoded) for row in result] == rows
-    assert [row.ids for row in result[:2]] == [None, []]
+    assert [row.ids for row in result[:2]] == [None, []] and all(row.lossless for row in result)
     assert all(processor.decode(row.ids) == row.text for row in result if row.text)
     assert decode_pieces(sample_pieces(documents(spark, []), model), model).collect() == []
 

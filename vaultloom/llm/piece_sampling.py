@@ -6,6 +6,7 @@ each position, and backward sampling then draws one path exactly in proportion t
 apart into words: each distinct word of a batch is filtered once, and each occurrence is sampled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -23,6 +24,8 @@ from vaultloom.llm.running import Batches, annotate
 
 _WORD_MARK = "▁"
 _SPACE = 0x20
+# A batch's lattices take about a hundred times the memory of its text.
+_LATTICE_BYTES = 1 << 20
 # Flattens the head of the Zipf distribution that stands in for missing probabilities.
 _ZIPF_SHIFT = 10
 
@@ -160,8 +163,23 @@ class _Lattice:
         return edges
 
 
-def _sample(model: PieceModel, alpha: float, batches: Batches) -> Batches:
-    trie = pd.Index(model.trie_edges)
+def _speller(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to their bytes, without the first word mark."""
+    surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()])
+    unknown = len(surfaces) - 1
+
+    def spell(lists: pa.Array) -> pa.Array:
+        ids, bounds = ragged.from_lists(lists)
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        data, offsets = ragged.from_binary(surfaces.take(known))
+        spelt = pc.replace_substring_regex(ragged.to_binary(data, offsets[bounds]), "^ ", "")
+        return pc.if_else(lists.is_valid(), spelt, None)
+
+    return spell
+
+
+def _sample(model: PieceModel, alpha: float, verify: bool, batches: Batches) -> Batches:
+    trie, spell = pd.Index(model.trie_edges), _speller(model)
     for batch in batches:
         texts = batch["text"].cast("string").fill_null("")
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
@@ -189,11 +207,19 @@ def _sample(model: PieceModel, alpha: float, batches: Batches) -> Batches:
         chosen = np.flatnonzero(piece_at >= 0)
         bounds = np.searchsorted(chosen, offsets).astype(np.int32)
         ids = pa.ListArray.from_arrays(bounds, piece_at[chosen], mask=batch["text"].is_null())
-        yield pa.record_batch({"ids": ids})
+        result = {"ids": ids}
+        if verify:
+            result["lossless"] = pc.equal(spell(ids).fill_null(b""), texts.cast("binary"))
+        yield pa.record_batch(result)
 
 
 def sample_pieces(
-    docs: DataFrame, model: PieceModel, alpha: float = 0.2, seed: int = 0, key: str = "doc_id"
+    docs: DataFrame,
+    model: PieceModel,
+    alpha: float = 0.2,
+    seed: int = 0,
+    key: str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``ids``, a segmentation drawn with a chance proportional to its probability ** ``alpha``.
 
@@ -203,20 +229,16 @@ def sample_pieces(
 
     The text is not normalised. It gets one word mark in front, and a character without a piece,
     a literal word mark included, is spelt in bytes. A null text gives null and an empty one no ids.
+    With ``verify`` the ids are decoded in the same pass, and ``lossless`` compares the two texts.
     """
     inputs = [F.make_valid_utf8("text").alias("text"), F.xxhash64(key, F.lit(seed)).alias("seed")]
-    return annotate(docs, inputs, partial(_sample, model, alpha), "ids array<int>")
+    schema = "ids array<int>, lossless boolean" if verify else "ids array<int>"
+    return annotate(docs, inputs, partial(_sample, model, alpha, verify), schema, _LATTICE_BYTES)
 
 
 def _decode(model: PieceModel, batches: Batches) -> Batches:
-    surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()])
-    unknown = len(surfaces) - 1
-    for batch in batches:
-        ids, bounds = ragged.from_lists(batch["ids"])
-        known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        data, offsets = ragged.from_binary(surfaces.take(known))
-        decoded = pc.replace_substring_regex(ragged.to_binary(data, offsets[bounds]), "^ ", "")
-        yield pa.record_batch({"decoded": pc.if_else(batch["ids"].is_valid(), decoded, None)})
+    spell = _speller(model)
+    return (pa.record_batch({"decoded": spell(batch["ids"])}) for batch in batches)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -19,7 +19,7 @@ from vaultloom.llm.neighbour_graph import build_graph
 from vaultloom.llm.neighbour_search import nearest_neighbours
 from vaultloom.llm.packing import pack_documents
 from vaultloom.llm.personal_data import find_personal_data
-from vaultloom.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
+from vaultloom.llm.piece_sampling import PieceModel, sample_pieces
 from vaultloom.llm.quality import clean_lines
 from vaultloom.llm.repeats import find_repeats
 from vaultloom.llm.token_counts import count_tokens, outline
@@ -123,13 +123,9 @@ def sampled_pieces(
 ) -> DataFrame:
     """A sampled segmentation of each document, and whether decoding it gives the text back."""
     model = PieceModel.load(tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
-    encoded = sample_pieces(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.array_size("ids").cast("long").alias("n_pieces"),
-        "ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    n_pieces = F.array_size("ids").cast("long").alias("n_pieces")
+    return sample_pieces(docs, model, verify=True).select("doc_id", n_pieces, "ids", "lossless")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
