@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.times import idle_days
 from vaultloom.graph.link_graph import LinkGraph, relabel
-from vaultloom.operators.keyed import join_skewed, spread
+from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
@@ -60,18 +60,18 @@ def _merge_batches(
 
 
 def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
-    """Each ``vertex`` of the edges ``(src, dst)`` with a ``label`` shared by its component."""
-    passes = []
-    edges = spread(edges)
+    """Each ``vertex`` of the stored edges ``(src, dst)`` with its component's ``label``."""
+    passes, count = [], edges.count()
     while True:
+        # A pass contracts only what a batch holds, so a task gets about one full batch.
+        batches = edges.hint("rebalance", "src").coalesce(1 + count // edges_per_batch)
         merge = partial(_merge_batches, edges_per_batch, len(passes))
-        roots = materialize(edges.mapInArrow(merge, "vertex long, root long"))
+        roots = materialize(batches.mapInArrow(merge, "vertex long, root long"))
         passes.append(roots.groupBy("vertex").agg(F.min("root").alias("label")))
         ties = join_skewed(roots, passes[-1], "vertex").where("root != label")
         edges = materialize(ties.selectExpr("root AS src", "label AS dst").distinct())
-        if edges.isEmpty():
+        if not (count := edges.count()):
             return reduce(lambda later, earlier: relabel(earlier, "label", later), passes[::-1])
-        edges = edges.hint("rebalance", "src")
 
 
 def note_components(notes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
