@@ -7,25 +7,22 @@ integers and ties go by hashes, so the result does not depend on partitioning.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.graph.link_graph import BLOCK_VERTICES, LinkGraph, relabel
 from vaultloom.graph.local_moves import improve_block
-from vaultloom.operators.keyed import join_skewed, top_per_key
+from vaultloom.operators.keyed import join_skewed, spread, top_per_key
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-# Neighbours in different blocks would keep swapping places if they all moved at once, so below this
-# degree only a share of such vertices moves in each sweep.
-_STEADY_DEGREE = 8
-_MOVING_PERCENT = 70
-
 # Of the communities that it touches outside its block, a vertex weighs its own and the best few.
 _PULLS = 8
-_LABELS = "vertex long, degree long, label long"
+_MOVED = "vertex long, degree long, label long, inside long, volume long"
 
 
 def _undirected(graph: LinkGraph) -> DataFrame:
@@ -97,20 +94,31 @@ def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
     )
 
 
-def _move_vertices(
-    edges: DataFrame, labels: DataFrame, total: float, sweep: int, block_vertices: int
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Blocks:
+    """The edges as sweeps need them: listed per vertex if ``inner`` to a block, or ``crossing``."""
+
+    number: Column
+    inner: DataFrame
+    crossing: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame, block_vertices: int) -> "_Blocks":
+        number = F.expr(f"vertex DIV {block_vertices}")
+        ties = edges.where("src != dst").withColumnRenamed("src", "vertex")
+        within = number == F.expr(f"dst DIV {block_vertices}")
+        listed = F.expr("collect_list((dst, weight)) AS inner")
+        inner = materialize(ties.where(within).groupBy("vertex").agg(listed))
+        return cls(number, inner, ties.where(~within))
+
+
+def _move_vertices(blocks: _Blocks, labels: DataFrame, total: float, sweep: int) -> DataFrame:
     """Let each block of vertices improve its labels while the rest of the graph stands still."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = materialize(join_skewed(labels, volumes, "label"))
-    block = F.expr(f"vertex DIV {block_vertices}")
-    ties = edges.where("src != dst").withColumnRenamed("src", "vertex")
-    within = block == F.expr(f"dst DIV {block_vertices}")
-    inner = ties.where(within).groupBy("vertex").agg(F.expr("collect_list((dst, weight)) AS inner"))
-
     beyond = placed.selectExpr("vertex AS dst", "label", "volume")
     pulls = (
-        join_skewed(ties.where(~within), beyond, "dst")
+        join_skewed(blocks.crossing, beyond, "dst")
         .groupBy("vertex", "label", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -121,16 +129,30 @@ def _move_vertices(
         .groupBy("vertex")
         .agg(F.expr("collect_list((label, volume, weight)) AS outer"))
     )
-    unlucky = f"degree < {_STEADY_DEGREE} AND pmod(hash(vertex, {sweep}), 100) >= {_MOVING_PERCENT}"
+    vertices = placed.join(blocks.inner, "vertex", "left").join(outer, "vertex", "left")
     return (
-        placed.join(inner, "vertex", "left")
-        .join(outer, "vertex", "left")
-        .withColumns({"block": block, "waits": F.expr(f"outer IS NOT NULL AND {unlucky}")})
+        spread(vertices.withColumn("block", blocks.number), "block")
         .groupBy("block")
-        .applyInArrow(lambda rows: improve_block(rows, total, sweep), _LABELS)
+        .applyInArrow(lambda rows: improve_block(rows, total, sweep), _MOVED)
     )
 
 
+def _refine(
+    blocks: _Blocks, labels: DataFrame, total: float, tolerance: float, sweeps: Iterator[int]
+) -> tuple[DataFrame, float]:
+    """Move vertices for as long as it gains. Each sweep measures the labels that it starts from."""
+    best, modularity, gain = labels, -math.inf, math.inf
+    while gain > tolerance:
+        moved = materialize(_move_vertices(blocks, labels, total, next(sweeps)))
+        sums = "sum(inside)", "sum(CAST(degree AS decimal(18)) * volume)"
+        inside, squares = moved.selectExpr(*sums).first()
+        measured = inside / total - int(squares) / total**2
+        if (gain := measured - modularity) > 0:
+            best, modularity = labels, measured
+        labels = moved.select("vertex", "degree", "label")
+    return best, modularity
+
+
 def _coarsen(
     edges: DataFrame, labels: DataFrame, total: float, modularity: float, tolerance: float
 ) -> tuple[DataFrame, float]:
@@ -157,14 +179,12 @@ def find_communities(
     labels = _degrees(edges).selectExpr("src AS vertex", "degree", "src AS label")
     if not total:
         return labels
-    between = edges
-    for sweep in count():
-        labels, modularity = _coarsen(between, labels, total, modularity, tolerance)
-        moved = materialize(_move_vertices(edges, labels, total, sweep, block_vertices))
-        between = _contract(edges, moved)
-        if (gain := _measure(between)[1] - modularity) > 0:
-            labels, modularity = moved, modularity + gain
-        if gain <= tolerance:
+    blocks, sweeps = _Blocks.of(edges, block_vertices), count()
+    labels, modularity = _coarsen(edges, labels, total, modularity, tolerance)
+    while True:
+        labels, refined = _refine(blocks, labels, total, tolerance, sweeps)
+        labels, modularity = _coarsen(_contract(edges, labels), labels, total, refined, tolerance)
+        if modularity - refined <= tolerance:
             return labels
 
 

@@ -6,6 +6,12 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 
+# Neighbours in different blocks would keep swapping places if they all moved at once, so below this
+# degree only a share of such vertices moves in each sweep.
+_STEADY_DEGREE = 8
+_MOVING_SHARE = 0.7
+_ROWS_AT_ONCE = 64
+
 
 @dataclass
 class _Part:
@@ -17,6 +23,13 @@ class _Part:
     inner: Counter = field(default_factory=Counter)
     outer: Counter = field(default_factory=Counter)
 
+    def pulls(self, parts: dict[int, "_Part"]) -> Counter:
+        """The weight of its edges into each community."""
+        weights = self.outer.copy()
+        for other, weight in self.inner.items():
+            weights[parts[other].label] += weight
+        return weights
+
 
 @dataclass
 class _Mover:
@@ -59,11 +72,8 @@ class _Mover:
             queued.remove(name := queue.popleft())
             if (part := parts[name]).waits:
                 continue
-            weights = part.outer.copy()
-            for other, weight in part.inner.items():
-                weights[parts[other].label] += weight
             self.volumes[part.label] -= part.degree
-            gain, label = self._best(part, weights, self.volumes, part.label)
+            gain, label = self._best(part, part.pulls(parts), self.volumes, part.label)
             if gain < 0:
                 # It is better off alone. No vertex has a negative number.
                 label = ~self.dice.getrandbits(63)
@@ -92,18 +102,33 @@ class _Mover:
 
 
 def improve_block(block: pa.Table, total: float, sweep: int) -> pa.Table:
-    """The block's vertices with labels that no move of a vertex or group improves."""
-    parts, volumes = {}, Counter()
-    for batch in block.sort_by("vertex").to_batches(1):
-        (row,) = batch.to_pylist()
-        part = parts[row["vertex"]] = _Part(row["label"], row["degree"], row["waits"])
-        part.inner.update(dict(sorted((tie["dst"], tie["weight"]) for tie in row["inner"] or [])))
-        volumes[row["label"]] = row["volume"]
-        for pull in row["outer"] or []:
-            part.outer[pull["label"]], volumes[pull["label"]] = pull["weight"], pull["volume"]
-    mover = _Mover(volumes, int(total), random.Random(f"{sweep} {min(parts)}"))
+    """The block's vertices with labels that no move of a vertex or group improves.
+
+    Each also gets the weight that it had ``inside`` its community, and that community's ``volume``,
+    before any move. Over all blocks those add up to the modularity that the sweep started from.
+    """
+    block = block.sort_by("vertex")
+    parts, volumes, dice = {}, Counter(), random.Random(f"{sweep} {block['vertex'][0]}")
+    for batch in block.to_batches(_ROWS_AT_ONCE):
+        for row in batch.to_pylist():
+            unsteady = bool(row["outer"]) and row["degree"] < _STEADY_DEGREE
+            waits = unsteady and dice.random() >= _MOVING_SHARE
+            part = parts[row["vertex"]] = _Part(row["label"], row["degree"], waits)
+            ties = ((tie["dst"], tie["weight"]) for tie in row["inner"] or [])
+            part.inner.update(dict(sorted(ties)))
+            volumes[row["label"]] = row["volume"]
+            for pull in row["outer"] or []:
+                part.outer[pull["label"]], volumes[pull["label"]] = pull["weight"], pull["volume"]
+    inside = [part.pulls(parts)[part.label] for part in parts.values()]
+    mover = _Mover(volumes, int(total), dice)
     while mover.improve(parts):
         pass
-    return pa.Table.from_pylist(
-        [dict(vertex=name, degree=part.degree, label=part.label) for name, part in parts.items()]
+    return pa.table(
+        {
+            "vertex": block["vertex"],
+            "degree": block["degree"],
+            "label": [part.label for part in parts.values()],
+            "inside": inside,
+            "volume": block["volume"],
+        }
     )
