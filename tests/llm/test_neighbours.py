@@ -1,11 +1,14 @@
 """The neighbour graph and its search, against exact distances to all rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from tests.llm.corpora import sample_rows
-from vaultloom.llm import queries
+from vaultloom.llm import neighbour_recall, queries
 from vaultloom.llm.neighbour_graph import Descent, build_graph
+from vaultloom.llm.neighbour_recall import measure_recall, search_to_recall, true_reaches
 from vaultloom.llm.neighbour_search import nearest_neighbours
 
 
@@ -64,7 +67,34 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_neighbours(spark, rows):
     table = embeddings(spark, rows)
-    assert nearest_neighbours(build_graph(table), table).collect() == []
+    graph = build_graph(table)
+    assert nearest_neighbours(graph, table).collect() == []
+    assert search_to_recall(graph, table).collect() == []
+    assert true_reaches(graph, table.limit(0), 10, 5).collect() == []
+
+
+def test_a_beam_that_finds_too_little_is_widened(spark, monkeypatch):
+    vectors = np.float32(np.random.default_rng(1).normal(size=(400, 32))).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    graph = build_graph(rows, descent=Descent(degree=4, max_passes=1))
+    search = Mock(wraps=nearest_neighbours)
+    monkeypatch.setattr(neighbour_recall, "nearest_neighbours", search)
+
+    asked = rows.where("vec_id % 10 = 0")
+    found = search_to_recall(graph, asked, min_recall=0.97, beam_width=32).collect()
+    assert [call.args[-1] for call in search.call_args_list][:2] == [32, 64]
+    assert found[0].recall == recall(found, vectors, range(0, 400, 10)) >= 0.97
+
+
+def test_probes_are_bounded_and_count_copies_and_ties(spark):
+    corners = np.eye(20)[[0, 0, 0, 0, *range(1, 20)]]
+    rows = embeddings(spark, enumerate(corners.tolist()))
+    graph = build_graph(rows, descent=Descent(max_passes=0))
+    assert true_reaches(graph, rows, 3, 5).count() == 5
+    reaches = true_reaches(graph, rows.where("vec_id IN (1, 9)"), 3, 5)
+    assert sorted(map(tuple, reaches.collect())) == [(1, 3, 0), (9, 3, 2**0.5)]
+    found = [(1, 0.0), (1, 2**0.5), *[(9, 2**0.5)] * 3]
+    assert measure_recall(spark.createDataFrame(found, ["query_id", "score"]), reaches) == 4 / 6
 
 
 def test_recall_on_the_sample(spark, small_data):

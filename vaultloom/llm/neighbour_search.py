@@ -26,6 +26,7 @@ from vaultloom.llm.running import workspace
 from vaultloom.operators.keyed import join_skewed, top_per_key
 from vaultloom.sources.scratch import materialize
 
+BEAM_WIDTH = 128
 # A block that more queries visit in one step is copied, so that several tasks share them.
 VISITS_PER_TASK = 50_000
 _BUSY_BLOCKS = 256
@@ -119,7 +120,7 @@ def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 10,
-    beam_width: int = 128,
+    beam_width: int = BEAM_WIDTH,
     visits_per_task: int = VISITS_PER_TASK,
 ) -> DataFrame:
     """For each query ``(vec_id, embedding)``, the ``k`` nearest indexed rows found, but its own.
