@@ -99,19 +99,21 @@ def _check_arrivals(run: Run, history: DataFrame) -> tuple[DataFrame, list[str]]
     return ingest.unseen_events(rejected, among(settled, rejected, "uid")), hot
 
 
-def _events_to_add(run: Run) -> DataFrame:
-    """The events from the cursor on that the history lacks, written down."""
-    history = compacted_history(run)
+def _events_to_add(run: Run, history: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events from the history's cursor on whose uid is not stored. They are written once."""
     cursor, _ = ingest.completion_cursor(history, run.rules).first()
-    recent = materialize(ingest.events_since(run.read(schemas.COMPLETIONS), cursor, run.rules))
-    return materialize(ingest.unseen_events(recent, among(history, recent, "uid")))
+    deliveries = ingest.events_since(run.read(schemas.COMPLETIONS), cursor, run.rules)
+    recent = materialize(deliveries.dropDuplicates(["uid"]))
+    return recent.join(materialize(among(stored.select("uid"), recent, "uid")), "uid", "left_anti")
 
 
 def _prepare_ingest(run: Run) -> tuple[DataFrame, DataFrame, list[str]]:
     """Stage a compact history, and return the events to add, those to reject and the hot tasks."""
-    before = run.read(schemas.HISTORY)
-    events, (rejected, hot) = run.together(
-        lambda: _events_to_add(run), lambda: _check_arrivals(run, before)
+    stored, history = run.read(schemas.HISTORY), history_of(run.state)
+    events, (rejected, hot), _ = run.together(
+        lambda: _events_to_add(run, history, stored),
+        lambda: _check_arrivals(run, stored),
+        lambda: compacted_history(run),
     )
     return events, rejected, hot
 
