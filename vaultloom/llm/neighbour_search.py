@@ -2,8 +2,8 @@
 
 A query keeps a *beam* of the nearest nodes that it has measured. In each step it follows the links
 of those that it has not yet followed, and the blocks that hold the newly reached nodes measure
-them. It is done when its beam leads to nothing new. Neither the graph nor the queries are
-broadcast.
+them. It is done when its beam leads to nothing new. The beams are joined by merging: a broadcast
+would take them through one machine's memory in every step.
 """
 
 from functools import reduce
@@ -90,7 +90,7 @@ def _visit(state: DataFrame, graph: NeighbourGraph, lanes: dict[int, int], width
         .agg(F.flatten(F.collect_list("found")).alias("found"))
     )
     beam = F.slice(F.sort_array(F.concat("beam", "found")), 1, width)
-    return state.join(found, "query").select(
+    return state.join(found.hint("merge"), "query").select(
         "query", "vector", "seen", F.col("beam.node").alias("followed"), beam.alias("beam")
     )
 
@@ -102,7 +102,7 @@ def _follow_links(state: DataFrame, graph: NeighbourGraph) -> DataFrame:
         .groupBy("query")
         .agg(F.flatten(F.collect_list("links")).alias("reached"))
     )
-    return _plan_visits(state.join(reached, "query", "left"), graph)
+    return _plan_visits(state.join(reached.hint("merge"), "query", "left"), graph)
 
 
 def _plan_visits(state: DataFrame, graph: NeighbourGraph) -> DataFrame:
