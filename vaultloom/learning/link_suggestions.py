@@ -1,8 +1,9 @@
 """Suggesting the notes that an orphan should link to, so that a useful one escapes the archive.
 
 Candidates are the notes most linked from the orphan's directory, from its folder and from the whole
-vault, and notes that meet it in a MinHash bucket of their words. The vault's favourites are
-candidates for everyone, so no orphan goes without.
+vault, and all notes that meet it in a MinHash bucket of their words. The vault's favourites are
+candidates for everyone, so no orphan goes without. Notes that no feature can tell apart are of one
+*kind*, and are compared once.
 
 A logistic regression ranks them. It learns from *teachers*, notes whose links are set aside and
 that get candidates just as orphans do, which of those candidates were really linked.
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 from vaultloom.functions import paths
 from vaultloom.learning.vocabulary import subject_words, word_uses
 from vaultloom.operators.corpus import mine_notes
-from vaultloom.operators.keyed import join_skewed, keep_first_per_key, spread_if_narrow, top_per_key
+from vaultloom.operators.keyed import (
+    join_skewed,
+    keep_first_per_key,
+    spread,
+    spread_if_narrow,
+    top_per_key,
+)
 from vaultloom.operators.links import distinct_links, orphan_notes, without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
@@ -24,6 +31,7 @@ from vaultloom.sources.scratch import materialize
 _SCOPES = ("vault", "folder", "directory")
 _FEATURES = ["word_overlap", "same_folder", "same_directory", *(f"{s}_links" for s in _SCOPES)]
 _WORD_BUCKETS = 4
+_TILE_NOTES = 512
 
 
 def _scopes(path: str, rules: Rules) -> Column:
@@ -33,10 +41,11 @@ def _scopes(path: str, rules: Rules) -> Column:
 
 
 def _wording(uses: DataFrame) -> DataFrame:
-    """Per note: the number and the ``weight`` of its words, and their MinHash ``buckets``.
+    """Per note: the ``weight`` of its words, the ``terms`` it shares, and its MinHash ``buckets``.
 
     Each bucket is a word drawn with a chance that grows with its rarity, alike for all notes. A
-    word that no other note has could meet nothing, and is not drawn.
+    word that no other note has could meet nothing, and is not drawn. A term is a word's hash with
+    its rarity in the lowest 12 bits.
     """
 
     def bucket(number: int) -> Column:
@@ -44,80 +53,157 @@ def _wording(uses: DataFrame) -> DataFrame:
         ticket = -F.log((F.shiftrightunsigned(key, 11) + 1) / 2.0**53) / F.pow("rarity", 2)
         return F.min_by(key, F.when(F.col("rows") > 1, ticket))
 
+    term = F.expr("if(rows > 1, shiftleft(xxhash64(word), 12) | rarity, NULL)")
     return uses.groupBy("path").agg(
-        F.count("*").alias("size"),
+        F.sort_array(F.collect_list(term)).alias("terms"),
         F.expr("sum(rarity * rarity) AS weight"),
         F.array_compact(F.array(*map(bucket, range(_WORD_BUCKETS)))).alias("buckets"),
     )
 
 
-def _candidates(
-    askers: DataFrame, targets: DataFrame, habits: DataFrame, count: int, rules: Rules
-) -> DataFrame:
-    """The distinct pairs ``(path, target)`` of a note and one that may be suggested to it."""
-    whole_vault = targets.withColumn("group", _scopes("target", rules)[0])
-    ranked = whole_vault.join(habits, ["group", "target"], "left").fillna({"links": 0})
-    by_wording = ranked.select(F.explode("buckets").alias("group"), "target", "links")
-    by_habit = habits.unionByName(ranked.where("links = 0").select(habits.columns))
+def _kind(*columns: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+
+
+def _profiles(notes: DataFrame, wording: DataFrame, rules: Rules) -> DataFrame:
+    """Each note's wording and ``scopes``, and the ``groups`` in which it looks for candidates."""
+    return (
+        notes.select("path", "fname", _scopes("path", rules).alias("scopes"))
+        .join(wording, "path", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("terms", "buckets")})
+        .withColumn("groups", F.concat("scopes", "buckets"))
+        .withColumn("kind", _kind("scopes", "terms", "weight"))
+    )
+
+
+def _offers(targets: DataFrame, links: DataFrame, count: int, rules: Rules) -> DataFrame:
+    """Each target with its ``links`` from each scope, and the ``groups`` that it is offered in."""
+    habits = (
+        links.select(F.explode(_scopes("path", rules)).alias("group"), "target")
+        .groupBy("group", "target")
+        .agg(F.count("*").alias("links"))
+    )
+    unlinked = targets.selectExpr("scopes[0] AS group", "path AS target", "0L AS links").join(
+        habits, ["group", "target"], "left_anti"
+    )
     most_linked = [F.desc("links"), F.xxhash64("group", "target")]
+    path = F.col("target").alias("path")
     # Each list is longer than needed, because it may hold the asking note's own name.
-    shortlists = top_per_key(by_habit, ["group"], most_linked, 3 * count).unionByName(
-        top_per_key(by_wording, ["group"], most_linked, count + 1)
+    favourites = (
+        top_per_key(habits.unionByName(unlinked), ["group"], most_linked, 3 * count)
+        .groupBy(path)
+        .agg(F.expr("sort_array(collect_list(group)) AS groups"))
+    )
+    counts = habits.groupBy(path).agg(F.expr("sort_array(collect_list((group, links))) AS links"))
+    return materialize(
+        targets.drop("groups")
+        .join(favourites, "path", "left")
+        .join(counts, "path", "left")
+        .withColumn("groups", F.concat(F.coalesce("groups", F.array()), "buckets"))
+        .withColumn("kind", _kind("kind", "groups", "links"))
+        .withColumn("links", F.map_from_entries("links"))
     )
-    groups = F.concat(_scopes("path", rules), F.coalesce("buckets", F.array()))
-    memberships = askers.select("path", F.explode(groups).alias("group"))
-    pairs = join_skewed(memberships, shortlists, "group")
-    others = pairs.where(paths.file_name("path") != paths.file_name("target"))
-    return others.select("path", "target").distinct()
 
 
-def _word_overlaps(pairs: DataFrame, wording: DataFrame, uses: DataFrame) -> DataFrame:
-    """The cosine of all words of each pair that shares one.
+def _meetings(askers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every pair of an ``asker`` and an ``offer`` that share a group, once.
 
-    The shorter note's words are looked up in the longer, so a huge note adds nothing to a pair.
+    A crowded group is dealt out in tiles, each with some of its askers and some of its offers.
     """
-    for end in ("path", "target"):
-        facts = wording.selectExpr(f"path AS {end}", f"struct(size, path, weight) AS {end}_words")
-        pairs = join_skewed(pairs, facts, end)
-    sides = pairs.selectExpr(
-        "path",
-        "target",
-        "least(path_words, target_words).path AS shorter",
-        "greatest(path_words, target_words).path AS longer",
-        "sqrt(path_words.weight) * sqrt(target_words.weight) AS lengths",
+    members = {
+        side: materialize(notes).selectExpr(f"struct(*) AS {side}", "explode(groups) AS group")
+        for side, notes in (("asker", askers), ("offer", offers))
+    }
+    rows, columns = (
+        notes.groupBy("group").agg(F.ceil(F.count("*") / _TILE_NOTES).alias(f"{side}_tiles"))
+        for side, notes in members.items()
     )
-    shareable = uses.where("rows > 1")
-    probes = join_skewed(sides, shareable.withColumnRenamed("path", "shorter"), "shorter")
-    return (
-        probes.join(shareable.selectExpr("path AS longer", "word"), ["longer", "word"], "left_semi")
-        .groupBy("path", "target")
-        .agg(F.expr("round(sum(rarity * rarity) / max(lengths), 2) AS word_overlap"))
+    sizes, tile = materialize(rows.join(columns, "group")), ["group", "asker_tile", "offer_tile"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        dealt = join_skewed(members[side], sizes, "group").selectExpr(
+            side,
+            "group",
+            f"pmod(xxhash64({side}.path), {side}_tiles) AS {side}_tile",
+            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        )
+        return spread(dealt, *tile)
+
+    pairs = tiled("asker", "offer").join(tiled("offer", "asker").hint("merge"), tile)
+    return pairs.where("group = array_min(array_intersect(offer.groups, asker.groups))")
+
+
+def _features(pairs: DataFrame, *keep: str) -> DataFrame:
+    """The features of each ``asker`` and ``offer``. Their overlap is the cosine of all words."""
+    # The second array becomes a hash set, so it should be the shorter.
+    shared = """if(size(asker.terms) < size(offer.terms),
+        array_intersect(offer.terms, asker.terms), array_intersect(asker.terms, offer.terms))"""
+    product = f"aggregate({shared}, 0L, (total, term) -> total + (term & 4095) * (term & 4095))"
+    cosine = f"{product} / (sqrt(asker.weight) * sqrt(offer.weight))"
+    return pairs.selectExpr(
+        *keep,
+        f"coalesce(rint(100 * {cosine}) / 100, 0) AS word_overlap",
+        "int(asker.scopes[1] = offer.scopes[1]) AS same_folder",
+        "int(asker.scopes[2] = offer.scopes[2]) AS same_directory",
+        *(
+            f"coalesce(rint(10 * log1p(offer.links[asker.scopes[{n}]])) / 10, 0) AS {scope}_links"
+            for n, scope in enumerate(_SCOPES)
+        ),
     )
 
 
-def _with_features(
-    pairs: DataFrame, overlaps: DataFrame, habits: DataFrame, rules: Rules
-) -> DataFrame:
-    scoped = pairs.select("*", F.posexplode(_scopes("path", rules)).alias("scope", "group"))
-    popularity = [
-        F.expr(f"round(log1p(max(links) FILTER (WHERE scope = {number})), 1) AS {scope}_links")
-        for number, scope in enumerate(_SCOPES)
-    ]
-    same = F.zip_with(_scopes("path", rules), _scopes("target", rules), lambda a, b: a == b)
+def _kinds(notes: DataFrame) -> DataFrame:
+    """One note of each kind, with the number of ``copies`` that it stands for."""
+    copies = notes.groupBy("kind").agg(F.count("*").alias("copies"))
+    return keep_first_per_key(notes, ["kind"], ["path"]).join(copies, "kind")
+
+
+def _examples(profiles: DataFrame, offers: DataFrame, lessons: DataFrame) -> DataFrame:
+    """The ``count`` of the teachers' candidates with each ``label`` and set of features.
+
+    All candidates first count as unlinked, kind by kind. Then the teachers' own names are taken
+    out, and their links change sides.
+    """
+    teachers = profiles.join(lessons, "path", "left_semi")
+    everything = _features(
+        _meetings(_kinds(teachers), _kinds(offers)),
+        "0 AS label",
+        "asker.copies * offer.copies AS count",
+    )
+    linked = lessons.select("path", paths.note_name("target").alias("fname"))
+    changes = teachers.selectExpr("path", "fname", "0 AS label", "-1 AS count").union(
+        linked.where(paths.note_name("path") != F.col("fname")).selectExpr(
+            "*", "inline(array((0, -1), (1, 1)))"
+        )
+    )
+    changes = join_skewed(changes, teachers.selectExpr("path", "struct(*) AS asker"), "path")
+    changes = join_skewed(changes, offers.selectExpr("fname", "struct(*) AS offer"), "fname")
+    met = changes.where("arrays_overlap(asker.groups, offer.groups)")
+    # Features are rounded, so counting equal examples leaves few rows to fit.
     return (
-        join_skewed(scoped, habits, ["group", "target"], "left")
-        .groupBy("path", "target")
-        .agg(*popularity)
-        .join(overlaps, ["path", "target"], "left")
-        .withColumns({"same_folder": same[1].cast("int"), "same_directory": same[2].cast("int")})
-        .fillna(0)
+        everything.union(_features(met, "label", "count"))
+        .groupBy("label", *_FEATURES)
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
     )
 
 
+def _best_offers(orphans: DataFrame, offers: DataFrame, score: Column, count: int) -> DataFrame:
+    """The ``count`` candidates of each orphan that have the highest ``score``."""
+    # Offers of one kind tie, ties go by path, and at most one offer has an orphan's own name.
+    contenders = top_per_key(offers, ["kind"], ["path"], count + 1)
+    pairs = _meetings(keep_first_per_key(orphans, ["kind"], ["path"]), contenders)
+    scored = _features(pairs, "asker.kind", "offer.path AS target").withColumn("score", score)
+    order = [F.desc("score"), "target"]
+    best = top_per_key(scored.select("kind", "target", "score"), ["kind"], order, count + 1)
+    found = join_skewed(orphans.select("path", "kind"), best.drop("position"), "kind")
+    others = found.where(paths.file_name("path") != paths.file_name("target"))
+    return top_per_key(others, ["path"], order, count)
+
+
 def _learn_score(examples: DataFrame) -> Column:
     """The fitted chance of a link. With too few examples, all features count alike."""
-    # Features are rounded, so counting equal examples leaves few rows to fit.
-    counted = materialize(examples.groupBy("label", *_FEATURES).count())
+    counted = materialize(examples)
     labels = dict(counted.groupBy("label").sum("count").collect())
     intercept, weights = 0.0, [1.0] * len(_FEATURES)
     if min(labels.get(0, 0), labels.get(1, 0)) > len(_FEATURES):
@@ -146,31 +232,19 @@ def suggest_links_for_orphans(
     mined = mine_notes(spread_if_narrow(files), subject_words().alias("words"))
     notes = materialize(mined.select("path", "fname", "links", "words"))
     total = notes.count()
-    uses = materialize(word_uses(notes, total, "path"))
-    wording = materialize(_wording(uses))
+    profiles = materialize(_profiles(notes, _wording(word_uses(notes, total, "path")), rules))
     # A link names a note, so one note stands for all that share its name.
-    named = keep_first_per_key(without_index(notes, rules), ["fname"], ["path"])
-    targets = named.join(wording, "path", "left").selectExpr("fname", "path AS target", "buckets")
+    targets = keep_first_per_key(without_index(profiles, rules), ["fname"], ["path"])
     mentions = distinct_links(without_index(notes, rules)).withColumnRenamed("target", "fname")
-    links = join_skewed(mentions, targets, "fname").where("path != target").select("path", "target")
+    links = join_skewed(mentions, targets.selectExpr("fname", "path AS target"), "fname")
+    links = materialize(links.where("path != target").select("path", "target"))
 
     is_teacher = F.pmod(F.xxhash64("path"), F.lit(max(4, total // max_teachers))) == 0
-    lessons = materialize(links.where(is_teacher).withColumn("label", F.lit(1)))
-    habits = materialize(
-        links.where(~is_teacher)
-        .select(F.explode(_scopes("path", rules)).alias("group"), "target")
-        .groupBy("group", "target")
-        .agg(F.count("*").alias("links"))
-    )
-    orphans = materialize(orphan_notes(notes, also_linked).select("path"))
-    askers = orphans.union(lessons.select("path").distinct()).join(wording, "path", "left")
-    pairs = materialize(_candidates(askers, targets, habits, count, rules))
-    pairs = materialize(_with_features(pairs, _word_overlaps(pairs, wording, uses), habits, rules))
-
-    examples = pairs.join(orphans, "path", "left_anti").join(lessons, ["path", "target"], "left")
-    score = _learn_score(examples.fillna({"label": 0}))
-    scored = pairs.join(orphans, "path", "left_semi").withColumn("score", score)
-    return top_per_key(scored, ["path"], [F.desc("score"), "target"], count).select(
+    offers = _offers(targets, links.where(~is_teacher), count, rules)
+    score = _learn_score(_examples(profiles, offers, links.where(is_teacher)))
+
+    orphans = materialize(profiles.join(orphan_notes(notes, also_linked), "path", "left_semi"))
+    return _best_offers(orphans, offers, score, count).select(
         "path",
         "position",
         paths.note_name("target").alias("suggested_name"),
