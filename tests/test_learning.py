@@ -185,6 +185,16 @@ def test_topics_use_every_telling_word(spark):
     assert all(found[f"/vault/{n}.md"] == found[f"/vault/{n ^ 1}.md"] for n in range(200))
 
 
+def test_a_topic_of_a_third_of_the_notes_keeps_its_words(spark):
+    large = "agenda budget client deadline meeting review"
+    texts = [large] * 100 + [" ".join(f"w{n % 10}x{k}" for k in range(6)) for n in range(200)]
+    files = frame(spark, NOTE_FILES, [note(str(n), f"the {text}") for n, text in enumerate(texts)])
+    found = by_key(topics.note_topics(files.selectExpr("'live' AS tier", "*")).drop("tier"))
+    for n, text in enumerate(texts):
+        topic, keywords = found[f"/vault/{n}.md"]
+        assert topic and list(keywords) == text.split()
+
+
 def test_topics_recover_the_folders_they_never_saw(spark, medium_data):
     rows = tuples(suggestions.note_topics(spark, medium_data))
     live = sql(medium_data, links_sql.OUT_DEGREE).num_rows

@@ -1,6 +1,6 @@
 """Topics of notes, by spherical k-means over IDF-weighted words.
 
-Every telling word is hashed into a vector of fixed length, so the centres have a fixed size however
+Every shared word is hashed into a vector of fixed length, so the centres have a fixed size however
 large the vocabulary is. Starting notes are chosen by a hash of their paths and all sums are of
 integers, so the result does not depend on partitioning.
 """
@@ -19,9 +19,6 @@ from vaultloom.sources.scratch import materialize
 
 TOPICS = 16
 
-# A word in a larger share of the notes is filler or comes from a template.
-MAX_WORD_SHARE = 0.12
-
 _SLOTS = 1 << 15
 _UNIT_LENGTH = 10_000
 _STARTS_PER_TOPIC = 64
@@ -112,14 +109,13 @@ def note_topics(
     """Each file's main ``topic``, numbered from 1, with that topic's ``keywords``.
 
     ``files`` has the columns ``tier``, ``path`` and ``text``. The centres are improved in up to
-    ``passes`` over all files. A file without a telling word gets topic 0, which has no keywords.
+    ``passes`` over all files. A file that shares no word gets topic 0, which has no keywords.
     """
     key = ["tier", "path"]
     notes = materialize(spread_if_narrow(files).select(*key, subject_words().alias("words")))
     total = notes.count()
-    # The words of one topic among few can be common without being filler.
-    most_rows = min(max(MAX_WORD_SHARE, 1.5 / topics) * total, total - 1)
-    uses = materialize(word_uses(notes, total, *key).where(F.col("rows").between(2, most_rows)))
+    # A common word may define a large topic, so it stays and only its low rarity weighs it down.
+    uses = materialize(word_uses(notes, total, *key).where("rows > 1"))
     slots = uses.groupBy(*key, F.pmod(F.hash("word"), F.lit(_SLOTS)).alias("slot"))
     vectors = materialize(
         slots.agg(F.sum("rarity").alias("rarity"))
