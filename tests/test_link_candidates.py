@@ -35,3 +35,13 @@ def test_copies_are_compared_once_and_each_counts_as_an_example(spark, monkeypat
     firsts = {n: [other for other in range(100, 104) if other != n][:3] for n in range(100, 200)}
     expected = [(f"/vault/{n}.md", str(other)) for n in firsts for other in firsts[n]]
     assert_rows(found.select("path", "suggested_name"), expected)
+
+
+def test_a_note_that_only_teachers_link_to_counts_as_linked(spark):
+    files = [note(str(n)) for n in range(100)]
+    teachers = frame(spark, NOTE_FILES, files).where("pmod(xxhash64(path), 4) = 0").head(3)
+    for file in files:
+        if file["path"] in {teacher.path for teacher in teachers}:
+            file["text"] = "[[999]]"
+    found = suggest(spark, [*files, note("999")]).where("position = 1")
+    assert_rows(found.select("suggested_name"), [("999",)] * 97)

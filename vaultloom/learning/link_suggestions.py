@@ -240,10 +240,12 @@ def suggest_links_for_orphans(
     links = materialize(links.where("path != target").select("path", "target"))
 
     is_teacher = F.pmod(F.xxhash64("path"), F.lit(max(4, total // max_teachers))) == 0
-    offers = _offers(targets, links.where(~is_teacher), count, rules)
-    score = _learn_score(_examples(profiles, offers, links.where(is_teacher)))
+    # The examples must not count the links that they predict. The orphans see all links.
+    unaided = _offers(targets, links.where(~is_teacher), count, rules)
+    score = _learn_score(_examples(profiles, unaided, links.where(is_teacher)))
 
     orphans = materialize(profiles.join(orphan_notes(notes, also_linked), "path", "left_semi"))
+    offers = _offers(targets, links, count, rules)
     return _best_offers(orphans, offers, score, count).select(
         "path",
         "position",
