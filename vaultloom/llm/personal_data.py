@@ -27,6 +27,13 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _ACCOUNT = re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# What follows the name in an assignment. A quoted value may hold spaces and escaped quotes.
+_ASSIGNED = (
+    r"""(?:\\?["'`])?[ \t]*+(?:=>|:=|[=:])[ \t]*+"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`|([^\s<]\S{7,}))"""
+)
+_PASSWORD_NAMES = "pass(?:word|wd|phrase)"
+_MASK = re.compile(r"<[A-Z_]+>")
 
 _SPAN = pa.struct(
     {
@@ -79,15 +86,23 @@ def _is_social_security_number(value: str) -> bool:
 
 
 def _is_secret(value: str) -> bool:
-    return not value.isalpha() and len(set(value)) >= 5
+    varied = not value.isalpha() and len(set(value)) >= 5
+    return len(value) >= 8 and varied and not _MASK.fullmatch(value)
+
+
+def _is_token(value: str) -> bool:
+    """Whether a value has a run that is too long and varied for a word. Digits count as a hint."""
+    return any(
+        len(run) >= (16 if _digits(run) else 32) and len(set(run)) >= 6 for run in value.split()
+    )
 
 
 def _matches(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    return (match.span(pattern.groups) for match in pattern.finditer(text))
+    return (match.span(match.lastindex or 0) for match in pattern.finditer(text))
 
 
 def _proposed_by(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
-    """The spans of a pattern's leftmost matches, or of its group if it has one."""
+    """The spans of a pattern's leftmost matches, or of the group that matched if it has any."""
     return partial(_matches, re.compile(pattern))
 
 
@@ -174,10 +189,17 @@ RECOGNIZERS = (
     Recognizer("access_key", _proposed_by(r"AKIA[A-Z0-9]{16}\b"), bool, 0.8, "access key secret"),
     Recognizer(
         "password",
-        _proposed_by(r"[=:](?<=(?i:password).) ?([^\s<]\S{7,})"),
+        _proposed_by(f"(?i:{_PASSWORD_NAMES}){_ASSIGNED}"),
         _is_secret,
         0.4,
-        "login password user",
+        "login passphrase passwd password user",
+    ),
+    Recognizer(
+        "secret",
+        _proposed_by(f"(?i:token|secret|key|{_PASSWORD_NAMES}){_ASSIGNED}"),
+        _is_token,
+        0.8,
+        "access api auth bearer",
     ),
 )
 
