@@ -19,7 +19,7 @@ from tests.support import (
     tuples,
     write_tables,
 )
-from vaultloom.graph import cocitation
+from vaultloom.graph import cocitation, communities
 from vaultloom.graph.cocitation import related_notes
 from vaultloom.graph.communities import find_communities
 from vaultloom.graph.components import connected_components
@@ -121,6 +121,19 @@ def test_communities_reach_the_modularity_of_planted_folders(
         assert min(pool.map(margin, range(seeds))) > -1e-12
 
 
+def test_a_group_follows_a_pull_that_is_the_weakest_of_each_of_its_members(spark):
+    ties = [(0, 1, 100), (0, 50, 2), (1, 50, 2), (60, 61, 100_000)]
+    ties += [(other % 2, other, 3) for other in range(10, 50)]
+    both_ways = ties + [(dst, src, weight) for src, dst, weight in ties]
+    edges = spark.createDataFrame(both_ways, "src long, dst long, weight long")
+    labels = communities._degrees(edges).selectExpr(
+        "src AS vertex", "degree", "if(src = 1, 0, src) AS label"
+    )
+    total = float(sum(weight for *_, weight in both_ways))
+    moved = communities._move_vertices(communities._Blocks.of(edges, 2), labels, total, 0)
+    assert by_key(moved.where("vertex < 2").select("vertex", "label")) == {0: 50, 1: 50}
+
+
 def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, tmp_path):
     files = [
         linking(f"{clique}-{member}", [f"{clique}-{other}" for other in range(5)] + bridge)

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.link_graph import BLOCK_VERTICES, LinkGraph, relabel
 from vaultloom.graph.local_moves import improve_block
-from vaultloom.operators.keyed import join_skewed, spread, top_per_key
+from vaultloom.operators.keyed import join_skewed, spread
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
-# Of the communities that it touches outside its block, a vertex weighs its own and the best few.
-_PULLS = 8
 _MOVED = "vertex long, degree long, label long, inside long, volume long"
 
 
@@ -117,15 +115,10 @@ def _move_vertices(blocks: _Blocks, labels: DataFrame, total: float, sweep: int)
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = materialize(join_skewed(labels, volumes, "label"))
     beyond = placed.selectExpr("vertex AS dst", "label", "volume")
-    pulls = (
+    outer = (
         join_skewed(blocks.crossing, beyond, "dst")
         .groupBy("vertex", "label", "volume")
         .agg(F.sum("weight").alias("weight"))
-    )
-    own = placed.selectExpr("vertex", "label AS home", "degree")
-    home_first = [F.expr("label != home"), F.expr(f"volume / {total}D * degree - weight"), "label"]
-    outer = (
-        top_per_key(join_skewed(pulls, own, "vertex"), ["vertex"], home_first, _PULLS)
         .groupBy("vertex")
         .agg(F.expr("collect_list((label, volume, weight)) AS outer"))
     )
