@@ -92,6 +92,16 @@ def test_scores_do_not_depend_on_partitioning(spark):
     assert one == pytest.approx(other, rel=1e-5)
 
 
+def test_context_words_with_the_same_ending_are_told_apart(spark):
+    commoner = " ".join(f"filler{n}" for n in range(100))
+    texts = [commoner] * 400 + ["baking bread", "sailing boats"] * 300
+    probes = {-1: "baking bread", -2: "sailing bread", -3: "sailing boats", -4: "baking boats"}
+    docs = documents(spark, [*enumerate(texts), *probes.items()])
+    scored = score_documents(docs, F.col("doc_id") < 0).where("held_out")
+    score = dict(scored.select("doc_id", "score").collect())
+    assert score[-1] > score[-2] + 0.3 and score[-3] > score[-4] + 0.3
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     (row,) = score_documents(documents(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row[:6] == (1, True, 3, 0, 0, 0) and row.perplexity == pytest.approx(UNITS, rel=1e-4)

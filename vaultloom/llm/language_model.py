@@ -2,8 +2,9 @@
 
 A softmax over millions of words would be far too slow, so the model is factored by class. Each
 word belongs to a *unit*: the commonest words are units of their own, and all others are grouped by
-their last two bytes. A log-bilinear model predicts the unit from the units before it, and the
-word's share of its unit comes from add-one counts over the whole training corpus.
+their last two bytes. A log-bilinear model predicts the unit from the words before it, and the
+word's share of its unit comes from add-one counts over the whole training corpus. As context, every
+word has the embedding of a slot that its hash picks, beside that of its unit.
 """
 
 import math
@@ -34,10 +35,12 @@ from vaultloom.sources.scratch import materialize
 # The units below this one are single words. It takes the endings that have no unit of their own.
 _FIRST_CLASS = 96
 _ENDINGS = 1 << 16
+_WORD_SLOTS = 1 << 14
 # A shard of training data has about this many tokens, and takes at least this many steps.
 _SHARD_TOKENS = 2_000_000
 _SHARD_STEPS = 400
-_UNIT_BATCH_BYTES = BATCH_BYTES // 2
+_TOKEN = np.dtype(np.uint32)
+_UNIT_BATCH_BYTES = _TOKEN.itemsize * BATCH_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -134,12 +137,13 @@ def _encode(lexicon: _Lexicon, batches: Batches) -> Batches:
         slots, units = index.get_indexer(hashes), lexicon.ending_units[endings]
         common = slots >= 0
         units[common] = word_units[slots[common]]
+        tokens = (hashes % _WORD_SLOTS * UNITS + units).astype(_TOKEN)
         rare = np.flatnonzero(~common)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "units": ragged.to_binary(units, bounds),
+                "units": ragged.to_binary(tokens, bounds),
                 "n_common": ragged.sums(common, bounds),
                 "common_logs": ragged.sums(log_counts[slots], bounds, np.float64),
                 "rare": ragged.to_lists(hashes[rare], np.searchsorted(rare, bounds)),
@@ -147,13 +151,19 @@ def _encode(lexicon: _Lexicon, batches: Batches) -> Batches:
         )
 
 
+def _decode(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and bounds of encoded texts."""
+    data, bounds = ragged.from_binary(units)
+    return data.view(_TOKEN), bounds // _TOKEN.itemsize
+
+
 def _train_shard(
     model: LogBilinear, rate: float, step_size: int, seed: int, batches: Batches
 ) -> Batches:
     trainer, tokens = None, 0
     for batch in batches:
         trainer = trainer or Trainer(model, rate, [seed, abs(batch["ticket"][0].as_py())])
-        units, bounds = ragged.from_binary(batch["units"])
+        units, bounds = _decode(batch["units"])
         trainer.learn(model.grams(units, bounds), step_size)
         tokens += len(units)
     if trainer:
@@ -162,7 +172,9 @@ def _train_shard(
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> LogBilinear:
     unigram = lexicon.masses / lexicon.masses.sum()
-    model = LogBilinear.initial(unigram, training.context, training.width, training.seed)
+    model = LogBilinear.initial(
+        unigram, training.context, training.width, training.seed, _WORD_SLOTS
+    )
     phases = len(training.rates)
     shards = 1 + lexicon.tokens // (phases * _SHARD_TOKENS)
     step_size = max(64, lexicon.tokens // (phases * shards * _SHARD_STEPS))
@@ -187,8 +199,8 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> LogBili
 
 
 def _score_units(model: LogBilinear, masses: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    units, bounds = ragged.from_binary(batch["units"])
-    logs = model.log_probabilities(model.grams(units, bounds)) - np.log(masses)[units]
+    units, bounds = _decode(batch["units"])
+    logs = model.log_probabilities(model.grams(units, bounds)) - np.log(masses)[units % UNITS]
     return pa.record_batch(
         {
             "n_tokens": np.diff(bounds),

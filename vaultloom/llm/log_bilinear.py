@@ -3,6 +3,9 @@
 The vector expected next is a sum of the previous units' embeddings, each through a matrix for its
 distance. A unit's logit is that vector's product with its output embedding, plus a bias (Mnih and
 Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models", 2012).
+
+A *token* has its unit in the lowest byte and its word's slot above that. As context it adds the
+slot's embedding to the unit's, so words of one unit differ there at no cost to the softmax.
 """
 
 from dataclasses import dataclass, replace
@@ -20,9 +23,9 @@ _NOISE_TABLE = 1 << 16
 _ROWS_PER_PRODUCT = 512
 
 
-def _scatter(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum the columns of ``values`` into the units that ``rows`` names, one row for each unit."""
-    return np.stack([np.bincount(rows, component, UNITS) for component in values], axis=1)
+def _scatter(rows: np.ndarray, values: np.ndarray, size: int = UNITS) -> np.ndarray:
+    """Sum the columns of ``values`` into the ``rows`` that they belong to, of ``size`` in all."""
+    return np.stack([np.bincount(rows, component, size) for component in values]).T
 
 
 @dataclass(frozen=True)
@@ -33,38 +36,50 @@ class LogBilinear:
     width: int
     unigram: np.ndarray
     parameters: np.ndarray
+    slots: int = 0
 
     @classmethod
-    def initial(cls, unigram: np.ndarray, context: int, width: int, seed: int) -> "LogBilinear":
+    def initial(
+        cls, unigram: np.ndarray, context: int, width: int, seed: int, slots: int = 0
+    ) -> "LogBilinear":
         """A model that ignores the context and gives the ``unigram`` probabilities, all above 0."""
-        size = (2 * UNITS + context * width) * width + UNITS
-        model = cls(context, width, unigram, np.zeros(size, np.float32))
+        size = (2 * UNITS + slots + context * width) * width + UNITS
+        model = cls(context, width, unigram, np.zeros(size, np.float32), slots)
         inputs, mixing, _, bias = model.parts(model.parameters)
-        inputs[:] = np.random.default_rng(seed).normal(0, 0.3, inputs.shape)
+        inputs[:UNITS] = np.random.default_rng(seed).normal(0, 0.3, (UNITS, width))
         mixing[:] = np.eye(width) / context
         bias[:] = np.log(unigram)
         return model
 
     def parts(self, vector: np.ndarray) -> tuple[np.ndarray, ...]:
         """Views of the input embeddings, distance matrices, output embeddings and biases."""
-        width, sizes = self.width, [UNITS, self.context * self.width, UNITS]
+        width, sizes = self.width, [UNITS + self.slots, self.context * self.width, UNITS]
         inputs, mixing, outputs, bias = np.split(vector, width * np.cumsum(sizes))
         matrices = mixing.reshape(-1, width, width)
         return inputs.reshape(-1, width), matrices, outputs.reshape(-1, width), bias
 
-    def grams(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A row for each unit of the sequences: the units before it, and then itself."""
-        padded = np.insert(units, np.repeat(bounds[:-1], self.context), END)
+    def grams(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row for each token of the sequences: the tokens before it, and then its unit."""
+        padded = np.insert(tokens, np.repeat(bounds[:-1], self.context), END)
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)
-        return windows[np.arange(len(units)) + self.context * ragged.owners(bounds)]
+        grams = windows[np.arange(len(tokens)) + self.context * ragged.owners(bounds)]
+        grams[:, -1] &= UNITS - 1
+        return grams
+
+    def _embed(self, inputs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The input embeddings of each row's tokens, side by side."""
+        vectors = inputs.take(tokens & (UNITS - 1), axis=0)
+        if self.slots:
+            vectors += inputs[UNITS:].take(tokens // UNITS, axis=0)
+        return vectors.reshape(len(tokens), -1)
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log probability of each row's last unit, normalised over all units."""
         inputs, mixing, outputs, bias = self.parts(self.parameters)
-        tables, result = inputs @ mixing, np.empty(len(grams), np.float32)
+        stacked, result = mixing.reshape(-1, self.width), np.empty(len(grams), np.float32)
         for start in range(0, len(grams), _ROWS_PER_PRODUCT):
-            *before, target = grams[start : start + _ROWS_PER_PRODUCT].T
-            expected = sum(table.take(units, axis=0) for table, units in zip(tables, before))
+            rows = grams[start : start + _ROWS_PER_PRODUCT]
+            expected, target = self._embed(inputs, rows[:, :-1]) @ stacked, rows[:, -1]
             logits = outputs @ expected.T
             logits += bias[:, None]
             logits -= logits.max(axis=0)
@@ -79,8 +94,9 @@ class LogBilinear:
         ``noise`` has a column for each row, drawn from the unigram distribution.
         """
         inputs, mixing, outputs, bias = self.parts(self.parameters)
-        *before, target = np.ascontiguousarray(grams.T, np.intp)
-        expected = sum(table.T.take(units, axis=1) for table, units in zip(inputs @ mixing, before))
+        before, target = grams[:, :-1], grams[:, -1].astype(np.intp)
+        stacked, seen = mixing.reshape(-1, self.width), self._embed(inputs, before)
+        expected = stacked.T @ seen.T
         rivals = np.vstack([target, noise])
         embedded = outputs.T.take(rivals, axis=1)
         prior = (bias - np.log(len(noise) * self.unigram)).astype(np.float32)
@@ -92,11 +108,13 @@ class LogBilinear:
         d_inputs, d_mixing, d_outputs, d_bias = self.parts(gradient)
         d_bias += np.bincount(rivals.ravel(), error.ravel(), UNITS)
         d_outputs += _scatter(rivals.ravel(), (error * expected[:, None]).reshape(self.width, -1))
-        d_expected = (embedded * error).sum(axis=1, dtype=np.float64)
-        for distance, units in enumerate(before):
-            d_table = _scatter(units, d_expected)
-            d_inputs += d_table @ mixing[distance].T
-            d_mixing[distance] = inputs.T @ d_table
+        d_expected = (embedded * error).sum(axis=1)
+        d_mixing += (seen.T @ d_expected.T).reshape(mixing.shape)
+        d_seen = np.hstack(mixing @ d_expected, dtype=np.float64)
+        slots, units = np.divmod(before.T.ravel().astype(np.intp), UNITS)
+        d_inputs[:UNITS] = _scatter(units, d_seen)
+        if self.slots:
+            d_inputs[UNITS:] = _scatter(slots, d_seen, self.slots)
         return gradient / len(grams)
 
 
