@@ -1,6 +1,6 @@
 """Each operator applied to a whole table, as a function of a session and a folder of tables.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, and any other columns) and
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source`` and others) and
 ``embeddings.parquet`` (``vec_id``, ``embedding``). Tokenizer files are looked up in
 ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 They are read where the job is submitted, so executors need no copy of them.
@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.llm.divergence import audit_sources
 from vaultloom.llm.language import identify_languages, train_languages
 from vaultloom.llm.language_model import score_documents
 from vaultloom.llm.near_duplicates import near_duplicate_groups
@@ -22,7 +23,9 @@ from vaultloom.llm.personal_data import find_personal_data
 from vaultloom.llm.piece_sampling import PieceModel, sample_pieces
 from vaultloom.llm.quality import clean_lines
 from vaultloom.llm.repeats import find_repeats
+from vaultloom.llm.sharding import with_grown_shard, write_shards
 from vaultloom.llm.token_counts import count_tokens, outline
+from vaultloom.sources.scratch import fresh_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
@@ -144,3 +147,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_boilerplate_lines",
         "lost_chars",
     )
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, shards: int = 24, folder: str | None = None
+) -> DataFrame:
+    """Write the documents as shards to ``folder``, or a fresh one, and list what the files hold.
+
+    A row's ``size`` is its text in UTF-8 plus eight bytes for its id. ``law`` names what decides
+    the shard, and ``grown_shard`` is where the row would lie with one shard more.
+    """
+    written = write_shards(read_documents(spark, data_dir), folder or fresh_folder(spark), shards)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    listed = written.select(
+        "doc_id",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+    )
+    return with_grown_shard(listed, shards + 1)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that each one overuses."""
+    return audit_sources(read_documents(spark, data_dir))
