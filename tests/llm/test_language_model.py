@@ -6,13 +6,18 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, lowered_words, odd_rows, prose, sample_rows
-from vaultloom.llm import queries
+from vaultloom.llm import language_model, queries
 from vaultloom.llm.language_model import Training, score_documents
-from vaultloom.llm.log_bilinear import UNITS, LogBilinear, Trainer
+from vaultloom.llm.log_bilinear import END, LogBilinear, Trainer
+from vaultloom.llm.sparse_sums import SparseVectors
+from vaultloom.sources.scratch import materialize
+
+UNITS = Training().units
 
 
 def assert_base_is_exact(result, rows, is_held_out):
@@ -102,6 +107,61 @@ def test_context_words_with_the_same_ending_are_told_apart(spark):
     assert score[-1] > score[-2] + 0.3 and score[-3] > score[-4] + 0.3
 
 
+def test_many_small_shards_send_only_what_they_learnt_and_use_every_token(spark, monkeypatch):
+    sent, total = {}, SparseVectors.total
+
+    def measure(vectors, blocks):
+        blocks = materialize(blocks)
+        sent["bytes"] = blocks.selectExpr("sum(length(rows) + length(values))").first()[0]
+        sent["dense"], sent["total"] = 211 * 4 * vectors.size, total(vectors, blocks)
+        return sent["total"]
+
+    monkeypatch.setattr(SparseVectors, "total", measure)
+    docs = documents(spark, [(n, prose(n, words=19)) for n in range(1_050)])
+    score_documents(docs, F.lit(False), Training(rates=(0.02,), shard_tokens=100))
+    assert sent["total"][-1] == 21_000
+    assert sent["bytes"] < 4 * 68 * 21_000 < sent["dense"] / 30
+
+
+def test_scores_equal_a_plain_loop_over_a_distribution_of_whole_words(spark, monkeypatch):
+    fitted, train = [], language_model._train
+
+    def train_and_keep(encoded, lexicon, training):
+        fitted.extend([lexicon, train(encoded, lexicon, training)])
+        return fitted[-1]
+
+    monkeypatch.setattr(language_model, "_train", train_and_keep)
+    texts = [prose(n % 25, words=20) for n in range(40)] + ["unseen words, kaki", ""]
+    training = Training(units=16, own_words=6)
+    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") >= 40, training)
+    lexicon, model = fitted
+    inputs, mixing, outputs, bias = model.parts(np.float64(model.parameters))
+    counts = Counter(word for text in texts[:40] for word in [*text.split(), ""])
+
+    def token(word):
+        batch = pa.record_batch({"doc_id": [0], "held_out": [False], "text": [word]})
+        (encoded,) = language_model._encode(lexicon, [batch])
+        return divmod(int.from_bytes(encoded["units"][0].as_py()[:4], "little"), 16)
+
+    # Each class of words also has one unknown word, which occurred 0 times.
+    masses = np.array([0] * 7 + [1] * 9)
+    for word, count in counts.items():
+        masses[token(word)[1]] += count + 1
+
+    def plain_score(text):
+        before, total = [(0, END)] * 4, 0
+        for word in [*text.split(), ""]:
+            context = (inputs[unit] + inputs[16 + slot] for slot, unit in before[-4:])
+            weights = np.exp(outputs @ sum(map(np.matmul, context, mixing)) + bias)
+            before.append(token(word))
+            unit = before[-1][1]
+            total += math.log10(weights[unit] / weights.sum() * (counts[word] + 1) / masses[unit])
+        return total
+
+    found = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert found == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     (row,) = score_documents(documents(spark, [(1, "two words")]), F.lit(True)).collect()
     assert row[:6] == (1, True, 3, 0, 0, 0) and row.perplexity == pytest.approx(UNITS, rel=1e-4)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm import ragged
-from vaultloom.llm.log_bilinear import END, UNITS, LogBilinear, Trainer
+from vaultloom.llm.log_bilinear import END, LogBilinear, Trainer
 from vaultloom.llm.running import (
     BATCH_BYTES,
     Batches,
@@ -28,16 +28,14 @@ from vaultloom.llm.running import (
     whole_text,
     workspace,
 )
+from vaultloom.llm.sparse_sums import BLOCKS, SparseVectors
 from vaultloom.llm.words import Words
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.sources.scratch import materialize
 
-# The units below this one are single words. It takes the endings that have no unit of their own.
-_FIRST_CLASS = 96
 _ENDINGS = 1 << 16
 _WORD_SLOTS = 1 << 14
-# A shard of training data has about this many tokens, and takes at least this many steps.
-_SHARD_TOKENS = 2_000_000
+# A shard of training data takes at least this many steps.
 _SHARD_STEPS = 400
 _TOKEN = np.dtype(np.uint32)
 _UNIT_BATCH_BYTES = _TOKEN.itemsize * BATCH_BYTES // 2
@@ -50,18 +48,29 @@ class Training:
     Attributes:
         context: How many previous words a prediction sees.
         width: The length of an embedding.
+        units: How many units the model tells apart: a power of two, up to 65,536. Scoring takes
+            time in proportion to it.
+        own_words: How many of the commonest words are units of their own.
+        shard_tokens: About how many tokens one task learns from in a phase.
         rates: A learning rate for each phase. Every training document is used in one phase, in
-            which shards learn side by side and their parameters are then averaged.
+            which shards learn side by side and their changes are then averaged.
         max_broadcast_words: How many of the commonest words have their counts broadcast, at 17
             bytes each. The counts of all others are joined. This does not affect the base score.
     """
 
     context: int = 4
     width: int = 16
+    units: int = 256
+    own_words: int = 95
+    shard_tokens: int = 2_000_000
     rates: tuple[float, ...] = (0.02, 0.01, 0.003)
     max_broadcast_words: int = 1_000_000
     seed: int = 0
 
+    def __post_init__(self):
+        if self.units.bit_count() != 1 or not 2 <= self.own_words + 2 <= self.units <= _ENDINGS:
+            raise ValueError("units must be a power of two, from own_words + 2 to 65,536")
+
 
 @dataclass(frozen=True)
 class _Lexicon:
@@ -107,23 +116,25 @@ def _commonest_words(vocabulary: DataFrame, max_words: int) -> pa.Table:
     return common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _lexicon(vocabulary: DataFrame, max_words: int) -> _Lexicon:
-    common = _commonest_words(vocabulary, max_words)
+def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
+    common = _commonest_words(vocabulary, training.max_broadcast_words)
     words, endings, counts = (column.to_numpy() for column in common.columns)
 
     totals = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     ending, tokens, distinct = (column.to_numpy() for column in totals.columns)
     ending_masses = np.bincount(ending, tokens + distinct, _ENDINGS).astype(float)
 
-    singled_out = np.argsort(words != END, kind="stable")[:_FIRST_CLASS]
+    # The end and the own words come first. The next unit takes the endings that get none.
+    first_class = training.own_words + 1
+    singled_out = np.argsort(words != END, kind="stable")[:first_class]
     np.subtract.at(ending_masses, endings[singled_out], counts[singled_out] + 1)
-    classes = np.arange(_FIRST_CLASS + 1, UNITS)
-    ending_units = np.full(_ENDINGS, _FIRST_CLASS, np.uint8)
+    classes = np.arange(first_class + 1, training.units)
+    ending_units = np.full(_ENDINGS, first_class, np.uint16)
     ending_units[np.argsort(-ending_masses, kind="stable")[: len(classes)]] = classes
     word_units = ending_units[endings]
     word_units[singled_out] = np.arange(len(singled_out))
 
-    masses = np.bincount(ending_units, ending_masses, UNITS) + 1
+    masses = np.bincount(ending_units, ending_masses, training.units) + 1
     masses[: len(singled_out)] += counts[singled_out]
     sizes = int(tokens.sum()), int(distinct.sum())
     return _Lexicon(words, counts, word_units, ending_units, masses, *sizes)
@@ -137,7 +148,7 @@ def _encode(lexicon: _Lexicon, batches: Batches) -> Batches:
         slots, units = index.get_indexer(hashes), lexicon.ending_units[endings]
         common = slots >= 0
         units[common] = word_units[slots[common]]
-        tokens = (hashes % _WORD_SLOTS * UNITS + units).astype(_TOKEN)
+        tokens = (hashes % _WORD_SLOTS * len(lexicon.masses) + units).astype(_TOKEN)
         rare = np.flatnonzero(~common)
         yield pa.record_batch(
             {
@@ -157,6 +168,11 @@ def _decode(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(_TOKEN), bounds // _TOKEN.itemsize
 
 
+def _changes(model: LogBilinear) -> SparseVectors:
+    """A shard reports its change to the parameters times its tokens, and then those tokens."""
+    return SparseVectors(len(model.parameters) + 1, model.width)
+
+
 def _train_shard(
     model: LogBilinear, rate: float, step_size: int, seed: int, batches: Batches
 ) -> Batches:
@@ -167,7 +183,8 @@ def _train_shard(
         trainer.learn(model.grams(units, bounds), step_size)
         tokens += len(units)
     if trainer:
-        yield pa.record_batch({"tokens": [tokens], "parameters": [trainer.model.parameters]})
+        change = trainer.model.parameters - model.parameters
+        yield _changes(model).pack(np.append(change, 1) * tokens)
 
 
 def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> LogBilinear:
@@ -176,31 +193,27 @@ def _train(encoded: DataFrame, lexicon: _Lexicon, training: Training) -> LogBili
         unigram, training.context, training.width, training.seed, _WORD_SLOTS
     )
     phases = len(training.rates)
-    shards = 1 + lexicon.tokens // (phases * _SHARD_TOKENS)
+    shards = 1 + lexicon.tokens // (phases * training.shard_tokens)
     step_size = max(64, lexicon.tokens // (phases * shards * _SHARD_STEPS))
     rows = encoded.where("NOT held_out").selectExpr("units", "xxhash64(doc_id, units) AS ticket")
     for phase, rate in enumerate(training.rates):
         own = rows.where(F.pmod("ticket", F.lit(phases)) == phase)
-        trained = map_batches(
+        changes = map_batches(
             own.repartition(shards, "ticket").sortWithinPartitions("ticket"),
             partial(_train_shard, model, rate, step_size, training.seed),
-            "tokens long, parameters array<float>",
+            BLOCKS,
             _UNIT_BATCH_BYTES,
         )
-        means = (
-            trained.select("tokens", F.posexplode("parameters"))
-            .groupBy("pos")
-            .agg(F.expr("sum(double(col) * tokens) / sum(tokens)"))
-            .toArrow()
-        )
-        if len(means):
-            model = replace(model, parameters=np.float32(means.sort_by("pos")[1].to_numpy()))
+        total = _changes(model).total(changes)
+        if tokens := total[-1]:
+            model = replace(model, parameters=np.float32(model.parameters + total[:-1] / tokens))
     return model
 
 
 def _score_units(model: LogBilinear, masses: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     units, bounds = _decode(batch["units"])
-    logs = model.log_probabilities(model.grams(units, bounds)) - np.log(masses)[units % UNITS]
+    grams = model.grams(units, bounds)
+    logs = model.log_probabilities(grams) - np.log(masses)[grams[:, -1]]
     return pa.record_batch(
         {
             "n_tokens": np.diff(bounds),
@@ -222,7 +235,8 @@ def score_documents(
 
     A null text counts as empty, which leaves its end as the only token. A null in ``held_out``
     counts as false. Repeated rows are each learnt from and get equal scores. With nothing to learn
-    from, all units are equally likely. Other columns are ignored.
+    from, all units are equally likely. A text is scored whole, and must fit in a task's memory some
+    dozen times over. An empty table gives no row, and other columns are ignored.
     """
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), flag, whole_text())
@@ -235,7 +249,7 @@ def score_documents(
         )
         totals = F.min("ending").alias("ending"), F.sum("count").alias("count")
         vocabulary = keep(counted.groupBy("word").agg(*totals))
-        lexicon = _lexicon(vocabulary, training.max_broadcast_words)
+        lexicon = _lexicon(vocabulary, training)
         encoded = map_batches(
             texts,
             partial(_encode, lexicon),

@@ -4,7 +4,7 @@ The vector expected next is a sum of the previous units' embeddings, each throug
 distance. A unit's logit is that vector's product with its output embedding, plus a bias (Mnih and
 Teh, "A Fast and Simple Algorithm for Training Neural Probabilistic Language Models", 2012).
 
-A *token* has its unit in the lowest byte and its word's slot above that. As context it adds the
+A *token* has its unit in the lowest bits and its word's slot above that. As context it adds the
 slot's embedding to the unit's, so words of one unit differ there at no cost to the softmax.
 """
 
@@ -14,8 +14,7 @@ import numpy as np
 
 from vaultloom.llm import ragged
 
-# A unit is one byte. Unit 0 ends a sequence, and also stands before its start.
-UNITS = 256
+# The unit that ends a sequence, and also stands before its start.
 END = 0
 
 _NOISE_PER_TOKEN = 3
@@ -23,7 +22,7 @@ _NOISE_TABLE = 1 << 16
 _ROWS_PER_PRODUCT = 512
 
 
-def _scatter(rows: np.ndarray, values: np.ndarray, size: int = UNITS) -> np.ndarray:
+def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """Sum the columns of ``values`` into the ``rows`` that they belong to, of ``size`` in all."""
     return np.stack([np.bincount(rows, component, size) for component in values]).T
 
@@ -43,17 +42,23 @@ class LogBilinear:
         cls, unigram: np.ndarray, context: int, width: int, seed: int, slots: int = 0
     ) -> "LogBilinear":
         """A model that ignores the context and gives the ``unigram`` probabilities, all above 0."""
-        size = (2 * UNITS + slots + context * width) * width + UNITS
+        units = len(unigram)
+        size = (2 * units + slots + context * width) * width + units
         model = cls(context, width, unigram, np.zeros(size, np.float32), slots)
         inputs, mixing, _, bias = model.parts(model.parameters)
-        inputs[:UNITS] = np.random.default_rng(seed).normal(0, 0.3, (UNITS, width))
+        inputs[:units] = np.random.default_rng(seed).normal(0, 0.3, (units, width))
         mixing[:] = np.eye(width) / context
         bias[:] = np.log(unigram)
         return model
 
+    @property
+    def units(self) -> int:
+        """How many units there are, which is a power of two."""
+        return len(self.unigram)
+
     def parts(self, vector: np.ndarray) -> tuple[np.ndarray, ...]:
         """Views of the input embeddings, distance matrices, output embeddings and biases."""
-        width, sizes = self.width, [UNITS + self.slots, self.context * self.width, UNITS]
+        width, sizes = self.width, [self.units + self.slots, self.context * self.width, self.units]
         inputs, mixing, outputs, bias = np.split(vector, width * np.cumsum(sizes))
         matrices = mixing.reshape(-1, width, width)
         return inputs.reshape(-1, width), matrices, outputs.reshape(-1, width), bias
@@ -63,14 +68,14 @@ class LogBilinear:
         padded = np.insert(tokens, np.repeat(bounds[:-1], self.context), END)
         windows = np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)
         grams = windows[np.arange(len(tokens)) + self.context * ragged.owners(bounds)]
-        grams[:, -1] &= UNITS - 1
+        grams[:, -1] &= self.units - 1
         return grams
 
     def _embed(self, inputs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The input embeddings of each row's tokens, side by side."""
-        vectors = inputs.take(tokens & (UNITS - 1), axis=0)
+        vectors = inputs.take(tokens & (self.units - 1), axis=0)
         if self.slots:
-            vectors += inputs[UNITS:].take(tokens // UNITS, axis=0)
+            vectors += inputs[self.units:].take(tokens // self.units, axis=0)
         return vectors.reshape(len(tokens), -1)
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
@@ -106,15 +111,16 @@ class LogBilinear:
 
         gradient = np.zeros_like(self.parameters)
         d_inputs, d_mixing, d_outputs, d_bias = self.parts(gradient)
-        d_bias += np.bincount(rivals.ravel(), error.ravel(), UNITS)
-        d_outputs += _scatter(rivals.ravel(), (error * expected[:, None]).reshape(self.width, -1))
+        d_bias += np.bincount(rivals.ravel(), error.ravel(), self.units)
+        pulls = (error * expected[:, None]).reshape(self.width, -1)
+        d_outputs += _scatter(rivals.ravel(), pulls, self.units)
         d_expected = (embedded * error).sum(axis=1)
         d_mixing += (seen.T @ d_expected.T).reshape(mixing.shape)
         d_seen = np.hstack(mixing @ d_expected, dtype=np.float64)
-        slots, units = np.divmod(before.T.ravel().astype(np.intp), UNITS)
-        d_inputs[:UNITS] = _scatter(units, d_seen)
+        slots, units = np.divmod(before.T.ravel().astype(np.intp), self.units)
+        d_inputs[:self.units] = _scatter(units, d_seen, self.units)
         if self.slots:
-            d_inputs[UNITS:] = _scatter(slots, d_seen, self.slots)
+            d_inputs[self.units:] = _scatter(slots, d_seen, self.slots)
         return gradient / len(grams)
 
 
@@ -126,7 +132,7 @@ class Trainer:
         self._rate, self._random, self._steps = rate, np.random.default_rng(seed), 0
         self._mean, self._square = np.zeros((2, len(model.parameters)), np.float32)
         quantiles = (np.arange(_NOISE_TABLE) + 0.5) / _NOISE_TABLE
-        self._noise = np.searchsorted(np.cumsum(model.unigram), quantiles).astype(np.uint8)
+        self._noise = np.searchsorted(np.cumsum(model.unigram), quantiles).astype(np.uint16)
 
     def learn(self, grams: np.ndarray, step_size: int) -> None:
         """Go through the rows once, in random order and ``step_size`` at a time."""
