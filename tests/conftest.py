@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "1",
+            "spark.ui.liveUpdate.period": "0",
             "spark.ui.showConsoleProgress": "false",
         }
     )

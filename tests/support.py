@@ -175,3 +175,26 @@ def document_text(state, name) -> str:
     """A document of a state folder, put together from its ranges of lines."""
     ranges = sorted(Path(*state.locations(name)).glob("part-*"))
     return b"".join(part.read_bytes() for part in ranges).decode().removesuffix("\n")
+
+
+def rows_scanned(df, column) -> int:
+    """Run a frame, and count the rows that its file scans with this column handed on."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    own = [scan for scan in scans if column in scan.schema().fieldNames()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
+@contextmanager
+def shuffled_bytes(spark):
+    """Give a list that holds, once the block has ended, the bytes that were shuffled in it."""
+
+    def so_far():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before, total = so_far(), []
+    yield total
+    total.append(so_far() - before)

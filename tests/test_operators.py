@@ -190,5 +190,5 @@ def test_a_renamed_note_is_archived_under_its_new_path(spark):
         moves.rename_moves(frame(spark, schemas.RENAME_PLAN, [rename])),
         moves.archive_moves(frame(spark, schemas.ARCHIVE_LOG, [logged("New")]), store),
     )
-    moved = moves.apply_moves(moves.stack_tiers(files, store), chained, NOW)
+    moved = moves.apply_moves(files, store, chained, NOW)
     assert_rows(moved, [("archive", "/vault/New.md", "archived", "fresh", RECENT, RECENT)])

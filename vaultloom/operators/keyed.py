@@ -12,6 +12,9 @@ from vaultloom.sources.scratch import is_small_scan
 HOT_SHARE = 0.01
 HOT_ROWS = 50_000
 
+# The most keys that are handed to a scan one by one.
+MAX_PUSHED_KEYS = 1_000
+
 _SAMPLE_FRACTION = 0.01
 _JOIN_SALTS = 128
 _HEATS = 4096
@@ -71,15 +74,26 @@ def join_salted(
     return join_skewed(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A stored table under a filter that reaches its scan and lets a written batch's keys pass.
+
+    A small batch hands over the keys themselves, so that Bloom filters and buckets rule out most
+    of the table however the keys are scattered. A larger one hands over their range.
+    """
+    keys = batch.select(key)
+    lowest, highest, rows = keys.agg(F.min(key), F.max(key), F.count("*")).first()
+    if rows > MAX_PUSHED_KEYS:
+        return stored.where(F.col(key).between(lowest, highest))
+    return stored.where(F.col(key).isin({value for (value,) in keys.collect()} if rows else []))
+
+
 def among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is in a batch that has been written down.
 
-    An anti join against a whole table would shuffle it. This narrows it first: the batch's range
-    of keys reaches the scan, and Spark broadcasts the keys if their files are small.
+    An anti join against a whole table would shuffle it. This narrows it first, and Spark
+    broadcasts the keys if their files are small.
     """
-    keys = batch.select(key)
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+    return narrowed(stored, batch, key).join(batch.select(key), key, "left_semi")
 
 
 def keep_first_per_key(

@@ -2,7 +2,8 @@
 
 Renaming, archiving and restoring are each described by a narrow table of *moves*, from
 ``(tier, path)`` to ``(new_tier, new_path)``. Such tables are chained, and only the chained result
-is joined to the files. However many steps a sync has, note texts pass through one join.
+is joined to the files. Each tier is joined by itself and on the path alone, which is what its files
+are bucketed by. So the moves travel to the texts, and no text is shuffled to meet them.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions import paths
 from vaultloom.functions.times import time_literal
 from vaultloom.operators.keyed import flag_first_per_key, join_skewed
+from vaultloom.sources.scratch import materialize
 
 LIVE = "live"
 ARCHIVE = "archive"
@@ -98,18 +100,18 @@ def chain_moves(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def apply_moves(tiers: DataFrame, moves: DataFrame, as_of: datetime) -> DataFrame:
-    """The stacked files after the moves, with the ``action`` that each underwent.
+def move_tier(files: DataFrame, tier: str, moves: DataFrame, as_of: datetime) -> DataFrame:
+    """One tier's files after the moves, with their new ``tier`` and the ``action`` they underwent.
 
     A restored file counts as touched at ``as_of``; all others keep their times.
     """
     restored = F.col("action") == "restored"
     now = time_literal(as_of)
     return (
-        tiers.join(moves, ["tier", "path"], "left")
+        files.join(moves.where(F.col("tier") == tier), "path", "left")
         .where("action IS NULL OR new_tier IS NOT NULL")
         .select(
-            F.coalesce("new_tier", "tier").alias("tier"),
+            F.coalesce("new_tier", F.lit(tier)).alias("tier"),
             F.coalesce("new_path", "path").alias("path"),
             F.coalesce("action", F.lit("kept")).alias("action"),
             "text",
@@ -119,12 +121,23 @@ def apply_moves(tiers: DataFrame, moves: DataFrame, as_of: datetime) -> DataFram
     )
 
 
+def apply_moves(files: DataFrame, store: DataFrame, moves: DataFrame, as_of: datetime) -> DataFrame:
+    """The files of both tiers after the moves."""
+    return move_tier(files, LIVE, moves, as_of).union(move_tier(store, ARCHIVE, moves, as_of))
+
+
 def restored_files(store: DataFrame, moves: DataFrame, as_of: datetime) -> DataFrame:
     """The stored files that the moves bring back, as they arrive in the vault."""
-    moved = apply_moves(store.withColumn("tier", F.lit(ARCHIVE)), moves, as_of)
+    moved = move_tier(store, ARCHIVE, moves, as_of)
     return moved.where("action = 'restored'").select(store.columns)
 
 
+def with_arrivals(files: DataFrame, tier: str, moves: DataFrame) -> DataFrame:
+    """One tier's files with the ``action`` that brought each to its place, or ``kept``."""
+    arrivals = moves.where(F.col("new_tier") == tier).selectExpr("new_path AS path", "action")
+    return files.join(arrivals, "path", "left").fillna({"action": "kept"})
+
+
 def stored_paths(store: DataFrame, moves: DataFrame) -> DataFrame:
     """The paths in the archive after the moves, found without reading the live files."""
     staying = store.join(moves.where(F.col("tier") == ARCHIVE), "path", "left_anti")
@@ -136,11 +149,11 @@ def move_to_archive(
     files: DataFrame, store: DataFrame, candidates: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Both tiers after the candidates have moved to the archive."""
-    return apply_moves(stack_tiers(files, store), archive_moves(candidates, store), as_of)
+    return apply_moves(files, store, materialize(archive_moves(candidates, store)), as_of)
 
 
 def restore_from_archive(
     files: DataFrame, store: DataFrame, plan: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Both tiers after the planned notes have moved back to the vault."""
-    return apply_moves(stack_tiers(files, store), restore_moves(plan, files, store), as_of)
+    return apply_moves(files, store, materialize(restore_moves(plan, files, store)), as_of)

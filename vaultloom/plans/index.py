@@ -107,7 +107,7 @@ def with_index(run: Run, rows: DataFrame, of_index: Callable[[Index], DataFrame]
 
 def mined_files(run: Run) -> DataFrame:
     """The mined notes among the run's files, with their ``size_bytes``."""
-    return run.state.read(schemas.NOTE_FILES, through=_mine)
+    return _mine(run.read(schemas.NOTE_FILES))
 
 
 def indexed_names(run: Run) -> DataFrame | None:

@@ -44,7 +44,9 @@ def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
 @job_once_per_run
 def sync(run: Run) -> None:
     """Ingest tasks, create missing notes, rename stale ones, then archive and restore."""
-    settled, found = run.together(lambda: ingest_and_settle(run), lambda: _first_scan(run))
+    settled, found, _ = run.together(
+        lambda: ingest_and_settle(run), lambda: _first_scan(run), lambda: steps.take_over_tiers(run)
+    )
     run.together(
         lambda: stage_all_tasks(run, settled), lambda: _update_vault(run, found, settled.tasks)
     )
@@ -110,8 +112,10 @@ def _rename_plan_name(run: Run) -> list[str]:
 
 
 def _stage_renames(run: Run) -> None:
-    tasks, found = run.together(
-        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
+    tasks, found, _ = run.together(
+        lambda: preview_condensed_tasks(run),
+        lambda: steps.open_vault(run),
+        lambda: run.state.take_over(schemas.NOTE_FILES),
     )
     steps.rename_notes(run, found, tasks)
     plan = run.read(schemas.RENAME_PLAN)
@@ -146,14 +150,20 @@ def repair_renamed_links(run: Run) -> None:
 @job_once_per_run
 def cycle_archive(run: Run) -> None:
     """Archive idle orphans, restore linked notes, and rewrite the archive's log and index."""
-    vault = steps.cycle_archive(run, steps.open_vault(run, keep=materialize))
+    vault, _ = run.together(
+        lambda: steps.cycle_archive(run, steps.open_vault(run, keep=materialize)),
+        lambda: steps.take_over_tiers(run),
+    )
     _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index)
 
 
 @job
 def compact_files(run: Run) -> None:
-    """Rewrite both tiers without the copies that moves and edits have left behind."""
-    tiers = schemas.NOTE_FILES, schemas.ARCHIVE_STORE
+    """Rewrite both tiers without the copies that moves and edits have left behind.
+
+    They get as many buckets as the session has shuffle partitions, so this also resizes them.
+    """
+    tiers = steps.TIERS.values()
     run.together(*(partial(run.state.replace, table, run.read(table)) for table in tiers))
 
 
@@ -173,12 +183,13 @@ def published_files(state: State) -> DataFrame:
     return moves.stack_tiers(live, state.read(schemas.ARCHIVE_STORE))
 
 
-def with_last_action(files: DataFrame, state: State) -> DataFrame:
-    """Published files with the ``action`` that brought each to its place, or ``kept``."""
-    arrivals = state.read(schemas.MOVES).selectExpr(
-        "new_tier AS tier", "new_path AS path", "action"
+def files_with_last_action(state: State) -> DataFrame:
+    """Like :func:`published_files`, with the ``action`` that placed each file, or ``kept``."""
+    moved = state.read(schemas.MOVES)
+    live, stored = (
+        moves.with_arrivals(state.read(table), tier, moved) for tier, table in steps.TIERS.items()
     )
-    return files.join(arrivals, ["tier", "path"], "left").fillna({"action": "kept"})
+    return moves.stack_tiers(corpus.only_notes(live), stored)
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ when the moved files are written, and at no point in between.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from vaultloom.plans.running import Run
 from vaultloom.sources.scratch import materialize
 from vaultloom.sources.tables import empty_table
 
+TIERS = {moves.LIVE: schemas.NOTE_FILES, moves.ARCHIVE: schemas.ARCHIVE_STORE}
+
 
 @dataclass(frozen=True)
 class Vault:
     """The vault as one step leaves it for the next.
 
     Attributes:
-        files: The live files with their texts, under the paths they had before ``moves``.
-        created: The files made so far, likewise.
+        created: The files made so far, with their texts, under the paths they had before ``moves``.
         store: The archived files with their texts, likewise.
         moves: The moves decided so far.
         paths: The path of every live file now.
@@ -35,7 +37,6 @@ class Vault:
         indexed: The names that the generated index links to, if it is not among the files.
     """
 
-    files: DataFrame
     created: DataFrame
     store: DataFrame
     moves: DataFrame
@@ -80,13 +81,12 @@ def open_vault(run: Run, keep: Callable[[DataFrame], DataFrame] | None = None) -
     ``keep`` is the way to materialize the mined notes, which pays if several steps read them.
     """
     files, indexed = run.read(schemas.NOTE_FILES), index.indexed_names(run)
-    notes = run.state.read(schemas.NOTE_FILES, through=corpus.mine_notes)
+    notes = corpus.mine_notes(files)
     notes = keep(notes) if keep else notes
     paths = files.select("path")
     if indexed is not None:
         paths = paths.where(F.col("path") != run.rules.index_path).union(_index_path(run))
     return Vault(
-        files=files,
         created=empty_table(run.spark, schemas.NOTE_FILES),
         store=run.read(schemas.ARCHIVE_STORE),
         moves=empty_table(run.spark, schemas.MOVES),
@@ -147,13 +147,16 @@ def cycle_archive(run: Run, vault: Vault) -> Vault:
     return replace(rescanned.without_paths(gone), moves=all_moves, archived=candidates)
 
 
+def take_over_tiers(run: Run) -> None:
+    """Copy the input's files into buckets, unless the state has them: their one shuffle."""
+    run.together(*(partial(run.state.take_over, table) for table in TIERS.values()))
+
+
 def stage_tiers(run: Run, vault: Vault) -> None:
     """Stage the live files and the archive store. Only created and moved texts are written."""
-    stored = moves.apply_moves(moves.stack_tiers(vault.files, vault.store), vault.moves, run.as_of)
-    created = vault.created.withColumn("tier", F.lit(moves.LIVE))
-    arriving = stored.where("action != 'kept'").union(
-        moves.apply_moves(created, vault.moves, run.as_of)
-    )
+    stored = moves.apply_moves(*map(run.read, TIERS.values()), vault.moves, run.as_of)
+    created = moves.move_tier(vault.created, moves.LIVE, vault.moves, run.as_of)
+    arriving = stored.where("action != 'kept'").union(created)
     is_index = (F.col("tier") == moves.LIVE) & (F.col("path") == run.rules.index_path)
     old_index = _index_path(run).select(F.lit(moves.LIVE).alias("tier"), "path")
     leaving = vault.moves.select("tier", "path").union(old_index)
@@ -162,10 +165,7 @@ def stage_tiers(run: Run, vault: Vault) -> None:
         own = F.col("tier") == tier
         run.state.append(table, arriving.where(own & ~is_index), removed=leaving.where(own))
 
-    run.together(
-        lambda: stage(moves.LIVE, schemas.NOTE_FILES),
-        lambda: stage(moves.ARCHIVE, schemas.ARCHIVE_STORE),
-    )
+    run.together(*(partial(stage, tier, table) for tier, table in TIERS.items()))
 
 
 def _stored_names(vault: Vault) -> DataFrame:

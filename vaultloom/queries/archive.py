@@ -26,8 +26,7 @@ def _candidates(run: Run) -> DataFrame:
 def archive_cycle(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Archive idle orphans and restore linked notes; return both tiers and what each file did."""
     run = start(spark, data_dir, **settings)
-    state = jobs.cycle_archive(run)
-    files = jobs.with_last_action(jobs.published_files(state), state)
+    files = jobs.files_with_last_action(jobs.cycle_archive(run))
     return files.select("tier", "path", "action", "text", "ctime", "mtime")
 
 

@@ -23,6 +23,8 @@ class Table:
         source: Its name in the input folder, where it is read from until a job has written it.
         required: Whether the input folder must have it. If not, a missing table is empty.
         key: The column by which rows can be removed without rewriting the others.
+        bucketed: Whether its files are bucketed by the key, so that joins on it move no row.
+        looked_up_by: The columns that have Bloom filters, for finding a few values in them.
     """
 
     name: str
@@ -30,6 +32,8 @@ class Table:
     source: str | None = None
     required: bool = False
     key: str | None = None
+    bucketed: bool = False
+    looked_up_by: tuple[str, ...] = ()
 
     def widened(self, fields: T.StructType) -> "Table":
         """The same table with more columns."""
@@ -82,15 +86,20 @@ API_RESPONSES = _input(
 )
 
 # The vault and its cold tier. The archive index is kept by line, and also as Markdown text.
-NOTE_FILES = replace(_input("note_files", struct(**_FILE)), key="path")
+NOTE_FILES = replace(_input("note_files", struct(**_FILE)), key="path", bucketed=True)
 DIRS = _input("dirs", struct(path=STRING))
-ARCHIVE_STORE = Table("archive_store", struct(**_FILE), source="archive_store", key="path")
+ARCHIVE_STORE = replace(NOTE_FILES, name="archive_store", source="archive_store", required=False)
 ARCHIVE_INDEX = Table("archive_index", struct(position=LONG, fname=STRING, line=STRING))
 INDEX_LINKS = Table("index_links", struct(**_EDGE))
 INDEX_NOTE = "index_note"
 
 # What one sync hands to the next.
-HISTORY = Table("completed_tasks_history", _TASK_ROW, source="completed_tasks_history")
+HISTORY = Table(
+    "completed_tasks_history",
+    _TASK_ROW,
+    source="completed_tasks_history",
+    looked_up_by=("uid", "id"),
+)
 ALL_TASKS = Table("all_tasks", _TASK_ROW)
 CHECKED_FEED_FILES = Table("checked_feed_files", struct(path=STRING, length=LONG, modified=LONG))
 VAULT_FOLDERS = Table("vault_folders", struct(folder=STRING, path=STRING))
@@ -138,7 +147,9 @@ TASK_RECORDS = Table(
 )
 
 # Quarantines.
-REJECTED_COMPLETIONS = Table("rejected_completions", struct(**_EVENT, reason=STRING), key="uid")
+REJECTED_COMPLETIONS = Table(
+    "rejected_completions", struct(**_EVENT, reason=STRING), key="uid", looked_up_by=("uid",)
+)
 _REJECTED_JSON = struct(**_PLACE_IN_PAGE, json=STRING, reason=STRING)
 REJECTED_COMPLETION_PAGES = Table("rejected_completion_pages", _REJECTED_JSON)
 REJECTED_DELIVERIES = Table("rejected_deliveries", _REJECTED_JSON)
@@ -176,8 +187,10 @@ TASK_PROGRESS = Table(
         last_completed=TIME,
     ),
 )
-ORPHANS = Table("orphans", struct(file=STRING, fname=STRING, last_touched=TIME))
-LINKED_NAMES = Table("linked_names", struct(fname=STRING))
+ORPHANS = Table(
+    "orphans", struct(file=STRING, fname=STRING, last_touched=TIME), looked_up_by=("fname",)
+)
+LINKED_NAMES = Table("linked_names", struct(fname=STRING), looked_up_by=("fname",))
 RESTORE_REQUESTS = Table(
     "restore_requests",
     struct(fname=STRING, source=STRING, archived_path=STRING, requested_at=TIME),

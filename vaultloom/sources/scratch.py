@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -13,6 +13,8 @@ from vaultloom.sources.storage import Storage
 SMALL_SCAN_BYTES = 256 << 20
 _SMALL_SCAN_FILES = 32
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -57,8 +59,18 @@ def is_small_scan(df: DataFrame) -> bool:
 
 
 @contextmanager
-def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, read through ``spark`` and kept only until the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like :func:`materialize`, whose tables last only until the block ends.
+
+    They are read through ``spark``, whichever session a frame comes from.
+    """
     parent = _application_folder(spark)
     with Storage(spark, parent).temporary_folder(parent) as folder:
-        yield _write_and_scan(spark, df, f"{folder}/rows")
+        yield lambda df: _write_and_scan(spark, df, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def materialized(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """One frame as a temporary table."""
+    with temporary_tables(spark) as keep:
+        yield keep(df)

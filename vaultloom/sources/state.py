@@ -17,15 +17,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaultloom.operators.frames import align_schema
+from vaultloom.operators.frames import align_schema, union_all
 from vaultloom.schemas import LONG, Table, struct
+from vaultloom.sources import layouts
 from vaultloom.sources.storage import Storage
 from vaultloom.sources.tables import Inputs, empty_table
 
@@ -40,10 +41,6 @@ def _removals(table: Table) -> Table:
     return Table(_REMOVALS.format(table.name), StructType([table.schema[table.key], *_CHANGE]))
 
 
-def _all_columns(rows: DataFrame, *_: str) -> DataFrame:
-    return rows
-
-
 class ConcurrentPublish(RuntimeError):
     """Another job published to the state folder after this one had opened it."""
 
@@ -65,6 +62,9 @@ class State:
         self._parts: dict[str, list[str]] = {}
         self._levels: dict[str, int] = {}
         self._changes: dict[str, int] = {}
+        # The buckets of each bucketed folder; 0 for one that holds only a schema.
+        self._buckets: dict[str, int] = {}
+        self._bucket_scans: dict[str, DataFrame] = {}
         self.marks: dict[str, Any] = {}
         self.version = 0
         if published := self._storage.names_in(f"{root}/snapshots"):
@@ -73,6 +73,7 @@ class State:
             self._parts = snapshot["tables"]
             self._levels = snapshot.get("levels", {})
             self._changes = snapshot.get("changes", {})
+            self._buckets = snapshot.get("buckets", {})
             self.marks = snapshot["marks"]
 
     def reopened(self) -> State:
@@ -97,30 +98,29 @@ class State:
         )
         return [f"{self.root}/{part}" for part in stored if part not in used]
 
-    def read(self, table: Table, through: Callable[..., DataFrame] = _all_columns) -> DataFrame:
-        """A table with its declared schema.
-
-        ``through(rows, *columns)`` is a row-wise step that keeps the key and the named columns. It
-        runs before removed rows are joined away, so wide columns that it drops are never shuffled.
-        """
-        if not (folders := self.locations(table.name)):
-            fallback = self._fallback
-            return through(fallback.read(table) if fallback else empty_table(self.spark, table))
+    def read(self, table: Table) -> DataFrame:
+        """A table with its declared schema."""
+        if not (parts := self._parts.get(table.name)):
+            return self._fallback.read(table) if self._fallback else empty_table(self.spark, table)
         if not self.locations(_REMOVALS.format(table.name)):
-            return through(self._scan(table, folders))
-        rows = through(self._scan(table.widened(_CHANGE), folders), "_change")
+            return self._scan(table, parts)
+        rows = self._scan(table.widened(_CHANGE), parts)
         removals = self.read(_removals(table)).toDF("_removed_key", "_removed_by")
         outdated = F.expr(f"{table.key} = _removed_key AND coalesce(_change, 0) < _removed_by")
-        current = rows.join(removals, outdated, "left").where("_removed_by IS NULL")
-        return current.drop("_change", *removals.columns)
+        return rows.join(removals, outdated, "left_anti").drop("_change")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Stage new content for a table, which ``rows`` may be computed from, and read it back."""
-        part = self._write(table, rows)
+        part = self._write(table, rows, anew=True)
         self.forget(table.name)
         self._parts[table.name] = [part]
         return self.read(table)
 
+    def take_over(self, table: Table) -> None:
+        """Stage the fallback's copy of a table, unless this folder has its own."""
+        if table.name not in self._parts:
+            self.replace(table, self.read(table))
+
     def append(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Stage more rows without rewriting the stored ones, and read the whole table back.
 
@@ -167,6 +167,7 @@ class State:
         for name in (*names, *map(_REMOVALS.format, names)):
             for part in self._parts.pop(name, []):
                 self._levels.pop(part, None)
+                self._buckets.pop(part, None)
 
     def publish(self) -> None:
         """Make everything staged the current snapshot, all at once."""
@@ -176,6 +177,7 @@ class State:
             "tables": self._parts,
             "levels": self._levels,
             "changes": self._changes,
+            "buckets": self._buckets,
             "marks": self.marks,
         }
         try:
@@ -188,22 +190,53 @@ class State:
 
     def _add_part(self, table: Table, rows: DataFrame, level: int = 0) -> None:
         """Add a folder. Only its peers merge with it, so a row is rewritten once per level."""
+        added = self._write(table, rows)
+        if self._buckets.get(added) == 0:
+            del self._buckets[added]
+            return
         parts = self._parts.setdefault(table.name, [])
-        parts.append(self._write(table, rows))
-        self._levels[parts[-1]] = level
+        parts.append(added)
+        self._levels[added] = level
         peers = [part for part in parts if self._levels.get(part) == level]
         if len(peers) >= MERGED_AT_ONCE:
+            self._add_part(table, self._scan(table, peers), level + 1)
             for part in peers:
                 parts.remove(part)
                 del self._levels[part]
-            self._add_part(table, self._scan(table, [f"{self.root}/{p}" for p in peers]), level + 1)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        part = self._new_part(table.name)
-        align_schema(rows, table.schema).write.parquet(f"{self.root}/{part}")
+                self._buckets.pop(part, None)
+
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        buckets = [self._buckets.get(part) for part in parts]
+        if None in buckets or not any(buckets):
+            folders = (f"{self.root}/{part}" for part in parts)
+            return self.spark.read.schema(table.schema).parquet(*folders)
+        filled = (self._scan_buckets(table, part) for part in parts if self._buckets[part])
+        # Spark lines up the buckets of a union only above a projection. Above bare scans it just
+        # assumes that they are. A test that all rows pass, of a dropped column, puts one there.
+        return union_all(*filled).where("coalesce(_change, 0) >= 0").select(table.schema.names)
+
+    def _scan_buckets(self, table: Table, part: str) -> DataFrame:
+        if part not in self._bucket_scans:
+            schema = (table if "_change" in table.schema.names else table.widened(_CHANGE)).schema
+            self._bucket_scans[part] = layouts.scan_buckets(
+                self.spark, f"{self.root}/{part}", schema, table.key, self._buckets[part]
+            )
+        return self._bucket_scans[part]
+
+    def _write(self, table: Table, rows: DataFrame, anew: bool = False) -> str:
+        """Write a folder. A table written ``anew`` gets a bucket for each shuffle partition."""
+        part, rows = self._new_part(table.name), align_schema(rows, table.schema)
+        folder = f"{self.root}/{part}"
+        if not table.bucketed:
+            rows.write.options(**layouts.bloom_filter_options(table.looked_up_by)).parquet(folder)
+            return part
+        others = [] if anew else self._parts.get(table.name, [])
+        buckets = max((self._buckets.get(other, 0) for other in others), default=0)
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        layouts.write_buckets(rows, folder, table.key, buckets)
+        self._buckets[part] = buckets if self._storage.has_data(folder) else 0
+        if anew and not self._buckets[part]:
+            empty_table(self.spark, table).write.mode("append").parquet(folder)
         return part
 
     @staticmethod

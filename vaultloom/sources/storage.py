@@ -16,6 +16,10 @@ class Storage:
         self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
@@ -35,6 +39,14 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has_data(self, folder: str) -> bool:
+        """Whether Spark has written a data file to a folder."""
+        files = self._fs.listStatusIterator(self._path(folder))
+        while files.hasNext():
+            if files.next().getPath().getName().startswith("part-"):
+                return True
+        return False
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:

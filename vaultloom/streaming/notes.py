@@ -9,8 +9,9 @@ from vaultloom.functions.times import last_touched
 from vaultloom.operators import links
 from vaultloom.operators.corpus import mine_notes
 from vaultloom.operators.frames import unnest
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.operators.keyed import among, join_skewed
 from vaultloom.plans.running import Run
+from vaultloom.sources.scratch import temporary_tables
 from vaultloom.sources.state import State
 from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches, writer
 from vaultloom.streaming.upserts import KeyedTable
@@ -20,17 +21,18 @@ ORPHANS = KeyedTable(schemas.ORPHANS, ("file",))
 
 def _stage_orphans(run: Run, notes: DataFrame) -> None:
     state = run.state
-    names = unnest(notes, F.array_append("links", F.col("fname")), "fname").distinct()
-    linked_before = state.read(schemas.LINKED_NAMES).join(names, "fname", "left_semi")
-    newly_linked = links.linked_names(notes).join(linked_before, "fname", "left_anti")
-    arrived = links.orphan_notes(notes, linked_before).select(
-        F.col("path").alias("file"), "fname", last_touched().alias("last_touched")
-    )
-    adopted = ORPHANS.lookup(state, newly_linked, by="fname")
-    run.together(
-        lambda: ORPHANS.upsert(state, arrived, withdrawn=adopted),
-        lambda: state.append(schemas.LINKED_NAMES, newly_linked),
-    )
+    with temporary_tables(run.spark) as keep:
+        names = keep(unnest(notes, F.array_append("links", F.col("fname")), "fname").distinct())
+        linked_before = keep(among(state.read(schemas.LINKED_NAMES), names, "fname"))
+        newly_linked = keep(links.linked_names(notes).join(linked_before, "fname", "left_anti"))
+        arrived = links.orphan_notes(notes, linked_before).select(
+            F.col("path").alias("file"), "fname", last_touched().alias("last_touched")
+        )
+        adopted = ORPHANS.lookup_by(state, newly_linked, "fname")
+        run.together(
+            lambda: ORPHANS.upsert(state, arrived, withdrawn=adopted),
+            lambda: state.append(schemas.LINKED_NAMES, newly_linked),
+        )
 
 
 def stream_orphans(run: Run, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:

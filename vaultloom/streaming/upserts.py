@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.operators.keyed import keep_first_per_key
+from vaultloom.operators.keyed import among, keep_first_per_key
 from vaultloom.schemas import BOOLEAN, LONG, Table, struct
 from vaultloom.sources.state import State
 
@@ -28,12 +28,14 @@ class KeyedTable:
         """The current rows."""
         return self._current(state, state.read(self._stored)).drop(*_BOOKKEEPING.names)
 
-    def lookup(self, state: State, wanted: DataFrame, by: str | None = None) -> DataFrame:
-        """The current rows with the keys in ``wanted``. Only those rows are deduplicated.
+    def lookup(self, state: State, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys in ``wanted``. Only those rows are deduplicated."""
+        stored = state.read(self._stored).join(wanted, list(self.keys), "left_semi")
+        return self._current(state, stored).select(self.table.schema.names)
 
-        ``by`` names another column to match on, which must never change for a key.
-        """
-        stored = state.read(self._stored).join(wanted, by or list(self.keys), "left_semi")
+    def lookup_by(self, state: State, batch: DataFrame, column: str) -> DataFrame:
+        """The current rows that match a written batch in a column that never changes for a key."""
+        stored = among(state.read(self._stored), batch, column)
         return self._current(state, stored).select(self.table.schema.names)
 
     def upsert(self, state: State, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
