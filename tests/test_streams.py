@@ -16,6 +16,7 @@ from vaultloom.streaming.upserts import KeyedTable
 
 STREAMS = {
     feed.stream_completions: ("completions", tasks_sql.BACKFILLED_HISTORY),
+    feed.stream_all_tasks: ("completions", tasks_sql.STREAMED_TASKS),
     feed.stream_landed_responses: ("api_responses", streams_sql.LANDED_EVENTS),
     feed.stream_daily_completions: ("completions", streams_sql.DAILY_COMPLETIONS),
     feed.stream_task_progress: ("completions", streams_sql.TASK_PROGRESS),

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.operators.frames import align_schema, stamp_time, union_all
 from vaultloom.operators.ingest import flat_tasks, normalize_timestamps
-from vaultloom.operators.keyed import hot_keys, join_salted, join_skewed
+from vaultloom.operators.keyed import HOT_ROWS, HOT_SHARE, hot_keys, join_salted, join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.schemas import ALL_TASKS
-from vaultloom.sources.scratch import materialize
+from vaultloom.sources.scratch import Keep, materialize
 
 # Sort keys that ascend from the latest created task to the earliest, and end with the undated.
 NEWEST_FIRST = "created_at IS NULL, TIMESTAMP_NTZ '1970-01-01' - created_at"
@@ -43,6 +43,11 @@ def unify_tasks(
     return history.union(align_schema(stamp_time(once, "load_timestamp", as_of), history.schema))
 
 
+def condense(rows: DataFrame) -> DataFrame:
+    """One condensed row per record of some history rows, which may be condensed already."""
+    return rows.groupBy(_RECORD).agg(F.min("uid").alias("uid"), row_count(rows).alias("copies"))
+
+
 def condensed_tasks(
     active: DataFrame,
     history: DataFrame,
@@ -58,7 +63,7 @@ def condensed_tasks(
     per_task = new_events.groupBy(F.col("task_id").alias("id")).agg(*stands_for)
     listed, recorded = (normalize_timestamps(df.select(_RECORD), rules) for df in (active, details))
     return union_all(
-        history.groupBy(_RECORD).agg(*stands_for),
+        condense(history),
         recorded.join(per_task, "id"),
         listed.distinct().selectExpr("*", "NULL AS uid", "1 AS copies"),
     )
@@ -69,14 +74,15 @@ def row_count(tasks: DataFrame) -> Column:
     return F.sum("copies") if "copies" in tasks.columns else F.count("*")
 
 
-def _with_title(tasks: DataFrame) -> DataFrame:
+def with_title(tasks: DataFrame) -> DataFrame:
+    """Add ``title``, the content in the form in which titles are compared."""
     return tasks.withColumn("title", F.lower("content"))
 
 
 def _title_holders(tasks: DataFrame) -> DataFrame:
     """One row per title and task. A ``contender`` is flagged if its title has other rows."""
     return (
-        _with_title(tasks)
+        with_title(tasks)
         .groupBy("title", "id")
         .agg(
             row_count(tasks).alias("rows"),
@@ -109,17 +115,38 @@ def flag_title_collisions(tasks: DataFrame, hot: Sequence[str] = ()) -> DataFram
         _title_holders(tasks).where("contender"), contested, "title", "left_semi"
     ).select("title", "id", "contender")
     marked = join_salted(
-        _with_title(tasks), namesakes, ["id", "title"], "left", hot=hot, spread_by=["uid"]
+        with_title(tasks), namesakes, ["id", "title"], "left", hot=hot, spread_by=["uid"]
     )
     return marked.select(*tasks.columns, F.isnotnull("contender").alias("flagged"))
 
 
-def title_winners(tasks: DataFrame) -> DataFrame:
+def title_winners(tasks: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Each contested ``title`` with its ``kept_id``, materialized.
 
     If the winners then prove few, applying them does not shuffle the wide task rows at all.
     """
-    return materialize(title_collisions(tasks).select("title", "kept_id"))
+    return keep(title_collisions(tasks).select("title", "kept_id"))
+
+
+def resettled(earlier: DataFrame, winners: DataFrame) -> DataFrame:
+    """What new winners change for ``earlier`` condensed rows, which must be whole titles.
+
+    For each title that has gained, lost or changed its winner, there is a row per ``id`` and
+    ``content`` that is ``completed`` or open, with its ``copies`` and whether it is ``kept``.
+    """
+    former = title_collisions(earlier).selectExpr("title", "kept_id AS former_id")
+    changed = former.join(winners, "title", "full").where("NOT former_id <=> kept_id")
+    return (
+        join_skewed(with_title(earlier), changed, "title")
+        .groupBy("id", "content", F.expr("uid IS NOT NULL AS completed"))
+        .agg(F.expr("sum(copies) AS copies"), F.expr("every(coalesce(kept_id, id) = id) AS kept"))
+    )
+
+
+def hot_ids(condensed: DataFrame) -> list[str]:
+    """The tasks with so many ``copies`` that a join must spread them. There are at most 100."""
+    recurring = condensed.where(F.col("copies") >= HOT_ROWS).orderBy(F.desc("copies"))
+    return [row.id for row in recurring.head(round(1 / HOT_SHARE))]
 
 
 def hot_titles(tasks: DataFrame) -> list[str]:

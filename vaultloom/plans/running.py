@@ -101,7 +101,12 @@ def job(stage: Callable[..., None]) -> Callable[..., State]:
     return stage_and_publish
 
 
-def job_once_per_run(stage: Callable[[Run], None]) -> Callable[[Run], State]:
+def is_done(run: Run, once: Callable[..., object]) -> bool:
+    """Whether this very run has already published a :func:`job_once_per_run`."""
+    return run.state.marks.get(once.__name__) == run.identity()
+
+
+def job_once_per_run(stage: Callable[..., None]) -> Callable[..., State]:
     """Like :func:`job`, for work that would do more if it were applied to its own result.
 
     The run's identity is published with the tables. Started again after a stop, the job redoes the
@@ -110,11 +115,11 @@ def job_once_per_run(stage: Callable[[Run], None]) -> Callable[[Run], State]:
     """
 
     @wraps(stage)
-    def unless_done(run: Run) -> State:
+    def unless_done(run: Run, *args) -> State:
         identity = run.identity()
         if run.state.marks.get(stage.__name__) == identity:
             return run.state.reopened()
-        stage(run)
+        stage(run, *args)
         run.state.marks[stage.__name__] = identity
         run.state.publish()
         return run.state

@@ -14,15 +14,15 @@ from vaultloom.operators import corpus, moves, renaming
 from vaultloom.operators.creation import created_files
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import among, join_skewed
+from vaultloom.plans import renames
 from vaultloom.plans import vault as steps
+from vaultloom.plans.all_tasks import ingest_and_settle, stage_all_tasks
 from vaultloom.plans.index import Index, with_index
 from vaultloom.plans.running import Run, job, job_once_per_run
-from vaultloom.plans.tasks import ingest_and_settle, preview_condensed_tasks, stage_all_tasks
+from vaultloom.plans.tasks import preview_condensed_tasks
 from vaultloom.sources.scratch import fresh_folder, materialize
 from vaultloom.sources.state import State
 
-_LINKS_FOLLOW = "links_follow_rename_plan"
-
 
 def _stage(run: Run, vault: steps.Vault, *stages: Callable[[Run, steps.Vault], None]) -> None:
     run.together(*(partial(stage, run, vault) for stage in stages))
@@ -36,8 +36,10 @@ def _first_scan(run: Run) -> steps.Vault:
 def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
     vault = steps.create_notes(run, found, tasks)
     vault = steps.rename_notes(run, vault, tasks)
-    vault = steps.cycle_archive(run, vault)
-    _stage(run, vault, steps.stage_tiers, steps.stage_log, steps.stage_index, steps.stage_scan)
+    cycled, _ = run.together(
+        lambda: steps.cycle_archive(run, vault), lambda: renames.stage_rename_log(run)
+    )
+    _stage(run, cycled, steps.stage_tiers, steps.stage_log, steps.stage_index, steps.stage_scan)
     steps.add_index_to_scan(run)
 
 
@@ -107,44 +109,47 @@ def create_missing_notes(run: Run) -> None:
     run.state.append(schemas.NOTE_FILES, created_files(run.read(schemas.CREATE_PLAN), run.as_of))
 
 
-def _rename_plan_name(run: Run) -> list[str]:
-    return [folder.rpartition("/")[2] for folder in run.state.locations(schemas.RENAME_PLAN.name)]
-
-
-def _stage_renames(run: Run) -> None:
+def _stage_renames(run: Run, tasks: DataFrame | None = None) -> None:
     tasks, found, _ = run.together(
-        lambda: preview_condensed_tasks(run),
+        lambda: preview_condensed_tasks(run) if tasks is None else tasks,
         lambda: steps.open_vault(run),
         lambda: run.state.take_over(schemas.NOTE_FILES),
     )
     steps.rename_notes(run, found, tasks)
     plan = run.read(schemas.RENAME_PLAN)
     leaving = moves.accepted(plan).select("path")
-    renamed = run.read(schemas.NOTE_FILES).join(leaving, "path", "left_semi")
-    run.state.append(schemas.NOTE_FILES, renaming.apply_renames(renamed, plan), removed=leaving)
+    stale = run.read(schemas.NOTE_FILES).join(leaving, "path", "left_semi")
+    renamed = renaming.apply_renames(stale, plan)
+    run.together(
+        lambda: run.state.append(schemas.NOTE_FILES, renamed, removed=leaving),
+        lambda: renames.stage_rename_log(run),
+    )
 
 
 @job_once_per_run
-def rename_stale_notes(run: Run) -> None:
-    """Rename notes after their tasks. Only the renamed ones are written again."""
-    _stage_renames(run)
+def rename_stale_notes(run: Run, tasks: DataFrame | None = None) -> None:
+    """Rename notes after their tasks, and log that. Only the renamed ones are written again.
+
+    ``tasks`` are rows of a table of all tasks; by default, those that a snapshot would give now.
+    """
+    _stage_renames(run, tasks)
 
 
 @job_once_per_run
-def repair_renamed_links(run: Run) -> None:
-    """Point links at the names that the last published renames gave their notes.
+def repair_links(run: Run) -> None:
+    """Point links at the names that their notes have now, after any number of logged renames."""
+    renames.stage_link_repair(run)
 
-    If no renames are waiting for that, the stale notes are renamed first.
-    """
-    waiting = run.state.marks.get(_LINKS_FOLLOW) != _rename_plan_name(run)
-    if not waiting or moves.accepted(run.read(schemas.RENAME_PLAN)).isEmpty():
+
+@job_once_per_run
+def repair_renamed_links(run: Run) -> None:
+    """Like :func:`repair_links`; but if no renames are waiting for that, rename first."""
+    if renames.awaiting_repair(run).isEmpty():
         _stage_renames(run)
-    files, plan = run.read(schemas.NOTE_FILES), run.read(schemas.RENAME_PLAN)
-    new_names = renaming.renamed_names(renaming.undo_renames(files, plan), plan)
-    rewritten = renaming.undo_renames(renaming.rewrite_links(files, new_names), plan)
-    relinked = renaming.apply_renames(run.state.replace(schemas.RELINKED_NOTES, rewritten), plan)
-    run.state.append(schemas.NOTE_FILES, renaming.with_new_texts(files, relinked), removed=relinked)
-    run.state.marks[_LINKS_FOLLOW] = _rename_plan_name(run)
+        # Whatever their file times say, all links were written before these renames.
+        renames.stage_link_repair(run, renames.logged_until(run.state) - renames.INSTANT)
+    else:
+        renames.stage_link_repair(run)
 
 
 @job_once_per_run

@@ -1,28 +1,35 @@
-"""Jobs on the task side: the completion history, the table of all tasks, and raw replies."""
+"""Jobs on the task side: the completion history, previews of all tasks, and raw replies."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom import schemas
 from vaultloom.operators import ingest, tasks
+from vaultloom.operators.frames import align_schema
 from vaultloom.operators.keyed import among
 from vaultloom.plans.running import Run, job
-from vaultloom.sources import responses
+from vaultloom.sources import reply_fields, responses
 from vaultloom.sources.scratch import materialize
 from vaultloom.sources.state import State
+from vaultloom.sources.tables import empty_table
+
+# The mark that the table of all tasks and its counts were made from the whole stored history.
+TASKS_FOLLOW_HISTORY = "all_tasks_follow_history"
 
 _HISTORY_IS_COMPACT = "history_is_compact"
+_CURSOR = "history_cursor"
 _TASK_FIELDS = "extra_task_fields"
 _HOT_TASKS = "hot_tasks"
 _REMEMBERED_HOT_TASKS = 100
 
 
 def with_task_fields(state: State, table: schemas.Table) -> schemas.Table:
-    """A table of tasks with the undeclared fields that jobs have found in the task records."""
+    """A table of tasks with the undeclared fields that jobs have found in records and replies."""
     fields = state.marks.get(_TASK_FIELDS)
     return table.widened(StructType.fromJson(fields)) if fields else table
 
@@ -34,9 +41,30 @@ def _note_task_fields(run: Run) -> None:
     if not run.state.locations(schemas.HISTORY.name):
         sources.append(schemas.HISTORY)
     found = run.together(*(partial(run.inputs.stored_fields, table) for table in sources))
+    if run.state.locations(schemas.TASK_FIELDS.name):
+        found.insert(0, schemas.REPLY_FIELDS)
     run.state.marks[_TASK_FIELDS] = ingest.extra_fields(known, *found).jsonValue()
 
 
+def task_records(run: Run, table: schemas.Table) -> DataFrame:
+    """An input table of tasks with their undeclared fields, those from raw replies included."""
+    wide = with_task_fields(run.state, table)
+    if not run.state.locations(schemas.TASK_FIELDS.name):
+        return run.read(wide)
+    columns = schemas.REPLY_FIELDS.names
+    fetched = run.read(schemas.TASK_FIELDS).select("id", *columns)
+    return align_schema(run.read(wide).drop(*columns).join(fetched, "id", "left"), wide.schema)
+
+
+def _stage_history(
+    state: State, stage: Callable[[schemas.Table, DataFrame], DataFrame], rows: DataFrame
+) -> tuple[DataFrame, str | None]:
+    """Stage history rows. Returns the history, and the rows' newest time as seen on the way."""
+    written = Observation()
+    observed = rows.observe(written, F.max("completed_at").cast("string").alias("newest"))
+    return stage(with_task_fields(state, schemas.HISTORY), observed), written.get["newest"]
+
+
 def compacted_history(run: Run) -> DataFrame:
     """The stored history with each event once. Stages a compacted copy if it is not so yet.
 
@@ -44,33 +72,60 @@ def compacted_history(run: Run) -> DataFrame:
     """
     state = run.state
     _note_task_fields(run)
-    if not state.marks.get(_HISTORY_IS_COMPACT):
-        history = with_task_fields(state, schemas.HISTORY)
-        state.replace(history, ingest.first_loads(state.read(history)))
-        state.marks[_HISTORY_IS_COMPACT] = True
+    if not state.marks.get(_HISTORY_IS_COMPACT) or _CURSOR not in state.marks:
+        once = ingest.first_loads(state.read(with_task_fields(state, schemas.HISTORY)))
+        _, newest = _stage_history(state, state.replace, once)
+        state.marks |= {_HISTORY_IS_COMPACT: True, _CURSOR: newest, TASKS_FOLLOW_HISTORY: False}
     return state.read(schemas.HISTORY)
 
 
+def history_cursor(run: Run) -> datetime | None:
+    """The newest stored completion. Only a history that no job has written is scanned for it."""
+    marks = run.state.marks
+    if marks.get(_HISTORY_IS_COMPACT) and _CURSOR in marks:
+        return marks[_CURSOR] and datetime.fromisoformat(marks[_CURSOR])
+    return ingest.completion_cursor(history_of(run.state), run.rules).first().cursor
+
+
 def history_of(state: State) -> DataFrame:
     """The stored history with each event once. Nothing is staged."""
     stored = state.read(schemas.HISTORY)
     return stored if state.marks.get(_HISTORY_IS_COMPACT) else ingest.first_loads(stored)
 
 
+def _deliveries_from_cursor(run: Run) -> DataFrame:
+    return ingest.events_since(run.read(schemas.COMPLETIONS), history_cursor(run), run.rules)
+
+
 def _new_events(run: Run, stored: DataFrame) -> DataFrame:
-    return ingest.completions_since(run.read(schemas.COMPLETIONS), stored, run.rules)
+    return ingest.unseen_events(_deliveries_from_cursor(run), stored)
 
 
-def _condensed_rows(run: Run, stored: DataFrame, events: DataFrame) -> DataFrame:
+def condensed_rows(run: Run, stored: DataFrame, events: DataFrame | None) -> DataFrame:
+    """The condensed rows of the run's open tasks, of stored completions and of any new events."""
     active, details = run.read(schemas.ACTIVE_TASKS), run.read(schemas.TASK_DETAILS)
+    events = empty_table(run.spark, schemas.COMPLETIONS) if events is None else events
     return tasks.condensed_tasks(active, stored, events, details, run.rules)
 
 
+def history_rows(run: Run, events: DataFrame, hot: list[str]) -> DataFrame:
+    """The history rows of those of some new events that have a task record."""
+    details = task_records(run, schemas.TASK_DETAILS)
+    return ingest.enrich_completions(events, details, run.as_of, run.rules, hot)
+
+
+def stage_history_rows(run: Run, rows: DataFrame) -> DataFrame:
+    """Stage a compacted history with more rows, advance its cursor, and return it."""
+    marks = run.state.marks
+    history, newest = _stage_history(run.state, run.state.append, rows)
+    cursor = max(filter(None, [marks[_CURSOR], newest]), default=None)
+    marks |= {_CURSOR: cursor, TASKS_FOLLOW_HISTORY: False}
+    return history
+
+
 def stage_events(run: Run, events: DataFrame, hot: list[str]) -> DataFrame:
     """Stage the history with those of some new events that have a task record, and return it."""
-    details = run.read(with_task_fields(run.state, schemas.TASK_DETAILS))
-    rows = ingest.enrich_completions(events, details, run.as_of, run.rules, hot)
-    return run.state.append(with_task_fields(run.state, schemas.HISTORY), rows)
+    return stage_history_rows(run, history_rows(run, events, hot))
 
 
 def stage_quarantine(run: Run, rejected: DataFrame, events: DataFrame, hot: list[str]) -> None:
@@ -99,67 +154,23 @@ def _check_arrivals(run: Run, history: DataFrame) -> tuple[DataFrame, list[str]]
     return ingest.unseen_events(rejected, among(settled, rejected, "uid")), hot
 
 
-def _events_to_add(run: Run, history: DataFrame, stored: DataFrame) -> DataFrame:
+def _events_to_add(run: Run, stored: DataFrame) -> DataFrame:
     """The events from the history's cursor on whose uid is not stored. They are written once."""
-    cursor, _ = ingest.completion_cursor(history, run.rules).first()
-    deliveries = ingest.events_since(run.read(schemas.COMPLETIONS), cursor, run.rules)
-    recent = materialize(deliveries.dropDuplicates(["uid"]))
+    recent = materialize(_deliveries_from_cursor(run).dropDuplicates(["uid"]))
     return recent.join(materialize(among(stored.select("uid"), recent, "uid")), "uid", "left_anti")
 
 
-def _prepare_ingest(run: Run) -> tuple[DataFrame, DataFrame, list[str]]:
+def prepare_ingest(run: Run) -> tuple[DataFrame, DataFrame, list[str]]:
     """Stage a compact history, and return the events to add, those to reject and the hot tasks."""
-    stored, history = run.read(schemas.HISTORY), history_of(run.state)
+    stored = run.read(schemas.HISTORY)
     events, (rejected, hot), _ = run.together(
-        lambda: _events_to_add(run, history, stored),
+        lambda: _events_to_add(run, stored),
         lambda: _check_arrivals(run, stored),
         lambda: compacted_history(run),
     )
     return events, rejected, hot
 
 
-@dataclass(frozen=True)
-class Settlement:
-    """How an ingest settled shared titles.
-
-    Attributes:
-        tasks: The condensed task rows that remain.
-        winners: The task that keeps each contested title.
-        hot_titles: The titles that hold a large share of the history.
-    """
-
-    tasks: DataFrame
-    winners: DataFrame
-    hot_titles: list[str]
-
-
-def ingest_and_settle(run: Run) -> Settlement:
-    """Stage the history and the quarantine, and settle shared titles."""
-    events, rejected, hot = _prepare_ingest(run)
-    stored = run.read(schemas.HISTORY)
-
-    def settle() -> tuple[DataFrame, DataFrame]:
-        condensed = materialize(_condensed_rows(run, stored, events))
-        winners = tasks.title_winners(condensed)
-        return tasks.resolve_title_collisions(condensed, winners), winners
-
-    (remaining, winners), hot_titles, _ = run.together(
-        settle,
-        lambda: tasks.hot_titles(stage_events(run, events, hot)),
-        lambda: stage_quarantine(run, rejected, events, hot),
-    )
-    return Settlement(remaining, winners, hot_titles)
-
-
-def stage_all_tasks(run: Run, settled: Settlement) -> None:
-    """Stage the table of all tasks from the staged history."""
-    wide = partial(with_task_fields, run.state)
-    active, history = run.read(wide(schemas.ACTIVE_TASKS)), run.read(wide(schemas.HISTORY))
-    rows = tasks.unify_tasks(active, history, run.as_of, run.rules)
-    remaining = tasks.resolve_title_collisions(rows, settled.winners, settled.hot_titles)
-    run.state.replace(wide(schemas.ALL_TASKS), remaining)
-
-
 def preview_history(run: Run) -> DataFrame:
     """The history as an ingest would leave it. Nothing is staged."""
     stored = history_of(run.state)
@@ -193,7 +204,7 @@ def preview_tasks(run: Run, *columns: str) -> DataFrame:
 def preview_condensed_rows(run: Run) -> DataFrame:
     """Like :func:`preview_task_rows`, condensed, for work that decides per task."""
     stored = history_of(run.state)
-    return _condensed_rows(run, stored, _new_events(run, stored))
+    return condensed_rows(run, stored, _new_events(run, stored))
 
 
 def preview_condensed_tasks(run: Run) -> DataFrame:
@@ -204,18 +215,12 @@ def preview_condensed_tasks(run: Run) -> DataFrame:
 @job
 def ingest_completions(run: Run) -> None:
     """Add new completions to the history and quarantine those that cannot be added."""
-    events, rejected, hot = _prepare_ingest(run)
+    events, rejected, hot = prepare_ingest(run)
     run.together(
         lambda: stage_events(run, events, hot), lambda: stage_quarantine(run, rejected, events, hot)
     )
 
 
-@job
-def snapshot_tasks(run: Run) -> None:
-    """Ingest completions and rebuild the table of all tasks."""
-    stage_all_tasks(run, ingest_and_settle(run))
-
-
 @job
 def import_history(run: Run) -> None:
     """Make the input history, as it is, the stored one."""
@@ -261,14 +266,43 @@ def scan_task_pages(run: Run) -> None:
     _stage_entries(run, entries, schemas.FETCHED_TASKS, schemas.REJECTED_TASK_PAGES)
 
 
+def _named_task_entries(run: Run) -> DataFrame:
+    entries = responses.task_entries(run.read(schemas.API_RESPONSES))
+    return responses.require(entries, "id", "content")
+
+
 @job
 def upsert_task_records(run: Run) -> None:
     """Merge the raw task listings into the stored task records."""
-    replies = run.read(schemas.API_RESPONSES)
-    entries = responses.require(responses.task_entries(replies), "id", "content")
-    stored = run.read(schemas.TASK_RECORDS)
+    entries, stored = _named_task_entries(run), run.read(schemas.TASK_RECORDS)
     merged = responses.upsert_task_records(stored, responses.usable(entries))
     run.together(
         lambda: run.state.replace(schemas.TASK_RECORDS, merged),
         lambda: run.state.replace(schemas.REJECTED_TASK_PAGES, responses.rejected(entries)),
     )
+
+
+def stage_reply_fields(run: Run) -> None:
+    """Stage the unknown fields of each task's newest raw record. All later jobs pass them on."""
+    entries, stored = _named_task_entries(run), run.read(schemas.TASK_FIELDS)
+    with reply_fields.last_name_wins(run.spark):
+        newest = reply_fields.newest_task_fields(
+            stored, responses.usable(entries), run.read(schemas.API_RESPONSES)
+        )
+        run.together(
+            lambda: run.state.replace(schemas.TASK_FIELDS, newest),
+            lambda: run.state.replace(schemas.REJECTED_TASK_PAGES, responses.rejected(entries)),
+        )
+
+
+@job
+def track_response_fields(run: Run) -> None:
+    """Count the fields and types in the raw replies, and save the values that the scans drop."""
+    replies, stage = run.read(schemas.API_RESPONSES), run.state.replace
+    with reply_fields.last_name_wins(run.spark):
+        found = reply_fields.fields(replies)
+        run.together(
+            lambda: stage(schemas.FIELD_DRIFT, reply_fields.field_drift(found)),
+            lambda: stage(schemas.UNKNOWN_VALUES, reply_fields.unknown_values(found)),
+            lambda: stage(schemas.REJECTED_BODIES, responses.bad_bodies(replies)),
+        )

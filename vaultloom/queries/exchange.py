@@ -34,6 +34,15 @@ def response_audit(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     return feed.response_audit(run.read(schemas.API_RESPONSES), run.rules)
 
 
+def track_response_fields(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Each field and JSON type in the raw replies, when it was seen, and if the scans know it.
+
+    The values of unknown fields are saved in the state's table ``unknown_values``.
+    """
+    run = start(spark, data_dir, **settings)
+    return task_jobs.track_response_fields(run).read(schemas.FIELD_DRIFT)
+
+
 def upsert_task_records(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Merge fetched task records into the stored ones; return each with what happened to it."""
     run = start(spark, data_dir, **settings)

@@ -1,7 +1,7 @@
 """Reading raw replies and exporting notes, stated in SQL."""
 
 from vaultloom.queries.common_sql import IS_NOTE, reading
-from vaultloom.queries.tasks_sql import NORMALIZED_TASKS
+from vaultloom.queries.tasks_sql import NORMALIZED_TASKS, TASK_SNAPSHOT
 
 _PAGES = """
 SELECT response_id, endpoint, fetched_at,
@@ -41,12 +41,50 @@ SELECT CAST(fetched_at AS DATE) AS day, endpoint, count(*) AS responses,
 FROM ({_PAGES}) GROUP BY ALL
 """
 
+_NEWEST_FETCHES = f"""
+FROM ({FETCHED_TASKS}) JOIN api_responses USING (response_id)
+WHERE id IS NOT NULL AND content IS NOT NULL
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, position DESC)
+"""
+
+_REPLY_FIELDS = f"""
+SELECT response_id, endpoint, position, scope, entry.key AS field, entry.value AS value,
+    field IN CASE
+        WHEN endpoint = 'completed' THEN ['id', 'task_id', 'completed_at']
+        WHEN scope = 'due' THEN ['date', 'is_recurring', 'string', 'datetime']
+        ELSE ['id', 'parent_id', 'content', 'created_at', 'labels', 'url', 'due'] END AS known
+FROM (SELECT *, unnest(map_entries(CAST(members AS MAP(VARCHAR, JSON)))) AS entry
+      FROM (SELECT *, 'record' AS scope, record AS members FROM ({_RECORDS})
+            UNION ALL
+            SELECT *, 'due', record -> 'due' FROM ({_RECORDS}) WHERE endpoint = 'tasks')
+      WHERE json_type(members) = 'OBJECT')
+"""
+
+FIELD_DRIFT = f"""
+SELECT endpoint, scope, field,
+    CASE WHEN kind = 'varchar' THEN 'string' WHEN kind IN ('bigint', 'ubigint', 'double')
+         THEN 'number' ELSE coalesce(kind, 'null') END AS json_type,
+    count(*) AS records, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, known
+FROM (SELECT *, lower(json_type(value)) AS kind FROM ({_REPLY_FIELDS}))
+JOIN api_responses USING (response_id, endpoint)
+GROUP BY ALL
+"""
+
+CARRIED_TASK_FIELDS = f"""
+WITH extra AS (
+    SELECT id, field, value ->> '$' AS value
+    FROM ({_NEWEST_FETCHES}) JOIN ({_REPLY_FIELDS}) USING (response_id, position)
+    WHERE NOT known AND json_type(value) <> 'NULL'),
+tasks AS (
+    SELECT *, EXISTS (FROM completed_tasks_history h WHERE h.uid = t.uid) AS stored_earlier
+    FROM ({TASK_SNAPSHOT}) t)
+SELECT tasks.id, uid, content, field, value
+FROM tasks LEFT JOIN extra ON extra.id = if(stored_earlier, NULL, tasks.id)
+"""
+
 UPSERTED_TASK_RECORDS = f"""
-WITH winners AS (
-    FROM ({FETCHED_TASKS}) JOIN api_responses USING (response_id)
-    WHERE id IS NOT NULL AND content IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, position DESC))
+WITH winners AS ({_NEWEST_FETCHES})
 SELECT id, parent_id, content, created_at, labels, url, due_date,
     if(id IN (SELECT id FROM task_details), 'replaced', 'inserted') AS action
 FROM winners

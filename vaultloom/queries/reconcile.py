@@ -65,12 +65,23 @@ def apply_renames(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
 
 
 def rewrite_renamed_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Repair the links that the last renames broke; return the notes whose text changed.
+    """Repair the links that renames have broken; return the notes whose text changed.
 
-    If no published renames are waiting for that, the stale notes are renamed first.
+    If no published renames are waiting for that, the stale notes are renamed first. ``path`` is
+    where a note lay before the renames.
     """
-    run = start(spark, data_dir, **settings)
-    return jobs.repair_renamed_links(run).read(RELINKED_NOTES)
+    relinked = jobs.repair_renamed_links(start(spark, data_dir, **settings)).read(RELINKED_NOTES)
+    return relinked.selectExpr("former_path AS path", "links_changed", "text")
+
+
+def repair_links_across_syncs(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Repair links from the state's log of renames; return the notes whose text changed.
+
+    A link follows its note through any number of renames. It stays if its target meant several
+    notes when the linking note was last modified, or by then meant another note that still has it.
+    """
+    relinked = jobs.repair_links(start(spark, data_dir, **settings)).read(RELINKED_NOTES)
+    return relinked.select("path", "links_changed", "text")
 
 
 def route_labels(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

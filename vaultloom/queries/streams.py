@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.plans.tasks import history_of
 from vaultloom.queries import start
+from vaultloom.schemas import ALL_TASKS
 from vaultloom.streaming import feed, notes
 
 
@@ -14,6 +15,13 @@ def stream_completions(spark: SparkSession, data_dir: str, **settings) -> DataFr
     return history_of(run.state.reopened())
 
 
+def stream_all_tasks(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """All open and completed tasks, with shared titles settled anew as completions arrive."""
+    run = start(spark, data_dir, **settings)
+    feed.stream_all_tasks(run).awaitTermination()
+    return run.state.reopened().read(ALL_TASKS)
+
+
 def stream_landed_responses(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each event of the landed completion pages once, with when it was first fetched."""
     run = start(spark, data_dir, **settings)

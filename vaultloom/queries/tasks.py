@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.operators import frames, ingest, tasks
+from vaultloom.plans import all_tasks
 from vaultloom.plans import tasks as jobs
 from vaultloom.plans.running import Run
 from vaultloom.queries import start
 from vaultloom.schemas import ACTIVE_TASKS, ALL_TASKS, COMPLETIONS, HISTORY, TASK_DETAILS
+from vaultloom.sources.reply_fields import field_values
 from vaultloom.sources.scratch import materialize
 
 
@@ -19,7 +21,18 @@ def ingest_completions(spark: SparkSession, data_dir: str, **settings) -> DataFr
 def task_snapshot(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Ingest, then publish and return all open and completed tasks with shared titles settled."""
     run = start(spark, data_dir, **settings)
-    return jobs.snapshot_tasks(run).read(ALL_TASKS)
+    return all_tasks.snapshot_tasks(run).read(ALL_TASKS)
+
+
+def carry_task_fields(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Take a task snapshot that keeps every unknown field of the raw replies; list those fields.
+
+    Open tasks and new completions get the fields of their task's newest raw record. The result has
+    a row per task row and ``field``, or one without a field. ``value`` is the content of a string,
+    and the JSON text of anything else.
+    """
+    state = all_tasks.carry_task_fields(start(spark, data_dir, **settings))
+    return field_values(state.read(jobs.with_task_fields(state, ALL_TASKS)), "id", "uid", "content")
 
 
 def compact_history(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

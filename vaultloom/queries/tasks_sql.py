@@ -84,3 +84,5 @@ QUALIFY NOT bool_or(flagged) OVER (PARTITION BY lower(content)) OR 1 = row_numbe
 """
 
 ROOT_TASKS = f"FROM ({TASK_SNAPSHOT}) WHERE parent_id IS NULL"
+
+STREAMED_TASKS = TASK_SNAPSHOT.replace(INGESTED_HISTORY, BACKFILLED_HISTORY)

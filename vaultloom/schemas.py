@@ -11,6 +11,8 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
+VARIANT = T.VariantType()
+MEMBERS = T.MapType(STRING, VARIANT)
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class Table:
         key: The column by which rows can be removed without rewriting the others.
         bucketed: Whether its files are bucketed by the key, so that joins on it move no row.
         looked_up_by: The columns that have Bloom filters, for finding a few values in them.
+        sections: The tables that hold its rows, if they are written apart.
     """
 
     name: str
@@ -34,6 +37,7 @@ class Table:
     key: str | None = None
     bucketed: bool = False
     looked_up_by: tuple[str, ...] = ()
+    sections: tuple["Table", ...] = ()
 
     def widened(self, fields: T.StructType) -> "Table":
         """The same table with more columns."""
@@ -63,13 +67,11 @@ _RAW_TASK = dict(
     url=STRING,
     due=struct(date=STRING, is_recurring=BOOLEAN, string=STRING, datetime=STRING, timezone=STRING),
 )
+_TASK_RECORD = dict(
+    id=STRING, parent_id=STRING, content=STRING, created_at=TIME, labels=STRINGS, url=STRING
+)
 _FLAT_TASK = dict(
-    id=STRING,
-    parent_id=STRING,
-    content=STRING,
-    created_at=TIME,
-    labels=STRINGS,
-    url=STRING,
+    **_TASK_RECORD,
     due_date=STRING,
     due_is_recurring=BOOLEAN,
     due_string=STRING,
@@ -100,7 +102,16 @@ HISTORY = Table(
     source="completed_tasks_history",
     looked_up_by=("uid", "id"),
 )
-ALL_TASKS = Table("all_tasks", _TASK_ROW)
+COMPLETED_TASKS = Table("all_tasks", _TASK_ROW, key="content")
+OPEN_TASKS = Table("all_tasks_open", _TASK_ROW, key="content")
+ALL_TASKS = Table("all_tasks", _TASK_ROW, sections=(COMPLETED_TASKS, OPEN_TASKS))
+LISTED_TASKS = Table("listed_tasks", _TASK_ROW, looked_up_by=("id",))
+TASK_COUNTS = Table(
+    "task_counts",
+    struct(title=STRING, **_TASK_RECORD, uid=STRING, copies=LONG),
+    looked_up_by=("title",),
+)
+RENAME_LOG = Table("rename_log", struct(path=STRING, new_path=STRING, renamed_at=TIME, note=STRING))
 CHECKED_FEED_FILES = Table("checked_feed_files", struct(path=STRING, length=LONG, modified=LONG))
 VAULT_FOLDERS = Table("vault_folders", struct(folder=STRING, path=STRING))
 OUTLINKS = Table("outlinks", struct(**_EDGE))
@@ -135,7 +146,7 @@ MOVES = Table(
     "moves", struct(tier=STRING, path=STRING, new_tier=STRING, new_path=STRING, action=STRING)
 )
 CHANGED_NOTES = Table("changed_notes", struct(path=STRING))
-RELINKED_NOTES = Table("relinked_notes", struct(path=STRING, links_changed=LONG, text=STRING))
+RELINKED_NOTES = Table("relinked_notes", struct(**_FILE, former_path=STRING, links_changed=LONG))
 
 # Tables read out of raw service replies.
 FETCHED_COMPLETIONS = Table("fetched_completions", struct(**_PLACE_IN_PAGE, **_EVENT))
@@ -145,6 +156,26 @@ TASK_RECORDS = Table(
     struct(**_RAW_TASK, fetched_at=TIME, **_PLACE_IN_PAGE, action=STRING),
     source="task_details",
 )
+REPLY_FIELDS = struct(reply_fields=MEMBERS, reply_due_fields=MEMBERS)
+TASK_FIELDS = Table("task_fields", struct(id=STRING, fetched_at=TIME, **_PLACE_IN_PAGE)).widened(
+    REPLY_FIELDS
+)
+FIELD_DRIFT = Table(
+    "field_drift",
+    struct(
+        endpoint=STRING,
+        scope=STRING,
+        field=STRING,
+        json_type=STRING,
+        records=LONG,
+        first_seen=TIME,
+        last_seen=TIME,
+        known=BOOLEAN,
+    ),
+)
+UNKNOWN_VALUES = Table(
+    "unknown_values", struct(**_PLACE_IN_PAGE, scope=STRING, field=STRING, value=VARIANT)
+)
 
 # Quarantines.
 REJECTED_COMPLETIONS = Table(
@@ -154,6 +185,7 @@ _REJECTED_JSON = struct(**_PLACE_IN_PAGE, json=STRING, reason=STRING)
 REJECTED_COMPLETION_PAGES = Table("rejected_completion_pages", _REJECTED_JSON)
 REJECTED_DELIVERIES = Table("rejected_deliveries", _REJECTED_JSON)
 REJECTED_TASK_PAGES = Table("rejected_task_pages", _REJECTED_JSON)
+REJECTED_BODIES = Table("rejected_bodies", _REJECTED_JSON)
 REJECTED_EXPORTS = Table("rejected_exports", struct(path=STRING, refusal=STRING))
 
 # Tables with encrypted columns.

@@ -17,8 +17,8 @@ from vaultloom.schemas import FETCHED_COMPLETIONS, FETCHED_TASKS, STRING, TASK_D
 COMPLETED = "completed"
 TASKS = "tasks"
 FETCH_ORDER = ["fetched_at", "response_id", "position"]
+COMPLETION_JSON = struct(id=STRING, task_id=STRING, completed_at=STRING)
 
-_COMPLETION_JSON = struct(id=STRING, task_id=STRING, completed_at=STRING)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "the body ends here"
 
@@ -78,7 +78,7 @@ def _entries(responses: DataFrame, endpoint: str, schema: StructType) -> DataFra
 
 def completion_entries(responses: DataFrame) -> DataFrame:
     """The events and bad bodies of the completion pages. An event's own id becomes ``uid``."""
-    return _entries(responses, COMPLETED, _COMPLETION_JSON).withColumnRenamed("id", "uid")
+    return _entries(responses, COMPLETED, COMPLETION_JSON).withColumnRenamed("id", "uid")
 
 
 def task_entries(responses: DataFrame) -> DataFrame:
@@ -102,6 +102,14 @@ def rejected(entries: DataFrame) -> DataFrame:
     return entries.where("reason IS NOT NULL").select("response_id", "position", "json", "reason")
 
 
+def bad_bodies(responses: DataFrame) -> DataFrame:
+    """The quarantine rows of the bodies of both endpoints that have no page."""
+    paged = with_pages(responses.where(F.col("endpoint").isin(COMPLETED, TASKS)))
+    return paged.where("page IS NULL").selectExpr(
+        "response_id", "int(NULL) AS position", "body AS json", "'bad_body' AS reason"
+    )
+
+
 def scan_completions(responses: DataFrame) -> DataFrame:
     """One row per event of a good completion page, as delivered and with repeats."""
     return usable(completion_entries(responses)).select(FETCHED_COMPLETIONS.schema.names)

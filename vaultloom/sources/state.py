@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,9 @@ class State:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema."""
+        if table.sections:
+            sections = (replace(section, schema=table.schema) for section in table.sections)
+            return union_all(*map(self.read, sections))
         if not (parts := self._parts.get(table.name)):
             return self._fallback.read(table) if self._fallback else empty_table(self.spark, table)
         if not self.locations(_REMOVALS.format(table.name)):

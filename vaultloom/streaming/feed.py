@@ -1,5 +1,7 @@
 """Streams over the completion feed and the task service's raw replies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vaultloom import schemas
 from vaultloom.operators import ingest
 from vaultloom.operators.keyed import among, join_skewed
-from vaultloom.plans import tasks
+from vaultloom.plans import all_tasks, tasks
 from vaultloom.plans.running import Run
 from vaultloom.sources import responses
+from vaultloom.sources.scratch import temporary_tables
 from vaultloom.streaming.batches import UNTIL_CAUGHT_UP, Pace, arrivals, publish_batches
 from vaultloom.streaming.upserts import KeyedTable
 
@@ -18,7 +21,10 @@ DAILY_COMPLETIONS = KeyedTable(schemas.DAILY_COMPLETIONS, ("day", "label"))
 TASK_PROGRESS = KeyedTable(schemas.TASK_PROGRESS, ("task_id",))
 
 
-def _stage_completions(run: Run, batch: DataFrame) -> None:
+def _take_in(
+    run: Run, batch: DataFrame, stage_events: Callable[[Run, DataFrame, list[str]], object]
+) -> None:
+    """Quarantine a batch's unusable events, and hand the new ones on with the hot tasks."""
     before, hot = run.read(schemas.HISTORY), ingest.hot_tasks(batch)
     stored, quarantined, _ = run.together(
         lambda: among(before.select("uid"), batch, "uid"),
@@ -29,17 +35,42 @@ def _stage_completions(run: Run, batch: DataFrame) -> None:
     unusable = ingest.rejected_completions(batch, run.read(schemas.TASK_DETAILS), hot)
     rejected = ingest.unseen_events(unusable, stored.union(quarantined))
     run.together(
-        lambda: tasks.stage_events(run, new, hot),
-        lambda: tasks.stage_quarantine(run, rejected, new, hot),
+        lambda: stage_events(run, new, hot), lambda: tasks.stage_quarantine(run, rejected, new, hot)
     )
 
 
+def _stage_completions(run: Run, batch: DataFrame) -> None:
+    _take_in(run, batch, tasks.stage_events)
+
+
 def stream_completions(run: Run, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Add each arriving completion to the history once. With no cursor, late ones get in too."""
     feed = arrivals(run, schemas.COMPLETIONS, pace)
     return publish_batches(run, feed, "stream_completions", _stage_completions, pace)
 
 
+def _add_and_settle(run: Run, events: DataFrame, hot: list[str]) -> None:
+    with temporary_tables(run.spark) as keep:
+        all_tasks.stage_arrivals(run, keep(tasks.history_rows(run, events, hot)), keep)
+
+
+def _stage_all_tasks(run: Run, batch: DataFrame) -> None:
+    all_tasks.prepare_for_arrivals(run)
+    _take_in(run, batch, _add_and_settle)
+
+
+def stream_all_tasks(run: Run, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Like :func:`stream_completions`, and keep the table of all tasks current with each batch.
+
+    A completion can withdraw the rows of other tasks with its title, or bring them back. The table
+    is there before the first batch, and follows a new listing of open tasks with the next one.
+    """
+    if all_tasks.prepare_for_arrivals(run):
+        run.state.publish()
+    feed = arrivals(run, schemas.COMPLETIONS, pace)
+    return publish_batches(run, feed, "stream_all_tasks", _stage_all_tasks, pace)
+
+
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Fold rows of the landed-events table into one per event."""
     first = F.min(
