@@ -138,7 +138,8 @@ def by_key(result) -> dict:
 
 def assert_rows(result, expected):
     """Check that a result has just the expected rows, each as often, in any order."""
-    assert Counter(tuples(result)) == Counter(map(_hashable, expected))
+    found, wanted = Counter(tuples(result)), Counter(map(_hashable, expected))
+    assert found == wanted, f"extra: {[*found - wanted][:5]}, missing: {[*wanted - found][:5]}"
 
 
 def assert_matches_sql(result, data_dir, statement):

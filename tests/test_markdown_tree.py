@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from tests.support import LONG_AGO, assert_rows, frame, note, tuples, write_tables
 from vaultloom.queries import archive, exchange, notes
 from vaultloom.schemas import DIRS, NOTE_FILES, REJECTED_EXPORTS
-from vaultloom.sources import markdown_tree
+from vaultloom.sources import markdown_tree, mounts
 from vaultloom.sources.state import State
 
 ODD_NOTES = [
@@ -100,7 +100,7 @@ def test_an_export_of_published_files_includes_the_generated_index(spark, tmp_pa
 
 def test_a_root_that_is_not_mounted_is_refused():
     with pytest.raises(ValueError, match="mounted"):
-        markdown_tree.mounted_path("hdfs://cluster.example.com/vault")
+        mounts.mounted_path("hdfs://cluster.example.com/vault")
 
 
 def test_a_root_that_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):

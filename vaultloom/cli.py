@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             help="take the vault from the input folder even if the state folder has one",
         )
         if "root" in inspect.signature(query).parameters:
-            command.add_argument("--root", required=True, help="the folder to export into")
+            command.add_argument("--root", required=True, help="the folder that holds the vault")
     return parser
 
 

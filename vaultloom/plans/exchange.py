@@ -1,56 +1,12 @@
-"""Jobs that bring data in or hand it out: Markdown trees and sealed tables."""
-
-import logging
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+"""Jobs that hand data out in sealed tables."""
 
 from vaultloom import schemas
 from vaultloom.operators import sealing
-from vaultloom.operators.corpus import only_notes
-from vaultloom.plans.index import Index, with_index
 from vaultloom.plans.running import Run, job
-from vaultloom.sources import markdown_tree
 
 SEALED_TASK_COLUMNS = ("content", "url")
 SEALED_SETTING_COLUMNS = ("api", "vault")
 
-_DIRS_IF_ANY = replace(schemas.DIRS, required=False)
-
-
-@job
-def import_vault(run: Run, root: str) -> None:
-    """Read a folder tree of Markdown files into the tables of notes and directories."""
-    listing = markdown_tree.list_tree(run.spark, root)
-    notes = markdown_tree.read_notes(listing, root, run.rules)
-    run.together(
-        lambda: run.state.replace(schemas.NOTE_FILES, notes),
-        lambda: run.state.replace(schemas.DIRS, markdown_tree.directories(listing)),
-    )
-    # The tree brings its own copy of the index along.
-    run.state.forget(schemas.INDEX_NOTE)
-
-
-def export_vault(run: Run, root: str) -> DataFrame:
-    """Write the folders and notes, a generated index included, and return the notes' manifest.
-
-    Paths that are refused, such as one made from a very long title, are quarantined.
-    """
-
-    def write_index(index: Index) -> DataFrame:
-        return markdown_tree.write_lines(index.lines, index.path, index.written_at, root, run.rules)
-
-    folders = markdown_tree.write_directories(run.read(_DIRS_IF_ANY), root)
-    notes = markdown_tree.write_tree(only_notes(run.read(schemas.NOTE_FILES)), root, run.rules)
-    manifest = with_index(run, notes.union(folders), write_index)
-    refused = manifest.where("refusal IS NOT NULL")
-    if count := refused.count():
-        logging.getLogger(__name__).warning("%d notes were refused; see rejected_exports", count)
-    if count or run.state.locations(schemas.REJECTED_EXPORTS.name):
-        run.state.replace(schemas.REJECTED_EXPORTS, refused)
-        run.state.publish()
-    return manifest.where("refusal IS NULL").drop("refusal")
-
 
 @job
 def seal_tasks(run: Run, password: str) -> None:

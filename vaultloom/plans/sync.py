@@ -99,22 +99,27 @@ def rescan_changed_notes(run: Run) -> None:
         )
 
 
+def _tasks_and_vault(run: Run, tasks: DataFrame | None = None) -> tuple[DataFrame, steps.Vault]:
+    """The tasks, and the vault mined once for just the ids that tie its notes to them."""
+    unmined = dict.fromkeys(["links", "tags"], F.array().cast(schemas.STRINGS))
+    tasks, found, _ = run.together(
+        lambda: preview_condensed_tasks(run) if tasks is None else tasks,
+        lambda: steps.open_vault(run, keep=lambda notes: materialize(notes.withColumns(unmined))),
+        lambda: run.state.take_over(schemas.NOTE_FILES),
+    )
+    return tasks, found
+
+
 @job_once_per_run
 def create_missing_notes(run: Run) -> None:
     """Give a note to each top-level task title that has none."""
-    tasks, found = run.together(
-        lambda: preview_condensed_tasks(run), lambda: steps.open_vault(run)
-    )
+    tasks, found = _tasks_and_vault(run)
     steps.create_notes(run, found, tasks)
     run.state.append(schemas.NOTE_FILES, created_files(run.read(schemas.CREATE_PLAN), run.as_of))
 
 
 def _stage_renames(run: Run, tasks: DataFrame | None = None) -> None:
-    tasks, found, _ = run.together(
-        lambda: preview_condensed_tasks(run) if tasks is None else tasks,
-        lambda: steps.open_vault(run),
-        lambda: run.state.take_over(schemas.NOTE_FILES),
-    )
+    tasks, found = _tasks_and_vault(run, tasks)
     steps.rename_notes(run, found, tasks)
     plan = run.read(schemas.RENAME_PLAN)
     leaving = moves.accepted(plan).select("path")

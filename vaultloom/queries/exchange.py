@@ -7,6 +7,7 @@ from vaultloom.operators import sealing
 from vaultloom.operators.ingest import flat_tasks
 from vaultloom.plans import exchange as jobs
 from vaultloom.plans import tasks as task_jobs
+from vaultloom.plans import tree
 from vaultloom.queries import start
 from vaultloom.reports import feed
 from vaultloom.sources.scratch import fresh_folder
@@ -55,7 +56,18 @@ def upsert_task_records(spark: SparkSession, data_dir: str, **settings) -> DataF
 def scan_notes(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Import the Markdown tree in ``data_dir`` into the state folder and return its notes."""
     run = start(spark, data_dir, **settings)
-    return jobs.import_vault(run, data_dir).read(schemas.NOTE_FILES)
+    return tree.import_vault(run, data_dir).read(schemas.NOTE_FILES)
+
+
+def reimport_vault_tree(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Update the imported notes from the tree in ``data_dir``, opening only those that changed.
+
+    Each note of this import or the last comes with its ``change``: ``added``, ``removed``,
+    ``unchanged``, or ``changed`` if its size or time differs. A removed one has no text or time.
+    """
+    state = tree.reimport_vault(start(spark, data_dir, **settings), data_dir)
+    notes = state.read(schemas.NOTE_FILES).drop("ctime")
+    return state.read(schemas.TREE_CHANGES).join(notes, "path", "left")
 
 
 def export_markdown(
@@ -63,7 +75,7 @@ def export_markdown(
 ) -> DataFrame:
     """Write every note as a file below ``root``, or a fresh folder; return the manifest."""
     run = start(spark, data_dir, **settings)
-    return jobs.export_vault(run, root or fresh_folder(spark))
+    return tree.export_vault(run, root or fresh_folder(spark))
 
 
 def encrypt_columns(

@@ -1,7 +1,7 @@
 """The whole sync, stated in SQL by running each step on the tables that the last one left."""
 
 from vaultloom.queries import archive_sql, notes_sql, reconcile_sql, tasks_sql
-from vaultloom.queries.common_sql import INDEX_PATH, RUN_TIME, reading
+from vaultloom.queries.common_sql import INDEX_PATH, IS_NOTE, RUN_TIME, file_name, reading
 
 _STATE = (
     "completed_tasks_history", "prior_notes", "deleted_notes", "archived_notes", "archive_store"
@@ -55,6 +55,28 @@ _TOMORROW = _sync("tomorrow", **{name: f"today_{name}" for name in (*_STATE, "no
 
 FULL_SYNC = f"WITH {_TODAY} FROM today_result"
 
+TREE_AFTER_SYNC = f"""
+WITH {_TODAY},
+too_long AS (FROM today_note_files WHERE strlen({file_name("path")}) > 255),
+written AS (SELECT path, text FROM today_note_files ANTI JOIN too_long USING (path)),
+renames AS (FROM ({reading(reconcile_sql.RENAME_PLAN, note_files="today_created")})),
+files AS MATERIALIZED (
+    FROM written
+    UNION ALL
+    SELECT path, text FROM note_files JOIN renames USING (path) ANTI JOIN written USING (path)
+    WHERE {IS_NOTE} AND status = 'ok' AND new_path IN (SELECT path FROM too_long)),
+folders AS (
+    SELECT DISTINCT unnest([array_to_string(parts[:n], '/') FOR n IN range(2, len(parts))]) AS path
+    FROM (SELECT string_split(path, '/') AS parts
+          FROM (SELECT path FROM files UNION SELECT path || '/' FROM dirs)))
+SELECT path, 'file' AS kind, strlen(coalesce(text, '')) AS size_bytes,
+    sha256(coalesce(text, '')) AS sha256, NULL AS folder
+FROM files
+UNION ALL
+SELECT path, 'directory', NULL, NULL, folder
+FROM folders LEFT JOIN ({reading(notes_sql.FOLDER_CATALOG, dirs="folders")}) USING (path)
+"""
+
 FIRST_SYNC = f"WITH {_NOTHING}, {_FROM_NOTHING} FROM today_result"
 
 REPEAT_SYNC = f"""

@@ -95,6 +95,14 @@ ARCHIVE_INDEX = Table("archive_index", struct(position=LONG, fname=STRING, line=
 INDEX_LINKS = Table("index_links", struct(**_EDGE))
 INDEX_NOTE = "index_note"
 
+# A folder tree: what jobs last saw of its notes, what an import found, and an entry on disk.
+TREE_MANIFEST = Table(
+    "tree_manifest",
+    struct(path=STRING, size_bytes=LONG, sha256=STRING, modified_ns=LONG, note_path=STRING),
+)
+TREE_CHANGES = Table("tree_changes", struct(path=STRING, change=STRING))
+TREE_ENTRY = struct(path=STRING, kind=STRING, size_bytes=LONG, sha256=STRING, folder=STRING)
+
 # What one sync hands to the next.
 HISTORY = Table(
     "completed_tasks_history",

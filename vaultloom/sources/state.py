@@ -15,6 +15,7 @@ the number of their change, so a key can be removed and come back.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Mapping
@@ -85,6 +86,11 @@ class State:
         """Where a table or document is stored; empty if it was never written."""
         return [f"{self.root}/{part}" for part in self._parts.get(name, [])]
 
+    def revision(self, table: Table) -> str:
+        """A text that changes whenever a table is written to."""
+        names = table.name, _REMOVALS.format(table.name)
+        return hashlib.sha256(repr([self._parts.get(name) for name in names]).encode()).hexdigest()
+
     def superseded_folders(self) -> list[str]:
         """The table folders that this snapshot does not use.
 

@@ -31,6 +31,10 @@ class Inputs:
         """Where a table lies."""
         return f"{self.folder}/{table.source}.parquet"
 
+    def has(self, table: Table) -> bool:
+        """Whether a table is there."""
+        return Storage(self.spark, self.folder).exists(self.path(table))
+
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema. Unless it is required, a missing one is empty."""
         if table.required or self._has_earlier(table):
@@ -49,7 +53,7 @@ class Inputs:
 
     def stored_fields(self, table: Table) -> StructType:
         """The columns that a table's files have, declared or not."""
-        if (table.required or self.carry_over) and self._is_there(table):
+        if (table.required or self.carry_over) and self.has(table):
             return self.spark.read.parquet(self.path(table), mergeSchema=True).schema
         return StructType()
 
@@ -58,7 +62,4 @@ class Inputs:
         return Storage(self.spark, self.folder).stamp(self.path(table))
 
     def _has_earlier(self, table: Table) -> bool:
-        return self.carry_over and table.source is not None and self._is_there(table)
-
-    def _is_there(self, table: Table) -> bool:
-        return Storage(self.spark, self.folder).exists(self.path(table))
+        return self.carry_over and table.source is not None and self.has(table)
