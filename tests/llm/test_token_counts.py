@@ -1,6 +1,7 @@
 """Token counts per section, against the offsets that a second tokenizer library reports."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -79,6 +80,21 @@ def test_the_outline_of_odd_rows_holds_all_their_tokens(spark, offsets):
     assert count_tokens(documents(spark, []), outline(), RANKS).collect() == []
 
 
+def test_the_outline_equals_a_plain_one_on_emoji_and_trailing_line_ends(spark):
+    def edges(text):
+        stop = re.search(r"[.!?] |\n", text)
+        lead = stop.end() if stop else len(text)
+        lines = text.rstrip("\r\n") if text.endswith("\n") else text
+        return [lead, max(lead, lines.rfind("\n") + 1), len(text)]
+
+    draw = random.Random(0)
+    texts = ["😀" * 6 + " Hi. Second sentence\nlast\n\n"]
+    texts += ["".join(draw.choices("😀é. \n\ra", k=n % 16)) for n in range(1_000)]
+    found = documents(spark, enumerate(texts)).select(outline()["end"]).collect()
+    assert [ends for (ends,) in found] == list(map(edges, texts))
+    assert found[0][0] == [11, 27, 33]
+
+
 def test_the_sample_sections_add_up_to_their_documents(spark, small_data, offsets):
     totals = queries.section_tokens(spark, small_data).groupBy("doc_id").sum("n_tokens")
     expected = {row["doc_id"]: len(offsets(row["text"])) for row in sample_rows(small_data)}

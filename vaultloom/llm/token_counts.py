@@ -153,11 +153,15 @@ def _section(name: str, start: Column, end: Column) -> Column:
 
 
 def outline() -> Column:
-    """Sections for prose: the ``lead`` sentence, the ``body``, and the ``closing`` line."""
+    """Sections for prose: the ``lead`` sentence, the ``body``, and the ``closing`` line.
+
+    Line ends at the very end belong to the closing line. The lead has precedence over it.
+    """
     text = whole_text()
     length = F.length(text)
-    lead = F.coalesce(F.nullif(F.regexp_instr(text, F.lit(r"(?<=[.!?]) |\n")), F.lit(0)), length)
-    closing = F.greatest(lead, length - F.length(F.substring_index(text, "\n", -1)))
+    lead = F.least(F.length(F.split(text, r"(?<=[.!?]) |\n", 2)[0]) + 1, length)
+    lines = F.when(text.endswith("\n"), F.rtrim(text, F.lit("\r\n"))).otherwise(text)
+    closing = F.greatest(lead, F.length(lines) - F.length(F.substring_index(lines, "\n", -1)))
     return F.array(
         _section("lead", F.lit(0), lead),
         _section("body", lead, closing),
