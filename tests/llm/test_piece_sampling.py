@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import documents, odd_rows, prose
-from vaultloom.llm import queries
+from vaultloom.llm import piece_sampling, queries, ragged
 from vaultloom.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
 
 MODEL_FILE = queries.tokenizer_file(queries.PIECE_TOKENIZER)
@@ -61,6 +63,24 @@ def test_a_draw_depends_on_the_key_and_the_seed_alone(spark, model):
     assert len({*first.values(), *draw(documents(spark, rows), 1).values()}) == 80
 
 
+@pytest.mark.parametrize("part", ["one\nword\na\nline\n", "漢字と仮名の長い文章。"])
+def test_text_without_spaces_is_cut_into_short_lattices_with_the_same_draws(
+    model, monkeypatch, part
+):
+    longest, lockstep = [], ragged.Lockstep
+
+    def measured_lockstep(bounds):
+        longest.append(max(np.diff(bounds)))
+        return lockstep(bounds)
+
+    monkeypatch.setattr(ragged, "Lockstep", measured_lockstep)
+    batch = pa.record_batch({"text": [part * 300], "seed": [7]})
+    uncut = replace(model, joined=np.ones_like(model.joined))
+    cut, whole = (list(piece_sampling._sample(one, 0.2, False, [batch])) for one in (model, uncut))
+    assert cut == whole
+    assert longest[0] < 50 < 3_000 < longest[1]
+
+
 def test_any_text_survives_the_round_trip(spark, model, processor):
     draw = random.Random(0)
     noise = ["".join(draw.choices("  ▁ab\r\n\0é梦🦕\ufeffﬁ<s>", k=n % 20)) for n in range(500)]

@@ -2,13 +2,15 @@
 
 The pieces that occur in a text form a lattice. Forward filtering sums the weight of all paths to
 each position, and backward sampling then draws one path exactly in proportion to its weight (Kudo,
-"Subword Regularization", 2018). No piece reaches across the start of a word, so the lattice falls
-apart into words: each distinct word of a batch is filtered once, and each occurrence is sampled.
+"Subword Regularization", 2018). The lattice falls apart into *words* between any two characters
+that no piece joins, such as before a space, around a line end or between most ideographs. Each
+distinct word of a batch is filtered once, and each occurrence is sampled.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,6 @@ from vaultloom.llm import ragged
 from vaultloom.llm.running import Batches, annotate
 
 _WORD_MARK = "▁"
-_SPACE = 0x20
 # A batch's lattices take about a hundred times the memory of its text.
 _LATTICE_BYTES = 1 << 20
 # Flattens the head of the Zipf distribution that stands in for missing probabilities.
@@ -40,6 +41,7 @@ class PieceModel:
         byte_ids: The fallback id of each byte.
         trie_edges: For each trie node but the root, 256 times its parent plus its byte.
         trie_pieces: The id of the piece that each node spells, or -1.
+        joined: For 256 times a byte plus the next, whether they may lie within one piece.
     """
 
     surfaces: list[bytes]
@@ -47,6 +49,7 @@ class PieceModel:
     byte_ids: np.ndarray
     trie_edges: np.ndarray
     trie_pieces: np.ndarray
+    joined: np.ndarray
 
     @classmethod
     def load(cls, model_file: str | Path) -> "PieceModel":
@@ -79,7 +82,10 @@ class PieceModel:
             pieces = np.unique(trie_pieces)[1:]
             zipf = 1 / (np.arange(len(pieces)) + _ZIPF_SHIFT)
             scores[pieces] = np.log(zipf / zipf.sum())
-        return cls(surfaces, scores, byte_ids, np.array(list(edges)), np.int32(trie_pieces))
+        # The bytes of one character always stay together.
+        joined = np.arange(1 << 16) & 0xC0 == 0x80
+        joined[[256 * one + two for piece in surfaces for one, two in pairwise(piece)]] = True
+        return cls(surfaces, scores, byte_ids, np.array(list(edges)), np.int32(trie_pieces), joined)
 
 
 def _occurrences(
@@ -185,7 +191,7 @@ def _sample(model: PieceModel, alpha: float, verify: bool, batches: Batches) ->
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         data, offsets = ragged.from_binary(marked)
         begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+        begins_word[1:-1] = ~model.joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         begins_word[offsets] = True
         cuts = np.flatnonzero(begins_word)
         words = ragged.to_binary(data, cuts).dictionary_encode()
@@ -230,6 +236,8 @@ def sample_pieces(
     The text is not normalised. It gets one word mark in front, and a character without a piece,
     a literal word mark included, is spelt in bytes. A null text gives null and an empty one no ids.
     With ``verify`` the ids are decoded in the same pass, and ``lossless`` compares the two texts.
+    A text must fit in a task's memory a hundred times over, and a long run that pieces join
+    throughout, such as one repeated letter, is slow. An empty table gives no row.
     """
     inputs = [F.make_valid_utf8("text").alias("text"), F.xxhash64(key, F.lit(seed)).alias("seed")]
     schema = "ids array<int>, lossless boolean" if verify else "ids array<int>"
