@@ -64,6 +64,13 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
     ]
 
 
+def test_queries_of_every_length_are_answered_among_their_like(spark):
+    vectors = [[1.0], [3.0], [7.0], [1.0, 1.0], [4.0, 5.0], [1.0, 1.0, 1.0]]
+    rows = embeddings(spark, enumerate(vectors))
+    found = neighbour_recall.index_and_search(rows, rows.where("vec_id IN (0, 3)")).drop("recall")
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2), (0, 2, 2, 6), (3, 1, 4, 5)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_neighbours(spark, rows):
     table = embeddings(spark, rows)

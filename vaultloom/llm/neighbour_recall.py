@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm import ragged
-from vaultloom.llm.neighbour_graph import NeighbourGraph, distances, matrix_of, usable_vectors
+from vaultloom.llm.neighbour_graph import (
+    NeighbourGraph,
+    build_graph,
+    distances,
+    matrix_of,
+    usable_vectors,
+)
 from vaultloom.llm.neighbour_search import BEAM_WIDTH, nearest_neighbours
 from vaultloom.llm.running import map_batches, workspace
+from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import top_per_key
 
 _PROBES_AT_ONCE = 32
@@ -96,3 +103,19 @@ def search_to_recall(
             if recall >= min_recall or beam_width >= graph.size:
                 return found.withColumn("recall", F.lit(recall))
             beam_width *= 2
+
+
+def index_and_search(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of :func:`search_to_recall` for every usable query, whatever its length.
+
+    Vectors of different lengths have no distance, so each length that a query has gets a graph and
+    a search of its own. Without usable queries or candidates there is no row.
+    """
+    lengths = usable_vectors(queries).select(F.size("vector")).distinct().collect()
+    fitting = (F.size("embedding") == length for (length,) in lengths or [(0,)])
+    return union_all(
+        *(
+            search_to_recall(build_graph(embeddings.where(fits), k), queries.where(fits), k)
+            for fits in fitting
+        )
+    )

@@ -131,7 +131,8 @@ def nearest_neighbours(
     if the graph has it.
 
     Queries that the graph would not index have no results, and repeated ones count once. Queries
-    with equal vectors share one search. With fewer than ``k`` candidates, all are returned.
+    with equal vectors share one search. With fewer than ``k`` candidates, all are returned, so an
+    empty graph gives no row.
     """
     if not 0 < k <= min(graph.max_k, beam_width - 1):
         raise ValueError("k must be positive, within the graph's max_k, and below the beam width.")

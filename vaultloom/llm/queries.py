@@ -16,8 +16,7 @@ from vaultloom.llm.divergence import audit_sources
 from vaultloom.llm.language import identify_languages, train_languages
 from vaultloom.llm.language_model import score_documents
 from vaultloom.llm.near_duplicates import near_duplicate_groups
-from vaultloom.llm.neighbour_graph import build_graph
-from vaultloom.llm.neighbour_recall import search_to_recall
+from vaultloom.llm.neighbour_recall import index_and_search
 from vaultloom.llm.packing import pack_documents
 from vaultloom.llm.personal_data import find_personal_data
 from vaultloom.llm.piece_sampling import PieceModel, sample_pieces
@@ -118,7 +117,7 @@ def section_tokens(
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest rows, among all embeddings, of each row whose id is divisible by 100."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return search_to_recall(build_graph(embeddings), embeddings.where("vec_id % 100 = 0"))
+    return index_and_search(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
 def sampled_pieces(
