@@ -9,6 +9,7 @@ sources. A tile has the same size however many terms and sources a language has.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.llm.iceberg import frequent_terms, tally_terms
-from vaultloom.llm.running import whole_text, workspace
+from vaultloom.llm import iceberg
+from vaultloom.llm.running import Keep, map_batches, whole_text, workspace
 from vaultloom.operators.keyed import join_skewed, top_per_key
 from vaultloom.sources.scratch import materialize
 
@@ -30,8 +31,30 @@ _TILE = ["lang", "block", "low_band", "high_band"]
 
 def _share(occurrences: str, mass: str, smoothing: int) -> Column:
     """A smoothed share of at least 1. Decimals keep it exact where a long would overflow."""
-    scaled = f"CAST({occurrences} + {smoothing} AS DECIMAL(20)) * {_WHOLE}"
-    return F.expr(f"1 + {scaled} div greatest({mass}, 1)")
+    smoothed = f"bigint({occurrences}) + {smoothing}"
+    scaled = f"try_multiply({smoothed}, {_WHOLE})", f"CAST({smoothed} AS DECIMAL(20)) * {_WHOLE}"
+    return 1 + F.coalesce(*(F.expr(f"{product} div greatest({mass}, 1)") for product in scaled))
+
+
+def _count_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    spelt, documents, terms = iceberg.split_terms(batch["text"])
+    labels = [batch[name].dictionary_encode().indices.to_numpy() for name in _GROUP]
+    _, firsts, groups = np.unique(labels, axis=1, return_index=True, return_inverse=True)
+    uses, occurrences = np.unique(firsts[groups][documents] << 32 | terms, return_counts=True)
+    counted = batch.select(_GROUP).take(uses >> 32).append_column("n", pa.array(occurrences))
+    return counted.append_column("term", spelt.take(uses & 0xFFFFFFFF))
+
+
+def _kept_term_counts(docs: DataFrame, kept: DataFrame, keep: Keep) -> DataFrame:
+    """The occurrences ``n`` of each kept term in each source that uses it."""
+    in_batches = map_batches(
+        docs,
+        partial(map, _count_in_batch),
+        "lang string, source string, n long, term binary",
+        iceberg.TERM_BATCH_BYTES,
+    )
+    counts = iceberg.sifted(in_batches, kept).groupBy(*_GROUP, "term").agg(F.expr("sum(n) AS n"))
+    return keep(join_skewed(counts, kept, kept.columns))
 
 
 def _groups(docs: DataFrame, kept: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
@@ -150,12 +173,9 @@ def audit_sources(
     labels = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _GROUP)
     docs = docs.select(*map(F.make_valid_utf8, labels), whole_text()).toDF(*_GROUP, "text")
     with workspace(docs.sparkSession) as keep:
-        tallies = keep(tally_terms(docs))
-        kept = frequent_terms(tallies, min_documents, keep).select("lang", "term")
-        uses = join_skewed(tallies, kept, kept.columns, "left_semi").selectExpr(
-            "lang", "term", "inline(uses)"
-        )
-        counts = keep(uses.groupBy(*_GROUP, "term").agg(F.expr("sum(n) AS n")))
+        tallies = keep(iceberg.tally_terms(docs))
+        kept = iceberg.frequent_terms(tallies, min_documents, keep).select("lang", "term")
+        counts = _kept_term_counts(docs, kept, keep)
         groups = keep(_groups(docs, kept, counts, smoothing))
         shares = join_skewed(counts, groups, _GROUP).withColumn(
             "share", _share("n", "mass", smoothing)

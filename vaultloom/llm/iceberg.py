@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from vaultloom.llm import ragged
 from vaultloom.llm.running import BATCH_BYTES, Keep, map_batches
 from vaultloom.operators.frames import union_all
-from vaultloom.operators.keyed import join_skewed
+
+TERM_BATCH_BYTES = 7 * BATCH_BYTES
 
 _FIRST_WIDTH = 4
-_TALLY = (
-    "lang string, term binary, documents array<int>, uses array<struct<source: string, n: long>>"
-)
+_TALLY = "lang string, term binary, documents array<int>"
+_KEYS_PER_SIEVE_WORD = 4
+_MAX_SIEVE_WORDS = 1 << 19
 
 
 def prefix_width(level: int) -> int:
@@ -34,17 +35,24 @@ def prefix_width(level: int) -> int:
     return _FIRST_WIDTH << level
 
 
-def _document_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct terms, and the sorted triples of document, term and occurrences."""
-    data, offsets = ragged.from_binary(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of texts, and for each occurrence the numbers of its text and term."""
+    lowered = pc.ascii_lower(texts.cast("string"))
+    data, offsets = ragged.from_binary(pc.binary_join_element_wise(lowered, "", " "))
     inside = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
     coded = ragged.to_binary(data[inside], ragged.bounds_of(ends - starts)).dictionary_encode()
-    order = pc.sort_indices(coded.dictionary).to_numpy()
-    terms = np.argsort(order)[coded.indices.to_numpy()]
     documents = ragged.owners(np.searchsorted(starts, offsets))
-    pairs, occurrences = np.unique(documents << 32 | terms, return_counts=True)
-    return coded.dictionary.take(order), pairs >> 32, pairs & 0xFFFFFFFF, occurrences
+    return coded.dictionary, documents, coded.indices.to_numpy()
+
+
+def _document_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like :func:`split_terms`, with the terms in byte order and the pairs sorted and distinct."""
+    spelt, documents, terms = split_terms(texts)
+    order = pc.sort_indices(spelt).to_numpy()
+    pairs = np.sort(documents << 32 | np.argsort(order)[terms])
+    pairs = pairs[ragged.run_bounds(pairs)[:-1]]
+    return spelt.take(order), pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _first_with_prefix(prefixes: pa.Array, documents: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -54,12 +62,11 @@ def _first_with_prefix(prefixes: pa.Array, documents: np.ndarray, terms: np.ndar
 
 
 def _tally(batch: pa.RecordBatch) -> pa.RecordBatch:
-    spelt, documents, terms, occurrences = _document_terms(batch["text"].cast("string"))
-    langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+    spelt, documents, terms = _document_terms(batch["text"])
+    langs = batch["lang"].dictionary_encode()
     entries, entry = np.unique(
         langs.indices.to_numpy().astype(np.int64)[documents] << 32 | terms, return_inverse=True
     )
-    uses, use = np.unique(entry << 32 | sources.indices.to_numpy()[documents], return_inverse=True)
 
     # A term takes part in every level up to the first whose prefixes are longer than it.
     levels = 1 + np.frexp(pc.binary_length(spelt).to_numpy() // _FIRST_WIDTH)[1]
@@ -72,27 +79,42 @@ def _tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         firsts = _first_with_prefix(prefixes, documents, terms)
         counted += np.bincount(bounds[entry[firsts]] + level, minlength=len(counted))
 
-    by_source = {
-        "source": sources.dictionary.take(uses & 0xFFFFFFFF),
-        "n": np.bincount(use, occurrences).astype(np.int64),
-    }
     return pa.record_batch(
         {
             "lang": langs.dictionary.take(entries >> 32),
             "term": spelt.take(entries & 0xFFFFFFFF),
             "documents": ragged.to_lists(counted, bounds),
-            "uses": ragged.to_lists(by_source, ragged.run_bounds(uses >> 32)),
         }
     )
 
 
 def tally_terms(docs: DataFrame) -> DataFrame:
-    """The tallies of rows of ``lang``, ``source`` and ``text`` without nulls. Nothing is shuffled.
+    """The tallies of rows of ``lang`` and ``text`` without nulls. Nothing is shuffled.
 
     A tally has a ``lang`` and a ``term``, as bytes. ``documents`` says what it adds to the count of
-    its prefix on each level, and ``uses`` lists its occurrences ``n`` in each ``source``.
+    its prefix on each level.
+    """
+    return map_batches(docs, partial(map, _tally), _TALLY, TERM_BATCH_BYTES)
+
+
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a ``wanted`` one in its columns, and a few others. None is shuffled.
+
+    The sieve is a Bloom filter of at most 4 MB, as a table of 64-bit words. It lets about one in a
+    hundred of the others through, and more once it holds over two million keys.
     """
-    return map_batches(docs, partial(map, _tally), _TALLY, 4 * BATCH_BYTES)
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    words = min(1 + wanted.count() // _KEYS_PER_SIEVE_WORD, _MAX_SIEVE_WORDS)
+    word = F.expr(f"pmod(shiftright(digest, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(digest, {n}) & 63))" for n in (0, 6, 12))
+    sieve = (
+        wanted.selectExpr(f"{digest} AS digest")
+        .groupBy(word.alias("word"))
+        .agg(F.expr(f"bit_or({bits}) AS bits"))
+    )
+    passes = (word == F.col("word")) & F.expr(f"(({bits}) & ~bits) = 0")
+    hashed = rows.selectExpr("*", f"{digest} AS digest")
+    return hashed.join(F.broadcast(sieve), passes, "left_semi").drop("digest")
 
 
 def _prefix(level: int) -> Column:
@@ -111,7 +133,8 @@ def frequent_prefixes(tallies: DataFrame, level: int, min_documents: int) -> Dat
 def frequent_terms(tallies: DataFrame, min_documents: int, keep: Keep) -> DataFrame:
     """Each ``lang`` and ``term`` that at least so many of that language's ``documents`` have.
 
-    The number of levels grows with the logarithm of the longest such term.
+    The number of levels grows with the logarithm of the longest such term. A discarded prefix that
+    slips through the sieve is still too rare on the next level, so the result is exact.
     """
     in_play, complete = tallies, []
     for level in count():
@@ -122,4 +145,4 @@ def frequent_terms(tallies: DataFrame, min_documents: int, keep: Keep) -> DataFr
         if unfinished.isEmpty():
             return union_all(*complete).withColumnRenamed("prefix", "term")
         longer = tallies.where(F.size("documents") > level + 1).withColumn("prefix", _prefix(level))
-        in_play = join_skewed(longer, unfinished, ["lang", "prefix"], "left_semi").drop("prefix")
+        in_play = sifted(longer, unfinished).drop("prefix")
