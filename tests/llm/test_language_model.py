@@ -41,7 +41,9 @@ def random_model():
     return replace(model, parameters=np.random.default_rng(0).normal(0, 0.5, len(model.parameters)))
 
 
-def test_probabilities_of_all_units_add_up_to_one(random_model):
+@pytest.mark.parametrize("shift", [0, 1_000, -1_000])
+def test_probabilities_of_all_units_add_up_to_one(random_model, shift):
+    random_model.parts(random_model.parameters)[-1][:] += shift
     grams = np.array([(7, 200, unit) for unit in range(UNITS)], np.uint8)
     assert np.exp(random_model.log_probabilities(grams)).sum() == pytest.approx(1, abs=1e-5)
 

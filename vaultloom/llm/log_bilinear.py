@@ -19,12 +19,30 @@ END = 0
 
 _NOISE_PER_TOKEN = 3
 _NOISE_TABLE = 1 << 16
-_ROWS_PER_PRODUCT = 512
+_LOGITS_PER_PRODUCT = 1 << 17
+_SAFE_LOG = 50
 
 
-def _scatter(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum the columns of ``values`` into the ``rows`` that they belong to, of ``size`` in all."""
-    return np.stack([np.bincount(rows, component, size) for component in values]).T
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of the matrix that it belongs to.
+
+    Two columns go at once, as one complex column, which halves the indexed writes.
+    """
+    paired = matrix.dtype if matrix.shape[1] % 2 else np.result_type(matrix.dtype, np.complex64)
+    for column, added in zip(matrix.view(paired).T, values.view(paired).T):
+        np.add.at(column, rows, added)
+
+
+def _log_normalisers(logits: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's sum of exponentials, which are left in ``weights``.
+
+    Noise contrast keeps those sums near 1, so only a row far from that needs shifting first.
+    """
+    with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+        logs = np.log(np.exp(logits, out=weights) @ np.ones(logits.shape[1], logits.dtype))
+    if len(extreme := np.flatnonzero(~(np.abs(logs) < _SAFE_LOG))):
+        logs[extreme] = np.logaddexp.reduce(logits[extreme], axis=1, dtype=np.float64)
+    return logs
 
 
 @dataclass(frozen=True)
@@ -82,15 +100,17 @@ class LogBilinear:
         """The natural log probability of each row's last unit, normalised over all units."""
         inputs, mixing, outputs, bias = self.parts(self.parameters)
         stacked, result = mixing.reshape(-1, self.width), np.empty(len(grams), np.float32)
-        for start in range(0, len(grams), _ROWS_PER_PRODUCT):
-            rows = grams[start : start + _ROWS_PER_PRODUCT]
-            expected, target = self._embed(inputs, rows[:, :-1]) @ stacked, rows[:, -1]
-            logits = outputs @ expected.T
-            logits += bias[:, None]
-            logits -= logits.max(axis=0)
-            chosen = logits[target, np.arange(len(target))]
-            total = np.exp(logits, out=logits).sum(axis=0)
-            result[start : start + len(target)] = chosen - np.log(total)
+        # The bias is the weight of a last component that is always 1.
+        biased, step = np.vstack([outputs.T, bias]), _LOGITS_PER_PRODUCT // self.units
+        expected = np.ones((step, self.width + 1), biased.dtype)
+        logits, weights = np.empty((2, step, self.units), biased.dtype)
+        for start in range(0, len(grams), step):
+            rows = grams[start : start + step]
+            size = len(rows)
+            expected[:size, :-1] = self._embed(inputs, rows[:, :-1]) @ stacked
+            own = np.matmul(expected[:size], biased, out=logits[:size])
+            chosen = own[np.arange(size), rows[:, -1]]
+            result[start : start + size] = chosen - _log_normalisers(own, weights[:size])
         return result
 
     def gradient(self, grams: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -101,27 +121,26 @@ class LogBilinear:
         inputs, mixing, outputs, bias = self.parts(self.parameters)
         before, target = grams[:, :-1], grams[:, -1].astype(np.intp)
         stacked, seen = mixing.reshape(-1, self.width), self._embed(inputs, before)
-        expected = stacked.T @ seen.T
-        rivals = np.vstack([target, noise])
-        embedded = outputs.T.take(rivals, axis=1)
+        expected, rivals = seen @ stacked, np.vstack([target, noise])
+        embedded = outputs.take(rivals, axis=0)
         prior = (bias - np.log(len(noise) * self.unigram)).astype(np.float32)
-        odds = (embedded * expected[:, None]).sum(axis=0) + prior[rivals]
+        odds = np.einsum("rnw,nw->rn", embedded, expected) + prior[rivals]
         error = -0.5 - 0.5 * np.tanh(odds / 2)
         error[0] += 1
+        error /= len(grams)
 
         gradient = np.zeros_like(self.parameters)
         d_inputs, d_mixing, d_outputs, d_bias = self.parts(gradient)
         d_bias += np.bincount(rivals.ravel(), error.ravel(), self.units)
-        pulls = (error * expected[:, None]).reshape(self.width, -1)
-        d_outputs += _scatter(rivals.ravel(), pulls, self.units)
-        d_expected = (embedded * error).sum(axis=1)
-        d_mixing += (seen.T @ d_expected.T).reshape(mixing.shape)
-        d_seen = np.hstack(mixing @ d_expected, dtype=np.float64)
-        slots, units = np.divmod(before.T.ravel().astype(np.intp), self.units)
-        d_inputs[:self.units] = _scatter(units, d_seen, self.units)
+        d_expected = np.einsum("rnw,rn->nw", embedded, error)
+        pulls = np.einsum("rn,nw->rnw", error, expected, out=embedded)
+        _add_rows(d_outputs, rivals.ravel(), pulls.reshape(-1, self.width))
+        d_mixing += (seen.T @ d_expected).reshape(mixing.shape)
+        d_seen, tokens = (d_expected @ stacked.T).reshape(-1, self.width), np.intp(before.ravel())
+        _add_rows(d_inputs, tokens & (self.units - 1), d_seen)
         if self.slots:
-            d_inputs[self.units:] = _scatter(slots, d_seen, self.slots)
-        return gradient / len(grams)
+            _add_rows(d_inputs[self.units :], tokens // self.units, d_seen)
+        return gradient
 
 
 class Trainer:
@@ -139,9 +158,17 @@ class Trainer:
         order = self._random.permutation(len(grams))
         for rows in np.array_split(order, max(1, len(order) // step_size)):
             draws = self._random.integers(_NOISE_TABLE, size=(_NOISE_PER_TOKEN, len(rows)))
-            gradient = self.model.gradient(grams.take(rows, axis=0), self._noise[draws])
-            self._steps += 1
-            self._mean += 0.1 * (gradient - self._mean)
-            self._square += 0.01 * (gradient**2 - self._square)
-            rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-            self.model.parameters[:] += rate * self._mean / (np.sqrt(self._square) + 1e-8)
+            self._step(self.model.gradient(grams.take(rows, axis=0), self._noise[draws]))
+
+    def _step(self, gradient: np.ndarray) -> None:
+        """The moments are decaying sums, updated in place. The gradient serves as scratch space."""
+        self._steps += 1
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        change = np.sqrt(self._square, out=gradient)
+        change += 1e-7
+        np.divide(self._mean, change, out=change)
+        change *= self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.model.parameters[:] += change
