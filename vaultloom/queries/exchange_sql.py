@@ -75,7 +75,7 @@ CARRIED_TASK_FIELDS = f"""
 WITH extra AS (
     SELECT id, field, value ->> '$' AS value
     FROM ({_NEWEST_FETCHES}) JOIN ({_REPLY_FIELDS}) USING (response_id, position)
-    WHERE NOT known AND json_type(value) <> 'NULL'),
+    WHERE scope = 'record' AND NOT known AND json_type(value) <> 'NULL'),
 tasks AS (
     SELECT *, EXISTS (FROM completed_tasks_history h WHERE h.uid = t.uid) AS stored_earlier
     FROM ({TASK_SNAPSHOT}) t)
