@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tests.messy import messy_tables
 from tests.support import (
     NOW,
     add_file,
@@ -100,3 +101,16 @@ def test_the_table_is_rebuilt_after_an_ingest_that_did_not_settle(spark, tmp_pat
     result = tasks.task_snapshot(spark, data, state_dir=state_dir)
     assert others(result) == [("1", "a"), ("1", "b"), ("2", "c"), ("2", None)]
     assert_matches_sql(result, data, tasks_sql.TASK_SNAPSHOT)
+
+
+def test_snapshots_and_the_stream_take_turns_on_messy_tables(spark, tmp_path):
+    state_dir, tables = str(tmp_path / "state"), messy_tables(seed=4)
+
+    def listing(seed, events):
+        own = dict(active_tasks=messy_tables(seed)["active_tasks"], completions=events)
+        return write_tables(tmp_path / str(seed), **tables | own)
+
+    tasks.task_snapshot(spark, listing(5, tables["completions"][:50]), state_dir=state_dir)
+    for seed, query in [(6, streams.stream_all_tasks), (7, tasks.task_snapshot)]:
+        data = listing(seed, tables["completions"])
+        assert_matches_sql(query(spark, data, state_dir=state_dir), data, tasks_sql.STREAMED_TASKS)

@@ -22,7 +22,7 @@ from tests.support import (
 )
 from vaultloom.operators import keyed
 from vaultloom.plans.vault import TIERS
-from vaultloom.queries import archive, sync
+from vaultloom.queries import archive, reconcile, sync
 from vaultloom.schemas import HISTORY, NOTE_FILES
 from vaultloom.sources import layouts
 from vaultloom.sources.scratch import materialize
@@ -39,8 +39,8 @@ def noise(seed):
 
 def test_later_runs_and_their_readers_shuffle_no_unmoved_text(spark, tmp_path):
     live = [note(f"Big {n}", f"[[Big 0]]\n{noise(n)}") for n in range(3)]
-    live += [note("Old title", "taskid: 1\n[[Wanted]]", LONG_AGO), note("Idle", "", LONG_AGO)]
-    live += [note("Soon idle", "", NOW - timedelta(days=60))]
+    live += [note("Old title", "taskid: 1\n[[Wanted]] [[Old title]]", LONG_AGO)]
+    live += [note("Idle", "", LONG_AGO), note("Soon idle", "", NOW - timedelta(days=60))]
     stored = [note("Cold", noise("cold")), note("Wanted", "small")]
     data = write_tables(
         tmp_path / "data", archived_notes=[logged("Wanted")], active_tasks=[task("1", "New title")]
@@ -63,6 +63,10 @@ def test_later_runs_and_their_readers_shuffle_no_unmoved_text(spark, tmp_path):
         for query in (archive.move_to_archive, archive.archive_cycle):
             assert names(query(spark, data, **tomorrow), action="archived") == ["Soon idle"]
         assert len(names(archive.restore_from_archive(spark, data, **tomorrow))) == 8
+        retitled = write_tables(tmp_path / "retitled", active_tasks=[task("1", "Third title")])
+        assert "Third title" in names(reconcile.apply_renames(spark, retitled, **tomorrow))
+        repaired = reconcile.repair_links_across_syncs(spark, data, **tomorrow)
+        assert names(repaired) == ["Third title"]
     assert 0 < shuffled[0] < NOISE_BYTES
 
     with shuffled_bytes(spark) as control:
