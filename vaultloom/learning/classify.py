@@ -20,6 +20,8 @@ from vaultloom.operators.keyed import join_skewed, keep_first_per_key, spread_if
 from vaultloom.rules import DEFAULT_RULES, Rules
 from vaultloom.sources.scratch import materialize
 
+MIN_CONFIDENCE = 0.05
+
 _SMOOTHING = 0.1
 
 
@@ -53,7 +55,7 @@ def _evidence(
     )
 
 
-def classify(rows: DataFrame, key: str, min_confidence: float = 0.05) -> DataFrame:
+def classify(rows: DataFrame, key: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Learn ``known`` from the ``words`` of the ``trained`` rows and suggest it for every row.
 
     Returns ``key``, ``known``, ``trained`` and ``suggested``. A row whose words do not outweigh it
@@ -88,7 +90,10 @@ def _with_trained(rows: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def suggest_task_labels(
-    tasks: DataFrame, cutoff: datetime, rules: Rules = DEFAULT_RULES
+    tasks: DataFrame,
+    cutoff: datetime,
+    rules: Rules = DEFAULT_RULES,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """A label for every task, learnt from the titles of labelled tasks older than the cutoff."""
     rows = tasks.select(
@@ -97,12 +102,15 @@ def suggest_task_labels(
         parse_time("created_at", rules.utc_offset_minutes).alias("created"),
         words("content").alias("words"),
     )
-    suggested = classify(_with_trained(rows, cutoff), "id")
+    suggested = classify(_with_trained(rows, cutoff), "id", min_confidence)
     return suggested.toDF("id", "known_label", "trained", "suggested_label")
 
 
 def suggest_note_folders(
-    files: DataFrame, cutoff: datetime, rules: Rules = DEFAULT_RULES
+    files: DataFrame,
+    cutoff: datetime,
+    rules: Rules = DEFAULT_RULES,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """A top-level folder for every note, learnt from the filed notes older than the cutoff.
 
@@ -115,5 +123,5 @@ def suggest_note_folders(
         F.col("ctime").alias("created"),
         words(F.concat_ws(" ", paths.note_name("path"), "text")).alias("words"),
     )
-    suggested = classify(_with_trained(rows, cutoff), "path")
+    suggested = classify(_with_trained(rows, cutoff), "path", min_confidence)
     return suggested.toDF("path", "known_folder", "trained", "suggested_folder")

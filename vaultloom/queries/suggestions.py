@@ -27,16 +27,28 @@ def match_untracked_notes(spark: SparkSession, data_dir: str, **settings) -> Dat
     return similarity.match_untracked_notes(notes_of(run), run.read(TASK_DETAILS))
 
 
-def suggest_task_labels(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """A label for every task, learnt from the titles of older labelled tasks."""
+def suggest_task_labels(
+    spark: SparkSession, data_dir: str, min_confidence: float = classify.MIN_CONFIDENCE, **settings
+) -> DataFrame:
+    """A label for every task, learnt from the titles of older labelled tasks.
+
+    A word speaks only for the labels that have ``min_confidence`` of its tasks.
+    """
     run = start(spark, data_dir, **settings)
-    return classify.suggest_task_labels(run.read(TASK_DETAILS), run.as_of - HELD_OUT, run.rules)
+    cutoff = run.as_of - HELD_OUT
+    return classify.suggest_task_labels(run.read(TASK_DETAILS), cutoff, run.rules, min_confidence)
+
 
+def suggest_note_folders(
+    spark: SparkSession, data_dir: str, min_confidence: float = classify.MIN_CONFIDENCE, **settings
+) -> DataFrame:
+    """A top-level folder for every note, learnt from the older filed notes.
 
-def suggest_note_folders(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """A top-level folder for every note, learnt from the older filed notes."""
+    A word speaks only for the folders that have ``min_confidence`` of its notes.
+    """
     run = start(spark, data_dir, **settings)
-    return classify.suggest_note_folders(files_of(run), run.as_of - HELD_OUT, run.rules)
+    cutoff = run.as_of - HELD_OUT
+    return classify.suggest_note_folders(files_of(run), cutoff, run.rules, min_confidence)
 
 
 def predict_days_to_complete(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
