@@ -157,16 +157,23 @@ def outline() -> Column:
 
     Line ends at the very end belong to the closing line. The lead has precedence over it.
     """
-    text = whole_text()
-    length = F.length(text)
-    lead = F.least(F.length(F.split(text, r"(?<=[.!?]) |\n", 2)[0]) + 1, length)
-    lines = F.when(text.endswith("\n"), F.rtrim(text, F.lit("\r\n"))).otherwise(text)
-    closing = F.greatest(lead, F.length(lines) - F.length(F.substring_index(lines, "\n", -1)))
-    return F.array(
-        _section("lead", F.lit(0), lead),
-        _section("body", lead, closing),
-        _section("closing", closing, length),
-    )
+
+    def edges(text: Column) -> Column:
+        lead = F.regexp_extract(text, r"(?s).*?(?:[.!?] |\n|\z)", 0)
+        lines = F.when(text.endswith("\n"), F.rtrim(text, F.lit("\r\n"))).otherwise(text)
+        last_line = F.length(lines) - F.length(F.substring_index(lines, "\n", -1))
+        return F.array(F.length(lead), last_line, F.length(text))
+
+    def sections(edge: Column) -> Column:
+        closing = F.greatest(edge[0], edge[1])
+        return F.array(
+            _section("lead", F.lit(0), edge[0]),
+            _section("body", edge[0], closing),
+            _section("closing", closing, edge[2]),
+        )
+
+    # As the only element of an array, a value is computed once however often it is used.
+    return F.transform(F.transform(F.array(whole_text()), edges), sections)[0]
 
 
 def join_fields(*fields: str, separator: str = "\n") -> tuple[Column, Column]:
