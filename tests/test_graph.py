@@ -14,6 +14,7 @@ from tests.support import (
     mined,
     note,
     settings,
+    shuffled_bytes,
     sql,
     task,
     tuples,
@@ -90,6 +91,30 @@ def test_search_follows_a_long_chain_beside_many_edges_that_it_never_reaches(spa
     assert by_key(search(frontier, chain.union(others))) == {v: (v, 0) for v in range(6_001)}
 
 
+def test_a_pass_costs_only_the_blocks_that_it_enters(spark):
+    others = spark.range(400_000).selectExpr("id % 200000 AS src", "id")
+    others = others.selectExpr("src", "src div 200 * 200 + pmod(hash(id), 200) AS dst")
+    frontier = spark.createDataFrame([(0, 0, 0)], "vertex long, hops int, start long")
+    costs = []
+    for hops in (1, 9):
+        chain = spark.range(hops).selectExpr("id * 2000 AS src", "(id + 1) * 2000 AS dst")
+        with shuffled_bytes(spark) as shuffled:
+            found = search(frontier, chain.union(others.where("src % 2000 != 0")), 200)
+        assert by_key(found) == {2000 * hop: (hop, 0) for hop in range(hops + 1)}
+        costs += shuffled
+    assert costs[1] < 1.1 * costs[0]
+
+
+def test_a_later_shorter_route_wins_also_when_the_blocks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr("vaultloom.graph.reach.MAX_PUSHED_KEYS", 0)
+    shortcut = [(0, 10), (10, 7), (9, 20)]
+    edges = spark.createDataFrame([(v, v + 1) for v in range(9)] + shortcut, "src long, dst long")
+    frontier = spark.createDataFrame([(0, 0, 0)], "vertex long, hops int, start long")
+    expected = {v: v for v in range(7)} | {10: 1, 7: 2, 8: 3, 9: 4, 20: 5}
+    assert by_key(search(frontier, edges, 10).drop("start")) == expected
+    assert search(frontier.limit(0), edges, 10).isEmpty()
+
+
 def planted_folders(seed, own_share):
     """Eight folders of 250 notes, each with three links that mostly stay in its folder."""
     dice = random.Random(seed)

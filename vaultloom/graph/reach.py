@@ -1,6 +1,7 @@
 """Shortest paths from the notes of open tasks."""
 
 import heapq
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,31 +10,75 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from vaultloom.graph.link_graph import BLOCK_VERTICES, LinkGraph
 from vaultloom.operators.corpus import claims
-from vaultloom.operators.keyed import join_skewed
+from vaultloom.operators.frames import union_all
+from vaultloom.operators.keyed import MAX_PUSHED_KEYS, join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.schemas import BOOLEAN, INT, LONG, struct
-from vaultloom.sources.scratch import materialize
+from vaultloom.schemas import INT, LONG, struct
+from vaultloom.sources.scratch import Keep, materialize, temporary_tables
 
-_REACHED = struct(vertex=LONG, hops=INT, start=LONG, fresh=BOOLEAN)
+_ROUTE = struct(vertex=LONG, hops=INT, start=LONG, block=LONG)
 
 
 def _relax_block(routes: pa.Table, edges: pa.Table) -> pa.Table:
-    """Follow a block's ``fresh`` routes along its own edges. Those that improve come back fresh."""
+    """Follow a block's ``fresh`` routes along its own edges, and return the routes that improve."""
     successors = dict(zip(edges["src"].to_pylist(), edges["successors"]))
-    best, queue = {}, []
+    best, improved, queue = {}, set(), []
     for route in routes.to_pylist():
         if route["fresh"]:
             heapq.heappush(queue, (route["hops"], route["start"], -1, route["vertex"]))
         else:
-            best[route["vertex"]] = route
+            known = route["hops"], route["start"]
+            best[route["vertex"]] = min(known, best.get(route["vertex"], known))
     while queue:
         hops, start, source, entry = heapq.heappop(queue)
         for vertex in [entry] if source < 0 else successors[source].values.to_numpy().tolist():
-            if vertex not in best or (hops, start) < (best[vertex]["hops"], best[vertex]["start"]):
-                best[vertex] = dict(vertex=vertex, hops=hops, start=start, fresh=True)
+            if vertex not in best or (hops, start) < best[vertex]:
+                best[vertex] = hops, start
+                improved.add(vertex)
                 if vertex in successors:
                     heapq.heappush(queue, (hops + 1, start, vertex, -1))
-    return pa.Table.from_pylist(list(best.values()), to_arrow_schema(_REACHED))
+    rows = ((vertex, *best[vertex], routes["block"][0].as_py()) for vertex in sorted(improved))
+    records = [dict(zip(_ROUTE.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(_ROUTE))
+
+
+def _shortest(*tables: DataFrame) -> DataFrame:
+    """The best route to each vertex."""
+    best = union_all(*tables).groupBy("block", "vertex").agg(F.expr("min((hops, start)) AS best"))
+    return best.select("vertex", "best.*", "block")
+
+
+def _in_blocks_of(offers: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """What narrows a table to the blocks that have an offer, or None if there is no such block."""
+    active = offers.select("block").distinct()
+    blocks = [block for (block,) in active.head(MAX_PUSHED_KEYS + 1)]
+    if len(blocks) > MAX_PUSHED_KEYS:
+        return lambda table: table.join(active, "block", "left_semi")
+    return (lambda table: table.where(F.col("block").isin(blocks))) if blocks else None
+
+
+def _improvements(
+    offers: DataFrame, inner: DataFrame, crossing: DataFrame, keep: Keep
+) -> list[DataFrame]:
+    """Tables of the routes that were the best when they were found.
+
+    Each pass adds one. They merge as the digits of a binary counter carry, so that there are few of
+    them and a route is rewritten only a logarithmic number of times.
+    """
+    log, passes = [offers.limit(0)], 0
+    while active := _in_blocks_of(offers):
+        known = active(union_all(*log)).withColumn("fresh", F.lit(False))
+        routes = known.unionByName(offers.withColumn("fresh", F.lit(True)))
+        blocks = routes.groupBy("block").cogroup(active(inner).groupBy("block"))
+        log.append(improved := keep(blocks.applyInArrow(_relax_block, _ROUTE)))
+        onward = join_skewed(improved, active(crossing), ["block", "vertex"]).selectExpr(
+            "dst AS vertex", "hops + 1 AS hops", "start", "dst_block AS block"
+        )
+        offers = keep(_shortest(onward))
+        passes += 1
+        if (carried := (passes & -passes).bit_length()) > 1:
+            log[-carried:] = [keep(_shortest(*log[-carried:]).sortWithinPartitions("block"))]
+    return log
 
 
 def search(
@@ -41,9 +86,11 @@ def search(
 ) -> DataFrame:
     """Every ``vertex`` that the frontier reaches, with its ``hops`` and smallest nearest ``start``.
 
-    Consecutive vertices form blocks. In each pass every block follows its own edges as far as they
-    lead, and only the vertices that got a better route are joined to the edges between blocks. So
-    a long chain of notes that sort together, such as daily notes, costs one pass for each block.
+    Consecutive vertices form blocks. In each pass the blocks that were offered a route follow their
+    own edges as far as they lead, and the vertices that got a better route are joined to the edges
+    between blocks. Edges are stored by block, so a pass neither shuffles nor rewrites anything of
+    the other blocks. A long chain of notes that sort together, such as daily notes, costs one pass
+    for each block.
     """
 
     def block(vertex: str) -> Column:
@@ -51,22 +98,16 @@ def search(
 
     within = block("src") == block("dst")
     inner = edges.where(within).groupBy("src").agg(F.collect_set("dst").alias("successors"))
-    inner = materialize(inner.withColumn("block", block("src")))
-    crossing = materialize(edges.where(~within).selectExpr("src AS vertex", "dst").distinct())
-    routes = frontier.withColumn("fresh", F.lit(True))
-    while True:
-        blocks = routes.withColumn("block", block("vertex")).groupBy("block")
-        relaxed = blocks.cogroup(inner.groupBy("block")).applyInArrow(_relax_block, _REACHED)
-        reached = materialize(relaxed)
-        if reached.where("fresh").isEmpty():
-            return reached.drop("fresh")
-        offers = (
-            join_skewed(reached.where("fresh"), crossing, "vertex")
-            .groupBy("dst")
-            .agg(F.expr("min(struct(hops, start)) AS best"))
+    crossing = edges.where(~within).selectExpr("src AS vertex", "dst").distinct()
+    crossing = crossing.withColumns({"block": block("vertex"), "dst_block": block("dst")})
+    with temporary_tables(edges.sparkSession) as keep:
+        log = _improvements(
+            keep(frontier.withColumn("block", block("vertex")).select(_ROUTE.names)),
+            keep(inner.withColumn("block", block("src")).orderBy("src")),
+            keep(crossing.orderBy("vertex", "dst")),
+            keep,
         )
-        followed = reached.withColumn("fresh", F.lit(False))
-        routes = followed.union(offers.selectExpr("dst", "best.hops + 1", "best.start", "true"))
+        return materialize(_shortest(*log).drop("block"))
 
 
 def hops_from_active_work(
