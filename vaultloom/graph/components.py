@@ -18,7 +18,7 @@ from vaultloom.functions.times import idle_days
 from vaultloom.graph.link_graph import LinkGraph, relabel
 from vaultloom.operators.keyed import join_skewed
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.sources.scratch import materialize
+from vaultloom.sources.scratch import Keep, materialize
 
 EDGES_PER_BATCH = 2_000_000
 
@@ -59,17 +59,22 @@ def _merge_batches(
         yield merge_edges(pa.Table.from_batches(held), seed)
 
 
-def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
-    """Each ``vertex`` of the stored edges ``(src, dst)`` with its component's ``label``."""
+def connected_components(
+    edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH, keep: Keep = materialize
+) -> DataFrame:
+    """Each ``vertex`` of the stored edges ``(src, dst)`` with its component's ``label``.
+
+    The result is read from the tables that ``keep`` writes in each pass, and lasts as long.
+    """
     passes, count = [], edges.count()
     while True:
         # A pass contracts only what a batch holds, so a task gets about one full batch.
         batches = edges.hint("rebalance", "src").coalesce(1 + count // edges_per_batch)
         merge = partial(_merge_batches, edges_per_batch, len(passes))
-        roots = materialize(batches.mapInArrow(merge, "vertex long, root long"))
+        roots = keep(batches.mapInArrow(merge, "vertex long, root long"))
         passes.append(roots.groupBy("vertex").agg(F.min("root").alias("label")))
         ties = join_skewed(roots, passes[-1], "vertex").where("root != label")
-        edges = materialize(ties.selectExpr("root AS src", "label AS dst").distinct())
+        edges = keep(ties.selectExpr("root AS src", "label AS dst").distinct())
         if not (count := edges.count()):
             return reduce(lambda later, earlier: relabel(earlier, "label", later), passes[::-1])
 
