@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tests.llm.corpora import documents, lowered_words, odd_rows, prose
-from vaultloom.llm import queries, queries_sql
+from vaultloom.llm import lsh_forest, near_duplicates, queries, queries_sql
 from vaultloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -61,6 +61,55 @@ def test_no_link_is_lost_in_crowded_regions(spark):
     assert_like_all_pairs(spark, rows, 5, 80, block_shingles=6_000)
 
 
+def templated(count, own_words):
+    template = " ".join(f"template{n}" for n in range(272))
+    pages = (" ".join(f"page{n}word{k}" for k in range(own_words(n))) for n in range(count))
+    return list(enumerate(f"{template} {page}" for page in pages))
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The rows with whole sets so far: ``pairs`` to confirm, and copies in ``tiles``."""
+    rows, confirm, tiles = Counter(), near_duplicates._confirm, near_duplicates._tiles
+
+    def counted(name, frame):
+        rows[name] += frame.count()
+        return frame
+
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *args: counted("tiles", tiles(*args)))
+    monkeypatch.setattr(
+        near_duplicates, "_confirm", lambda pairs, *args: confirm(counted("pairs", pairs), *args)
+    )
+    return rows
+
+
+def test_pages_on_one_template_cost_linear_work(spark, compared):
+    work = []
+    for count in (2_000, 8_000):
+        compared.clear()
+        found = near_duplicate_groups(documents(spark, templated(count, lambda n: 30)), 3, 85)
+        assert found.where("kept").count() == count and not compared["tiles"]
+        work.append(compared.total())
+    assert work[1] <= 5 * work[0]
+
+
+def test_pages_that_link_only_to_one_short_page_need_no_tiles(spark, compared):
+    # Two pages are linked if they have at most 47 words of their own between them.
+    rows = templated(400, lambda n: 23 if n == 7 else 24 + n % 2)
+    assert_like_all_pairs(spark, rows, 3, 85)
+    assert not compared["tiles"]
+
+
+def test_a_large_region_is_cut_between_the_branches_of_its_tree(spark):
+    equal, twins = [0] * 300, [(1 + n // 2) << 48 | n % 2 for n in range(300)]
+    deep_twins = [(1 + n // 2) << 8 | n % 2 for n in range(300)]
+    rows = [(vertex, 1, path, 900) for vertex, path in enumerate(equal + twins + deep_twins)]
+    members = spark.createDataFrame(rows, "vertex long, region long, path long, population long")
+    slices = dict(lsh_forest.sliced(members, 40).select("vertex", "slice").collect())
+    assert len(slices) == 900 and max(Counter(slices.values()).values()) < 80
+    assert all(slices[vertex] == slices[vertex ^ 1] for vertex in range(300, 900))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(3, text), (2, edited(text, 1, 0)), (4, text), *odd_rows()]

@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.llm import ragged
@@ -20,7 +20,7 @@ from vaultloom.operators.keyed import join_skewed, top_per_key
 # Below its region, a signature goes on for this many values, of which a byte each is kept.
 _LEVELS = 7
 _SHINGLES_AT_ONCE = 512
-# A region with more members is dealt into slices of about this many.
+# A node with more members is full, and its branches are dealt into slices of about this many.
 _SLICE_MEMBERS = 2048
 _LEAF, _LONGEST_PREFIX, _CENTRE = range(3)
 
@@ -81,10 +81,8 @@ class Forest:
         is paired with the neighbour that shares its longest prefix, and with the centres of its
         regions. That joins up most groups cheaply; the caller must settle what it leaves apart.
         """
-        slices = F.ceil(F.col("population") / max(_SLICE_MEMBERS, self.leaf_size))
-        piece = F.xxhash64("region", F.pmod(F.xxhash64("region", "vertex"), slices))
         offers = map_groups(
-            members.withColumn("slice", piece).drop("region", "population"),
+            sliced(members, max(_SLICE_MEMBERS, self.leaf_size)).drop("region", "population"),
             ["slice", "path", "vertex"],
             partial(map, partial(_neighbours, self.leaf_size, min_percent)),
             "vertex long, other long, kind long, merit long",
@@ -101,6 +99,38 @@ class Forest:
         )
 
 
+def _node(depth: str) -> Column:
+    """A key of the node that lies so many levels down a set's path."""
+    return F.expr(f"xxhash64(region, {depth}, shiftright(path, 8 * ({_LEVELS} - ({depth}))))")
+
+
+def sliced(members: DataFrame, limit: int) -> DataFrame:
+    """Add the ``slice`` of each place, which has about ``limit`` members at most.
+
+    A place goes down its path while the nodes are full. The branches below the last full node are
+    dealt out whole, so a set stays with those that share a longer prefix with it. Only sets whose
+    whole signatures are equal are dealt out one by one.
+    """
+    large = members.where(F.col("population") > limit)
+    leaves = large.groupBy("region", "path").count()
+    nodes = leaves.selectExpr("*", f"explode(sequence(0, {_LEVELS})) AS depth")
+    nodes = nodes.withColumn("node", _node("depth"))
+    full = nodes.groupBy("node").agg(F.sum("count").alias("total")).where(F.col("total") > limit)
+    deepest = (
+        join_skewed(nodes, full, "node", "left_semi")
+        .groupBy(leaves.columns)
+        .agg(F.max("depth").alias("depth"))
+        .withColumn("node", _node("depth"))
+    )
+    shares = deepest.groupBy("node").agg(F.ceil(F.sum("count") / limit).alias("slices"))
+    branch = F.when(F.col("depth") < _LEVELS, _node("depth + 1")).otherwise(F.col("vertex"))
+    dealt = join_skewed(large, join_skewed(deepest, shares, "node"), ["region", "path"]).select(
+        *members.columns, F.xxhash64("node", F.pmod(F.xxhash64("node", branch), "slices"))
+    )
+    small = members.where(F.col("population") <= limit)
+    return small.withColumn("slice", F.col("region")).union(dealt)
+
+
 def _neighbours(leaf_size: int, min_percent: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Offers among the rows of whole slices, sorted by their paths."""
     piece, path, vertex, size, weight, crowded = (

@@ -3,9 +3,10 @@
 Documents with equal shingle sets are one vertex. An LSH forest proposes pairs of vertices, their
 full sets confirm them, and the groups are the connected components. In crowded regions the forest
 proposes only a few partners for each set, so an exact search follows for whatever links could
-still join two groups. Neither step lists the pairs within a group.
+still join two groups, behind a prefix filter. Neither step lists the pairs within a group.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.graph.components import connected_components, merge_edges
 from vaultloom.graph.link_graph import relabel
-from vaultloom.llm import ragged
+from vaultloom.llm import prefix_filter, ragged
 from vaultloom.llm.lsh_forest import Forest
 from vaultloom.llm.running import Keep, map_batches, row_key, unused_name, whole_text, workspace
 from vaultloom.llm.words import Words
@@ -61,32 +62,24 @@ def _spell_out(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     for end in ("src", "dst"):
-        pairs = pairs.join(sets.selectExpr(f"vertex AS {end}", f"shingles AS {end}_set"), end)
+        own = sets.selectExpr(f"vertex AS {end}", f"shingles AS {end}_set")
+        pairs = join_skewed(pairs, own, end)
     # Equal to 100 * intersection >= min_percent * union, with the intersection computed once.
     common = F.size(F.array_intersect("src_set", "dst_set")).cast("long")
     both = F.size("src_set").cast("long") + F.size("dst_set")
     return pairs.where((100 + min_percent) * common >= min_percent * both).select("src", "dst")
 
 
-def _contested(sets: DataFrame, min_percent: int, keep: Keep) -> DataFrame:
-    """The labelled sets that share enough shingles with other groups to have a link into one."""
-    uses = sets.select("vertex", "label", F.explode("shingles").alias("shingle"))
-    mixed = (F.min("label") != F.max("label")).alias("mixed")
-    shared = keep(uses.groupBy("shingle").agg(mixed).where("mixed").select("shingle"))
-    counts = uses.join(shared, "shingle", "left_semi").groupBy("vertex").count()
-    enough = 100 * F.col("count") >= min_percent * F.size("shingles").cast("long")
-    return sets.join(counts, "vertex").where(enough).drop("count")
+def _components(links: DataFrame, keep: Keep) -> DataFrame:
+    return connected_components(keep(links), keep=keep)
 
 
-def _families(contested: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
-    """The contested sets that regions with several groups connect, each with its ``family``."""
-    places = members.select("vertex", "region").join(contested.select("vertex", "label"), "vertex")
-    regions = places.groupBy("region").agg(
-        F.min("vertex").alias("dst"), (F.min("label") != F.max("label")).alias("mixed")
-    )
-    ties = join_skewed(places, regions.where("mixed"), "region").selectExpr("vertex AS src", "dst")
-    families = connected_components(keep(ties.distinct())).withColumnRenamed("label", "family")
-    return contested.join(families, "vertex")
+def _families(sets: DataFrame, entries: DataFrame, keep: Keep) -> DataFrame:
+    """The sets that the shingles of prefix entries connect, each with its ``family``."""
+    firsts = entries.groupBy("shingle").agg(F.min("vertex").alias("dst"))
+    ties = join_skewed(entries, firsts, "shingle").selectExpr("vertex AS src", "dst")
+    families = _components(ties.distinct(), keep).withColumnRenamed("label", "family")
+    return sets.join(families, "vertex")
 
 
 def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -104,6 +97,7 @@ def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
             F.ceil(F.max("load") / block_shingles).alias("main"),
             F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("rest"),
         )
+        .where("rest > 0")
     )
     return (
         join_skewed(sets, layout, "family")
@@ -138,6 +132,35 @@ def _compare_tile(min_percent: int, tile: pa.Table) -> pa.Table:
     return pa.table(forest.columns, names=["src", "dst"])
 
 
+def _merges(
+    crowded: DataFrame, min_percent: int, block_shingles: int, keep: Keep
+) -> Iterator[DataFrame]:
+    """Tables of new labels which, applied in turn, join all groups that have a link between them.
+
+    Each set that passes the prefix filter first tries its likeliest rival. That gathers the many
+    sets that link only to a few central ones. What passes the filter after that goes into tiles.
+    """
+    sets = keep(prefix_filter.contested(crowded, min_percent, keep))
+    if sets.isEmpty():
+        return
+    entries = keep(prefix_filter.with_rivals(keep(prefix_filter.prefixes(sets, min_percent, keep))))
+    if entries.isEmpty():
+        return
+    tries = entries.groupBy("vertex").agg(F.expr("max_by(rival, (room, rival))")).toDF("src", "dst")
+    links = _confirm(tries, sets, min_percent)
+    joined = keep(_components(relabel(relabel(links, "src", sets), "dst", sets), keep))
+    yield joined
+
+    entries = keep(prefix_filter.with_rivals(relabel(entries, "label", joined)))
+    if entries.isEmpty():
+        return
+    tiles = _tiles(keep(relabel(_families(sets, entries, keep), "label", joined)), block_shingles)
+    bridges = tiles.groupBy("family", "low", "high").applyInArrow(
+        lambda tile: _compare_tile(min_percent, tile), "src long, dst long"
+    )
+    yield _components(bridges, keep)
+
+
 def _group(
     docs: DataFrame, width: int, min_percent: int, forest: Forest, block_shingles: int
 ) -> DataFrame:
@@ -168,17 +191,13 @@ def _group(
             "vertex long, crowded boolean, shingles array<long>",
         )
         sets = keep(sets)
-        linked = keep(connected_components(keep(_confirm(pairs, sets, min_percent))))
+        linked = keep(_components(_confirm(pairs, sets, min_percent), keep))
         labels = relabel(equals.withColumnRenamed("vertex", "label"), "label", linked)
 
         crowded = sets.where("crowded").selectExpr("vertex", "vertex AS label", "shingles")
-        contested = keep(_contested(keep(relabel(crowded, "label", linked)), min_percent, keep))
-        if not contested.isEmpty():
-            tiles = _tiles(keep(_families(contested, members, keep)), block_shingles)
-            bridges = tiles.groupBy("family", "low", "high").applyInArrow(
-                lambda tile: _compare_tile(min_percent, tile), "src long, dst long"
-            )
-            labels = relabel(labels, "label", connected_components(keep(bridges)))
+        crowded = keep(relabel(crowded, "label", linked))
+        for merged in _merges(crowded, min_percent, block_shingles, keep):
+            labels = relabel(labels, "label", merged)
 
         rows = keep(join_skewed(signed.select("key", "size", "digest"), labels, "digest", "left"))
         firsts = rows.groupBy("label").agg(F.min("key").alias("first"))
@@ -201,7 +220,9 @@ def near_duplicate_groups(
     rows with that id are kept.
 
     A text that is null or has no word is linked with nothing. Repeated rows are in one component
-    and get equal results. A null id is smaller than any other. Other columns are ignored.
+    and get equal results. A null id is smaller than any other. A text is read whole, and must fit
+    in a task's memory some twenty times over. An empty table gives no row, and other columns are
+    ignored.
     """
     return _group(docs, width, min_percent, forest, block_shingles).selectExpr(
         "key.id AS doc_id",
