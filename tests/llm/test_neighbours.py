@@ -1,15 +1,17 @@
 """The neighbour graph and its search, against exact distances to all rows."""
 
-from unittest.mock import Mock
+from unittest.mock import create_autospec
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import sample_rows
-from vaultloom.llm import neighbour_recall, queries
+from tests.support import shuffled_bytes
+from vaultloom.llm import neighbour_graph, neighbour_recall, neighbour_search, queries
 from vaultloom.llm.neighbour_graph import Descent, build_graph
 from vaultloom.llm.neighbour_recall import measure_recall, search_to_recall, true_reaches
-from vaultloom.llm.neighbour_search import nearest_neighbours
+from vaultloom.llm.neighbour_search import Search, nearest_neighbours
+from vaultloom.sources.scratch import materialize
 
 
 def embeddings(spark, rows):
@@ -84,15 +86,38 @@ def test_a_beam_that_finds_too_little_is_widened(spark, monkeypatch):
     vectors = np.float32(np.random.default_rng(1).normal(size=(400, 32))).astype(float)
     rows = embeddings(spark, enumerate(vectors.tolist()))
     graph = build_graph(rows, descent=Descent(degree=4, max_passes=1))
-    search = Mock(wraps=nearest_neighbours)
-    monkeypatch.setattr(neighbour_recall, "nearest_neighbours", search)
+    for name in ("nearest", "_entered"):
+        method = getattr(Search, name)
+        monkeypatch.setattr(Search, name, create_autospec(method, side_effect=method))
 
     asked = rows.where("vec_id % 10 = 0")
     found = search_to_recall(graph, asked, min_recall=0.97, beam_width=32).collect()
-    assert [call.args[-1] for call in search.call_args_list][:2] == [32, 64]
+    assert [call.args[-1] for call in Search.nearest.call_args_list][:2] == [32, 64]
+    assert Search._entered.call_count == 1
     assert found[0].recall == recall(found, vectors, range(0, 400, 10)) >= 0.97
 
 
+def test_passes_get_cheaper_and_a_forgetful_search_finds_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3_000, 4))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    descend, passes = neighbour_graph._descend, []
+
+    def measured(*args):
+        with shuffled_bytes(spark) as shuffled:
+            graph = materialize(descend(*args))
+        passes.extend(shuffled)
+        return graph
+
+    monkeypatch.setattr(neighbour_graph, "_descend", measured)
+    graph = build_graph(rows, descent=Descent(degree=16, min_change=0, block_values=16_000))
+    assert passes[-1] < passes[0] / 2
+
+    asked = rows.where("vec_id % 100 = 0")
+    found = sorted(nearest_neighbours(graph, asked, beam_width=16).collect())
+    monkeypatch.setattr(neighbour_search, "_SEEN_PER_PLACE", 1)
+    assert sorted(nearest_neighbours(graph, asked, beam_width=16).collect()) == found
+
+
 def test_probes_are_bounded_and_count_copies_and_ties(spark):
     corners = np.eye(20)[[0, 0, 0, 0, *range(1, 20)]]
     rows = embeddings(spark, enumerate(corners.tolist()))

@@ -4,6 +4,9 @@ A neighbour of a neighbour is likely to be a neighbour. Starting from random lin
 the graph with its reverse, lets the nodes around every node meet each other, and gives each node
 the nearest that it has met. Nodes are handled in blocks of a fixed size, which exchange vectors and
 offers in one parcel for each pair. A vector travels to each block that needs it once.
+
+A link is *fresh* for one pass. Two nodes are introduced only if one of them came by a fresh link,
+and a meeting without any is not held, so passes get cheaper as the graph settles.
 """
 
 from collections.abc import Iterator
@@ -122,14 +125,18 @@ def _nearest(one: np.ndarray, apart: np.ndarray, degree: int) -> tuple[np.ndarra
 
 
 def _introductions(
-    seated: np.ndarray, present: np.ndarray, vectors: np.ndarray, reaches: np.ndarray
+    seated: np.ndarray,
+    present: np.ndarray,
+    fresh: np.ndarray,
+    vectors: np.ndarray,
+    reaches: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a node and a possible neighbour, from meetings that are given one to a row.
 
-    The host, in the first seat, gets all guests, and so the links that it has. Each guest gets the
-    nearest few others that are within its *reach*, the distance of its farthest link.
+    The host, in the first seat, gets all fresh guests. Each guest gets the nearest few others that
+    it has not met here and that are within its *reach*, the distance of its farthest link.
     """
-    yield np.broadcast_to(seated[:, :1], seated.shape)[present], seated[present]
+    yield np.broadcast_to(seated[:, :1], seated.shape)[fresh], seated[fresh]
     seats = np.arange(seated.shape[1])
     offsets = vectors[seated].astype(np.float64)
     offsets -= offsets[:, :1].copy()
@@ -138,6 +145,7 @@ def _introductions(
     # The squared distances, less the square of each row's own offset.
     apart = squares[:, None] - 2 * products
     apart[:, seats, seats] = np.inf
+    apart[~fresh[:, None] & ~fresh[..., None]] = np.inf
     for _ in range(_OFFERS_PER_MEETING):
         nearest = apart.argmin(axis=2, keepdims=True)
         close = np.take_along_axis(apart, nearest, axis=2)[..., 0] + squares < reaches[seated] ** 2
@@ -157,16 +165,19 @@ def _hold_meetings(
     present = np.arange(2 * degree + 1) < np.diff(bounds)[:, None]
     seated = np.zeros(present.shape, np.int64)
     seated[present] = np.searchsorted(nodes, guests)
+    fresh = present & (np.arange(2 * degree + 1) > meetings["regulars"].to_numpy()[:, None])
 
     pairs = []
     for start in range(0, len(meetings), _MEETINGS_AT_ONCE):
         some = slice(start, start + _MEETINGS_AT_ONCE)
-        for one, other in _introductions(seated[some], present[some], vectors, reaches):
+        held = seated[some], present[some], fresh[some]
+        for one, other in _introductions(*held, vectors, reaches):
             pairs.append((one * len(nodes) + other)[one != other])
     pairs = np.sort(np.concatenate(pairs))
     one, other = np.divmod(pairs[ragged.run_bounds(pairs)[:-1]], len(nodes))
     apart = distances(vectors, one, vectors, other)
     best, _ = _nearest(one, apart, degree)
+    best = best[apart[best] <= reaches[one[best]]]
     homes = nodes[one[best]] // block_nodes
     bounds = ragged.run_bounds(homes)
     return pa.table(
@@ -180,22 +191,25 @@ def _hold_meetings(
 
 
 def _take_offers(degree: int, offers: pa.Table, block: pa.Table) -> pa.Table:
-    """A block's nodes with the nearest that they were offered as links, and how many are new."""
+    """A block's nodes with the nearest of their links and offers. Those just taken are fresh."""
     block = block.sort_by("node")
     one, other, apart = (ragged.from_lists(column)[0] for column in offers.columns[1:])
     old, old_bounds = ragged.from_lists(block["links"])
-    span = max(other.max(), old.max(initial=0)) + 1
-    pairs, distinct = np.unique((one - one.min()) * span + other, return_index=True)
+    one = np.concatenate([ragged.owners(old_bounds), one - block["node"][0].as_py()])
+    other = np.concatenate([old, other])
+    apart = np.concatenate([ragged.from_lists(block["distances"])[0], apart])
+    _, distinct = np.unique(one * (other.max() + 1) + other, return_index=True)
     best, bounds = _nearest(one[distinct], apart[distinct], degree)
-    is_new = ~np.isin(pairs[best], ragged.owners(old_bounds) * span + old)
-    farthest = apart[distinct[best[bounds[1:] - 1]]]
+    best = distinct[best]
+    is_new = best >= len(old)
     return pa.table(
         {
             "node": block["node"],
             "vector": ragged.to_lists(*ragged.from_lists(block["vector"])),
-            "links": ragged.to_lists(other[distinct[best]], bounds),
-            "reach": np.where(np.diff(bounds) < degree, np.inf, farthest),
-            "changed": ragged.sums(is_new, bounds),
+            "links": ragged.to_lists(other[best], bounds),
+            "distances": ragged.to_lists(apart[best], bounds),
+            "reach": np.where(np.diff(bounds) < degree, np.inf, apart[best[bounds[1:] - 1]]),
+            "fresh": ragged.to_lists(other[best[is_new]], ragged.bounds_of(is_new)[bounds]),
         }
     )
 
@@ -212,21 +226,37 @@ def distances(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.
 
 
 def _with_reverse(graph: DataFrame, degree: int, order: Column) -> DataFrame:
-    """Add to each node's links the first ``degree`` nodes that link to it, in the given order."""
-    edges = graph.selectExpr("node AS source", "posexplode(links) AS (place, node)")
-    sources = top_per_key(edges, ["node"], [order, "source"], degree)
-    reverse = sources.groupBy("node").agg(F.sort_array(F.collect_list("source")).alias("sources"))
-    both = F.coalesce(F.array_union("links", "sources"), "links")
-    return graph.join(reverse, "node", "left").select("node", both.alias("links"))
+    """Add to each node's links the first ``degree`` nodes that link to it, in the given order.
+
+    ``fresh`` lists those that came by a fresh link, in either direction.
+    """
+    graph = graph.select("node", F.array_union("links", "fresh").alias("links"), "fresh")
+    edges = graph.selectExpr("node AS source", "fresh", "posexplode(links) AS (place, node)")
+    edges = edges.withColumn("fresh", F.array_contains("fresh", F.col("node")))
+    reverse = (
+        top_per_key(edges, ["node"], [order, "source"], degree)
+        .groupBy("node")
+        .agg(
+            F.expr("sort_array(collect_list(source)) AS links_in"),
+            F.expr("sort_array(collect_list(if(fresh, source, NULL))) AS fresh_in"),
+        )
+    )
+    both = (f"coalesce(array_union({own}, {own}_in), {own}) AS {own}" for own in ("links", "fresh"))
+    return graph.join(reverse, "node", "left").selectExpr("node", *both)
 
 
-def _descend(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> DataFrame:
-    """One pass: each node's nearest ``links`` among those that it meets, from the nearest on."""
+def _offers(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> DataFrame:
+    """The parcels of possible neighbours that one pass of meetings sends to each ``home`` block."""
     around = _with_reverse(graph, degree, F.xxhash64("source", "node", F.lit(seed)))
-    meetings = around.select(
-        block_of("node", block_nodes).alias("block"),
-        F.concat(F.array("node"), "links").alias("guests"),
-    ).repartition("block")
+    meetings = (
+        around.where("size(fresh) > 0")
+        .select(
+            block_of("node", block_nodes).alias("block"),
+            F.concat(F.array("node"), F.array_except("links", "fresh"), "fresh").alias("guests"),
+            (F.size("links") - F.size("fresh")).alias("regulars"),
+        )
+        .repartition("block")
+    )
     requests = (
         meetings.select("block", F.explode_outer("guests").alias("guest"))
         .groupBy(block_of("guest", block_nodes).alias("home"), "block")
@@ -242,7 +272,7 @@ def _descend(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> Data
             f"block long, guests array<long>, reaches array<double>, vectors {vector}",
         )
     )
-    offers = (
+    return (
         meetings.groupBy("block")
         .cogroup(parcels.groupBy("block"))
         .applyInArrow(
@@ -250,12 +280,19 @@ def _descend(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> Data
             "home long, nodes array<long>, others array<long>, distances array<double>",
         )
     )
+
+
+def _descend(graph: DataFrame, block_nodes: int, degree: int, seed: int) -> DataFrame:
+    """One pass: each node's nearest ``links`` among those that it has met, from the nearest on."""
+    vector = graph.schema["vector"].dataType.simpleString()
     return (
-        offers.groupBy("home")
-        .cogroup(homes)
+        _offers(graph, block_nodes, degree, seed)
+        .groupBy("home")
+        .cogroup(graph.withColumn("home", block_of("node", block_nodes)).groupBy("home"))
         .applyInArrow(
             lambda offered, block: _take_offers(degree, offered, block),
-            f"node long, vector {vector}, links array<long>, reach double, changed long",
+            f"node long, vector {vector}, links array<long>, distances array<double>, "
+            "reach double, fresh array<long>",
         )
     )
 
@@ -267,7 +304,8 @@ def build_graph(
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or
     non-finite number, or has another length than most vectors. Repeated rows count once. Rows
-    with equal vectors are one node, however many they are. Other columns are ignored.
+    with equal vectors are one node, however many they are. An empty table gives a graph without
+    nodes, and other columns are ignored.
     """
     degree = descent.degree
     with workspace(embeddings.sparkSession) as keep:
@@ -287,14 +325,20 @@ def build_graph(
             steps = random_nodes(key, count, size - 1)
             return F.transform(steps, lambda step: (F.col("node") + step + 1) % size)
 
-        start = {"links": drawn(degree, "start"), "reach": F.lit(float("inf"))}
+        # The random nodes become links once the first pass has measured them.
+        start = {
+            "links": F.array().cast("array<long>"),
+            "distances": F.array().cast("array<double>"),
+            "reach": F.lit(float("inf")),
+            "fresh": drawn(degree, "start"),
+        }
         graph = keep(nodes.drop("ids").withColumns(start))
         for number in range(descent.max_passes if size > 1 else 0):
             graph = keep(_descend(graph, block_nodes, degree, number))
-            if graph.agg(F.sum("changed")).first()[0] <= descent.min_change * size * degree:
+            if graph.agg(F.sum(F.size("fresh"))).first()[0] <= descent.min_change * size * degree:
                 break
 
         linked = nodes.join(_with_reverse(graph, degree, F.col("place")), "node")
         links = F.array_union("links", drawn(_RANDOM_LINKS, "escape"))
-        indexed = materialize(linked.withColumn("links", links))
+        indexed = materialize(linked.withColumn("links", links).drop("fresh"))
     return NeighbourGraph(indexed, size, dimensions, block_nodes, max_k)

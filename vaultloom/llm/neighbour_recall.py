@@ -20,10 +20,11 @@ from vaultloom.llm.neighbour_graph import (
     matrix_of,
     usable_vectors,
 )
-from vaultloom.llm.neighbour_search import BEAM_WIDTH, nearest_neighbours
+from vaultloom.llm.neighbour_search import BEAM_WIDTH, Search
 from vaultloom.llm.running import map_batches, workspace
 from vaultloom.operators.frames import union_all
 from vaultloom.operators.keyed import top_per_key
+from vaultloom.sources.scratch import materialize
 
 _PROBES_AT_ONCE = 32
 _ROUNDING = 1e-12
@@ -91,17 +92,18 @@ def search_to_recall(
     """The rows of :func:`nearest_neighbours`, each with the search's measured ``recall``.
 
     The beam starts at ``beam_width`` and doubles until the probes reach ``min_recall``, at the
-    latest when it holds the whole graph. With the default number of probes, the recall of all
-    queries lies within about 0.02 of theirs. Unusable, repeated and tied rows and empty tables are
-    treated as in that function.
+    latest when it holds the whole graph. A wider beam resumes the search. With the default number
+    of probes, the recall of all queries lies within about 0.02 of theirs. Unusable, repeated and
+    tied rows and empty tables are treated as in that function.
     """
     with workspace(queries.sparkSession) as keep:
         reaches = keep(true_reaches(graph, queries, k, max_probes))
+        search = Search(graph, queries, keep)
         while True:
-            found = nearest_neighbours(graph, queries, k, beam_width)
+            found = keep(search.nearest(k, beam_width))
             recall = measure_recall(found, reaches)
             if recall >= min_recall or beam_width >= graph.size:
-                return found.withColumn("recall", F.lit(recall))
+                return materialize(found.withColumn("recall", F.lit(recall)))
             beam_width *= 2
 
 

@@ -4,6 +4,8 @@ A query keeps a *beam* of the nearest nodes that it has measured. In each step i
 of those that it has not yet followed, and the blocks that hold the newly reached nodes measure
 them. It is done when its beam leads to nothing new. The beams are joined by merging: a broadcast
 would take them through one machine's memory in every step.
+
+A finished search can be resumed with a wider beam, which then grows outwards from the nodes found.
 """
 
 from functools import reduce
@@ -22,7 +24,7 @@ from vaultloom.llm.neighbour_graph import (
     usable_vectors,
     vectors_in,
 )
-from vaultloom.llm.running import workspace
+from vaultloom.llm.running import Keep, workspace
 from vaultloom.operators.keyed import join_skewed, top_per_key
 from vaultloom.sources.scratch import materialize
 
@@ -30,7 +32,11 @@ BEAM_WIDTH = 128
 # A block that more queries visit in one step is copied, so that several tasks share them.
 VISITS_PER_TASK = 50_000
 _BUSY_BLOCKS = 256
+# A query remembers this many measured nodes for each place of its beam. One that it has forgotten
+# is measured again if it is reached again, and fails to enter the beam as it did before.
+_SEEN_PER_PLACE = 64
 
+_EXACT_VECTOR = "CAST(vector AS array<double>) AS vector"
 _FOUND = pa.list_(pa.struct({"distance": pa.float64(), "node": pa.int64()}))
 
 
@@ -102,20 +108,81 @@ def _follow_links(state: DataFrame, graph: NeighbourGraph) -> DataFrame:
         .groupBy("query")
         .agg(F.flatten(F.collect_list("links")).alias("reached"))
     )
-    return _plan_visits(state.join(reached.hint("merge"), "query", "left"), graph)
+    return state.join(reached.hint("merge"), "query", "left")
 
 
-def _plan_visits(state: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    new = F.sort_array(F.array_except(F.coalesce("reached", "seen"), "seen"))
-    return state.withColumn("new", new).select(
+def _plan_visits(state: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
+    new = F.array_except(F.coalesce("reached", "seen"), F.concat("seen", "beam.node"))
+    return state.withColumn("new", F.sort_array(new)).select(
         "query",
         "vector",
         "beam",
-        F.concat("seen", "new").alias("seen"),
+        F.slice(F.concat("new", "seen"), 1, _SEEN_PER_PLACE * width).alias("seen"),
         _by_block("new", graph.block_nodes).alias("visits"),
     )
 
 
+class Search:
+    """The beams of some queries, in tables that last as long as those of ``keep`` do."""
+
+    def __init__(
+        self,
+        graph: NeighbourGraph,
+        queries: DataFrame,
+        keep: Keep,
+        visits_per_task: int = VISITS_PER_TASK,
+    ):
+        self._graph, self._keep, self._visits_per_task = graph, keep, visits_per_task
+        asked = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
+        self._asked = keep(asked.selectExpr("vec_id AS query_id", _EXACT_VECTOR))
+        self._beams: DataFrame | None = None
+
+    def nearest(self, k: int, width: int) -> DataFrame:
+        """Go on with beams of ``width``, and return the rows of :func:`nearest_neighbours`."""
+        if not 0 < k <= min(self._graph.max_k, width - 1):
+            raise ValueError("k must be positive, within the graph's max_k, and below the width.")
+        state = self._entered() if self._beams is None else self._resumed()
+        entries = F.concat("reached", random_nodes(F.col("query"), width, self._graph.size))
+        self._beams = self._settled(state.withColumn("reached", entries), width)
+
+        # One node more than k, as the query's own may be among them, and all that tie with it.
+        best = F.filter("beam", lambda entry: entry.distance <= _distance_at(k + 1))
+        ids = self._graph.nodes.select("node", F.explode("ids").alias("vec_id"))
+        rows = self._beams.select("vector", F.inline(best)).join(ids, "node")
+        answers = join_skewed(self._asked, rows, "vector").where("vec_id != query_id")
+        ranked = top_per_key(answers, ["query_id"], ["distance", "vec_id"], k, "rank")
+        return ranked.selectExpr("query_id", "rank", "vec_id", "distance AS score")
+
+    def _entered(self) -> DataFrame:
+        searches = self._asked.groupBy("vector").agg(F.min("query_id").alias("query"))
+        state = searches.join(self._graph.nodes.selectExpr(_EXACT_VECTOR, "node"), "vector", "left")
+        return state.withColumns(
+            {
+                "beam": F.array().cast("array<struct<distance: double, node: long>>"),
+                "seen": F.array().cast("array<long>"),
+                "reached": F.array_compact(F.array("node")),
+            }
+        )
+
+    def _resumed(self) -> DataFrame:
+        """Nodes that the narrower beam turned away may fit now, so its links are followed again."""
+        reopened = {"seen": F.col("beam.node"), "followed": F.array().cast("array<long>")}
+        return _follow_links(self._beams.withColumns(reopened), self._graph)
+
+    def _settled(self, state: DataFrame, width: int) -> DataFrame:
+        finished, most = [], self._visits_per_task
+        while True:
+            state = self._keep(_plan_visits(state, self._graph, width))
+            finished.append(state.where("size(visits) = 0").select("query", "vector", "beam"))
+            load = state.select(F.explode("visits.block")).groupBy("col").count()
+            busiest = load.orderBy(F.desc("count")).head(_BUSY_BLOCKS)
+            if not busiest:
+                return reduce(DataFrame.union, finished)
+            lanes = {block: -(-visits // most) for block, visits in busiest if visits > most}
+            measured = _visit(state.where("size(visits) > 0"), self._graph, lanes, width)
+            state = _follow_links(measured, self._graph)
+
+
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -134,38 +201,5 @@ def nearest_neighbours(
     with equal vectors share one search. With fewer than ``k`` candidates, all are returned, so an
     empty graph gives no row.
     """
-    if not 0 < k <= min(graph.max_k, beam_width - 1):
-        raise ValueError("k must be positive, within the graph's max_k, and below the beam width.")
     with workspace(queries.sparkSession) as keep:
-        exact = F.col("vector").cast("array<double>")
-        asked = usable_vectors(queries).where(F.size("vector") == graph.dimensions)
-        asked = keep(asked.select(F.col("vec_id").alias("query_id"), exact.alias("vector")))
-        searches = asked.groupBy("vector").agg(F.min("query_id").alias("query"))
-        entries = random_nodes(F.col("query"), beam_width, graph.size)
-        state = searches.join(graph.nodes.select(exact.alias("vector"), "node"), "vector", "left")
-        state = state.withColumns(
-            {
-                "beam": F.array().cast("array<struct<distance: double, node: long>>"),
-                "seen": F.array().cast("array<long>"),
-                "reached": F.array_compact(F.array_append(entries, F.col("node"))),
-            }
-        )
-
-        state, finished = keep(_plan_visits(state, graph)), []
-        while True:
-            finished.append(state.where("size(visits) = 0").select("vector", "beam"))
-            load = state.select(F.explode("visits.block")).groupBy("col").count()
-            busiest = load.orderBy(F.desc("count")).head(_BUSY_BLOCKS)
-            if not busiest:
-                break
-            lanes = {block: -(-n // visits_per_task) for block, n in busiest if n > visits_per_task}
-            measured = _visit(state.where("size(visits) > 0"), graph, lanes, beam_width)
-            state = keep(_follow_links(measured, graph))
-
-        # One node more than k, as the query's own may be among them, and all that tie with it.
-        best = F.filter("beam", lambda entry: entry.distance <= _distance_at(k + 1))
-        nearest = reduce(DataFrame.union, finished).select("vector", F.inline(best))
-        rows = nearest.join(graph.nodes.select("node", F.explode("ids").alias("vec_id")), "node")
-        answers = join_skewed(asked, rows, "vector").where("vec_id != query_id")
-        ranked = top_per_key(answers, ["query_id"], ["distance", "vec_id"], k, "rank")
-        return materialize(ranked.selectExpr("query_id", "rank", "vec_id", "distance AS score"))
+        return materialize(Search(graph, queries, keep, visits_per_task).nearest(k, beam_width))
