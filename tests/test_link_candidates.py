@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, note, tuples
-from vaultloom.learning import link_suggestions
+from vaultloom.learning import link_pairs, link_suggestions
 from vaultloom.schemas import NOTE_FILES
 
 
@@ -12,7 +12,7 @@ def suggest(spark, files):
 
 
 def test_the_likest_note_is_found_in_a_crowded_bucket(spark, monkeypatch):
-    monkeypatch.setattr(link_suggestions, "_TILE_NOTES", 16)
+    monkeypatch.setattr(link_pairs, "_TILE_NOTES", 16)
     common = " ".join(f"common{n}" for n in range(200))
     twins = [note(f"a/{n}", f"{common} twin{n // 2}") for n in range(60)]
     found = suggest(spark, twins + [note(f"b/{n}") for n in range(100, 300)])

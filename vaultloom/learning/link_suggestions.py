@@ -1,43 +1,40 @@
 """Suggesting the notes that an orphan should link to, so that a useful one escapes the archive.
 
-Candidates are the notes most linked from the orphan's directory, from its folder and from the whole
-vault, and all notes that meet it in a MinHash bucket of their words. The vault's favourites are
-candidates for everyone, so no orphan goes without. Notes that no feature can tell apart are of one
-*kind*, and are compared once.
-
-A logistic regression ranks them. It learns from *teachers*, notes whose links are set aside and
-that get candidates just as orphans do, which of those candidates were really linked.
+A logistic regression scores a pair of notes by their words, their places and the links that the
+target already gets, and each orphan gets the notes that score highest in the whole vault. Notes
+that no feature can tell apart are of one *kind*, and are compared once.
+
+The regression learns from a bounded number of *teachers*, notes whose links are set aside, which of
+their candidates were really linked. A teacher's candidates are the notes most linked from its
+directory, from its folder and from the whole vault, and all notes that meet it in a MinHash bucket
+of their words.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions import paths
+from vaultloom.learning.link_pairs import FEATURES, SCOPES, features, meetings
+from vaultloom.learning.link_search import best_offers
 from vaultloom.learning.vocabulary import subject_words, word_uses
 from vaultloom.operators.corpus import mine_notes
-from vaultloom.operators.keyed import (
-    join_skewed,
-    keep_first_per_key,
-    spread,
-    spread_if_narrow,
-    top_per_key,
-)
+from vaultloom.operators.keyed import join_skewed, keep_first_per_key, spread_if_narrow, top_per_key
 from vaultloom.operators.links import distinct_links, orphan_notes, without_index
 from vaultloom.rules import DEFAULT_RULES, Rules
-from vaultloom.sources.scratch import materialize
+from vaultloom.sources.scratch import Keep, materialize, temporary_tables
+
+MAX_TEACHERS = 20_000
 
-_SCOPES = ("vault", "folder", "directory")
-_FEATURES = ["word_overlap", "same_folder", "same_directory", *(f"{s}_links" for s in _SCOPES)]
 _WORD_BUCKETS = 4
-_TILE_NOTES = 512
 
 
 def _scopes(path: str, rules: Rules) -> Column:
     """A key for each of the ever narrower parts of the vault that a path lies in."""
     places = F.lit(""), paths.top_folder(path, rules.vault_root), paths.directory(path)
-    return F.array(*(F.xxhash64(F.lit(scope), place) for scope, place in zip(_SCOPES, places)))
+    return F.array(*(F.xxhash64(F.lit(scope), place) for scope, place in zip(SCOPES, places)))
 
 
 def _wording(uses: DataFrame) -> DataFrame:
@@ -95,7 +92,7 @@ def _offers(targets: DataFrame, links: DataFrame, count: int, rules: Rules) -> D
         .agg(F.expr("sort_array(collect_list(group)) AS groups"))
     )
     counts = habits.groupBy(path).agg(F.expr("sort_array(collect_list((group, links))) AS links"))
-    return materialize(
+    return (
         targets.drop("groups")
         .join(favourites, "path", "left")
         .join(counts, "path", "left")
@@ -105,68 +102,23 @@ def _offers(targets: DataFrame, links: DataFrame, count: int, rules: Rules) -> D
     )
 
 
-def _meetings(askers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Every pair of an ``asker`` and an ``offer`` that share a group, once.
-
-    A crowded group is dealt out in tiles, each with some of its askers and some of its offers.
-    """
-    members = {
-        side: materialize(notes).selectExpr(f"struct(*) AS {side}", "explode(groups) AS group")
-        for side, notes in (("asker", askers), ("offer", offers))
-    }
-    rows, columns = (
-        notes.groupBy("group").agg(F.ceil(F.count("*") / _TILE_NOTES).alias(f"{side}_tiles"))
-        for side, notes in members.items()
-    )
-    sizes, tile = materialize(rows.join(columns, "group")), ["group", "asker_tile", "offer_tile"]
-
-    def tiled(side: str, other: str) -> DataFrame:
-        dealt = join_skewed(members[side], sizes, "group").selectExpr(
-            side,
-            "group",
-            f"pmod(xxhash64({side}.path), {side}_tiles) AS {side}_tile",
-            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-        )
-        return spread(dealt, *tile)
-
-    pairs = tiled("asker", "offer").join(tiled("offer", "asker").hint("merge"), tile)
-    return pairs.where("group = array_min(array_intersect(offer.groups, asker.groups))")
-
-
-def _features(pairs: DataFrame, *keep: str) -> DataFrame:
-    """The features of each ``asker`` and ``offer``. Their overlap is the cosine of all words."""
-    # The second array becomes a hash set, so it should be the shorter.
-    shared = """if(size(asker.terms) < size(offer.terms),
-        array_intersect(offer.terms, asker.terms), array_intersect(asker.terms, offer.terms))"""
-    product = f"aggregate({shared}, 0L, (total, term) -> total + (term & 4095) * (term & 4095))"
-    cosine = f"{product} / (sqrt(asker.weight) * sqrt(offer.weight))"
-    return pairs.selectExpr(
-        *keep,
-        f"coalesce(rint(100 * {cosine}) / 100, 0) AS word_overlap",
-        "int(asker.scopes[1] = offer.scopes[1]) AS same_folder",
-        "int(asker.scopes[2] = offer.scopes[2]) AS same_directory",
-        *(
-            f"coalesce(rint(10 * log1p(offer.links[asker.scopes[{n}]])) / 10, 0) AS {scope}_links"
-            for n, scope in enumerate(_SCOPES)
-        ),
-    )
-
-
-def _kinds(notes: DataFrame) -> DataFrame:
-    """One note of each kind, with the number of ``copies`` that it stands for."""
+def _kinds(notes: DataFrame, side: str, keep: Keep) -> DataFrame:
+    """One note of each kind in each of its groups, with the number of its ``copies``."""
     copies = notes.groupBy("kind").agg(F.count("*").alias("copies"))
-    return keep_first_per_key(notes, ["kind"], ["path"]).join(copies, "kind")
+    firsts = keep(keep_first_per_key(notes, ["kind"], ["path"]).join(copies, "kind"))
+    return firsts.selectExpr(f"struct(*) AS {side}", "explode(groups) AS group")
 
 
-def _examples(profiles: DataFrame, offers: DataFrame, lessons: DataFrame) -> DataFrame:
+def _examples(profiles: DataFrame, offers: DataFrame, lessons: DataFrame, keep: Keep) -> DataFrame:
     """The ``count`` of the teachers' candidates with each ``label`` and set of features.
 
     All candidates first count as unlinked, kind by kind. Then the teachers' own names are taken
     out, and their links change sides.
     """
     teachers = profiles.join(lessons, "path", "left_semi")
-    everything = _features(
-        _meetings(_kinds(teachers), _kinds(offers)),
+    pairs = meetings(_kinds(teachers, "asker", keep), _kinds(offers, "offer", keep), keep)
+    everything = features(
+        pairs.where("group = array_min(array_intersect(offer.groups, asker.groups))"),
         "0 AS label",
         "asker.copies * offer.copies AS count",
     )
@@ -181,75 +133,105 @@ def _examples(profiles: DataFrame, offers: DataFrame, lessons: DataFrame) -> Dat
     met = changes.where("arrays_overlap(asker.groups, offer.groups)")
     # Features are rounded, so counting equal examples leaves few rows to fit.
     return (
-        everything.union(_features(met, "label", "count"))
-        .groupBy("label", *_FEATURES)
+        everything.union(features(met, "label", "count"))
+        .groupBy("label", *FEATURES)
         .agg(F.sum("count").alias("count"))
         .where("count > 0")
     )
 
 
-def _best_offers(orphans: DataFrame, offers: DataFrame, score: Column, count: int) -> DataFrame:
-    """The ``count`` candidates of each orphan that have the highest ``score``."""
-    # Offers of one kind tie, ties go by path, and at most one offer has an orphan's own name.
-    contenders = top_per_key(offers, ["kind"], ["path"], count + 1)
-    pairs = _meetings(keep_first_per_key(orphans, ["kind"], ["path"]), contenders)
-    scored = _features(pairs, "asker.kind", "offer.path AS target").withColumn("score", score)
-    order = [F.desc("score"), "target"]
-    best = top_per_key(scored.select("kind", "target", "score"), ["kind"], order, count + 1)
-    found = join_skewed(orphans.select("path", "kind"), best.drop("position"), "kind")
-    others = found.where(paths.file_name("path") != paths.file_name("target"))
-    return top_per_key(others, ["path"], order, count)
-
-
 def _learn_score(examples: DataFrame) -> Column:
-    """The fitted chance of a link. With too few examples, all features count alike."""
-    counted = materialize(examples)
-    labels = dict(counted.groupBy("label").sum("count").collect())
-    intercept, weights = 0.0, [1.0] * len(_FEATURES)
-    if min(labels.get(0, 0), labels.get(1, 0)) > len(_FEATURES):
-        regression = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        model = regression.fit(assembler.transform(counted))
+    """The fitted chance of a link, which no feature lowers. With few examples, all count alike."""
+    labels = dict(examples.groupBy("label").sum("count").collect())
+    intercept, weights = 0.0, [1.0] * len(FEATURES)
+    if min(labels.get(0, 0), labels.get(1, 0)) > len(FEATURES):
+        zeros = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+        regression = LogisticRegression(
+            weightCol="count", regParam=0.001, tol=1e-4, lowerBoundsOnCoefficients=zeros
+        )
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        model = regression.fit(assembler.transform(examples))
         intercept, weights = model.intercept, model.coefficients
     log_odds = F.lit(round(intercept, 3))
-    for feature, weight in zip(_FEATURES, weights):
+    for feature, weight in zip(FEATURES, weights):
         log_odds += F.col(feature) * round(float(weight), 3)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def suggest_links_for_orphans(
-    files: DataFrame,
-    count: int = 3,
-    rules: Rules = DEFAULT_RULES,
-    also_linked: DataFrame | None = None,
-    max_teachers: int = 20_000,
-) -> DataFrame:
-    """For each orphan, ``count`` notes to link to, the most fitting at ``position`` 1.
-
-    There are fewer only if the vault has fewer other names. A quarter of the notes are teachers,
-    or about ``max_teachers`` if that is less. ``also_linked`` lists names linked from elsewhere.
-    """
+def _worded_notes(files: DataFrame) -> DataFrame:
     mined = mine_notes(spread_if_narrow(files), subject_words().alias("words"))
-    notes = materialize(mined.select("path", "fname", "links", "words"))
+    return mined.select("path", "fname", "links", "words")
+
+
+def _suggestions(
+    notes: DataFrame, askers: DataFrame, count: int, rules: Rules, max_teachers: int, keep: Keep
+) -> DataFrame:
+    """Learn from the links of all notes, and suggest links for those in ``askers``."""
     total = notes.count()
-    profiles = materialize(_profiles(notes, _wording(word_uses(notes, total, "path")), rules))
+    profiles = keep(_profiles(notes, _wording(word_uses(notes, total, "path")), rules))
     # A link names a note, so one note stands for all that share its name.
     targets = keep_first_per_key(without_index(profiles, rules), ["fname"], ["path"])
     mentions = distinct_links(without_index(notes, rules)).withColumnRenamed("target", "fname")
     links = join_skewed(mentions, targets.selectExpr("fname", "path AS target"), "fname")
-    links = materialize(links.where("path != target").select("path", "target"))
+    links = keep(links.where("path != target").select("path", "target"))
 
     is_teacher = F.pmod(F.xxhash64("path"), F.lit(max(4, total // max_teachers))) == 0
-    # The examples must not count the links that they predict. The orphans see all links.
-    unaided = _offers(targets, links.where(~is_teacher), count, rules)
-    score = _learn_score(_examples(profiles, unaided, links.where(is_teacher)))
+    # The examples must not count the links that they predict. The askers see all links.
+    unaided = keep(_offers(targets, links.where(~is_teacher), count, rules))
+    score = _learn_score(keep(_examples(profiles, unaided, links.where(is_teacher), keep)))
 
-    orphans = materialize(profiles.join(orphan_notes(notes, also_linked), "path", "left_semi"))
-    offers = _offers(targets, links, count, rules)
-    return _best_offers(orphans, offers, score, count).select(
+    asking = keep(profiles.join(askers, "path", "left_semi"))
+    offers = keep(_offers(targets, links, count, rules))
+    return best_offers(asking, offers, score, count, keep).select(
         "path",
         "position",
         paths.note_name("target").alias("suggested_name"),
         F.col("target").alias("suggested_path"),
         "score",
     )
+
+
+def suggest_links_for_orphans(
+    files: DataFrame,
+    count: int = 3,
+    rules: Rules = DEFAULT_RULES,
+    also_linked: DataFrame | None = None,
+    max_teachers: int = MAX_TEACHERS,
+) -> DataFrame:
+    """For each orphan, ``count`` notes to link to, the most fitting at ``position`` 1.
+
+    There are fewer only if the vault has fewer other names, and ties go by path. A quarter of the
+    notes are teachers, or about ``max_teachers`` if that is less. ``also_linked`` lists names
+    linked from elsewhere.
+    """
+    with temporary_tables(files.sparkSession) as keep:
+        notes = keep(_worded_notes(files))
+        orphans = orphan_notes(notes, also_linked)
+        return materialize(_suggestions(notes, orphans, count, rules, max_teachers, keep))
+
+
+def backtest_link_suggestions(
+    files: DataFrame,
+    count: int = 3,
+    rules: Rules = DEFAULT_RULES,
+    folds: int = 7,
+    max_teachers: int = MAX_TEACHERS,
+) -> DataFrame:
+    """Show how far suggestions can be trusted in a vault, before anyone acts on them.
+
+    One in ``folds`` of the notes that have links is held out: its links are hidden from the model
+    and from all counts. Those notes get the rows of :func:`suggest_links_for_orphans`, and
+    ``was_linked`` tells whether a suggestion is one of their hidden links.
+    """
+    fold = F.pmod(F.xxhash64("path", F.lit("held out")), F.lit(folds))
+    held_out = (fold == 0) & (F.size("links") > 0)
+    with temporary_tables(files.sparkSession) as keep:
+        notes = keep(_worded_notes(files))
+        tested = without_index(notes.where(held_out), rules)
+        shown = notes.withColumn("links", F.when(held_out, F.array()).otherwise(F.col("links")))
+        found = _suggestions(shown, tested, count, rules, max_teachers, keep)
+        hidden = distinct_links(tested).selectExpr(
+            "path", "target AS suggested_name", "true AS was_linked"
+        )
+        judged = found.join(hidden, ["path", "suggested_name"], "left").fillna(False)
+        return materialize(judged.select(*found.columns, "was_linked"))

@@ -9,7 +9,7 @@ from vaultloom.plans.index import indexed_names
 from vaultloom.plans.sync import published_files
 from vaultloom.queries import files_of, notes_of, start
 from vaultloom.queries.activity import completion_times_of
-from vaultloom.schemas import NOTE_FILES, TASK_DETAILS
+from vaultloom.schemas import NOTE_FILES, TASK_DETAILS, WIKI_FILES
 
 # Models learn nothing from this last stretch before the run, so it shows how well they predict.
 HELD_OUT = timedelta(days=62)
@@ -66,6 +66,18 @@ def suggest_links_for_orphans(spark: SparkSession, data_dir: str, **settings) ->
     )
 
 
+def suggest_wiki_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """For each orphan of the hand-written vault, the three notes that it should link to."""
+    run = start(spark, data_dir, **settings)
+    return link_suggestions.suggest_links_for_orphans(run.read(WIKI_FILES), rules=run.rules)
+
+
+def backtest_wiki_links(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Link suggestions for hand-written notes whose links were hidden, and which were right."""
+    run = start(spark, data_dir, **settings)
+    return link_suggestions.backtest_link_suggestions(run.read(WIKI_FILES), rules=run.rules)
+
+
 def note_topics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Each live or archived note's main topic, with that topic's keywords."""
     run = start(spark, data_dir, **settings)

@@ -89,6 +89,7 @@ API_RESPONSES = _input(
 
 # The vault and its cold tier. The archive index is kept by line, and also as Markdown text.
 NOTE_FILES = replace(_input("note_files", struct(**_FILE)), key="path", bucketed=True)
+WIKI_FILES = _input("wiki_files", struct(**_FILE))
 DIRS = _input("dirs", struct(path=STRING))
 ARCHIVE_STORE = replace(NOTE_FILES, name="archive_store", source="archive_store", required=False)
 ARCHIVE_INDEX = Table("archive_index", struct(position=LONG, fname=STRING, line=STRING))
