@@ -2,7 +2,8 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
 Null and empty texts have no letter and leave in the first stage, though every stage accepts them.
-Other columns pass through unchanged, whatever their names, and an empty table stays empty.
+Other columns pass through unchanged, whatever their names, and an empty table stays empty. Every
+stage reads a text whole, however long, so it must fit in a task's memory several dozen times over.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,42 @@ from vaultloom.sources.scratch import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop documents that are in none."""
+    """Learn the languages of the labelled documents, and drop documents that are in none.
+
+    Repeated rows stay or go together, and a tie goes to the commoner language.
+    """
     return drop_unidentified(docs, train_languages(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, and of repeated rows one. Texts without words are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 200 bytes or more, and drop the documents that held nothing else."""
+    """Cut out repeats of 200 bytes or more, and drop the documents that held nothing else.
+
+    No occurrence is preferred to another, so repeated rows of that length all go.
+    """
     return remove_repeats(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders such as ``<EMAIL>``."""
+    """Replace personal data by placeholders such as ``<EMAIL>``.
+
+    Every row stays, also a repeated one. Overlapping finds share the first one's placeholder.
+    """
     return mask_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and return their pieces in sequences of 2,048 tokens."""
+    """Encode the documents and return their pieces in sequences of 2,048 tokens.
+
+    Repeated rows are each packed, and a null or empty text is just its end token.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
