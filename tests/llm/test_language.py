@@ -1,7 +1,9 @@
 """Language identification: the Viterbi search, spans, scripts and held-out accuracy."""
 
 import itertools
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,6 +43,45 @@ def test_the_search_finds_the_best_of_all_labellings():
         assert worth[0] == worth.max()
 
 
+def plain_grams(word):
+    padded = f" {word} "
+    return [padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1)]
+
+
+def plain_prediction(words, counts, switch_penalty):
+    """The language and score from unhashed n-gram counts and a trial of every labelling."""
+    shares = [(own, own.total() + 0.1 * 2**17) for own in counts.values()]
+    logs = np.array(
+        [
+            [sum(np.log((own[gram] + 0.1) / total) for gram in grams) for own, total in shares]
+            for grams in map(plain_grams, words)
+        ]
+    )
+    scores = np.maximum((logs - logs.max(axis=1, keepdims=True)) / 4, -6)
+    paths = np.array(list(itertools.product(range(len(counts)), repeat=len(words))))
+    switches = (np.diff(paths) != 0).sum(1)
+    labels = paths[(scores[range(len(words)), paths].sum(1) - switch_penalty * switches).argmax()]
+    letters = np.bincount(labels, list(map(len, words)))
+    winner = letters.argmax()
+    odds = np.exp(scores[labels == winner].sum(0))
+    return list(counts)[winner], odds[winner] / odds.sum() * letters[winner] / letters.sum()
+
+
+def test_predictions_and_scores_are_those_of_plain_counts(spark):
+    lessons = {"aa": prose(1, 6), "bb": prose(2, 6, "bb")}
+    spelt = {lang: re.findall("[a-z]+", text) for lang, text in lessons.items()}
+    counts = {lang: Counter(sum(map(plain_grams, words), [])) for lang, words in spelt.items()}
+    rows = [(n, text, lang) for n, (lang, text) in enumerate(lessons.items())]
+    learnt = train_languages(spark.createDataFrame(rows, LABELLED))
+
+    random = np.random.default_rng(2)
+    known = [word[:size] for words in spelt.values() for word in words for size in (1, 2, 9)]
+    texts = [" ".join(random.choice(known, random.integers(1, 8))) for _ in range(200)]
+    for row in identify_languages(documents(spark, enumerate(texts)), learnt, 2.5).collect():
+        lang, score = plain_prediction(row.text.split(), counts, 2.5)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, rel=1e-4))
+
+
 def test_a_mixed_text_gets_a_span_for_each_language(spark, model):
     parts = [prose("x", 40), prose("y", 12, "bb"), prose("z", 15, "cc")]
     text = "İ😀 " + " ".join(parts)

@@ -46,3 +46,29 @@ def test_each_stage_accepts_odd_rows_and_empty_tables(spark, name, stage, rows):
     result = stage(spark, docs, "")
     assert name == "packing" or result.dtypes == docs.dtypes
     assert (1007 in {row.doc_id for row in result.collect()}) == bool(rows)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_treats_repeated_rows_as_it_says(spark, name, stage):
+    repeated, single = ((n, prose(n), "aa", "web", len(prose(n))) for n in (1, 2))
+    result = stage(spark, spark.createDataFrame([repeated] * 3 + [single], COLUMNS), "")
+    if name == "packing":
+        packed = result.groupBy("doc_id", "doc_tokens").sum("length").collect()
+        assert {doc_id: total / tokens for doc_id, tokens, total in packed} == {1: 3, 2: 1}
+    else:
+        left = {"near_dedup": 1, "substring_dedup": 0}.get(name, 3)
+        assert sorted(result.collect()) == [repeated] * left + [single]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_reads_to_the_end_of_a_very_long_text(spark, name, stage):
+    # A made-up address.
+    text = f"{prose('very long', 150_000)} kim@example.com"
+    result = stage(spark, spark.createDataFrame([(1, text, "aa", "web", len(text))], COLUMNS), "")
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(str(queries.tokenizer_file(queries.PACKING_TOKENIZER)))
+        ids = b"".join(piece.ids for piece in result.orderBy("start").collect())
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text).ids, 1]
+    else:
+        left = text.replace("kim@example.com", "<EMAIL>") if name == "personal_data" else text
+        assert result.select("text", "n_chars").collect() == [(left, len(left))]

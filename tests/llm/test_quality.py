@@ -1,6 +1,7 @@
 """Quality cleaning: measures against plain loops, and each line rule."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,35 @@ def plain_measures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_failures(line, earlier):
+    """Whether a line fails on punctuation, as navigation and as boilerplate, by the defaults."""
+    words, rules = WORD.findall(line), QualityRules()
+    if not words:
+        return False, False, False
+    stops = tuple(".!?…。！？।؟")
+    closed = words[-1].rstrip("\"'”’»)]").endswith((*stops, ":", ";"))
+    runs_on = len(words) >= 10 and any(word.endswith(stops) for word in words)
+    marks = sum(char in "!#$%&*+<=>?@\\^_`{|}~" for char in line)
+    items = len(re.split(r"\s[|>»›·•/]\s", line))
+    menu = items > 2 and len(words) - (items - 1) <= 4 * items
+    core = line.strip("".join(char for char in line if not char.isalnum())).lower()
+    notice = any(re.search(phrase, line.lower()) for phrase in rules.boilerplate)
+    return (
+        not (closed or runs_on) or 100 * marks > 15 * len("".join(words)),
+        menu or any(re.fullmatch(phrase, core) for phrase in rules.navigation),
+        line in earlier or (notice and len(words) <= 40),
+    )
+
+
+def plain_verdict(text):
+    lines = text.split("\n")
+    failures = [plain_failures(line, lines[:number]) for number, line in enumerate(lines)]
+    cleaned = "\n".join(line for line, failed in zip(lines, failures) if not any(failed))
+    _, chars, *_, base_failed = plain_measures(text)
+    kept = not base_failed and 100 * plain_measures(cleaned)[1] >= 60 * chars
+    return cleaned, kept, *map(sum, zip(*failures))
+
+
 def clean(spark, texts, **rules):
     return clean_lines(documents(spark, enumerate(texts)), QualityRules(**rules)).collect()
 
@@ -51,6 +81,24 @@ def test_failing_lines_are_removed_and_the_prose_stays(spark):
     assert row.lost_chars == len("".join(WORD.findall(" ".join(bad))))
 
 
+def test_verdicts_are_those_of_a_plain_loop_over_the_lines(spark):
+    draw = random.Random(1)
+    # Made-up prose and page furniture.
+    parts = [*"|»/#;)。", "Home", "Sign in", "a.", "$$$", "Terms of Use", "© 2020", "é\r"]
+
+    def line():
+        words = [prose(draw.random(), draw.randint(1, 45)), *draw.choices(parts, k=8)]
+        return " ".join(words[draw.randrange(2) : draw.choice([1, 2, 3, 9])])
+
+    texts = ["\n".join(line() for _ in range(draw.randrange(12))) for _ in range(1500)]
+    found = [
+        (r.cleaned, r.kept, r.n_punctuation_lines, r.n_navigation_lines, r.n_boilerplate_lines)
+        for r in clean(spark, texts)
+    ]
+    assert found == list(map(plain_verdict, texts))
+    assert all(any(column) and not all(column) for column in zip(*found))
+
+
 def test_a_document_is_rejected_only_beyond_the_allowed_loss(spark):
     at_limit, beyond = clean(spark, ["fives.\nfour", "fives.\nfours"], min_words=1)
     assert at_limit.kept and not beyond.kept and not beyond.base_failed

@@ -273,7 +273,9 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing
     was learnt. Letters of a script that no language uses count for none: a text of nothing else
-    gets the commonest language with score 0. Repeated rows get equal results.
+    gets the commonest language with score 0. Repeated rows get equal results. A text is read whole,
+    and must fit in a task's memory with a score for each of its words and each language. An empty
+    table gives no row. Input columns with the names of the added ones are replaced.
     """
     if not model.languages:
         nothing = np.zeros((_FEATURES, 1), np.float32), np.zeros((_SCRIPTS, 1), bool)

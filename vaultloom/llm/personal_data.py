@@ -261,7 +261,9 @@ def find_personal_data(
     reported. Another needs ``min_score`` and a character that no earlier recognizer covered.
     Overlapping spans are masked together, under the first one's kind.
 
-    A null text counts as empty and has no spans. Repeated rows get equal results.
+    A null text counts as empty and has no spans. Repeated rows get equal results. A text is
+    searched whole, and must fit in a task's memory some ten times over. An empty table gives no
+    row. Input columns with the names of the added ones are replaced.
     """
     return annotate(docs, [whole_text()], partial(_find, recognizers, min_score), _RESULT)
 

@@ -170,7 +170,12 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     threshold passes.
 
     A null text counts as empty: all counts are 0 and it is rejected for its lack of words.
-    Repeated rows get equal results.
+    Repeated rows get equal results. A text is read whole, and must fit in a task's memory some
+    twenty times over. An empty table gives no row. Input columns with the names of the added ones
+    are replaced.
+
+    The rules take a line for a paragraph, so prose that is wrapped at a fixed width loses many
+    lines and should be unwrapped first. The default phrases are English.
     """
     measured = annotate(docs, [whole_text()], partial(map, partial(_clean, rules)), _RESULT)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

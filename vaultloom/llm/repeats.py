@@ -212,7 +212,9 @@ def find_repeats(
     ``whole_characters`` they are widened so that the remainder is valid UTF-8. ``max_passages``
     bounds what one index holds of an anchor, and does not affect the result.
 
-    A null text counts as empty. Repeated rows are repeats of each other.
+    A null text counts as empty. Repeated rows are repeats of each other. A text is read whole, and
+    must fit in a task's memory several dozen times over. An empty table gives no row. Input columns
+    with the names of the added ones are replaced.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
