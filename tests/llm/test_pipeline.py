@@ -1,12 +1,14 @@
 """The pipeline from documents to sequences, on a corpus with one case for each stage."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose
 from vaultloom.llm import queries
+from vaultloom.llm.running import BATCH_BYTES, small_transfers
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -72,3 +74,16 @@ def test_each_stage_reads_to_the_end_of_a_very_long_text(spark, name, stage):
     else:
         left = text.replace("kim@example.com", "<EMAIL>") if name == "personal_data" else text
         assert result.select("text", "n_chars").collect() == [(left, len(left))]
+
+
+def test_small_transfers_bound_the_batches_only_within_their_block(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        texts = spark.range(0, 2_000, 1, 1).selectExpr("repeat(string(id), 2000) AS text")
+        return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
+
+    with small_transfers(spark):
+        assert largest_batch() < 1.1 * BATCH_BYTES
+    assert largest_batch() > 5 * BATCH_BYTES

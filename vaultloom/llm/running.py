@@ -23,6 +23,7 @@ from vaultloom.sources.storage import Storage
 BATCH_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 Work = Callable[[Batches], Batches]
@@ -140,6 +141,20 @@ def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return result.select(*map(restored, docs.schema))
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run within the block hand rows to Python in bounded batches.
+
+    Otherwise both the JVM and Python hold up to ten thousand texts at once, before they are cut.
+    """
+    setting = spark.conf.get(_TRANSFER_BYTES)
+    spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_TRANSFER_BYTES, setting)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Give a function that writes a frame to the shared folder and returns a scan of it.
