@@ -14,7 +14,7 @@ from vaultloom.llm.packing import pack_documents
 from vaultloom.llm.personal_data import mask_personal_data
 from vaultloom.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_documents, tokenizer_file
 from vaultloom.llm.repeats import remove_repeats
-from vaultloom.llm.running import workspace
+from vaultloom.llm.running import small_transfers, workspace
 from vaultloom.sources.scratch import materialize
 
 
@@ -53,9 +53,11 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and return their pieces in sequences of 2,048 tokens.
 
-    Repeated rows are each packed, and a null or empty text is just its end token.
+    Repeated rows are each packed, and a null or empty text is just its end token. The pieces are
+    written to the shared folder, so they outlast the tables of the earlier stages.
     """
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
+    with small_transfers(spark):
+        return materialize(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 
 STAGES = [
@@ -74,4 +76,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as keep:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
