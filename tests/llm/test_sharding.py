@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
-from tests.support import assert_rows, settings, tuples
+from tests.support import assert_rows, settings, shuffled_bytes, tuples
 from vaultloom.llm import queries, sharding
 
 
@@ -85,8 +85,34 @@ def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
     assert max(Counter(row[2] for row in placed).values()) < 3_000
 
 
+def test_shards_grown_twice_hold_the_rows_of_a_fresh_deal_in_its_order(spark, tmp_path):
+    def in_order(sharded):
+        return tuples(sharded.orderBy("shard", "slot").select("shard", "doc_id", "text", "ticket"))
+
+    docs = documents(spark, [*((n, prose(n)) for n in range(200)), *odd_rows()], "ticket")
+    grown = sharding.write_shards(docs, str(tmp_path / "first"), 3)
+    for total in (4, 7):
+        grown = sharding.append_shards(grown, str(tmp_path / f"to {total}"), total)
+    assert in_order(grown) == in_order(sharding.assign_shards(docs, 7))
+    assert_gapless(tuples(grown.where("shard >= 4").select("shard", "slot")))
+    with pytest.raises(ValueError, match="appended"):
+        sharding.append_shards(grown, str(tmp_path / "fewer"), 6)
+
+
+def test_appending_a_shard_shuffles_only_its_own_texts(spark, tmp_path):
+    random = np.random.default_rng(0)
+    docs = documents(spark, [(n, random.bytes(500).hex()) for n in range(2_000)])
+    with shuffled_bytes(spark) as dealt:
+        written = sharding.write_shards(docs, str(tmp_path / "first"), 9)
+    with shuffled_bytes(spark) as appended:
+        assert len(tuples(sharding.append_shards(written, str(tmp_path / "more"), 10))) == 2_000
+    assert 0 < appended[0] < 0.15 * dealt[0]
+
+
 def test_no_rows_and_no_shards(spark, tmp_path):
-    assert sharding.write_shards(documents(spark, []), str(tmp_path / "none"), 4).collect() == []
+    written = sharding.write_shards(documents(spark, []), str(tmp_path / "none"), 4)
+    assert written.collect() == []
+    assert sharding.append_shards(written, str(tmp_path / "still none"), 5).collect() == []
     with pytest.raises(ValueError, match="shards"):
         sharding.assign_shards(documents(spark, []), 0)
 

@@ -103,3 +103,22 @@ def with_grown_shard(sharded: DataFrame, shards: int, key: str = "doc_id") -> Da
 def rows_to_move(sharded: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that must leave their ``shard`` for a ``grown_shard`` when shards are appended."""
     return with_grown_shard(sharded, shards, key).where("grown_shard != shard")
+
+
+def append_shards(
+    sharded: DataFrame, folder: str, shards: int, key: str = "doc_id", seed: int = 0
+) -> DataFrame:
+    """Grow written shards to a total of ``shards``, and return a scan of all their rows.
+
+    Only the rows that move are shuffled and written, as the added shards in a new ``folder``. Given
+    the same ``key`` and ``seed``, those shards are just what :func:`write_shards` would make of all
+    rows. The old files are not touched: the scan skips the rows that left them, and the others keep
+    their slots, which then have gaps. It can be grown again. If no row moves, as in an empty table,
+    no shard is written. A total that would do away with a shard in use is refused.
+    """
+    if not sharded.where(F.col("shard") >= shards).isEmpty():
+        raise ValueError(f"Shards can only be appended, and there are more than {shards} already")
+    stays = shard_of(key, shards) == F.col("shard")
+    return sharded.where(stays).unionByName(
+        write_shards(sharded.where(~stays), folder, shards, key, seed)
+    )
