@@ -61,3 +61,8 @@ def last_touched() -> Column:
 def idle_days(as_of: datetime) -> Column:
     """The whole 24-hour days since a file was last touched, truncated toward zero."""
     return F.extract(F.lit("DAY"), time_literal(as_of) - last_touched()).cast("long")
+
+
+def in_period(column: str, start: datetime, end: datetime) -> Column:
+    """Whether a time is at or after ``start`` and before ``end``."""
+    return (F.col(column) >= time_literal(start)) & (F.col(column) < time_literal(end))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultloom import schemas
+from vaultloom.functions.times import in_period
 from vaultloom.operators import ingest, tasks
 from vaultloom.operators.frames import align_schema
 from vaultloom.operators.keyed import among
@@ -65,7 +66,7 @@ def _stage_history(
     return stage(with_task_fields(state, schemas.HISTORY), observed), written.get["newest"]
 
 
-def compacted_history(run: Run) -> DataFrame:
+def compacted_history(run: Run, by_month: bool = False) -> DataFrame:
     """The stored history with each event once. Stages a compacted copy if it is not so yet.
 
     From then on, jobs only append the events that it lacks and never rewrite it.
@@ -74,7 +75,7 @@ def compacted_history(run: Run) -> DataFrame:
     _note_task_fields(run)
     if not state.marks.get(_HISTORY_IS_COMPACT) or _CURSOR not in state.marks:
         once = ingest.first_loads(state.read(with_task_fields(state, schemas.HISTORY)))
-        _, newest = _stage_history(state, state.replace, once)
+        _, newest = _stage_history(state, partial(state.replace, by_month=by_month), once)
         state.marks |= {_HISTORY_IS_COMPACT: True, _CURSOR: newest, TASKS_FOLLOW_HISTORY: False}
     return state.read(schemas.HISTORY)
 
@@ -93,6 +94,13 @@ def history_of(state: State) -> DataFrame:
     return stored if state.marks.get(_HISTORY_IS_COMPACT) else ingest.first_loads(stored)
 
 
+def history_between(state: State, start: datetime, end: datetime) -> DataFrame:
+    """The events of :func:`history_of` from ``start`` to before ``end``."""
+    if state.marks.get(_HISTORY_IS_COMPACT):
+        return state.read_period(schemas.HISTORY, start, end)
+    return history_of(state).where(in_period("completed_at", start, end))
+
+
 def _deliveries_from_cursor(run: Run) -> DataFrame:
     return ingest.events_since(run.read(schemas.COMPLETIONS), history_cursor(run), run.rules)
 
@@ -233,9 +241,13 @@ def import_history(run: Run) -> None:
 
 @job
 def compact_history(run: Run) -> None:
-    """Rewrite the history as one folder that holds each event once."""
+    """Rewrite the history as one folder that holds each event once, partitioned by month.
+
+    What later ingests append is not partitioned. Each of them covers a short time, which the
+    statistics of its files reveal.
+    """
     run.state.marks[_HISTORY_IS_COMPACT] = False
-    compacted_history(run)
+    compacted_history(run, by_month=True)
 
 
 def _stage_entries(

@@ -1,10 +1,12 @@
 """Reports on the completion feed, the history and the task trees."""
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.graph import task_trees
 from vaultloom.plans.running import Run
-from vaultloom.plans.tasks import preview_history
+from vaultloom.plans.tasks import history_between, history_cursor, preview_history
 from vaultloom.queries import shared_notes_of, start
 from vaultloom.reports import activity, coverage, feed
 from vaultloom.schemas import ACTIVE_TASKS, COMPLETIONS, HISTORY, TASK_DETAILS
@@ -45,6 +47,17 @@ def weekly_completions_by_label(spark: SparkSession, data_dir: str, **settings)
     return activity.weekly_completions_by_label(preview_history(run), run.rules)
 
 
+def task_momentum(spark: SparkSession, data_dir: str, days: int = 28, **settings) -> DataFrame:
+    """Each task's completions in the stored history's last four weeks, against the four before.
+
+    The later period ends with the day of the newest stored completion, and each is ``days`` long.
+    Of a history that ``compact_history`` wrote, only the months of those periods are read.
+    """
+    run, length = start(spark, data_dir, **settings), timedelta(days)
+    end = datetime.combine(history_cursor(run) or run.as_of, time()) + timedelta(1)
+    return activity.task_momentum(history_between(run.state, end - 2 * length, end), end - length)
+
+
 def approx_active_task_counts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimates of the distinct tasks completed on each day and in the 30 days up to it."""
     run = start(spark, data_dir, **settings)

@@ -124,3 +124,20 @@ LEFT JOIN (SELECT task_id AS id, count(DISTINCT uid) AS events FROM completions
     USING (id)
 WHERE status = 'rooted' GROUP BY root_id
 """
+
+TASK_MOMENTUM = f"""
+WITH aged AS (
+    SELECT *, CAST(max(completed_at) OVER () AS DATE) - CAST(completed_at AS DATE) AS age
+    FROM ({FIRST_LOADS})),
+totals AS (
+    SELECT id, last(content ORDER BY completed_at, uid) AS content,
+        max(completed_at) AS last_completed_at, count(*) FILTER (age < 28) AS completions,
+        count(DISTINCT age) FILTER (age < 28) AS active_days,
+        count(*) FILTER (age >= 28) AS completions_before
+    FROM aged WHERE age < 56 GROUP BY id)
+SELECT *,
+    CASE WHEN completions_before = 0 THEN 'started' WHEN completions = 0 THEN 'stopped'
+         WHEN completions > completions_before THEN 'rising'
+         WHEN completions < completions_before THEN 'falling' ELSE 'steady' END AS trend
+FROM totals
+"""

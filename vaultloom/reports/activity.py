@@ -102,6 +102,37 @@ def weekly_completions_by_label(history: DataFrame, rules: Rules = DEFAULT_RULES
     )
 
 
+def task_momentum(events: DataFrame, turn: datetime) -> DataFrame:
+    """Each task's completions from the midnight ``turn`` on, against those before it.
+
+    ``events`` are the history rows of two equally long periods that meet there. The ``trend`` is
+    ``started`` or ``stopped`` if a task has completions in only one of them, and otherwise
+    ``rising``, ``falling`` or ``steady``. ``content`` is the title at its last completion.
+    """
+    daily = events.groupBy("id", F.col("completed_at").cast("date").alias("day")).agg(
+        F.count("*").alias("n"), F.max(F.struct("completed_at", "uid", "content")).alias("last")
+    )
+    recent = F.col("day") >= turn.date()
+    totals = daily.groupBy("id").agg(
+        F.max("last").alias("last"),
+        F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("completions"),
+        F.count_if(recent).alias("active_days"),
+        F.sum(F.when(recent, 0).otherwise(F.col("n"))).alias("completions_before"),
+    )
+    now, before = F.col("completions"), F.col("completions_before")
+    trend = (
+        F.when(before == 0, "started")
+        .when(now == 0, "stopped")
+        .when(now > before, "rising")
+        .when(now < before, "falling")
+        .otherwise("steady")
+    )
+    last = F.col("last.completed_at").alias("last_completed_at")
+    return totals.select(
+        "id", "last.content", last, now, "active_days", before, trend.alias("trend")
+    )
+
+
 def approx_active_task_counts(times: DataFrame, window_days: int = 30) -> DataFrame:
     """Estimated distinct tasks completed on each day and in the days up to it.
 

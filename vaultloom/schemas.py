@@ -27,6 +27,7 @@ class Table:
         key: The column by which rows can be removed without rewriting the others.
         bucketed: Whether its files are bucketed by the key, so that joins on it move no row.
         looked_up_by: The columns that have Bloom filters, for finding a few values in them.
+        dated_by: The time column by whose months it can be partitioned.
         sections: The tables that hold its rows, if they are written apart.
     """
 
@@ -37,6 +38,7 @@ class Table:
     key: str | None = None
     bucketed: bool = False
     looked_up_by: tuple[str, ...] = ()
+    dated_by: str | None = None
     sections: tuple["Table", ...] = ()
 
     def widened(self, fields: T.StructType) -> "Table":
@@ -110,6 +112,7 @@ HISTORY = Table(
     _TASK_ROW,
     source="completed_tasks_history",
     looked_up_by=("uid", "id"),
+    dated_by="completed_at",
 )
 COMPLETED_TASKS = Table("all_tasks", _TASK_ROW, key="content")
 OPEN_TASKS = Table("all_tasks_open", _TASK_ROW, key="content")

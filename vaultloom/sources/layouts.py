@@ -1,4 +1,4 @@
-"""Two Parquet layouts that spare a large table work: buckets for joins, Bloom filters for lookups.
+"""Parquet layouts for large tables: buckets for joins, Bloom filters for keys, months for periods.
 
 Spark knows that files are bucketed only from a catalog entry. The entries here are external and
 last just long enough to write or to plan a scan, so a folder depends on no metastore.
@@ -7,9 +7,11 @@ last just long enough to write or to plan a scan, so a folder depends on no meta
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from vaultloom.sources.storage import Storage
 
@@ -33,6 +35,33 @@ def bloom_filter_options(columns: Sequence[str]) -> dict[str, str]:
     return options
 
 
+def _month_of(time: str) -> str:
+    return f"{time}_month"
+
+
+def monthly_writer(rows: DataFrame, time: str) -> DataFrameWriter:
+    """A writer that gives each month of a time column a subfolder, with files in time order.
+
+    Every task writes its own rows, so nothing is shuffled and a busy month is no hot key.
+    """
+    month = _month_of(time)
+    dated = rows.withColumn(month, F.trunc(F.col(time).cast("date"), "month"))
+    return dated.sortWithinPartitions(month, time).write.partitionBy(month)
+
+
+def scan_months(
+    spark: SparkSession, folder: str, schema: StructType, time: str, first: date, last: date
+) -> DataFrame:
+    """A folder without its months before the day ``first`` and after the day ``last``.
+
+    One that :func:`monthly_writer` did not write has no months, and is scanned whole.
+    """
+    month = _month_of(time)
+    dated = spark.read.schema(StructType([*schema, StructField(month, DateType())])).parquet(folder)
+    wanted = F.col(month).between(first.replace(day=1), last)
+    return dated.where(F.isnull(month) | wanted).drop(month)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"vaultloom_{uuid.uuid4().hex}"

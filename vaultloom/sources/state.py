@@ -20,12 +20,14 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vaultloom.functions.times import in_period
 from vaultloom.operators.frames import align_schema, union_all
 from vaultloom.schemas import LONG, Table, struct
 from vaultloom.sources import layouts
@@ -119,9 +121,24 @@ class State:
         outdated = F.expr(f"{table.key} = _removed_key AND coalesce(_change, 0) < _removed_by")
         return rows.join(removals, outdated, "left_anti").drop("_change")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Stage new content for a table, which ``rows`` may be computed from, and read it back."""
-        part = self._write(table, rows, anew=True)
+    def read_period(self, table: Table, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a dated table from ``start`` to before ``end``. Other months stay unread."""
+        time, folders = table.dated_by, self.locations(table.name)
+        within = in_period(time, start, end)
+        if not folders or table.key:
+            return self.read(table).where(within)
+        scans = (
+            layouts.scan_months(self.spark, folder, table.schema, time, start.date(), end.date())
+            for folder in folders
+        )
+        return union_all(*scans).where(within)
+
+    def replace(self, table: Table, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        """Stage new content for a table, which ``rows`` may be computed from, and read it back.
+
+        ``by_month`` partitions a dated table for :meth:`read_period`.
+        """
+        part = self._write(table, rows, anew=True, by_month=by_month)
         self.forget(table.name)
         self._parts[table.name] = [part]
         return self.read(table)
@@ -219,7 +236,8 @@ class State:
         buckets = [self._buckets.get(part) for part in parts]
         if None in buckets or not any(buckets):
             folders = (f"{self.root}/{part}" for part in parts)
-            return self.spark.read.schema(table.schema).parquet(*folders)
+            reader = self.spark.read.schema(table.schema)
+            return reader.parquet(*folders, recursiveFileLookup=bool(table.dated_by))
         filled = (self._scan_buckets(table, part) for part in parts if self._buckets[part])
         # Spark lines up the buckets of a union only above a projection. Above bare scans it just
         # assumes that they are. A test that all rows pass, of a dropped column, puts one there.
@@ -233,12 +251,15 @@ class State:
             )
         return self._bucket_scans[part]
 
-    def _write(self, table: Table, rows: DataFrame, anew: bool = False) -> str:
+    def _write(
+        self, table: Table, rows: DataFrame, anew: bool = False, by_month: bool = False
+    ) -> str:
         """Write a folder. A table written ``anew`` gets a bucket for each shuffle partition."""
         part, rows = self._new_part(table.name), align_schema(rows, table.schema)
         folder = f"{self.root}/{part}"
         if not table.bucketed:
-            rows.write.options(**layouts.bloom_filter_options(table.looked_up_by)).parquet(folder)
+            writer = layouts.monthly_writer(rows, table.dated_by) if by_month else rows.write
+            writer.options(**layouts.bloom_filter_options(table.looked_up_by)).parquet(folder)
             return part
         others = [] if anew else self._parts.get(table.name, [])
         buckets = max((self._buckets.get(other, 0) for other in others), default=0)
