@@ -25,6 +25,7 @@ from vaultloom.queries import (
 )
 from vaultloom.rules import Rules
 from vaultloom.session import build_session
+from vaultloom.sources.scratch import scratch_scope
 
 _AREAS = (sync, tasks, notes, reconcile, archive, links, activity, streams, exchange, suggestions)
 _SECRETS = {"password": "VAULTLOOM_PASSWORD", "new_password": "VAULTLOOM_NEW_PASSWORD"}
@@ -93,8 +94,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     settings = _settings(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    result = arguments.query(spark, arguments.data_dir, **settings)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    with scratch_scope(spark):
+        result = arguments.query(spark, arguments.data_dir, **settings)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)

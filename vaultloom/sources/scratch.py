@@ -12,6 +12,7 @@ from vaultloom.sources.storage import Storage
 
 SMALL_SCAN_BYTES = 256 << 20
 _SMALL_SCAN_FILES = 32
+_SCOPE = "spark.vaultloom.scratchScope"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -46,9 +47,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives lost executors. Unlike a cache or an RDD checkpoint, the
     result has a true size, so Spark broadcasts it only if it is small, and its columns can be
-    read one by one.
+    read one by one. It lasts until the enclosing :func:`scratch_scope` ends, if there is one.
     """
-    return _write_and_scan(df.sparkSession, df, fresh_folder(df.sparkSession))
+    spark = df.sparkSession
+    parent = spark.conf.get(_SCOPE, "") or _application_folder(spark)
+    return _write_and_scan(spark, df, f"{parent}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all that the session materializes within the block when it ends, also by an error.
+
+    A result may be a scan of such tables, so write or collect it within the block. State folders
+    and exports are not touched. The scope covers all threads and streams of the session; jobs that
+    run side by side and end apart each need a session of their own.
+    """
+    parent, outer = _application_folder(spark), spark.conf.get(_SCOPE, "")
+    with Storage(spark, parent).temporary_folder(parent) as folder:
+        spark.conf.set(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE, outer)
 
 
 def is_small_scan(df: DataFrame) -> bool:
