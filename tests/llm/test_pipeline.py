@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose
 from vaultloom.llm import queries
-from vaultloom.llm.running import BATCH_BYTES, small_transfers
+from vaultloom.llm.running import BATCH_BYTES, frugal_workers
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -76,7 +76,7 @@ def test_each_stage_reads_to_the_end_of_a_very_long_text(spark, name, stage):
         assert result.select("text", "n_chars").collect() == [(left, len(left))]
 
 
-def test_small_transfers_bound_the_batches_only_within_their_block(spark):
+def test_frugal_workers_get_bounded_batches_only_within_their_block(spark):
     def sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
 
@@ -84,6 +84,6 @@ def test_small_transfers_bound_the_batches_only_within_their_block(spark):
         texts = spark.range(0, 2_000, 1, 1).selectExpr("repeat(string(id), 2000) AS text")
         return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
 
-    with small_transfers(spark):
+    with frugal_workers(spark):
         assert largest_batch() < 1.1 * BATCH_BYTES
     assert largest_batch() > 5 * BATCH_BYTES

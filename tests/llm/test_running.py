@@ -1,5 +1,6 @@
-"""Batch bounds, and the tables of a workspace."""
+"""Batch bounds, the memory of workers, and the tables of a workspace."""
 
+import mmap
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from vaultloom.llm.running import bounded, whole_groups, workspace
+from vaultloom.llm.running import (
+    BATCH_BYTES,
+    bounded,
+    frugal_workers,
+    map_batches,
+    whole_groups,
+    work_and_release,
+    workspace,
+)
 
 
 @pytest.fixture
@@ -37,3 +46,32 @@ def test_a_workspace_leaves_neither_tables_nor_settings_behind(spark):
         folder = Path(urlparse(table.inputFiles()[0]).path).parent
         assert table.count() == 10 and folder.exists()
     assert not folder.exists() and spark.conf.get(setting) == before
+
+
+@pytest.mark.skipif(not Path("/proc/self/statm").exists(), reason="needs Linux's process figures")
+def test_a_task_gives_back_memory_that_it_freed_between_blocks_still_in_use():
+    def resident_pages():
+        return int(Path("/proc/self/statm").read_text().split()[1])
+
+    def fragment_the_heap(batches):
+        in_use.extend([b"x" * size for size in [50_000] * 2_000][::20])
+        pages.append(resident_pages())
+        yield from batches
+
+    in_use, pages = [], []
+    assert list(work_and_release(fragment_the_heap, ["a batch"])) == ["a batch"]
+    assert (pages[0] - resident_pages()) * mmap.PAGESIZE > 50_000_000
+
+
+def test_frugal_workers_get_all_rows_in_small_batches_and_leave_no_setting_behind(spark):
+    def batch_rows():
+        def count(batches):
+            return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+        texts = spark.range(100, numPartitions=1).selectExpr(f"repeat('x', {BATCH_BYTES // 10})")
+        return [rows for (rows,) in map_batches(texts, count, "rows long", 1 << 30).collect()]
+
+    with frugal_workers(spark):
+        frugal = batch_rows()
+    assert sum(frugal) == 100 and max(frugal) <= 11
+    assert batch_rows() == [100]

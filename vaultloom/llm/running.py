@@ -4,9 +4,11 @@ Models and vocabularies, all of bounded size, travel with the functions that use
 broadcasts such a function, so executors need neither their files nor this package.
 """
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +26,7 @@ BATCH_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RELEASE_MEMORY = "spark.vaultloom.releaseWorkerMemory"
 
 Batches = Iterable[pa.RecordBatch]
 Work = Callable[[Batches], Batches]
@@ -82,11 +85,25 @@ def whole_groups(batches: Batches, key: str, batch_bytes: int = BATCH_BYTES) ->
         yield rest
 
 
+def work_and_release(work: Work, batches: Batches) -> Batches:
+    """Do a task's work, and then give the memory that it freed back to the system."""
+    yield from work(batches)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def _as_task(df: DataFrame, work: Work) -> Work:
+    releasing = df.sparkSession.conf.get(_RELEASE_MEMORY, "false") == "true"
+    return partial(work_and_release, work) if releasing else work
+
+
 def map_batches(
     df: DataFrame, work: Work, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows that ``work`` makes from the bounded batches of each partition."""
-    return df.mapInArrow(lambda batches: work(bounded(batches, batch_bytes)), schema)
+    task = _as_task(df, work)
+    return df.mapInArrow(lambda batches: task(bounded(batches, batch_bytes)), schema)
 
 
 def map_groups(
@@ -96,19 +113,20 @@ def map_groups(
 
     A batch holds many groups, which suits small ones. The caller must bound their size.
     """
-    key = order_by[0]
+    key, task = order_by[0], _as_task(df, work)
     ordered = df.repartition(key).sortWithinPartitions(*order_by)
-    return ordered.mapInArrow(lambda batches: work(whole_groups(batches, key, batch_bytes)), schema)
+    return ordered.mapInArrow(lambda batches: task(whole_groups(batches, key, batch_bytes)), schema)
 
 
 def annotate(
     df: DataFrame, inputs: list[Column], work: Work, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add the columns that ``work`` computes, row for row, from ``inputs``. Nothing is shuffled."""
+    task = _as_task(df, work)
 
     def compute(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = bounded(map(pa.RecordBatch.from_struct_array, structs), batch_bytes)
-        for result in work(batches):
+        for result in task(batches):
             yield result.to_struct_array()
 
     fields, name = StructType.fromDDL(schema), unused_name(df, "computed")
@@ -142,17 +160,22 @@ def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 @contextmanager
-def small_transfers(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs that run within the block hand rows to Python in bounded batches.
+def frugal_workers(spark: SparkSession) -> Iterator[None]:
+    """Keep Python workers small, for executors that run several operators one after the other.
 
-    Otherwise both the JVM and Python hold up to ten thousand texts at once, before they are cut.
+    Jobs that run within the block hand rows to Python in bounded batches. Otherwise both the JVM
+    and Python hold up to ten thousand texts at once, before they are cut. Steps that are planned
+    within it give their memory back after each task. Otherwise a reused worker keeps as much as its
+    hungriest task so far needed, also while it is idle and the JVM's heap grows.
     """
-    setting = spark.conf.get(_TRANSFER_BYTES)
+    transfers, releasing = spark.conf.get(_TRANSFER_BYTES), spark.conf.get(_RELEASE_MEMORY, "false")
     spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
+    spark.conf.set(_RELEASE_MEMORY, "true")
     try:
         yield
     finally:
-        spark.conf.set(_TRANSFER_BYTES, setting)
+        spark.conf.set(_TRANSFER_BYTES, transfers)
+        spark.conf.set(_RELEASE_MEMORY, releasing)
 
 
 @contextmanager
