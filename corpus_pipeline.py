@@ -14,7 +14,7 @@ from vaultloom.llm.packing import pack_documents
 from vaultloom.llm.personal_data import mask_personal_data
 from vaultloom.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_documents, tokenizer_file
 from vaultloom.llm.repeats import remove_repeats
-from vaultloom.llm.running import small_transfers, workspace
+from vaultloom.llm.running import frugal_workers, workspace
 from vaultloom.sources.scratch import materialize
 
 
@@ -23,7 +23,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows stay or go together, and a tie goes to the commoner language.
     """
-    return drop_unidentified(docs, train_languages(docs))
+    with frugal_workers(spark):
+        return drop_unidentified(docs, train_languages(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The smallest id stays, and of repeated rows one. Texts without words are in no group.
     """
-    return drop_near_duplicates(docs)
+    with frugal_workers(spark):
+        return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     No occurrence is preferred to another, so repeated rows of that length all go.
     """
-    return remove_repeats(docs)
+    with frugal_workers(spark):
+        return remove_repeats(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row stays, also a repeated one. Overlapping finds share the first one's placeholder.
     """
-    return mask_personal_data(docs)
+    with frugal_workers(spark):
+        return mask_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows are each packed, and a null or empty text is just its end token. The pieces are
     written to the shared folder, so they outlast the tables of the earlier stages.
     """
-    with small_transfers(spark):
+    with frugal_workers(spark):
         return materialize(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID))
 
 
@@ -73,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in a folder through all stages, writing each result to Parquet."""
     *cleaning, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with workspace(spark) as keep:
+    with frugal_workers(spark), workspace(spark) as keep:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
