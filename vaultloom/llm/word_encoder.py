@@ -42,6 +42,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A BPE model's own cache outlives it, so a reused worker would grow with every task.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._max_words = max_words
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
