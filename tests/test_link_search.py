@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, note, tuples
-from vaultloom.learning import link_search, link_suggestions
-from vaultloom.learning.link_pairs import FEATURES, features
+from tests.support import assert_rows, frame, note, settings, shuffled_bytes, tuples
+from vaultloom.learning import link_pairs, link_search, link_shelves, link_suggestions
+from vaultloom.learning.link_pairs import FEATURES, STANDING, features
 from vaultloom.operators.corpus import mine_notes
 from vaultloom.queries import suggestions
 from vaultloom.schemas import NOTE_FILES
@@ -99,3 +100,51 @@ def test_a_backtest_beats_the_most_linked_notes(spark, medium_data):
 
 def test_an_empty_vault_has_nothing_to_backtest(spark):
     assert link_suggestions.backtest_link_suggestions(frame(spark, NOTE_FILES, [])).isEmpty()
+
+
+def test_many_tiles_give_what_all_pairs_give(spark, monkeypatch, by_all_pairs):
+    weighted(monkeypatch, (18, 0, 1, 0.4, 0.3, 0.6))
+    monkeypatch.setattr(link_pairs, "_TILE_NOTES", 30)
+    found = link_suggestions.suggest_links_for_orphans(frame(spark, NOTE_FILES, tangled_vault()))
+    assert_rows(found.select("path", "position", "suggested_path"), by_all_pairs)
+
+
+def test_notes_that_all_come_close_are_not_shuffled_in_pairs(spark, monkeypatch):
+    weighted(monkeypatch, (9, 1, 1, 1, 1, 1))
+    dice, words = random.Random(0), [f"word{n}" for n in range(300)]
+    files = [note(str(n), " ".join(dice.sample(words, 20))) for n in range(2_000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_bytes(spark) as shuffled:
+            found = link_suggestions.suggest_links_for_orphans(frame(spark, NOTE_FILES, files))
+    assert found.count() == 3 * len(files)
+    assert shuffled[0] < 8_000 * len(files)
+
+
+def test_shelves_of_words_that_ever_more_notes_share_stay_unread(monkeypatch):
+    read, visits = [], link_shelves._visits
+
+    def counted(*args):
+        for visit in visits(*args):
+            read[-1] += visit[-1].sum()
+            yield visit
+
+    def row(n):
+        rarities = {3 * (n // 2): 700, 3 * (n // 8) + 1: 550, 3 * (n % 3) + 2: 110}
+        return {
+            "path": str(n),
+            "terms": [word << 12 | rarity for word, rarity in rarities.items()],
+            "weight": sum(rarity**2 for rarity in rarities.values()),
+            **{"scopes": [1, 2, 3], "linked_from": [1], "links": [0], "score": 0.0, "rank": n},
+        }
+
+    monkeypatch.setattr(link_shelves, "_visits", counted)
+    standing = dict.fromkeys(STANDING, 0) | {"same_folder": 1, "same_directory": 1}
+    ladders = pa.Table.from_pylist([standing | {"scores": [step / 100 for step in range(101)]}])
+    for size in (1_000, 4_000):
+        read.append(0)
+        notes = pa.Table.from_pylist([row(n) for n in range(size)])
+        askers = link_shelves.Askers(notes.drop("rank").append_column("rank", [[size] * size]))
+        offers = link_shelves.Offers(notes, ladders)
+        (found,) = link_shelves.search_tiles(4, askers.packed(), [offers.packed()])
+        assert found["rank"].to_pylist()[1::4] == [n ^ 1 for n in range(size)]
+    assert 0 < read[1] <= 5 * read[0]
