@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.learning.vocabulary import subject_words, word_uses
+from vaultloom.learning.vocabulary import subject_words, word_frequencies, word_uses
 from vaultloom.operators.keyed import join_skewed, spread_if_narrow, top_per_key
 from vaultloom.sources.scratch import materialize
 
@@ -115,7 +115,8 @@ def note_topics(
     notes = materialize(spread_if_narrow(files).select(*key, subject_words().alias("words")))
     total = notes.count()
     # A common word may define a large topic, so it stays and only its low rarity weighs it down.
-    uses = materialize(word_uses(notes, total, *key).where("rows > 1"))
+    shared = materialize(word_frequencies(notes, total).where("rows > 1"))
+    uses = materialize(word_uses(notes, shared, *key))
     slots = uses.groupBy(*key, F.pmod(F.hash("word"), F.lit(_SLOTS)).alias("slot"))
     vectors = materialize(
         slots.agg(F.sum("rarity").alias("rarity"))
