@@ -94,7 +94,7 @@ def _merge_neighbours(edges: DataFrame, total: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Blocks:
-    """The edges as sweeps need them: listed per vertex if ``inner`` to a block, or ``crossing``."""
+    """The edges as sweeps need them: ``inner`` to a block, or ``crossing`` to another."""
 
     number: Column
     inner: DataFrame
@@ -105,9 +105,7 @@ class _Blocks:
         number = F.expr(f"vertex DIV {block_vertices}")
         ties = edges.where("src != dst").withColumnRenamed("src", "vertex")
         within = number == F.expr(f"dst DIV {block_vertices}")
-        listed = F.expr("collect_list((dst, weight)) AS inner")
-        inner = materialize(ties.where(within).groupBy("vertex").agg(listed))
-        return cls(number, inner, ties.where(~within))
+        return cls(number, ties.where(within), ties.where(~within))
 
 
 def _move_vertices(blocks: _Blocks, labels: DataFrame, total: float, sweep: int) -> DataFrame:
@@ -119,12 +117,12 @@ def _move_vertices(blocks: _Blocks, labels: DataFrame, total: float, sweep: int)
         join_skewed(blocks.crossing, beyond, "dst")
         .groupBy("vertex", "label", "volume")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("vertex")
-        .agg(F.expr("collect_list((label, volume, weight)) AS outer"))
     )
-    vertices = placed.join(blocks.inner, "vertex", "left").join(outer, "vertex", "left")
+    facts = placed.unionByName(blocks.inner, allowMissingColumns=True).unionByName(
+        outer, allowMissingColumns=True
+    )
     return (
-        spread(vertices.withColumn("block", blocks.number), "block")
+        spread(facts.withColumn("block", blocks.number), "block")
         .groupBy("block")
         .applyInArrow(lambda rows: improve_block(rows, total, sweep), _MOVED)
     )

@@ -1,134 +1,163 @@
 """Moving the vertices of one block between communities, singly and in groups."""
 
 import random
-from collections import Counter, deque
-from dataclasses import dataclass, field
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Neighbours in different blocks would keep swapping places if they all moved at once, so below this
 # degree only a share of such vertices moves in each sweep.
 _STEADY_DEGREE = 8
 _MOVING_SHARE = 0.7
-_ROWS_AT_ONCE = 64
+_ROWS_AT_ONCE = 1 << 16
 
 
-@dataclass
+@dataclass(slots=True)
 class _Part:
     """A vertex or a group of them, with its edges to other parts and to communities outside."""
 
     label: int
-    degree: int = 0
-    waits: bool = False
-    inner: Counter = field(default_factory=Counter)
-    outer: Counter = field(default_factory=Counter)
-
-    def pulls(self, parts: dict[int, "_Part"]) -> Counter:
-        """The weight of its edges into each community."""
+    degree: int
+    waits: bool
+    inner: dict[int, int]
+    outer: dict[int, int]
+
+    def pulls(self, parts: dict[int, "_Part"]) -> dict[int, int]:
+        """The weight of its edges into each community, which is only to be read."""
+        if not self.inner:
+            return self.outer
         weights = self.outer.copy()
         for other, weight in self.inner.items():
-            weights[parts[other].label] += weight
+            label = parts[other].label
+            weights[label] = weights.get(label, 0) + weight
         return weights
 
 
-@dataclass
+def _merged(parts: dict[int, _Part], leaders: dict[int, int]) -> dict[int, _Part]:
+    """One part for all that have the same leader."""
+    groups = {}
+    for name, part in parts.items():
+        if (group := groups.get(leader := leaders[name])) is None:
+            label = parts[leader].label
+            group = groups[leader] = _Part(label, part.degree, part.waits, {}, part.outer.copy())
+        else:
+            group.degree += part.degree
+            group.waits |= part.waits
+            for label, weight in part.outer.items():
+                group.outer[label] = group.outer.get(label, 0) + weight
+        for other, weight in part.inner.items():
+            if (other := leaders[other]) != leader:
+                group.inner[other] = group.inner.get(other, 0) + weight
+    return groups
+
+
+@dataclass(slots=True)
 class _Mover:
     """Keeps the communities' ``volumes``, their sums of degrees, current while parts move."""
 
-    volumes: Counter
+    volumes: defaultdict[int, int]
     total: int
     dice: random.Random
 
     def improve(self, parts: dict[int, _Part]) -> bool:
         """Move parts, then ever larger groups of them. Tells whether anything moved."""
         moved, leaders = self._move(parts), self._group(parts)
-        groups = {leader: _Part(parts[leader].label) for leader in leaders.values()}
-        if len(groups) == len(parts):
+        if len(set(leaders.values())) == len(parts):
             return moved
-        for name, part in parts.items():
-            group = groups[leaders[name]]
-            group.degree += part.degree
-            group.waits |= part.waits
-            group.outer.update(part.outer)
-            for other, weight in part.inner.items():
-                if leaders[other] != leaders[name]:
-                    group.inner[leaders[other]] += weight
-        moved |= self.improve(groups)
+        moved |= self.improve(groups := _merged(parts, leaders))
         for name, part in parts.items():
             part.label = groups[leaders[name]].label
         return moved
 
-    def _best(self, part: _Part, weights: Counter, volumes: Counter, home: int) -> tuple[int, int]:
-        """The gain and the name of the best place for a part. Home wins ties."""
-        gain, _, name = max(
-            (weights[name] * self.total - part.degree * volumes[name], name == home, name)
-            for name in (home, *weights)
-        )
-        return gain, name
+    def _best(self, degree: int, weights: dict, volumes: dict, home: int) -> tuple[int, int]:
+        """The gain and the name of the best place for a part. Home wins ties, then a later name."""
+        total, best = self.total, home
+        most = weights.get(home, 0) * total - degree * volumes[home]
+        for name, weight in weights.items():
+            gain = weight * total - degree * volumes[name]
+            if gain >= most and (gain > most or best != home and name > best):
+                most, best = gain, name
+        return most, best
 
     def _move(self, parts: dict[int, _Part]) -> bool:
-        queue, queued, moved = deque(parts), set(parts), False
+        queue, queued, volumes, moved = deque(parts), set(parts), self.volumes, False
         while queue:
             queued.remove(name := queue.popleft())
             if (part := parts[name]).waits:
                 continue
-            self.volumes[part.label] -= part.degree
-            gain, label = self._best(part, part.pulls(parts), self.volumes, part.label)
+            volumes[part.label] -= part.degree
+            gain, label = self._best(part.degree, part.pulls(parts), volumes, part.label)
             if gain < 0:
                 # It is better off alone. No vertex has a negative number.
                 label = ~self.dice.getrandbits(63)
-            self.volumes[label] += part.degree
+            volumes[label] += part.degree
             if label != part.label:
                 part.label, moved = label, True
-                queue.extend(other for other in part.inner if other not in queued)
+                queue.extend([other for other in part.inner if other not in queued])
                 queued.update(part.inner)
         return moved
 
     def _group(self, parts: dict[int, _Part]) -> dict[int, int]:
         """Let each part that is still alone join the best group within its own community."""
         leaders = {name: name for name in parts}
-        volumes = Counter({name: part.degree for name, part in parts.items()})
+        volumes = {name: part.degree for name, part in parts.items()}
         for name in self.dice.sample(list(parts), len(parts)):
-            if volumes[name] != (part := parts[name]).degree:
+            if not (part := parts[name]).inner or volumes[name] != part.degree:
                 continue
-            weights = Counter()
+            weights = {}
             for other, weight in part.inner.items():
                 if parts[other].label == part.label:
-                    weights[leaders[other]] += weight
-            volumes[name] = 0
-            _, leaders[name] = self._best(part, weights, volumes, name)
-            volumes[leaders[name]] += part.degree
+                    weights[leaders[other]] = weights.get(leaders[other], 0) + weight
+            if weights:
+                volumes[name] = 0
+                _, leaders[name] = self._best(part.degree, weights, volumes, name)
+                volumes[leaders[name]] += part.degree
         return leaders
 
 
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    for batch in table.select(columns).to_batches(_ROWS_AT_ONCE):
+        yield from zip(*(column.to_numpy().tolist() for column in batch.columns))
+
+
 def improve_block(block: pa.Table, total: float, sweep: int) -> pa.Table:
     """The block's vertices with labels that no move of a vertex or group improves.
 
+    Each ``vertex`` has a row with its ``degree``, ``label`` and that community's ``volume``. Its
+    other rows give its ``weight`` towards a ``dst`` in the block, or towards a ``label`` beyond it.
+
     Each also gets the weight that it had ``inside`` its community, and that community's ``volume``,
     before any move. Over all blocks those add up to the modularity that the sweep started from.
     """
-    block = block.sort_by("vertex")
-    parts, volumes, dice = {}, Counter(), random.Random(f"{sweep} {block['vertex'][0]}")
-    for batch in block.to_batches(_ROWS_AT_ONCE):
-        for row in batch.to_pylist():
-            unsteady = bool(row["outer"]) and row["degree"] < _STEADY_DEGREE
-            waits = unsteady and dice.random() >= _MOVING_SHARE
-            part = parts[row["vertex"]] = _Part(row["label"], row["degree"], waits)
-            ties = ((tie["dst"], tie["weight"]) for tie in row["inner"] or [])
-            part.inner.update(dict(sorted(ties)))
-            volumes[row["label"]] = row["volume"]
-            for pull in row["outer"] or []:
-                part.outer[pull["label"]], volumes[pull["label"]] = pull["weight"], pull["volume"]
-    inside = [part.pulls(parts)[part.label] for part in parts.values()]
+    is_vertex, is_inner = block["degree"].is_valid(), block["dst"].is_valid()
+    vertices = block.filter(is_vertex).sort_by("vertex")
+    outer = block.filter(pc.invert(pc.or_(is_vertex, is_inner)))
+    parts, volumes = {}, defaultdict(int)
+    for vertex, degree, label, volume in _rows(vertices, "vertex", "degree", "label", "volume"):
+        parts[vertex], volumes[label] = _Part(label, degree, False, {}, {}), volume
+    inner = block.filter(is_inner).sort_by("dst")
+    for vertex, dst, weight in _rows(inner, "vertex", "dst", "weight"):
+        parts[vertex].inner[dst] = weight
+    for vertex, label, volume, weight in _rows(outer, "vertex", "label", "volume", "weight"):
+        parts[vertex].outer[label], volumes[label] = weight, volume
+    dice = random.Random(f"{sweep} {vertices['vertex'][0]}")
+    for part in parts.values():
+        unsteady = bool(part.outer) and part.degree < _STEADY_DEGREE
+        part.waits = unsteady and dice.random() >= _MOVING_SHARE
+
+    inside = [part.pulls(parts).get(part.label, 0) for part in parts.values()]
     mover = _Mover(volumes, int(total), dice)
     while mover.improve(parts):
         pass
     return pa.table(
         {
-            "vertex": block["vertex"],
-            "degree": block["degree"],
+            "vertex": vertices["vertex"],
+            "degree": vertices["degree"],
             "label": [part.label for part in parts.values()],
             "inside": inside,
-            "volume": block["volume"],
+            "volume": vertices["volume"],
         }
     )
