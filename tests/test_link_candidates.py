@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, note, tuples
 from vaultloom.learning import link_pairs, link_suggestions
 from vaultloom.schemas import NOTE_FILES
+from vaultloom.sources.scratch import materialize
 
 
 def suggest(spark, files):
@@ -45,3 +46,22 @@ def test_a_note_that_only_teachers_link_to_counts_as_linked(spark):
             file["text"] = "[[999]]"
     found = suggest(spark, [*files, note("999")]).where("position = 1")
     assert_rows(found.select("suggested_name"), [("999",)] * 97)
+
+
+def test_offers_count_all_links_or_only_those_shown(spark):
+    targets = spark.createDataFrame(
+        [("hub", [(1, 3, 2), (2, 1, 0)]), ("taught", [(1, 1, 0)]), ("alone", None)],
+        "path string, habits array<struct<group: long, total: long, shown: long>>",
+    ).selectExpr("*", "array(1L) AS scopes", "array(9L) AS buckets", "'' AS kind")
+
+    def offered(counted):
+        offers = link_suggestions._offers(targets, counted, 1, materialize)
+        return {row.path: (row.links, row.groups) for row in offers.collect()}
+
+    unlinked = None, [1, 9]
+    assert offered("shown") == {"hub": ({1: 2}, [1, 9]), "taught": unlinked, "alone": unlinked}
+    assert offered("total") == {
+        "hub": ({1: 3, 2: 1}, [1, 2, 9]),
+        "taught": ({1: 1}, [1, 9]),
+        "alone": unlinked,
+    }
