@@ -12,7 +12,7 @@ from vaultloom import schemas
 from vaultloom.functions.times import in_period
 from vaultloom.operators import ingest, tasks
 from vaultloom.operators.frames import align_schema
-from vaultloom.operators.keyed import among, apply_to_keys
+from vaultloom.operators.keyed import among, apply_to_keys, possibly_among
 from vaultloom.plans.running import Run, job
 from vaultloom.sources import reply_fields, responses
 from vaultloom.sources.scratch import materialize
@@ -114,12 +114,14 @@ def condensed_rows(run: Run, stored: DataFrame, events: DataFrame | None) -> Dat
     """The condensed rows of the run's open tasks, of stored completions and of any new events."""
     active, details = run.read(schemas.ACTIVE_TASKS), run.read(schemas.TASK_DETAILS)
     events = empty_table(run.spark, schemas.COMPLETIONS) if events is None else events
+    details = possibly_among(details, "id", events.select("task_id"))
     return tasks.condensed_tasks(active, stored, events, details, run.rules)
 
 
 def history_rows(run: Run, events: DataFrame, hot: list[str]) -> DataFrame:
     """The history rows of those of some new events that have a task record."""
     details = task_records(run, schemas.TASK_DETAILS)
+    details = possibly_among(details, "id", events.select("task_id"))
     return ingest.enrich_completions(events, details, run.as_of, run.rules, hot)
 
 
