@@ -36,6 +36,8 @@ def _first_scan(run: Run) -> steps.Vault:
 def _update_vault(run: Run, found: steps.Vault, tasks: DataFrame) -> None:
     vault = steps.create_notes(run, found, tasks)
     vault = steps.rename_notes(run, vault, tasks)
+    # Each later step would otherwise mine the created notes and join the renames again.
+    vault = replace(vault, notes=materialize(vault.notes))
     cycled, _ = run.together(
         lambda: steps.cycle_archive(run, vault), lambda: renames.stage_rename_log(run)
     )

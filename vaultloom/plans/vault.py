@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultloom import schemas
 from vaultloom.operators import corpus, creation, links, moves, renaming, retention
+from vaultloom.operators.keyed import apply_to_keys, possibly_among
 from vaultloom.plans import index
 from vaultloom.plans.running import Run
 from vaultloom.sources.scratch import materialize
@@ -56,8 +57,11 @@ class Vault:
 
     def without_paths(self, gone: DataFrame) -> "Vault":
         """Rescan after files have left; ids that no remaining note carries get a tombstone."""
-        remaining = self.notes.join(gone, "path", "left_anti")
-        departed = corpus.notes_snapshot(self.notes.join(gone, "path", "left_semi"))
+        remaining = apply_to_keys(
+            self.notes, "path", gone, lambda notes: notes.join(gone, "path", "left_anti")
+        )
+        leaving = possibly_among(self.notes, "path", gone).join(gone, "path", "left_semi")
+        departed = corpus.notes_snapshot(leaving)
         return replace(
             self,
             paths=self.paths.join(gone, "path", "left_anti"),
