@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.learning.vocabulary import subject_words, word_frequencies, word_uses
+from vaultloom.operators.frames import unnest
 from vaultloom.operators.keyed import join_skewed, spread_if_narrow, top_per_key
-from vaultloom.sources.scratch import materialize
+from vaultloom.sources.scratch import Keep, materialize, temporary_tables
 
 TOPICS = 16
 
@@ -24,6 +25,8 @@ _UNIT_LENGTH = 10_000
 _STARTS_PER_TOPIC = 64
 _NOTES_AT_ONCE = 512
 _KEYWORDS = 6
+_RARITIES = 1 << 12
+_KEY = ["tier", "path"]
 
 
 class _Vectors:
@@ -103,40 +106,69 @@ def _fit(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
     return centres
 
 
-def note_topics(
-    files: DataFrame, topics: int = TOPICS, seed: int = 0, passes: int = 10
-) -> DataFrame:
-    """Each file's main ``topic``, numbered from 1, with that topic's ``keywords``.
+def _sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each note's ``uses``, which are a slot and a rarity in one number, into ``terms``."""
+    for notes in batches:
+        slots, rarities = np.divmod(notes["uses"].flatten().to_numpy(), _RARITIES)
+        owners = notes["uses"].value_parent_indices().to_numpy()
+        cells, cell_of = np.unique(owners * _SLOTS + slots, return_inverse=True)
+        fields = (cells % _SLOTS).astype(np.int32), np.bincount(cell_of, rarities).astype(np.int64)
+        terms = pa.ListArray.from_arrays(
+            cells.searchsorted(np.arange(len(notes) + 1) * _SLOTS).astype(np.int32),
+            pa.StructArray.from_arrays(fields, ["slot", "rarity"]),
+        )
+        yield notes.drop_columns("uses").append_column("terms", terms)
+
+
+def _vectors(notes: DataFrame, frequencies: DataFrame) -> DataFrame:
+    use = F.expr(f"int(pmod(hash(word), {_SLOTS}) * {_RARITIES} + rarity)")
+    # Collecting lists sorts the uses. Paths all start alike, and sort much faster behind a hash.
+    per_note = word_uses(notes, frequencies, *_KEY).groupBy(F.hash("path"), *_KEY)
+    listed = per_note.agg(F.collect_list(use).alias("uses")).select(*_KEY, "uses")
+    return listed.mapInArrow(
+        _sum_slots, "tier string, path string, terms array<struct<slot: int, rarity: long>>"
+    )
 
-    ``files`` has the columns ``tier``, ``path`` and ``text``. The centres are improved in up to
-    ``passes`` over all files. A file that shares no word gets topic 0, which has no keywords.
-    """
-    key = ["tier", "path"]
-    notes = materialize(spread_if_narrow(files).select(*key, subject_words().alias("words")))
-    total = notes.count()
-    # A common word may define a large topic, so it stays and only its low rarity weighs it down.
-    shared = materialize(word_frequencies(notes, total).where("rows > 1"))
-    uses = materialize(word_uses(notes, shared, *key))
-    slots = uses.groupBy(*key, F.pmod(F.hash("word"), F.lit(_SLOTS)).alias("slot"))
-    vectors = materialize(
-        slots.agg(F.sum("rarity").alias("rarity"))
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("slot", "rarity")).alias("terms"))
+
+def _keywords(labelled: DataFrame, frequencies: DataFrame) -> DataFrame:
+    counts = unnest(labelled, "words", "word", "topic").groupBy("topic", "word").count()
+    weights = counts.join(frequencies, "word").selectExpr(
+        "topic", "word", "count * rarity AS weight"
+    )
+    return (
+        top_per_key(weights, ["topic"], [F.desc("weight"), "word"], _KEYWORDS)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("keywords"))
     )
-    starts = vectors.orderBy(F.xxhash64(*key, F.lit(seed))).limit(_STARTS_PER_TOPIC * topics)
+
+
+def _topics(notes: DataFrame, topics: int, seed: int, passes: int, keep: Keep) -> DataFrame:
+    # A common word may define a large topic, so it stays and only its low rarity weighs it down.
+    shared = keep(word_frequencies(notes, notes.count()).where("rows > 1"))
+    vectors = keep(_vectors(notes, shared))
+    starts = vectors.orderBy(F.xxhash64(*_KEY, F.lit(seed))).limit(_STARTS_PER_TOPIC * topics)
     sample = starts.toArrow()["terms"].combine_chunks()
     centres = np.zeros((_SLOTS, 1))
     if len(sample):
         centres = _fit(vectors.select("terms"), _starting_centres(_Vectors(sample), topics), passes)
 
     labelled = vectors.mapInArrow(partial(_label, centres), "tier string, path string, topic int")
-    labelled = materialize(labelled)
-    weights = uses.join(labelled, key).groupBy("topic", "word").agg(F.sum("rarity").alias("weight"))
-    keywords = (
-        top_per_key(weights, ["topic"], [F.desc("weight"), "word"], _KEYWORDS)
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("keywords"))
-    )
-    return notes.join(join_skewed(labelled, keywords, "topic"), key, "left").selectExpr(
-        *key, "coalesce(topic, 0) AS topic", "coalesce(keywords, array()) AS keywords"
+    labelled = keep(labelled)
+    keywords = keep(_keywords(notes.join(labelled, _KEY), shared))
+    placed = notes.select(_KEY).join(labelled, _KEY, "left")
+    return join_skewed(placed, keywords, "topic", "left").selectExpr(
+        *_KEY, "coalesce(topic, 0) AS topic", "coalesce(keywords, array()) AS keywords"
     )
+
+
+def note_topics(
+    files: DataFrame, topics: int = TOPICS, seed: int = 0, passes: int = 10
+) -> DataFrame:
+    """Each file's main ``topic``, numbered from 1, with that topic's ``keywords``.
+
+    ``files`` has the columns ``tier``, ``path`` and ``text``. The centres are improved in up to
+    ``passes`` over all files. A file that shares no word gets topic 0, which has no keywords.
+    """
+    with temporary_tables(files.sparkSession) as keep:
+        notes = keep(spread_if_narrow(files).select(*_KEY, subject_words().alias("words")))
+        return materialize(_topics(notes, topics, seed, passes, keep))
